@@ -190,7 +190,8 @@ class _Grower:
         self._starts = np.cumsum([0, *(len(cuts) + 1 for cuts in edges.values())])
         self._shards = math.ceil(n_codes / _CODES_PER_SHARD) if fit.indicators else 0
         self._base = 0.0
-        self._finished: list[tuple[Splits, np.ndarray]] = []
+        self._finished: list[Splits] = []
+        self._leaf_values: list[np.ndarray] = []
         self._leaf_sums: list[np.ndarray] = []
         self._growing: list[Splits] = []
         self._train_rmse: list[float] = []
@@ -200,7 +201,7 @@ class _Grower:
     def codes(self) -> set[int]:
         """The category codes that the finished trees split on."""
         first = int(self._starts[-1])
-        chosen = {candidate for splits, _ in self._finished for candidate in splits} - {None}
+        chosen = {candidate for splits in self._finished for candidate in splits} - {None}
         return {candidate - first for candidate in chosen if candidate >= first}
 
     def request(self) -> Request:
@@ -209,6 +210,7 @@ class _Grower:
             category_shards=self._shards,
             base=self._base,
             finished=self._finished,
+            leaf_values=self._leaf_values,
             growing=self._growing,
             l2=self._booster.l2,
             min_leaf_rows=self._booster.min_leaf_rows,
@@ -239,7 +241,7 @@ class _Grower:
     def result(self, indicator_names: Mapping[int, str], category: str | None) -> Trained:
         trees = tuple(
             self._tree(splits, values, sums, indicator_names)
-            for (splits, values), sums in zip(self._finished, self._leaf_sums)
+            for splits, values, sums in zip(self._finished, self._leaf_values, self._leaf_sums)
         )
         return Trained(
             Ensemble(trees, self._base, tuple(self.fit.features), category),
@@ -260,7 +262,8 @@ class _Grower:
                 continue
             sums = level[:, 2:].reshape(-1, 2).T
             values = np.where(sums[1] > 0, sums[0] / np.maximum(sums[1] + booster.l2, 1), 0)
-            self._finished.append((splits, booster.learning_rate * values))
+            self._finished.append(splits)
+            self._leaf_values.append(booster.learning_rate * values)
             self._leaf_sums.append(sums)
         self._growing = still_growing
 

@@ -10,6 +10,7 @@ category code ("any other category"), which stands in for that category's indica
 import math
 import sys
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ TIE_TOLERANCE = 1e-9
 FEATURE_SHARD = -1
 
 _MAX_JOINT_NODES = 64
+_MAX_JOINT_LEAVES = 4096
 _NOISE_GAIN = 1e-12
 
 Splits = tuple[int | None, ...]
@@ -48,7 +50,8 @@ class Request(NamedTuple):
     starts: np.ndarray
     category_shards: int
     base: float
-    finished: list[tuple[Splits, np.ndarray]]
+    finished: list[Splits]
+    leaf_values: list[np.ndarray]
     growing: list[Splits]
     l2: float
     min_leaf_rows: int
@@ -75,8 +78,9 @@ def block_histogram(block: Block, request: Request) -> Histogram:
     simply binned again.
     """
     residual = block.label - request.base
-    for splits, leaf_values in request.finished:
-        residual -= leaf_values.take(_route(block, request.starts, splits))
+    for group in _joint_groups(request.finished, _MAX_JOINT_LEAVES):
+        sums = reduce(np.add.outer, request.leaf_values[group])
+        residual -= sums.take(_joint_route(block, request.starts, request.finished[group]))
     moments = np.array(
         [
             (len(part), part.sum(), np.square(part).sum())
@@ -90,8 +94,8 @@ def block_histogram(block: Block, request: Request) -> Histogram:
         candidates = np.append(candidates, request.starts[-1] + block.codes)
 
     levels = [np.zeros((2, 0, len(candidates)))]
-    for trees in _joint_groups(request.growing):
-        levels += _level_cells(block, request.starts, trees, residual, columns)
+    for group in _joint_groups(request.growing, _MAX_JOINT_NODES):
+        levels += _level_cells(block, request.starts, request.growing[group], residual, columns)
     cells = np.concatenate(levels, axis=1)
     return Histogram(candidates, cells, cells[:, :, : request.starts[1]].sum(axis=2), moments)
 
@@ -178,16 +182,23 @@ def _goes_left(block: Block, starts: np.ndarray, candidate: int) -> np.ndarray:
     return block.members != int(member[0]) if len(member) else np.ones(len(block.label), bool)
 
 
-def _joint_groups(growing: Sequence[Splits]) -> Iterator[list[Splits]]:
-    """Trees whose open nodes have few enough combinations to be counted together."""
-    group: list[Splits] = []
-    for splits in growing:
-        if group and math.prod(len(tree) + 1 for tree in (*group, splits)) > _MAX_JOINT_NODES:
-            yield group
-            group = []
-        group.append(splits)
-    if group:
-        yield group
+def _joint_groups(trees: Sequence[Splits], limit: int) -> Iterator[slice]:
+    """Runs of trees whose lowest nodes have at most ``limit`` combinations, or single trees."""
+    start = 0
+    for end in range(1, len(trees) + 1):
+        with_next = math.prod(len(splits) + 1 for splits in trees[start : end + 1])
+        if end == len(trees) or with_next > limit:
+            yield slice(start, end)
+            start = end
+
+
+def _joint_route(block: Block, starts: np.ndarray, trees: Sequence[Splits]) -> np.ndarray:
+    """One number per row for its combination of lowest nodes in all ``trees``."""
+    joint = np.zeros(len(block.label), np.uint16)
+    for splits in trees:
+        joint *= len(splits) + 1
+        joint += _route(block, starts, splits)
+    return joint.astype(np.intp)
 
 
 def _level_cells(
@@ -195,16 +206,15 @@ def _level_cells(
 ) -> list[np.ndarray]:
     """Count rows once by their nodes in all ``trees``, then sum out each tree's own histogram."""
     shape = [len(splits) + 1 for splits in trees]
-    joint = np.zeros(len(residual), np.intp)
-    for splits in trees:
-        joint = joint * (len(splits) + 1) + _route(block, starts, splits)
+    joint = _joint_route(block, starts, trees)
     # Rows that do not train go to one extra node, which is cut off below.
     n_joint = math.prod(shape)
     joint[block.role != TRAIN] = n_joint
 
     per_column = []
     for values, width in columns:
-        cell, size = joint * width + values, n_joint * width
+        cell, size = joint * width, n_joint * width
+        cell += values
         sums = [np.bincount(cell, weights, size)[:size] for weights in (residual, None)]
         per_column.append(np.reshape(sums, (2, *shape, width)))
     cells = np.concatenate(per_column, axis=-1)

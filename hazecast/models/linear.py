@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.operators.correlation import covariances
+from hazecast.operators.moments import covariances
 from hazecast.sources.small import small_table
 
 

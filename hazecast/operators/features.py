@@ -1,7 +1,10 @@
 """From raw readings to model examples: lags, cleaning, the split and calendar features."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from hazecast.operators.cleaning import is_complete
 from hazecast.operators.series import Series
@@ -10,6 +13,17 @@ from hazecast.operators.timestamps import add_calendar, add_written_calendar
 from hazecast.schema import LAG_COLUMNS, LAGS, TARGET, VALUES
 from hazecast.sources.scratch import pin
 
+NON_FEATURES = (
+    "reading_id",
+    "row_id",
+    "precipitation",
+    "hour",
+    "day_of_week",
+    "row_num",
+    "n_rows",
+    "split_point",
+)
+
 
 def series_by_district(readings: DataFrame, row_id: str = "reading_id") -> Series:
     """One series per district in time order; ``row_id`` orders readings of the same time."""
@@ -53,6 +67,14 @@ def training_examples(readings: DataFrame, row_id: str = "reading_id") -> DataFr
     return _with_calendar(pin(split_by_time(complete_series(readings, row_id, finite=True))))
 
 
+def feature_columns(
+    examples: DataFrame, target: str = TARGET, exclude: Collection[str] = NON_FEATURES
+) -> tuple[str, ...]:
+    """Every numeric column but the target and ``exclude``, so that added columns are features."""
+    numeric = (field.name for field in examples.schema if isinstance(field.dataType, NumericType))
+    return tuple(name for name in numeric if name != target and name not in exclude)
+
+
 def _with_calendar(rows: DataFrame) -> DataFrame:
     """Rows that were parsed from text keep the date and hour that they were written with."""
     return add_written_calendar(rows) if "obs_date" in rows.columns else add_calendar(rows)

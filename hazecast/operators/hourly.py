@@ -2,20 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import HOURS_PER_DAY, from_hour_number, hour_number
 from hazecast.functions.numbers import is_finite
-from hazecast.functions.statistics import pearson
 from hazecast.operators.cleaning import is_placed
 from hazecast.operators.joins import lookup
+from hazecast.operators.moments import sample_covariances
 from hazecast.schema import LAGS, TARGET
 from hazecast.sources.small import small_table
 
 HOUR_KEYS = ("district", "hour_no")
 
-_BLOCK_HOURS = 90 * HOURS_PER_DAY
+_BLOCK_HOURS = 30 * HOURS_PER_DAY
 
 
 def with_hour_number(readings: DataFrame) -> DataFrame:
@@ -40,20 +42,17 @@ def hourly_values(readings: DataFrame, columns: Sequence[str] = (TARGET,)) -> Da
 def add_clock_offsets(hourly: DataFrame, column: str, offsets: Mapping[str, int]) -> DataFrame:
     """Add, under each name, the district's value that many hours later (negative: earlier).
 
-    ``hourly`` has at most one row per district and ``hour_no``; an absent hour gives null. Time
-    is cut into blocks, each with a copy of the neighbouring hours that it can reach, so the size
-    of a window does not depend on the length of the series.
+    ``hourly`` has at most one row per district and ``hour_no``; an absent hour gives null.
     """
     hour = F.col("hour_no")
     back, ahead = max(0, -min(offsets.values())), max(0, *offsets.values())
-    blocks = F.sequence(F.floor((hour - ahead) / _BLOCK_HOURS), F.floor((hour + back) / _BLOCK_HOURS))
     window = Window.partitionBy("district", "block").orderBy(hour)
     shifted = {
         name: F.max(column).over(window.rangeBetween(hours, hours))
         for name, hours in offsets.items()
     }
     return (
-        hourly.withColumn("block", F.explode(blocks))
+        _in_blocks(hourly, back, ahead)
         .withColumns(shifted)
         .where(F.col("block") == F.floor(hour / _BLOCK_HOURS))
         .drop("block")
@@ -71,14 +70,34 @@ def add_clock_lags(readings: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame
 
 
 def autocorrelation(hourly: DataFrame, column: str, max_lag: int) -> DataFrame:
-    """For 1 to ``max_lag`` hours, the pooled correlation of a value with its district's past."""
-    offsets = {f"before_{lag}": -lag for lag in range(1, max_lag + 1)}
+    """For 1 to ``max_lag`` hours, the pooled correlation of a value with its district's past.
+
+    Values must be finite. Tasks lay their blocks out on an hourly grid and shift it, so the pairs
+    never exist as rows.
+    """
+    width = max_lag + _BLOCK_HOURS
+
+    def pairs_by_lag(batch: pa.RecordBatch):
+        block = batch["hours"].value_parent_indices().to_numpy()
+        slot, value = (field.to_numpy() for field in batch["hours"].flatten().flatten())
+        grid, cell = np.full(len(batch) * width, np.nan), block * width + slot
+        grid[cell] = value
+        cell, value = cell[slot >= max_lag], value[slot >= max_lag]
+        for lag in range(1, max_lag + 1):
+            earlier = grid[cell - lag]
+            present = ~np.isnan(earlier)
+            yield lag, np.array([value[present], earlier[present]])
+
+    slot = F.col("hour_no") - F.col("block") * _BLOCK_HOURS + max_lag
+    blocks = (
+        _in_blocks(hourly, max_lag, 0)
+        .groupBy("district", "block")
+        .agg(F.collect_list(F.struct(slot.alias("slot"), column)).alias("hours"))
+    )
     found = (
-        add_clock_offsets(hourly, column, offsets)
-        .select(column, F.posexplode(F.array(*offsets)).alias("index", "earlier"))
-        .where(F.isnotnull("earlier"))
-        .groupBy((F.col("index") + 1).alias("lag_hours"))
-        .agg(F.count("*").alias("n_pairs"), pearson(column, "earlier").alias("corr"))
+        sample_covariances(blocks.select("hours"), pairs_by_lag)
+        .where(F.col("a") < F.col("b"))
+        .select(F.col("sample").cast("int").alias("lag_hours"), F.col("n").alias("n_pairs"), "corr")
     )
     lags = small_table(hourly.sparkSession, zip(range(1, max_lag + 1)), "lag_hours int")
     return lags.join(found, "lag_hours", "left").fillna({"n_pairs": 0})
@@ -111,3 +130,13 @@ def missing_hour_runs(readings: DataFrame) -> DataFrame:
             (hour - previous - 1).alias("n_hours"),
         )
     )
+
+
+def _in_blocks(hourly: DataFrame, back: int, ahead: int) -> DataFrame:
+    """Put each hour into its ``block`` of time, and into the blocks that look at it from nearby.
+
+    A district's block then has a fixed greatest size, however long its series is.
+    """
+    hour = F.col("hour_no")
+    first, last = F.floor((hour - ahead) / _BLOCK_HOURS), F.floor((hour + back) / _BLOCK_HOURS)
+    return hourly.withColumn("block", F.explode(F.sequence(first, last)))

@@ -17,7 +17,8 @@ from hazecast import settings
 # One task sorts this many rows in about the time that it takes to look for hot keys.
 _SMALLEST_HOT_KEY = 250_000
 _MAX_TASKS = 16_384
-_SAMPLES_PER_TASK = 64
+_SAMPLES_PER_TASK = 1024
+_MAX_SAMPLES = 64 * _MAX_TASKS
 _SLICES_PER_TASK = 4
 
 MAX_HOT_KEYS = 2 * _MAX_TASKS
@@ -89,8 +90,11 @@ def _sample(rows: DataFrame) -> tuple[DataFrame | None, float]:
     hot_rows = max(hot_rows, total / _MAX_TASKS)
     if total <= hot_rows:
         return None, 0.0
-    fraction = min(1.0, _SAMPLES_PER_TASK / hot_rows)
-    return rows.sample(fraction=fraction, seed=0), fraction * hot_rows
+    fraction = min(1.0, _SAMPLES_PER_TASK / hot_rows, _MAX_SAMPLES / total)
+    expected = fraction * hot_rows
+    # A margin of three standard deviations keeps a key at the limit from being missed by chance.
+    margin = 3 * math.sqrt(expected * (1 - fraction))
+    return rows.sample(fraction=fraction, seed=0), expected - margin
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:

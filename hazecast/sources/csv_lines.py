@@ -17,7 +17,6 @@ from hazecast.functions.parsing import (
     parse_number,
     parse_timestamp,
     split_csv_line,
-    unquote,
 )
 from hazecast.operators.joins import lookup_dimension
 from hazecast.schema import MEASURES, VALUES
@@ -55,9 +54,8 @@ def number_lines(scanned: DataFrame, location: str) -> DataFrame:
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """Per file, pinned: ``header_id``, ``n_fields``, ``dialect`` and each column's position."""
+    """Per file, pinned: ``header_id``, ``n_fields``, ``dialect`` and the columns' ``positions``."""
     header = F.regexp_replace(F.min_by("line_text", "line_id"), "^\ufeff", "")
-    names = F.transform(split_csv_line(header), unquote)
 
     def position(name: str) -> Column:
         return F.nullif(F.array_position("names", name).cast("int"), F.lit(0)) - 1
@@ -68,13 +66,13 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     )
     return pin(
         lines.groupBy("file_name")
-        .agg(F.min("line_id").alias("header_id"), names.alias("names"))
+        .agg(F.min("line_id").alias("header_id"), split_csv_line(header).alias("names"))
         .select(
             "file_name",
             "header_id",
             F.array_size("names").alias("n_fields"),
             dialect.alias("dialect"),
-            *(F.least(*map(position, both)).alias(f"{column}_at") for column, both in HEADERS.items()),
+            F.array(*(F.least(*map(position, both)) for both in HEADERS.values())).alias("positions"),
         )
     )
 
@@ -88,11 +86,13 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     body = lookup_dimension(lines.where(F.col("line_text") != ""), layouts, ["file_name"]).where(
         F.col("line_id") != F.col("header_id")
     )
+    # Working on arrays keeps the generated code short enough to be compiled; 15 separate
+    # expressions run three times slower.
+    texts = F.transform(F.transform("positions", lambda at: F.get("fields", at)), null_if_missing)
     fields = (
         body.withColumn("fields", split_csv_line(F.col("line_text")))
-        .withColumns({column: F.get("fields", F.col(f"{column}_at")) for column in HEADERS})
-        .withColumns({column: unquote(F.col(column)) for column in HEADERS})
-        .withColumns({column: null_if_missing(F.col(column)) for column in HEADERS})
+        .withColumn("texts", texts)
+        .withColumns({column: F.get("texts", index) for index, column in enumerate(HEADERS)})
     )
     values = fields.withColumns(
         {
@@ -145,6 +145,6 @@ def audit_files(lines: DataFrame) -> DataFrame:
             F.count_if(F.isnull("fault")).alias("n_accepted"),
         )
     )
-    n_absent = sum(F.isnull(f"{column}_at").cast("int") for column in HEADERS)
+    n_absent = F.size(F.filter("positions", lambda at: at.isNull()))
     files = layouts.select("file_name", "dialect", n_absent.alias("n_absent"))
     return files.join(counts, "file_name", "left").fillna(0)

@@ -47,13 +47,17 @@ class Table:
     """A stored table, optionally divided into parts that are read and rewritten separately.
 
     ``part`` gives each row's label, such as ``day_of("obs_ts")``. Labels must be few, never null
-    and fit for a folder name. Readers need not know it.
+    and fit for a folder name. Readers need not know it. ``gather`` shuffles rows by part before
+    writing, which gives a small part one file and still spreads a large one over many tasks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, part: Column | None = None, gather: bool = True
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.part = part
+        self._gather = gather
         self._commits = Folder(spark, f"{self.path}/_commits")
 
     @property
@@ -124,8 +128,9 @@ class Table:
         if self.part is None:
             rows.write.parquet(path)
             return {_WHOLE: name}
-        # Rebalancing gives a small part one file and spreads a large one over many tasks.
-        labelled = rows.withColumn(_LABEL, self.part).hint("rebalance", _LABEL)
+        labelled = rows.withColumn(_LABEL, self.part)
+        if self._gather:
+            labelled = labelled.hint("rebalance", _LABEL)
         labelled.write.partitionBy(_LABEL).parquet(path)
         return {
             entry.removeprefix(f"{_LABEL}="): f"{name}/{entry}"
@@ -151,4 +156,4 @@ class Table:
 
 def store(rows: DataFrame, path: str, part: Column | None = None) -> DataFrame:
     """Make ``rows`` the contents of the table at ``path`` and return them as stored."""
-    return Table(rows.sparkSession, path, part).replace(rows).read()
+    return Table(rows.sparkSession, path, part, gather=False).replace(rows).read()

@@ -68,8 +68,9 @@ def stream_model_refresh(
                 F.when(F.col("promoted"), name).otherwise(incumbent).alias("serving_model"),
             )
         )
+        serving = name if decision.first().promoted else promoted_name
         # One commit records the decision and switches the model, so the two cannot disagree.
-        decisions.append(decision, batch_id, serving=name if decision.first().promoted else promoted_name)
+        decisions.append(decision.where("batch_id >= 0"), batch_id, serving=serving)
 
     readings = stream_input(spark, tables, "air_readings")
     return keep_current(decisions, readings, challenge, output, interval)
