@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.sql_text import balanced_sum, double_constant, quoted_name, text_constant
 from hazecast.schema import BASE_FEATURES
 
 _SPLITS_PER_METHOD = 56
@@ -79,28 +80,28 @@ class Ensemble:
         trees = [_tree_sql(tree, inputs) for tree in self.trees]
         splits = max((len(tree.thresholds) for tree in self.trees), default=1)
         size = max(1, _SPLITS_PER_METHOD // splits)
-        groups = [_sum_sql(trees[at : at + size]) for at in range(0, len(trees), size)]
+        groups = [balanced_sum(trees[at : at + size]) for at in range(0, len(trees), size)]
         # Spark moves an expression that occurs twice into a method of its own. Without that, all
         # trees share one method, too long for the JIT compiler, and score 40 times slower.
         methods = [f"greatest({group}, {group})" for group in groups]
-        return F.expr(_sum_sql([_double_sql(self.base), *methods]))
+        return F.expr(balanced_sum([double_constant(self.base), *methods]))
 
     def sql(self, columns: Mapping[str, str]) -> str:
         """The prediction as SQL text over the given SQL for each feature; others count as null."""
         inputs = self.inputs(columns)
-        return _sum_sql([_double_sql(self.base), *(_tree_sql(tree, inputs) for tree in self.trees)])
+        return balanced_sum([double_constant(self.base), *(_tree_sql(tree, inputs) for tree in self.trees)])
 
     def inputs(self, columns: Mapping[str, str] | None = None) -> dict[str, str]:
         """SQL for the value of each known name in ``split_names``."""
         if columns is None:
-            columns = {name: _column_sql(name) for name in self.features}
+            columns = {name: quoted_name(name) for name in self.features}
         inputs = {}
         for name in self.split_names:
             if name in columns:
                 inputs[name] = columns[name]
             elif self.category and name.startswith(f"{self.category}="):
-                value = _text_sql(name.removeprefix(f"{self.category}="))
-                inputs[name] = f"if({_column_sql(self.category)} = {value}, 1D, 0D)"
+                value = text_constant(name.removeprefix(f"{self.category}="))
+                inputs[name] = f"if({quoted_name(self.category)} = {value}, 1D, 0D)"
         return inputs
 
 
@@ -121,30 +122,9 @@ def score_with_each(rows: DataFrame, models: Mapping[str, Ensemble]) -> DataFram
 def _tree_sql(tree: Tree, inputs: Mapping[str, str], node: int = 0) -> str:
     first_leaf = len(tree.thresholds)
     if node >= first_leaf:
-        return _double_sql(tree.leaf_values[node - first_leaf])
+        return double_constant(tree.leaf_values[node - first_leaf])
     split, right = tree.split_at(node), _tree_sql(tree, inputs, 2 * node + 2)
     if split is None or split[0] not in inputs:
         return right
     left = _tree_sql(tree, inputs, 2 * node + 1)
-    return f"if({inputs[split[0]]} <= {_double_sql(split[1])}, {left}, {right})"
-
-
-def _sum_sql(terms: Sequence[str]) -> str:
-    """A balanced sum, which keeps the expression shallow for any number of trees."""
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({_sum_sql(terms[:half])} + {_sum_sql(terms[half:])})"
-
-
-def _double_sql(value: float) -> str:
-    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
-
-
-def _column_sql(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _text_sql(text: str) -> str:
-    """A string constant that no quote, backslash or parser setting can misread."""
-    return f"string(X'{text.encode().hex()}')"
+    return f"if({inputs[split[0]]} <= {double_constant(split[1])}, {left}, {right})"

@@ -33,11 +33,8 @@ class Series:
 
         This counts and samples ``rows``, so pin them first if they are costly to compute.
         """
-        slicing = slice_hot_keys(rows, keys, order)
-        if slicing is None:
-            return cls(rows, tuple(keys), tuple(order))
-        sliced = rows.withColumn(_SLICE, slicing.slice_number)
-        return cls(sliced, tuple(keys), tuple(order), slicing.is_hot)
+        sliced, is_hot = slice_hot_keys(rows, keys, order, _SLICE)
+        return cls(sliced, tuple(keys), tuple(order), is_hot)
 
     @property
     def rows(self) -> DataFrame:

@@ -6,13 +6,14 @@ rows are processed: results are exact whatever it happens to contain.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast import settings
+from hazecast.functions.sql_text import quoted_name
+from hazecast.sources.scratch import pin
 
 # One task sorts this many rows in about the time that it takes to look for hot keys.
 _SMALLEST_HOT_KEY = 250_000
@@ -20,63 +21,81 @@ _MAX_TASKS = 16_384
 _SAMPLES_PER_TASK = 1024
 _MAX_SAMPLES = 64 * _MAX_TASKS
 _SLICES_PER_TASK = 4
+_FAN_OUT = 512
 
 MAX_HOT_KEYS = 2 * _MAX_TASKS
 MAX_CUTS = MAX_HOT_KEYS * _SLICES_PER_TASK
 
-_EXACT_JSON = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-
-
-@dataclass(frozen=True)
-class Slicing:
-    """How the rows of hot keys are divided into consecutive ranges of their order."""
-
-    is_hot: Column
-    slice_number: Column
-
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for at most ``MAX_HOT_KEYS`` hot keys; None without any."""
-    sample, hot_count = _sample(rows.select(_fingerprint(keys).alias("key")))
+    sample, hot_count = _sample(rows)
     if sample is None:
         return None
-    counts = sample.groupBy("key").count().where(F.col("count") > hot_count)
-    hot = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    counts = sample.groupBy(_fingerprint(keys).alias("key")).count()
+    hot = counts.where(F.col("count") > hot_count).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     return _has_fingerprint(keys, [row.key for row in hot]) if hot else None
 
 
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing | None:
-    """Cut the hot keys at up to ``MAX_CUTS`` quantiles of ``order``; None without hot keys.
+def slice_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> tuple[DataFrame, Column | None]:
+    """Number consecutive ranges of each hot key's rows in a column ``name``; other keys get 0.
 
-    Cuts use all order columns, so rows that share one timestamp are divided too.
+    Returns the rows and the condition for hot keys, or the unchanged rows and None without any.
+    Ranges end at quantiles of all ``order`` columns, so rows of one timestamp are divided too.
     """
-    fields = [_fingerprint(keys).alias("key")]
-    for index, name in enumerate(order):
-        fields += [F.isnull(name).alias(f"null_{index}"), F.col(name).alias(f"value_{index}")]
-    position = F.struct(*fields)
-
-    sample, hot_count = _sample(rows.select(position.alias("cut")))
+    sample, hot_count = _sample(rows)
     if sample is None:
-        return None
-    per_key = Window.partitionBy("cut.key")
-    spacing = math.ceil(hot_count / _SLICES_PER_TASK)
-    cuts = (
+        return rows, None
+    fields = []
+    for index, column in enumerate(order):
+        fields += [F.isnull(column).alias(f"null_{index}"), F.col(column).alias(f"value_{index}")]
+    key, position = _fingerprint(keys), F.struct(*fields)
+    nodes = pin(_search_tree(sample.select(key.alias("_key"), position.alias("cut")), hot_count))
+    levels = nodes.groupBy("stride").agg(F.max(F.size("_cuts")), F.collect_set("_key")).collect()
+    if not levels:
+        return rows, None
+
+    rows = rows.withColumn(name, F.lit(0))
+    for stride, widest, _ in sorted(levels, reverse=True):
+        level = F.broadcast(nodes.where(F.col("stride") == stride).drop("stride"))
+        rows = rows.join(level, (key == F.col("_key")) & (F.col(name) == F.col("_first")), "left")
+        rows = _count_cuts_below(rows, position, widest)
+        rows = rows.withColumn(name, F.col(name) + stride * F.col("_below"))
+        rows = rows.drop("_key", "_first", "_cuts", "_below")
+    return rows, _has_fingerprint(keys, {key for _, _, hot in levels for key in hot})
+
+
+def _search_tree(sample: DataFrame, hot_count: float) -> DataFrame:
+    """At most ``MAX_CUTS`` cuts, as a two-level search tree per hot key.
+
+    A node holds every ``stride``-th cut after slice ``_first``. Two levels keep the array that is
+    joined to each row short, even for a key with a hundred thousand slices.
+    """
+    per_key, spacing = Window.partitionBy("_key"), math.ceil(hot_count / _SLICES_PER_TASK)
+    rank, stride = (F.col("rank") / spacing).cast("int"), F.col("stride")
+    within_node = rank % (stride * _FAN_OUT)
+    return (
         sample.withColumn("size", F.count("*").over(per_key))
         .withColumn("rank", F.row_number().over(per_key.orderBy("cut")))
         .where((F.col("size") > hot_count) & (F.col("rank") % spacing == 0))
         .limit(MAX_CUTS)
-        .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+        .withColumn("stride", F.explode(F.lit([1, _FAN_OUT])))
+        .where((rank % stride == 0) & (within_node > 0))
+        .groupBy("stride", "_key", (rank - within_node).alias("_first"))
+        .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
     )
-    hot, text = cuts.select(F.array_distinct("cuts.key"), F.to_json("cuts", _EXACT_JSON)).first()
-    if not hot:
-        return None
-    # Spark folds this into one array constant, where a literal per cut would swamp the plan.
-    constant = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_JSON)
-    is_hot = _has_fingerprint(keys, hot)
-    return Slicing(is_hot, F.when(is_hot, _count_below(constant, position)).otherwise(0))
+
+
+def _count_cuts_below(rows: DataFrame, position: Column, widest: int) -> DataFrame:
+    """Add ``_below`` by a binary search of ``_cuts``, unrolled so that Spark generates code for it."""
+    below = F.col("_below")
+    rows = rows.withColumns({"_below": F.lit(0), "_at": F.when(F.isnotnull("_cuts"), position)})
+    for bit in reversed(range(widest.bit_length())):
+        is_further = F.get("_cuts", below + 2**bit - 1) < F.col("_at")
+        rows = rows.withColumn("_below", F.when(is_further, below + 2**bit).otherwise(below))
+    return rows.drop("_at")
 
 
 def _sample(rows: DataFrame) -> tuple[DataFrame | None, float]:
@@ -98,23 +117,13 @@ def _sample(rows: DataFrame) -> tuple[DataFrame | None, float]:
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-
-
-def _has_fingerprint(keys: Sequence[str], fingerprints: Sequence[int]) -> Column:
-    return _fingerprint(keys).isin(*fingerprints)
-
+    return F.expr(_fingerprint_sql(keys))
 
-def _count_below(ascending: Column, value: Column) -> Column:
-    """How many elements of a sorted array are below ``value``, by binary search."""
-    strides = F.sequence(F.floor(F.log2(F.size(ascending) + 0.5)).cast("int"), F.lit(0), F.lit(-1))
 
-    def search(wanted: Column) -> Column:
-        def advance(count: Column, stride: Column) -> Column:
-            further = count + F.call_function("shiftleft", F.lit(1), stride)
-            return F.when(F.get(ascending, further - 1) < wanted, further).otherwise(count)
+def _has_fingerprint(keys: Sequence[str], fingerprints: Iterable[int]) -> Column:
+    listed = ", ".join(f"{fingerprint}L" for fingerprint in sorted(fingerprints))
+    return F.expr(f"{_fingerprint_sql(keys)} IN ({listed})")
 
-        return F.aggregate(strides, F.lit(0), advance)
 
-    # The one-element array binds the value, which is otherwise rebuilt at every step.
-    return F.transform(F.array(value), search)[0]
+def _fingerprint_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted_name, keys))})" if keys else "0L"

@@ -82,16 +82,22 @@ def test_a_series_without_keys_numbers_all_rows(frame, as_if_large):
 
 
 def test_a_hot_key_is_split_even_if_all_its_rows_share_one_time(skewed):
-    slicing = slice_hot_keys(skewed, ["key"], ["time", "id"])
-    sizes = skewed.groupBy("key", slicing.slice_number).count()
-    assert sizes.agg(F.max("count")).first()[0] < 60_000
+    sliced, _ = slice_hot_keys(skewed, ["key"], ["time", "id"], "slice")
+    assert sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 60_000
+
+
+def test_thousands_of_slices_follow_the_order(spark, skewed):
+    with configured(spark, {settings.HOT_KEY_ROWS: 500}):
+        sliced, _ = slice_hot_keys(skewed.where("key = -1"), ["key"], ["time", "id"], "slice")
+    ranges = sorted(sliced.groupBy("slice").agg(F.min("id"), F.max("id"), F.count("*")).collect())
+    assert ranges == [(at, 375 * at, 375 * at + 372, 125) for at in range(2400)]
 
 
 def test_only_hot_keys_are_singled_out(skewed):
     hot = skewed.where(hot_key_filter(skewed, ["key"])).select("key").distinct()
     assert [row.key for row in hot.collect()] == [-1]
     assert hot_key_filter(skewed, ["id"]) is None
-    assert slice_hot_keys(skewed.where("key >= 0"), ["key"], ["id"]) is None
+    assert slice_hot_keys(skewed.where("key >= 0"), ["key"], ["id"], "slice")[1] is None
 
 
 def test_lags_must_look_back(frame):
