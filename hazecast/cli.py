@@ -14,7 +14,9 @@ _SHOWN_ROWS = 40
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds the chosen ``job``, its arguments and ``result``."""
-    parser = argparse.ArgumentParser(prog="hazecast", description="Run one air-quality job on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="hazecast", description="Run one air-quality job on Spark."
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)

@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.functions.sql_text import double_constant
+
 MAX_BINS = 255
 MAX_INTEGER_EDGES = 1_000_000
 
@@ -13,6 +15,10 @@ _SIGNIFICANT_BITS = 15
 _QUANTILE_ACCURACY = 2000
 
 
+class TooManyEdges(ValueError):
+    """The thresholds are too many to be held in histograms."""
+
+
 def quantile_edges(
     rows: DataFrame, features: Sequence[str], subsets: Sequence[Column], max_bins: int = MAX_BINS
 ) -> list[dict[str, np.ndarray]]:
@@ -52,18 +58,26 @@ def quantile_edges(
 def integer_edges(
     rows: DataFrame, features: Sequence[str], subsets: Sequence[Column]
 ) -> list[dict[str, np.ndarray]]:
-    """Like ``quantile_edges``, but every whole number that parts the values differently."""
-    nearest = F.rint("value")
-    ceiling = F.when(nearest < F.col("value"), nearest + 1).otherwise(nearest + 0.0)
+    """Like ``quantile_edges``, but every whole number that parts the values differently.
+
+    Raises ``TooManyEdges`` beyond ``MAX_INTEGER_EDGES``; ``exhaustive`` handles that case.
+    """
+    ceiling = whole_number_above(F.col("value"))
     cells = _values(rows, features, subsets).select("subsets", "feature", ceiling.alias("edge"))
     edges = _per_subset(cells.distinct(), len(subsets)).select("subset", "feature", "edge")
     return _collect(edges.distinct(), features, len(subsets), MAX_INTEGER_EDGES)
 
 
+def whole_number_above(value: Column) -> Column:
+    """The ceiling as a double, which unlike ``F.ceil`` is right beyond the range of bigint."""
+    nearest = F.rint(value)
+    return F.when(nearest < value, nearest + 1).otherwise(nearest + 0.0)
+
+
 def sketched_edges(rows: DataFrame, features: Sequence[str], bins: int = MAX_BINS) -> DataFrame:
     """A table of approximate quantile edges, each off by at most 0.05% of the rows in rank."""
-    levels = [edge_no / bins for edge_no in range(1, bins)]
-    quantiles = F.expr(f"array({', '.join(f'{level!r}D' for level in levels)})")
+    levels = ", ".join(double_constant(edge_no / bins) for edge_no in range(1, bins))
+    quantiles = F.expr(f"array({levels})")
     return (
         rows.unpivot([], list(features), "feature", "value")
         .groupBy("feature")
@@ -95,9 +109,12 @@ def _collect(
 ) -> list[dict[str, np.ndarray]]:
     table = edges.select("subset", "feature", "edge").limit(limit + 1).toArrow()
     if len(table) > limit:
-        raise ValueError(f"more than {limit} candidate thresholds; use quantile_edges")
+        raise TooManyEdges(f"more than {limit} candidate thresholds")
     subset, feature, edge = (column.to_numpy() for column in table.columns)
     return [
-        {name: np.sort(edge[(subset == at) & (feature == index)]) for index, name in enumerate(features)}
+        {
+            name: np.sort(edge[(subset == at) & (feature == index)])
+            for index, name in enumerate(features)
+        }
         for at in range(n_subsets)
     ]

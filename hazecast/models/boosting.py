@@ -155,17 +155,16 @@ def boost_together(
 
 
 def _views(rows: DataFrame, fits: Sequence[Fit], binning: Callable) -> list[View]:
-    """Fits that hold the same ``train`` object share their edges, and with equal features bins."""
+    """Fits that hold the same ``train`` object share their edges, and so their bins."""
     subsets = {id(fit.train): fit.train for fit in fits}
     features = list(dict.fromkeys(name for fit in fits for name in fit.features))
     edges = dict(zip(subsets, binning(rows, features, list(subsets.values()))))
-    shared: dict[tuple, dict] = {}
     views = []
     for fit in fits:
         own = {name: edges[id(fit.train)][name] for name in fit.features}
         watch = F.lit(False) if fit.watch is None else fit.watch
         role = F.when(fit.train, TRAIN).when(watch, WATCH).otherwise(0)
-        views.append(View(shared.setdefault((id(fit.train), tuple(own)), own), role))
+        views.append(View(own, role))
     return views
 
 

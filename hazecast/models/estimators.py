@@ -58,7 +58,7 @@ class BoostedTreesRegressor(Estimator):
 def compare_estimators(
     examples: DataFrame, estimators: Mapping[str, Estimator], label: str = TARGET
 ) -> DataFrame:
-    """Fit each estimator on the training period and rank their ``prediction`` on the test period."""
+    """Fit each estimator on the training period and rank their predictions for the test period."""
     train, test = examples.where(is_train()), examples.where(is_test())
     reports = [
         measure_errors(estimator.fit(train).transform(test), label, "prediction").select(

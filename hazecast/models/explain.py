@@ -45,7 +45,10 @@ def add_contributions(rows: DataFrame, model: Ensemble) -> DataFrame:
     columns = [F.expr(sql).cast("double") for sql in inputs.values()]
     means = [mean or 0.0 for mean in rows.agg(*map(F.avg, columns)).first()]
     leaves = [
-        (bounds, value * _shapley_table([low < means[at] <= high for at, (low, high) in bounds.items()]))
+        (
+            bounds,
+            value * _shapley_table([low < means[at] <= high for at, (low, high) in bounds.items()]),
+        )
         for tree in model.trees
         for bounds, value in _leaves(tree, list(inputs), {})
     ]

@@ -52,7 +52,9 @@ def forecast_recursively(readings: DataFrame, model: Ensemble, horizon: int = HO
         {name: f"element_at(known, {-lag})" for name, lag in zip(LAG_COLUMNS, LAGS)}
         | {name: f"step.{name}" for name in CALENDAR_FEATURES}
     )
-    values = F.expr(f"aggregate(steps, history, (known, step) -> array_append(known, {next_value}))")
+    values = F.expr(
+        f"aggregate(steps, history, (known, step) -> array_append(known, {next_value}))"
+    )
     steps_ahead = F.col("index") + 1
     return (
         histories.withColumn("history", F.col("history").cast("array<double>"))
@@ -82,5 +84,7 @@ def ahead_examples(readings: DataFrame, horizon: int = HORIZON) -> DataFrame:
     separated = lookup_dimension(examples, pin(first_tests), ["district"]).where(
         is_test() | (F.col("hour_no") <= F.col("first") - horizon)
     )
-    timed = pin(separated.drop("first")).withColumn("hour_start", from_hour_number(F.col("hour_no")))
+    timed = pin(separated.drop("first")).withColumn(
+        "hour_start", from_hour_number(F.col("hour_no"))
+    )
     return add_calendar(timed, "hour_start")

@@ -21,11 +21,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TRAIN, WATCH = 1, 2
 TIE_TOLERANCE = 1e-9
+NOISE_GAIN = 1e-12
 FEATURE_SHARD = -1
 
 _MAX_JOINT_NODES = 64
 _MAX_JOINT_LEAVES = 4096
-_NOISE_GAIN = 1e-12
 
 Splits = tuple[int | None, ...]
 
@@ -33,7 +33,7 @@ Splits = tuple[int | None, ...]
 class Block(NamedTuple):
     """Some thousand rows as one model sees them; ``codes[members]`` are their category codes."""
 
-    bins: np.ndarray
+    bins: list[np.ndarray]
     label: np.ndarray
     role: np.ndarray
     codes: np.ndarray
@@ -142,7 +142,7 @@ def best_splits(histogram: Histogram, request: Request) -> np.ndarray:
 
     unsplit = leaf_score(total, request.l2)
     gain = leaf_score(left, request.l2) + leaf_score(right, request.l2) - unsplit
-    gain[np.abs(gain) <= _NOISE_GAIN * unsplit] = 0
+    gain[np.abs(gain) <= NOISE_GAIN * unsplit] = 0
     if request.symmetric:
         ends = np.cumsum([len(splits) + 1 for splits in request.growing], dtype=int)
         for level in np.split(gain, ends):

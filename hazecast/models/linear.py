@@ -77,7 +77,9 @@ def fit_ridge_per_group(
     @F.arrow_udf("array<double>")
     def solve(products: pa.Array) -> pa.Array:
         systems = products.flatten().to_numpy().reshape(-1, size, size + 1)
-        weights = np.linalg.solve(systems[:, :, :size] + penalty * np.eye(size), systems[:, :, size:])
+        weights = np.linalg.solve(
+            systems[:, :, :size] + penalty * np.eye(size), systems[:, :, size:]
+        )
         return pa.ListArray.from_arrays(np.arange(len(systems) + 1) * size, weights.ravel())
 
     products = [F.covar_pop(a, b) * F.count("*") for a in features for b in (*features, label)]

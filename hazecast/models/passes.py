@@ -41,7 +41,7 @@ _PARTIALS = (
 class View:
     """How one model sees the rows: its bin edges by feature, and each row's role (0: unused).
 
-    Views that hold the same ``edges`` object share their bins.
+    Views that hold the same array of edges for a feature share its bins.
     """
 
     edges: Mapping[str, np.ndarray]
@@ -152,26 +152,26 @@ def _pack(
     rows: DataFrame, label: str, code: Column, views: Sequence[View], block_rows: int
 ) -> DataFrame:
     """One binary row per block, holding the fields of a ``Block`` for every view."""
-    edge_sets = [view.edges for view in views]
-    features = list(dict.fromkeys(name for edges in edge_sets for name in edges))
+    binnings = {id(cuts): (name, cuts) for view in views for name, cuts in view.edges.items()}
+    keys_by_view = [list(map(id, view.edges.values())) for view in views]
+    features = list(dict.fromkeys(name for name, _ in binnings.values()))
 
     def pack_block(table: pa.Table) -> pa.RecordBatch:
         columns = {name: table[name].to_numpy() for name in table.column_names}
         if not all(np.isfinite(values).all() for values in columns.values()):
-            raise ValueError("training needs finite features and labels; drop incomplete rows first")
+            raise ValueError(
+                "training needs finite features and labels; drop incomplete rows first"
+            )
         codes, members = np.unique(columns["_code"], return_inverse=True)
         members = members.astype(np.min_scalar_type(len(codes)))
         bins = {
-            key: np.array(
-                [cuts.searchsorted(columns[name]) for name, cuts in edges.items()],
-                np.min_scalar_type(max(map(len, edges.values()))),
-            )
-            for key, edges in {id(edges): edges for edges in edge_sets}.items()
+            key: cuts.searchsorted(columns[name]).astype(np.min_scalar_type(len(cuts)))
+            for key, (name, cuts) in binnings.items()
         }
         # Pickling stores an array once, however many views refer to it.
         fields = [
-            (bins[id(edges)], columns["_label"], columns[f"_role_{index}"], codes, members)
-            for index, edges in enumerate(edge_sets)
+            ([bins[key] for key in keys], columns["_label"], columns[f"_role_{at}"], codes, members)
+            for at, keys in enumerate(keys_by_view)
         ]
         return pa.record_batch([[pickle.dumps(fields)]], ["block"])
 

@@ -39,7 +39,8 @@ def load_model(spark: SparkSession, path: str) -> Ensemble:
     """A model that ``save_model`` stored."""
     table = Table(spark, f"{path}/trees")
     trees = tuple(
-        Tree(*(tuple(row[field.name]) for field in fields(Tree))) for row in _tree_rows(table.read())
+        Tree(*(tuple(row[field.name]) for field in fields(Tree)))
+        for row in _tree_rows(table.read())
     )
     saved = table.properties
     return Ensemble(trees, saved["base"], tuple(saved["features"]), saved["category"])
@@ -48,7 +49,9 @@ def load_model(spark: SparkSession, path: str) -> Ensemble:
 def load_dictionary(spark: SparkSession, path: str) -> Dictionary | None:
     """The dictionary that was saved with a model, if any."""
     table = Table(spark, f"{path}/dictionary")
-    return Dictionary.from_codes(table.read(), table.properties["column"]) if table.version else None
+    if not table.version:
+        return None
+    return Dictionary.from_codes(table.read(), table.properties["column"])
 
 
 def add_saved_codes(rows: DataFrame, model: Ensemble, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.sql_text import balanced_sum, double_constant, quoted_name, text_constant
 from hazecast.schema import BASE_FEATURES
 
-_SPLITS_PER_METHOD = 56
+_LEAVES_PER_METHOD = 64
 
 
 @dataclass(frozen=True)
@@ -78,8 +78,8 @@ class Ensemble:
         """The prediction as generated JVM code: no shuffle, no broadcast and no Python."""
         inputs = self.inputs()
         trees = [_tree_sql(tree, inputs) for tree in self.trees]
-        splits = max((len(tree.thresholds) for tree in self.trees), default=1)
-        size = max(1, _SPLITS_PER_METHOD // splits)
+        leaves = max((len(tree.leaf_values) for tree in self.trees), default=1)
+        size = max(1, _LEAVES_PER_METHOD // leaves)
         groups = [balanced_sum(trees[at : at + size]) for at in range(0, len(trees), size)]
         # Spark moves an expression that occurs twice into a method of its own. Without that, all
         # trees share one method, too long for the JIT compiler, and score 40 times slower.
@@ -89,7 +89,9 @@ class Ensemble:
     def sql(self, columns: Mapping[str, str]) -> str:
         """The prediction as SQL text over the given SQL for each feature; others count as null."""
         inputs = self.inputs(columns)
-        return balanced_sum([double_constant(self.base), *(_tree_sql(tree, inputs) for tree in self.trees)])
+        return balanced_sum(
+            [double_constant(self.base), *(_tree_sql(tree, inputs) for tree in self.trees)]
+        )
 
     def inputs(self, columns: Mapping[str, str] | None = None) -> dict[str, str]:
         """SQL for the value of each known name in ``split_names``."""
@@ -113,8 +115,12 @@ def score(rows: DataFrame, model: Ensemble | None) -> DataFrame:
 def score_with_each(rows: DataFrame, models: Mapping[str, Ensemble]) -> DataFrame:
     """Every row once per model, with ``model_name`` and ``prediction``."""
     columns = {f"_prediction_{index}": name for index, name in enumerate(models)}
-    scored = rows.withColumns({column: models[name].prediction() for column, name in columns.items()})
-    pairs = [F.struct(F.lit(name), F.col(column).alias("value")) for column, name in columns.items()]
+    scored = rows.withColumns(
+        {column: models[name].prediction() for column, name in columns.items()}
+    )
+    pairs = [
+        F.struct(F.lit(name), F.col(column).alias("value")) for column, name in columns.items()
+    ]
     typed = F.array(*pairs).cast("array<struct<model_name: string, prediction: double>>")
     return scored.select(*rows.columns, F.inline(typed))
 

@@ -28,7 +28,9 @@ class Dictionary:
     size: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, column: str = "district", order: Order = "alphabet") -> "Dictionary":
+    def fit(
+        cls, rows: DataFrame, column: str = "district", order: Order = "alphabet"
+    ) -> "Dictionary":
         """Number the non-null values by code point, or commonest first with ties by code point."""
         counts = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("n_rows"))
         return cls.from_codes(_number_values(pin(counts), column, order), column)
@@ -81,7 +83,9 @@ class Dictionary:
         values = self.codes.orderBy(self.code_column).select(self.column).collect()
         key = F.col(self.column)
         return rows.select(
-            "*", *(key.eqNullSafe(value).cast("int").alias(f"{prefix}{value}") for (value,) in values)
+            "*", *(
+                key.eqNullSafe(value).cast("int").alias(f"{prefix}{value}") for (value,) in values
+            )
         )
 
 

@@ -33,7 +33,9 @@ def match_estimates(estimates: DataFrame, readings: DataFrame) -> DataFrame:
     one are left out. Rows with the same ``estimate_id`` must be copies.
     """
     actuals = (
-        measured_readings(readings).groupBy(*_KEYS).agg(F.max_by(TARGET, "reading_id").alias("actual"))
+        measured_readings(readings).groupBy(*_KEYS).agg(
+            F.max_by(TARGET, "reading_id").alias("actual")
+        )
     )
     usable = usable_estimates(estimates)
     matched = lookup(usable.distinct(), actuals, _KEYS, probe=usable)
@@ -50,7 +52,9 @@ def errors_by_bucket(matched: DataFrame) -> DataFrame:
     metrics = error_metrics(F.col("actual"), F.col("estimate"))
     return (
         matched.withColumns(buckets)
-        .unpivot(["model_name", "actual", "estimate", "error"], list(buckets), "dimension", "bucket")
+        .unpivot(
+            ["model_name", "actual", "estimate", "error"], list(buckets), "dimension", "bucket"
+        )
         .groupBy("model_name", "dimension", "bucket")
         .agg(
             metrics["n_scored"].alias("n_scored"),
@@ -61,6 +65,24 @@ def errors_by_bucket(matched: DataFrame) -> DataFrame:
     )
 
 
+def exceedance_counts(matched: DataFrame, bounds: Sequence[int] = LEVEL_BOUNDS) -> DataFrame:
+    """Per model and bound, how often estimates reached it when the readings did, and when not."""
+    happened, called = (F.col(name) >= F.col("level_bound") for name in ("actual", "estimate"))
+    hits, false_alarms = F.count_if(happened & called), F.count_if(called & ~happened)
+    return (
+        matched.withColumn("level_bound", F.explode(F.lit(list(bounds))))
+        .groupBy("model_name", "level_bound")
+        .agg(
+            F.count("*").alias("n_scored"),
+            hits.alias("n_hits"),
+            F.count_if(happened & ~called).alias("n_misses"),
+            false_alarms.alias("n_false_alarms"),
+            F.try_divide(hits, F.count_if(happened)).alias("hit_rate"),
+            F.try_divide(false_alarms, F.count_if(called)).alias("false_alarm_ratio"),
+        )
+    )
+
+
 def error_percentiles(matched: DataFrame, levels: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Percentiles of each model's absolute error, off by at most 0.05% of its rows in rank."""
     sketched = F.percentile_approx(F.abs("error"), [level / 100 for level in levels], 2000)

@@ -50,7 +50,7 @@ class Series:
         return replace(self, _rows=self._rows.drop(*columns))
 
     def with_lags(self, column: str, offsets: Sequence[int]) -> "Series":
-        """Add ``<column>_lag_<k>``: the value ``k`` rows earlier, or null if there is no such row."""
+        """Add ``<column>_lag_<k>``: the value ``k`` rows earlier, or null if there is none."""
         if min(offsets) < 1:
             raise ValueError(f"lags must be positive, not {tuple(offsets)}")
         window = self._ordered_slice()
@@ -74,7 +74,7 @@ class Series:
         return self._accumulate(within, F.count("*"), number, total)
 
     def with_running_sum(self, column: str, running: str, total: str) -> "Series":
-        """Add the sum of a non-null ``column`` up to and including each row, and over its series."""
+        """Add the sum of a non-null ``column`` through each row, and over its whole series."""
         so_far = self._ordered_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return self._accumulate(F.sum(column).over(so_far), F.sum(column), running, total)
 

@@ -28,13 +28,14 @@ MAX_CUTS = MAX_HOT_KEYS * _SLICES_PER_TASK
 
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on ``keys`` that holds for at most ``MAX_HOT_KEYS`` hot keys; None without any."""
+    """A condition that holds for at most ``MAX_HOT_KEYS`` hot keys; None without any."""
     sample, hot_count = _sample(rows)
     if sample is None:
         return None
     counts = sample.groupBy(_fingerprint(keys).alias("key")).count()
-    hot = counts.where(F.col("count") > hot_count).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return _has_fingerprint(keys, [row.key for row in hot]) if hot else None
+    largest = counts.where(F.col("count") > hot_count).orderBy(F.desc("count"))
+    hot = [row.key for row in largest.limit(MAX_HOT_KEYS).collect()]
+    return _has_fingerprint(keys, hot) if hot else None
 
 
 def slice_hot_keys(
@@ -89,7 +90,7 @@ def _search_tree(sample: DataFrame, hot_count: float) -> DataFrame:
 
 
 def _count_cuts_below(rows: DataFrame, position: Column, widest: int) -> DataFrame:
-    """Add ``_below`` by a binary search of ``_cuts``, unrolled so that Spark generates code for it."""
+    """Add ``_below`` by a binary search of ``_cuts``, unrolled to stay in generated code."""
     below = F.col("_below")
     rows = rows.withColumns({"_below": F.lit(0), "_at": F.when(F.isnotnull("_cuts"), position)})
     for bit in reversed(range(widest.bit_length())):

@@ -63,11 +63,15 @@ def district_lag_regressions(spark: SparkSession, tables: str, min_rows: int = 1
     scored = lookup_dimension(rows.where(is_test()), models, ["district"]).withColumn(
         "prediction", group_prediction(LAG_COLUMNS)
     )
-    return models.join(measure_errors(scored, TARGET, "prediction", ["district"]), "district").select(
+    errors = measure_errors(scored, TARGET, "prediction", ["district"])
+    return models.join(errors, "district").select(
         "district",
         F.col("n_rows").alias("n_train"),
         F.col("n_scored").alias("n_test"),
         zero_if_noise(F.col("intercept")).alias("intercept"),
-        *(zero_if_noise(F.col("weights")[at]).alias(f"weight_{lag}") for at, lag in enumerate(LAGS)),
+        *(
+            zero_if_noise(F.col("weights")[at]).alias(f"weight_{lag}")
+            for at, lag in enumerate(LAGS)
+        ),
         zero_if_noise(F.col("rmse")).alias("rmse"),
     )

@@ -41,7 +41,9 @@ def readings_upsert(spark: SparkSession, tables: str, output: str | None = None)
         current = revisions.current_readings(read_input(spark, tables, "air_readings"))
         collection.replace(current.unionByName(updates.limit(0), allowMissingColumns=True))
     store(updates.where(~is_placed()), f"{output}/unplaced_updates")
-    winners = revisions.winning_updates(updates).withColumn("reading_id", F.lit(None).cast("bigint"))
+    winners = revisions.winning_updates(updates).withColumn(
+        "reading_id", F.lit(None).cast("bigint")
+    )
     collection.merge(winners, revisions.apply_revisions)
     change_type = (
         F.when(F.isnull("update_id"), "kept")
@@ -61,6 +63,10 @@ def lag_refresh(spark: SparkSession, tables: str, output: str | None = None) ->
     lags = LagTable(spark, f"{output_folder(spark, output, 'lag_refresh')}/lags")
     if not lags.table.version:
         readings = read_input(spark, tables, "air_readings")
-        lags.rebuild(revisions.current_readings(readings.select(*READING_KEYS, TARGET, "reading_id")))
+        lags.rebuild(
+            revisions.current_readings(readings.select(*READING_KEYS, TARGET, "reading_id"))
+        )
     updates = read_input(spark, tables, "reading_updates")
-    return lags.upsert(revisions.winning_updates(updates.select(*READING_KEYS, TARGET, *UPDATE_RECENCY)))
+    return lags.upsert(
+        revisions.winning_updates(updates.select(*READING_KEYS, TARGET, *UPDATE_RECENCY))
+    )

@@ -73,12 +73,16 @@ def csv_convert_dialect(spark: SparkSession, tables: str, output: str | None = N
     sheet = read_input(spark, tables, "sheet_rows")
     parsed, has_time = parse_times(sheet), F.isnotnull("obs_ts")
     store(parsed.where(~has_time).select(*sheet.columns, "status"), f"{output}/without_time")
-    rows = nans_to_nulls(format_times(parsed.where(has_time))).replace("", None, ["district", "aqi"])
+    rows = nans_to_nulls(format_times(parsed.where(has_time))).replace(
+        "", None, ["district", "aqi"]
+    )
     write_collection(rows, f"{output}/collection", "compact")
     return read_fields(spark, f"{output}/collection", verbatim=True)
 
 
-def _score_lines(lines: DataFrame, model_path: str, model_name: str | None, output: str) -> DataFrame:
+def _score_lines(
+    lines: DataFrame, model_path: str, model_name: str | None, output: str
+) -> DataFrame:
     model = open_model(lines.sparkSession, model_path, model_name)
     accepted, rejected = sort_out_lines(lines)
     store(rejected, f"{output}/quarantine")

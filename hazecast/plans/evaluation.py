@@ -16,12 +16,14 @@ def regression_metrics(spark: SparkSession, tables: str, digits: int | None = No
 
 def district_model_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """The models ranked within each district, to pick the best one for it."""
-    report = measure_errors(_matched(spark, tables), "actual", "estimate", ["district", "model_name"])
+    report = measure_errors(
+        _matched(spark, tables), "actual", "estimate", ["district", "model_name"]
+    )
     return rank_models(report.drop("mse"), "model_name", ["district"], digits=6)
 
 
 def paired_model_comparison(spark: SparkSession, tables: str) -> DataFrame:
-    """Every two models on only the times that both estimated, so coverage cannot pick the winner."""
+    """Every two models on only the times that both estimated, so that coverage cannot decide."""
     return estimates.compare_on_shared_times(_matched(spark, tables))
 
 
@@ -30,6 +32,11 @@ def error_breakdown(spark: SparkSession, tables: str) -> DataFrame:
     return estimates.errors_by_bucket(_matched(spark, tables))
 
 
+def exceedance_skill(spark: SparkSession, tables: str) -> DataFrame:
+    """How well each model would have warned of polluted hours: hits, misses and false alarms."""
+    return estimates.exceedance_counts(_matched(spark, tables))
+
+
 def worst_errors(spark: SparkSession, tables: str) -> DataFrame:
     """Each model's ten largest misses in every district."""
     return estimates.largest_errors(_matched(spark, tables)).select(

@@ -5,7 +5,7 @@ All models of one job are trained in the same passes over the data.
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.models.boosting import Booster, EarlyStopping, Fit, Trained, boost, boost_together
@@ -16,7 +16,15 @@ from hazecast.operators.encoding import Dictionary
 from hazecast.operators.features import training_examples
 from hazecast.operators.metrics import rounded
 from hazecast.operators.split import in_first_percent, is_fit, is_test, is_train, is_validation
-from hazecast.schema import BASE_FEATURES, LABEL_FEATURES, TARGET
+from hazecast.schema import (
+    BASE_FEATURES,
+    CALENDAR_FEATURES,
+    LABEL_FEATURES,
+    LAG_COLUMNS,
+    POLLUTANTS,
+    TARGET,
+    WEATHER,
+)
 from hazecast.sources.inputs import read_input
 from hazecast.sources.scratch import output_folder, pin
 from hazecast.sources.small import small_table
@@ -26,11 +34,20 @@ SEARCH_DEPTHS = (3, 5)
 SEARCH_RATES = (0.05, 0.1)
 BACKTEST_PERCENTS = (70, 80, 90)
 BACKTEST_STEP = 10
+FEATURE_GROUPS = {
+    "nothing": (),
+    "weather": WEATHER,
+    "pollutants": POLLUTANTS,
+    "lags": LAG_COLUMNS,
+    "calendar": CALENDAR_FEATURES,
+}
 
 _VALIDATED = "n_fit bigint, n_validation bigint, n_test bigint, baseline_rmse double"
 
 
-def encoding_comparison_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def encoding_comparison_job(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """District indicators against frequency codes on one split; rounded in ``comparison``."""
     examples, train = _examples(spark, tables), is_train()
     dictionary = Dictionary.fit(examples, order="frequency")
@@ -39,9 +56,12 @@ def encoding_comparison_job(spark: SparkSession, tables: str, output: str | None
     trained = boost_together(examples, fits, dictionary)
     trials = {name: Trial(trained.get(name), is_test()) for name in fits}
     report = holdout_report(examples, trials, "encoding").where(F.col("n_train") > 0)
-    n_features = F.when(F.col("encoding") == "onehot", dictionary.size).otherwise(1) + len(BASE_FEATURES)
+    for_district = F.when(F.col("encoding") == "onehot", dictionary.size).otherwise(1)
+    n_features = for_district + len(BASE_FEATURES)
     report = pin(
-        report.select("encoding", n_features.cast("bigint").alias("n_features"), *report.columns[1:])
+        report.select(
+            "encoding", n_features.cast("bigint").alias("n_features"), *report.columns[1:]
+        )
     )
     store(rounded(report), f"{output_folder(spark, output, 'encoding_comparison')}/comparison")
     return report
@@ -60,6 +80,18 @@ def correlation_feature_selection(spark: SparkSession, tables: str, keep: int =
     return report.select(F.size(F.split("features", ",")).alias("n_features"), "*")
 
 
+def feature_group_ablation(spark: SparkSession, tables: str) -> DataFrame:
+    """What accuracy is lost without each source of features, such as when a provider is down."""
+    examples, train = _examples(spark, tables), is_train()
+    fits = {
+        name: Fit(train, features=tuple(kept for kept in BASE_FEATURES if kept not in group))
+        for name, group in FEATURE_GROUPS.items()
+    }
+    trained = boost_together(examples, fits)
+    trials = {name: Trial(trained.get(name), is_test()) for name in fits}
+    return holdout_report(examples, trials, "left_out")
+
+
 def rolling_origin_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """Train on the first 70, 80 and 90% of each series, and test each time on the next 10%."""
     examples = _examples(spark, tables)
@@ -146,7 +178,7 @@ def _examples(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _final_score(examples: DataFrame, trained: Trained) -> tuple[int, int, int, float, float]:
-    """The three periods' sizes, the test RMSE of the whole training period's mean, and the model's."""
+    """The three periods' sizes, and the test RMSE of the training mean and of the model."""
     training_mean = examples.where(is_train()).agg(F.avg(TARGET)).first()[0]
     test = holdout_report(examples, {0: Trial(trained, is_test(), training_mean)}, "trial").first()
     return trained.n_train, trained.n_watched, test.n_test, test.baseline_rmse, test.rmse

@@ -47,7 +47,9 @@ def rank_correlations(spark: SparkSession, tables: str) -> DataFrame:
 
 def lag_autocorrelation(spark: SparkSession, tables: str, max_lag: int = 48) -> DataFrame:
     """How closely pm25 follows its own past, hour by hour, to judge the choice of lags."""
-    return autocorrelation(hourly_values(read_input(spark, tables, "air_readings")), TARGET, max_lag)
+    return autocorrelation(
+        hourly_values(read_input(spark, tables, "air_readings")), TARGET, max_lag
+    )
 
 
 def weekday_hour_profile(spark: SparkSession, tables: str) -> DataFrame:

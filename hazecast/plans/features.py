@@ -116,7 +116,9 @@ def encode_new_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Each update's district under the collection's encoders; unseen ones get the spare code."""
     by_alphabet = Dictionary.fit(_complete_readings(spark, tables))
     by_frequency = by_alphabet.reordered("frequency")
-    updates = read_input(spark, tables, "reading_updates").select("update_id", "district").distinct()
+    updates = read_input(spark, tables, "reading_updates").select(
+        "update_id", "district"
+    ).distinct()
     encoded = by_alphabet.one_hot(updates).withColumnRenamed("district_code", "alphabet_code")
     return by_frequency.encode(encoded).select(
         "update_id",
@@ -136,10 +138,8 @@ def feature_table_label(spark: SparkSession, tables: str, output: str | None = N
     examples = split_examples(read_input(spark, tables, "air_readings"))
     dictionary = Dictionary.fit(examples, order="frequency")
     store(dictionary.codes, f"{output}/district_dictionary")
-    features = _round_cyclical(dictionary.encode(examples))
-    return store(
-        features.select("reading_id", *_EXAMPLE, "district_code"), f"{output}/features", F.col("split")
-    )
+    features = dictionary.encode(examples).select("reading_id", *_EXAMPLE, "district_code")
+    return store(_round_cyclical(features), f"{output}/features", F.col("split"))
 
 
 def feature_table_onehot(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -158,7 +158,9 @@ def feature_table_onehot(spark: SparkSession, tables: str, output: str | None =
         "position", F.col("position") + len(BASE_FEATURES)
     )
     store(base_names.unionByName(indicator_names), f"{output}/feature_names")
-    features = _round_cyclical(dictionary.one_hot(examples)).select("row_id", *_EXAMPLE, "indicators")
+    features = _round_cyclical(dictionary.one_hot(examples)).select(
+        "row_id", *_EXAMPLE, "indicators"
+    )
     stored = store(features, f"{output}/features", F.col("split"))
     return stored.withColumns(describe_indicators()).drop("indicators", "indicator_sum")
 

@@ -8,10 +8,12 @@ from hazecast.models.explain import mean_contributions
 from hazecast.models.forecasting import forecast_recursively
 from hazecast.models.storage import model_named, models_in
 from hazecast.models.trees import Ensemble, score, score_with_each
-from hazecast.operators.features import split_examples, training_examples
-from hazecast.operators.metrics import first_rows
+from hazecast.operators.cleaning import drop_incomplete, is_complete, is_placed
+from hazecast.operators.features import add_row_lags, split_examples, training_examples
+from hazecast.operators.metrics import first_rows, measure_errors, rank_models
 from hazecast.operators.split import is_test, is_train
-from hazecast.schema import TARGET
+from hazecast.operators.timestamps import add_calendar
+from hazecast.schema import NUMERIC_FEATURES, TARGET
 from hazecast.sources.inputs import read_input
 from hazecast.sources.scratch import output_folder
 from hazecast.sources.table import store
@@ -48,23 +50,49 @@ def train_test_r2(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def saved_model_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """The saved models ranked by their errors on the test period, to choose the one to use."""
+    examples = split_examples(read_input(spark, tables, "air_readings"), finite=True)
+    models = models_in(read_input(spark, tables, "model_trees"))
+    scored = score_with_each(examples.where(is_test()), models)
+    report = measure_errors(scored, TARGET, "prediction", ["model_name"]).drop("mse")
+    return rank_models(report.withColumnRenamed("n_scored", "n_test"), "model_name", digits=6)
+
+
+def estimate_missing_pm25(
+    spark: SparkSession, tables: str, model_name: str = "onehot"
+) -> DataFrame:
+    """A saved model's estimate for each reading that lacks a finite pm25 but has all features."""
+    model = model_named(read_input(spark, tables, "model_trees"), model_name)
+    rows = add_row_lags(read_input(spark, tables, "air_readings"))
+    lacking = rows.where(is_placed() & ~is_complete(rows, [TARGET], finite=True))
+    scored = score(add_calendar(drop_incomplete(lacking, NUMERIC_FEATURES, finite=True)), model)
+    return scored.select("reading_id", "district", "obs_ts", F.col("prediction").alias("estimate"))
+
+
 def prediction_trace(spark: SparkSession, tables: str, model_name: str = "onehot") -> DataFrame:
     """Actual and predicted pm25 of the first 100 test rows, ready for a line chart."""
     model = model_named(read_input(spark, tables, "model_trees"), model_name)
     return trace_of(split_examples(read_input(spark, tables, "air_readings")), model)
 
 
-def feature_contributions(spark: SparkSession, tables: str, model_name: str = "onehot") -> DataFrame:
+def feature_contributions(
+    spark: SparkSession, tables: str, model_name: str = "onehot"
+) -> DataFrame:
     """How much each feature moves a saved model's predictions, as mean Shapley values."""
     model = model_named(read_input(spark, tables, "model_trees"), model_name)
     examples = training_examples(read_input(spark, tables, "air_readings"))
     return mean_contributions(examples, model or Ensemble(()))
 
 
-def recursive_forecast(spark: SparkSession, tables: str, model_name: str = "lags_only") -> DataFrame:
+def recursive_forecast(
+    spark: SparkSession, tables: str, model_name: str = "lags_only"
+) -> DataFrame:
     """Each district's next 24 hours, from a saved model that is fed its own forecasts."""
     model = model_named(read_input(spark, tables, "model_trees"), model_name)
-    forecasts = forecast_recursively(read_input(spark, tables, "air_readings"), model or Ensemble(()))
+    forecasts = forecast_recursively(
+        read_input(spark, tables, "air_readings"), model or Ensemble(())
+    )
     return forecasts if model else forecasts.limit(0)
 
 

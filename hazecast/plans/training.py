@@ -4,8 +4,8 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.models.binning import integer_edges
-from hazecast.models.boosting import FAMILIES, Booster, Fit, boost
+from hazecast.models.boosting import FAMILIES, Fit, boost
+from hazecast.models.exhaustive import boost_exhaustively
 from hazecast.models.explain import split_importance
 from hazecast.models.forecasting import ahead_examples
 from hazecast.models.storage import add_saved_codes, load_model, save_model
@@ -44,7 +44,9 @@ def score_test_period(
     return store(scored.select(*_TEST_ROW, "prediction"), f"{output}/predictions")
 
 
-def train_save_reload_score(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def train_save_reload_score(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Train and save a model, then score the test period with it and with its saved files alone.
 
     Writes ``model`` and ``predictions``. ``train_model`` and ``score_test_period`` are the two
@@ -58,7 +60,9 @@ def train_save_reload_score(spark: SparkSession, tables: str, output: str | None
         scored = scored.withColumn("reloaded_prediction", scored.prediction)
     else:
         scored = _score_from_files(scored, f"{output}/model", "reloaded_prediction")
-    return store(scored.select(*_TEST_ROW, "prediction", "reloaded_prediction"), f"{output}/predictions")
+    return store(
+        scored.select(*_TEST_ROW, "prediction", "reloaded_prediction"), f"{output}/predictions"
+    )
 
 
 def boost_histogram(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -83,18 +87,19 @@ def boost_loss_curve(spark: SparkSession, tables: str) -> DataFrame:
     any exact implementation gives the same curve.
     """
     examples = training_examples(read_input(spark, tables, "air_readings"))
-    fit = Fit(is_train(), Booster(overlap=False), NUMERIC_FEATURES, watch=is_test())
-    trained = boost(examples, fit, binning=integer_edges)
+    trained = boost_exhaustively(examples, NUMERIC_FEATURES, is_train())
     curve = zip(count(), trained.train_rmse, trained.watched_rmse) if trained else []
     return small_table(spark, curve, "n_trees int, train_rmse double, test_rmse double")
 
 
 def boost_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
-    """How often a booster with frequency-coded districts splits on each feature, and to what gain."""
+    """Each feature's splits and share of the gain in a booster with frequency-coded districts."""
     examples = training_examples(read_input(spark, tables, "air_readings"))
     dictionary = Dictionary.fit(examples, order="frequency")
     trained = boost(examples, Fit(is_train(), features=LABEL_FEATURES), dictionary)
-    return split_importance(spark, trained.model if trained else Ensemble((), features=LABEL_FEATURES))
+    return split_importance(
+        spark, trained.model if trained else Ensemble((), features=LABEL_FEATURES)
+    )
 
 
 def day_ahead_model(spark: SparkSession, tables: str) -> DataFrame:
@@ -102,7 +107,9 @@ def day_ahead_model(spark: SparkSession, tables: str) -> DataFrame:
     examples = ahead_examples(read_input(spark, tables, "air_readings"))
     trained = boost(examples, Fit(is_train(), features=(*BASE_FEATURES, TARGET)), label="actual")
     scored = score(examples.where(is_test()), trained.model if trained else None)
-    return scored.select("district", "hour_start", TARGET, "actual", scored.prediction.alias("forecast"))
+    return scored.select(
+        "district", "hour_start", TARGET, "actual", scored.prediction.alias("forecast")
+    )
 
 
 def _train_and_save(examples: DataFrame, family: str, path: str) -> Ensemble | None:

@@ -61,7 +61,10 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         return F.nullif(F.array_position("names", name).cast("int"), F.lit(0)) - 1
 
     dialect = F.coalesce(
-        *(F.when(F.array_contains("names", header_of("date_text", name)), name) for name in DIALECTS),
+        *(
+            F.when(F.array_contains("names", header_of("date_text", name)), name)
+            for name in DIALECTS
+        ),
         F.lit("unknown"),
     )
     return pin(
@@ -72,7 +75,9 @@ def file_layouts(lines: DataFrame) -> DataFrame:
             "header_id",
             F.array_size("names").alias("n_fields"),
             dialect.alias("dialect"),
-            F.array(*(F.least(*map(position, both)) for both in HEADERS.values())).alias("positions"),
+            F.array(
+                *(F.least(*map(position, both)) for both in HEADERS.values())
+            ).alias("positions"),
         )
     )
 

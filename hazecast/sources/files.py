@@ -21,6 +21,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has such an entry."""
+        return self._fs.exists(self._hadoop_path(self._root, name))
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a single file."""
         return self._fs.isFile(self._root)

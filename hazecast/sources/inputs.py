@@ -24,11 +24,14 @@ def batch_bytes(spark: SparkSession) -> int:
     return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def stream_input(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """An input table as a stream of its present and future files."""
+def stream_input(spark: SparkSession, tables: str, name: str, paced: bool = True) -> DataFrame:
+    """An input table as a stream of its present and future files.
+
+    Unless it is ``paced``, each batch takes all the files that are waiting.
+    """
     path = input_path(tables, name)
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         path = f"{tables}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(path)
+    options = {"maxBytesPerTrigger": batch_bytes(spark)} if paced else {}
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(path)

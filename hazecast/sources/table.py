@@ -59,6 +59,7 @@ class Table:
         self.part = part
         self._gather = gather
         self._commits = Folder(spark, f"{self.path}/_commits")
+        self._seen = _Commit()
 
     @property
     def version(self) -> int:
@@ -119,9 +120,28 @@ class Table:
         self.replace(combine(rows), parts)
         return parts
 
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced or failed writes, which an operator can remove once no job runs."""
+        used = {name for names in self._latest().folders.values() for name in names}
+        partly_used, unused = {name.split("/")[0] for name in used} - used, []
+        for name in Folder(self.spark, self.path).names():
+            if name in partly_used:
+                unused += self._part_folders(name).values()
+            elif name.startswith("data-"):
+                unused.append(name)
+        return [f"{self.path}/{name}" for name in unused if name not in used]
+
     def _latest(self) -> _Commit:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return _Commit(**json.loads(self._commits.read_text(names[-1]))) if names else _Commit()
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+        version, step = self._seen.version, 1
+        while step:
+            if self._commits.has(_commit_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version > self._seen.version:
+            self._seen = _Commit(**json.loads(self._commits.read_text(_commit_name(version))))
+        return self._seen
 
     def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
         path = f"{self.path}/{name}"
@@ -132,9 +152,12 @@ class Table:
         if self._gather:
             labelled = labelled.hint("rebalance", _LABEL)
         labelled.write.partitionBy(_LABEL).parquet(path)
+        return self._part_folders(name)
+
+    def _part_folders(self, name: str) -> dict[str, str]:
         return {
             entry.removeprefix(f"{_LABEL}="): f"{name}/{entry}"
-            for entry in Folder(self.spark, path).names()
+            for entry in Folder(self.spark, f"{self.path}/{name}").names()
             if entry.startswith(f"{_LABEL}=")
         }
 
@@ -151,9 +174,13 @@ class Table:
             changed_in=before.changed_in | dict.fromkeys(dropped | set(written), version),
             properties=before.properties | properties,
         )
-        self._commits.create_text(f"{version:010d}.json", json.dumps(asdict(commit)))
+        self._commits.create_text(_commit_name(version), json.dumps(asdict(commit)))
 
 
 def store(rows: DataFrame, path: str, part: Column | None = None) -> DataFrame:
     """Make ``rows`` the contents of the table at ``path`` and return them as stored."""
     return Table(rows.sparkSession, path, part, gather=False).replace(rows).read()
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.operators import revisions
-from hazecast.operators.cleaning import is_complete, is_placed, nans_to_nulls
+from hazecast.operators.cleaning import is_placed, nans_to_nulls
 from hazecast.operators.revisions import READING_KEYS, UPDATE_RECENCY
-from hazecast.schema import TARGET, VALUES
+from hazecast.schema import VALUES
 from hazecast.sources.csv_lines import number_lines, sort_out_lines, stream_lines
 from hazecast.sources.inputs import stream_input
 from hazecast.sources.scratch import output_folder
@@ -17,10 +17,9 @@ from hazecast.streaming.runner import keep_current
 def stream_csv_files(
     spark: SparkSession, csv: str, output: str, interval: str | None = None
 ) -> DataFrame:
-    """Load each file that lands in the folder ``csv`` exactly once, and summarise what is loaded.
+    """Load each file that lands in the folder ``csv`` exactly once into ``readings``.
 
-    Accepted lines are appended to ``readings`` and rejected ones to ``quarantine``. The result
-    counts lines, files and complete lines per district and date. Files must land whole.
+    Rejected lines go to ``quarantine`` with their file and the reason. Files must land whole.
     """
     readings, quarantine = Table(spark, f"{output}/readings"), Table(spark, f"{output}/quarantine")
 
@@ -29,17 +28,7 @@ def stream_csv_files(
         quarantine.append(rejected, batch_id)
         readings.append(accepted.drop("line_id"), batch_id)
 
-    loaded = keep_current(readings, stream_lines(spark, csv), load, output, interval)
-    return (
-        loaded.where(is_placed())
-        .groupBy("district", F.col("obs_ts").cast("date").alias("obs_date"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("file_name").alias("n_files"),
-            F.count_if(is_complete(loaded, VALUES)).alias("n_complete"),
-            F.avg(TARGET).alias("mean_pm25"),
-        )
-    )
+    return keep_current(readings, stream_lines(spark, csv), load, output, interval)
 
 
 def stream_assemble_collection(

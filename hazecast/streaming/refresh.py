@@ -1,9 +1,9 @@
 """A stream that retrains the booster and promotes it when it beats the model in service."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import plus_hours
+from hazecast.functions.clock import HOURS_PER_DAY, plus_hours
 from hazecast.functions.statistics import error_metrics
 from hazecast.models.boosting import Booster, Fit, boost
 from hazecast.models.storage import load_model, model_named, save_model
@@ -26,14 +26,17 @@ def stream_model_refresh(
     interval: str | None = None,
     model_name: str = "onehot",
     held_out_hours: int = 24,
+    history_days: int | None = None,
     n_trees: int = 50,
 ) -> DataFrame:
     """Retrain on every batch of readings, and serve whichever model is better on the last hours.
 
-    A candidate learns from everything before the latest ``held_out_hours``, and replaces the
-    serving model (at first ``model_name`` of ``model_trees``) if its RMSE on those hours is lower.
-    Candidates are saved under ``models``; ``serving_model`` loads the one in service. The result
-    is the table ``decisions``, with one row per batch.
+    A candidate learns from all readings, or those of the last ``history_days``, before the latest
+    ``held_out_hours``. It replaces the serving model (at first ``model_name`` of ``model_trees``)
+    if its RMSE on those hours is lower. A backlog is taken as one batch and trains once.
+
+    Candidates are saved under ``models``, and ``serving_model`` loads the one in service. The
+    result is the table ``decisions``, with one row per batch.
     """
     output = output_folder(spark, output, "stream_model_refresh")
     first_model = model_named(read_input(spark, tables, "model_trees"), model_name)
@@ -43,36 +46,33 @@ def stream_model_refresh(
         if decisions.has_batch(batch_id):
             return
         history.append(readings.where(is_placed()), batch_id)
-        examples = add_calendar(pin(complete_series(history.read(), finite=True).rows))
-        last_time = examples.agg(F.max("obs_ts").cast("string")).first()[0]
-        cut_off = plus_hours(F.lit(last_time), -held_out_hours)
+        examples = _recent_examples(history.read(), history_days)
+        cut_off = _before_last_time(examples, held_out_hours)
         held_out = F.col("obs_ts") > cut_off
 
         dictionary, name = Dictionary.fit(examples), f"batch-{batch_id}"
         trained = boost(examples, Fit(~held_out, Booster(n_trees), indicators=True), dictionary)
-        if trained:
-            save_model(spark, trained.model, f"{output}/models/{name}", dictionary)
-        promoted_name = decisions.properties.get("serving")
-        incumbent = promoted_name or (model_name if first_model else None)
-        scores = _contest(
-            examples.where(held_out),
-            serving_model(spark, output) or first_model,
-            trained.model if trained else None,
-        )
+        candidate, n_train = (trained.model, trained.n_train) if trained else (None, 0)
+        if candidate:
+            save_model(spark, candidate, f"{output}/models/{name}", dictionary)
+
+        last_promoted = decisions.properties.get("serving")
+        incumbent = serving_model(spark, output) or first_model
+        incumbent_name = incumbent and (last_promoted or model_name)
         decision = pin(
-            scores.select(
+            _contest(examples.where(held_out), incumbent, candidate).select(
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
                 cut_off.alias("trained_until"),
-                F.lit(trained.n_train if trained else 0).cast("bigint").alias("n_train"),
+                F.lit(n_train).cast("bigint").alias("n_train"),
                 "*",
-                F.when(F.col("promoted"), name).otherwise(incumbent).alias("serving_model"),
+                F.when(F.col("promoted"), name).otherwise(incumbent_name).alias("serving_model"),
             )
         )
-        serving = name if decision.first().promoted else promoted_name
+        serving = name if decision.first().promoted else last_promoted
         # One commit records the decision and switches the model, so the two cannot disagree.
         decisions.append(decision.where("batch_id >= 0"), batch_id, serving=serving)
 
-    readings = stream_input(spark, tables, "air_readings")
+    readings = stream_input(spark, tables, "air_readings", paced=False)
     return keep_current(decisions, readings, challenge, output, interval)
 
 
@@ -82,6 +82,18 @@ def serving_model(spark: SparkSession, output: str) -> Ensemble | None:
     return load_model(spark, f"{output}/models/{name}") if name else None
 
 
+def _recent_examples(readings: DataFrame, days: int | None) -> DataFrame:
+    if days is not None:
+        start = _before_last_time(readings, days * HOURS_PER_DAY)
+        readings = readings.where(F.col("obs_ts") > start)
+    return add_calendar(pin(complete_series(readings, finite=True).rows))
+
+
+def _before_last_time(rows: DataFrame, hours: int) -> Column:
+    last_time = rows.agg(F.max("obs_ts").cast("string")).first()[0]
+    return plus_hours(F.lit(last_time), -hours)
+
+
 def _contest(rows: DataFrame, serving: Ensemble | None, candidate: Ensemble | None) -> DataFrame:
     """One row with both models' RMSE, null for an absent one, and whether the candidate wins."""
     predictions = {

@@ -102,7 +102,9 @@ def stream_daily_errors(
             rows = rows.unionByName(daily.read().where(~day_of("obs_date").isin(days)))
         daily.replace(rows)
 
-    return keep_current(daily, stream_input(spark, tables, "estimate_log"), measure, output, interval)
+    return keep_current(
+        daily, stream_input(spark, tables, "estimate_log"), measure, output, interval
+    )
 
 
 def _on_days(readings: DataFrame, days: list[str]) -> DataFrame:

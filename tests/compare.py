@@ -16,7 +16,9 @@ def run_sql(statement: str, tables: str) -> pa.Table:
         for name in TABLE_SCHEMAS:
             path = Path(tables, f"{name}.parquet")
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                connection.read_parquet(
+                    str(path / "*.parquet" if path.is_dir() else path)
+                ).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -32,7 +34,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert got.is_null().equals(wanted.is_null()), f"nulls differ in {name}"
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-10, err_msg=name)
         elif not got.equals(wanted):
-            differences = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
+            differences = [
+                pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]
+            ]
             raise AssertionError(f"{len(differences)} values differ in {name}: {differences[:5]}")
 
 

@@ -31,9 +31,13 @@ SERIES_LENGTHS = {
     None: 30,
 }
 _ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, -999.0, -0.0)
-_BAD_DATES = (None, "", "31/2/2024", "1-2-2024", "5/3/24", "1/1/0000", "\u0667/3/2024", "7/3/2024\t")
+_BAD_DATES = (
+    None, "", "31/2/2024", "1-2-2024", "5/3/24", "1/1/0000", "\u0667/3/2024", "7/3/2024\t"
+)
 _BAD_HOURS = (None, "", "7:30", "noon", "100", "7:00:00:00", "-1", "2024-03-08 05:00:00")
-_ODD_FIELDS = ("", "NA", '"NA"', " NA", "null", "NaN", '"12,5"', "<2", "12f", "1e", " 1.5E+1 ", "0x1p3")
+_ODD_FIELDS = (
+    "", "NA", '"NA"', " NA", "null", "NaN", '"12,5"', "<2", "12f", "1e", " 1.5E+1 ", "0x1p3"
+)
 
 
 def tables() -> dict[str, list[dict]]:
@@ -58,7 +62,9 @@ def _values(rng: random.Random, level: float, odd_share: float) -> dict:
     for name in MEASURES:
         if rng.random() < odd_share:
             values[name] = rng.choice(_ODD_NUMBERS)
-    return values | {"aqi": None if rng.random() < odd_share else rng.choice(["1", "Fair", "", "NA"])}
+    return values | {
+        "aqi": None if rng.random() < odd_share else rng.choice(["1", "Fair", "", "NA"])
+    }
 
 
 def _readings(rng: random.Random) -> list[dict]:
@@ -74,7 +80,9 @@ def _readings(rng: random.Random) -> list[dict]:
             level = 50 + 30 * math.sin(at / 9 + number) + rng.gauss(0, 2)
             time = hours(at)
             if not is_tidy and rng.random() < 0.05:
-                time = rng.choice([None, time + timedelta(minutes=30), time + timedelta(microseconds=5)])
+                time = rng.choice(
+                    [None, time + timedelta(minutes=30), time + timedelta(microseconds=5)]
+                )
             values = _values(rng, 12.3 if district == "stuck" else level, 0 if is_tidy else 0.008)
             rows.append({"district": district, "obs_ts": time, **values})
     rng.shuffle(rows)
@@ -157,7 +165,9 @@ def _estimates(rng: random.Random, readings: list[dict]) -> list[dict]:
     for number, reading in enumerate(rng.choices(readings, k=1500)):
         model = rng.choice(["exact", "noisy", "Noisy", "it's `odd`.", ""])
         error = 0 if model == "exact" else rng.choice([-2.0, 2.0, rng.gauss(0, 5)])
-        estimate = rng.choice(_ODD_NUMBERS) if rng.random() < 0.03 else (reading["pm25"] or 0) + error
+        estimate = rng.choice(_ODD_NUMBERS) if rng.random() < 0.03 else (
+            reading["pm25"] or 0
+        ) + error
         rows.append(reading | {"estimate_id": number, "model_name": model, "estimate": estimate})
     rows += rng.choices(rows, k=100)
     return rng.sample(rows, len(rows))

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast import settings
-from hazecast.models import boosting, passes
+from hazecast.models import binning, boosting, passes
 from hazecast.models.binning import MAX_BINS, quantile_edges
 from hazecast.models.boosting import FAMILIES, Booster, EarlyStopping, Fit, boost, boost_together
+from hazecast.models.exhaustive import boost_exhaustively
 from hazecast.operators.encoding import Dictionary
 from hazecast.plans.training import boost_loss_curve
 from hazecast.schema import NUMERIC_FEATURES
@@ -36,7 +37,9 @@ def brute_force(goes_left, label, is_train, booster):
             for index in range(2**level):
                 inside = is_train & (node == index)
                 left, right = goes_left & inside, ~goes_left & inside
-                is_allowed = np.minimum(left.sum(axis=1), right.sum(axis=1)) >= booster.min_leaf_rows
+                is_allowed = np.minimum(
+                    left.sum(axis=1), right.sum(axis=1)
+                ) >= booster.min_leaf_rows
                 gain = score(left) + score(right) - score(inside)
                 gains.append(gain if booster.symmetric else gain * is_allowed)
             goes_right = np.ones(len(label), bool)
@@ -86,7 +89,9 @@ def train_families(rows, **changes):
 def assert_same_models(trained, expected):
     for name, result in trained.items():
         for tree, other in zip(result.model.trees, expected[name].model.trees, strict=True):
-            assert (tree.split_features, tree.thresholds) == (other.split_features, other.thresholds)
+            assert (tree.split_features, tree.thresholds) == (
+                other.split_features, other.thresholds
+            )
             assert tree.leaf_values == pytest.approx(other.leaf_values)
 
 
@@ -96,7 +101,9 @@ def overlapped(rows):
 
 
 def test_one_tree_with_a_known_answer(spark):
-    rows = small_table(spark, [(0, 0, 0), (0, 1, 2), (1, 0, 10), (1, 1, 12)], "a int, b int, pm25 int")
+    rows = small_table(
+        spark, [(0, 0, 0), (0, 1, 2), (1, 0, 10), (1, 1, 12)], "a int, b int, pm25 int"
+    )
     steps = {0: 0.25, 1: 1 / 6, 3: 0.1}
     fits = {l2: Fit(F.lit(True), Booster(1, 0.05, 1, 1, l2), ("b", "a")) for l2 in steps}
     for l2, trained in boost_together(rows, fits).items():
@@ -191,6 +198,16 @@ def test_early_stopping_compares_with_five_trees_earlier():
     assert not stopping.is_reached([10, 1, 1, 1, 1, 9.85])
 
 
+def test_too_many_whole_numbers_for_histograms_give_the_same_trees(rows, monkeypatch):
+    expected = boost_exhaustively(rows, FEATURES, F.col("train"), n_trees=2)
+    monkeypatch.setattr(binning, "MAX_INTEGER_EDGES", 10)
+    trained = boost_exhaustively(rows, FEATURES, F.col("train"), n_trees=2)
+    assert_same_models({0: trained}, {0: expected})
+    assert (trained.n_train, trained.n_watched) == (expected.n_train, expected.n_watched)
+    assert trained.train_rmse == pytest.approx(expected.train_rmse)
+    assert trained.watched_rmse == pytest.approx(expected.watched_rmse)
+
+
 def test_the_loss_curve_equals_brute_force(spark, odd_tables):
     examples = expected_examples(odd_tables)
     label, is_train = examples.pm25.to_numpy(), (examples.split == "train").to_numpy()

@@ -23,7 +23,8 @@ def test_a_result_is_printed(spark, sample_tables, capsys):
 
 
 def test_options_reach_the_job_and_a_result_can_be_stored(spark, sample_tables, tmp_path):
-    main(["lag_autocorrelation", "--tables", sample_tables, "--max-lag", "3", "--result", str(tmp_path)])
+    options = ["--tables", sample_tables, "--max-lag", "3", "--result", str(tmp_path)]
+    main(["lag_autocorrelation", *options])
     assert Table(spark, str(tmp_path)).read().count() == 3
 
 

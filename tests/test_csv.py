@@ -53,12 +53,32 @@ def parsed(spark, parse, texts):
         (
             parse_timestamp,
             {"2024-03-10 02:30:00 ": hours(74.5)},
-            ["2024", "2024-03-10", "2024-02-30 00:00:00", "2024-03-10 24:00:00", "2024-03-10T02:30:00"],
+            [
+                "2024",
+                "2024-03-10",
+                "2024-02-30 00:00:00",
+                "2024-03-10 24:00:00",
+                "2024-03-10T02:30:00",
+            ],
         ),
         (
             parse_number,
             {"12": 12, " -1.5e+2 ": -150, "+.5": 0.5, "3.": 3},
-            ["12,5", "<2", "12f", "1d", "0x10", "Infinity", "1e", "e5", "1 2", "--1", ".", " ", "1\t"],
+            [
+                "12,5",
+                "<2",
+                "12f",
+                "1d",
+                "0x10",
+                "Infinity",
+                "1e",
+                "e5",
+                "1 2",
+                "--1",
+                ".",
+                " ",
+                "1\t",
+            ],
         ),
         (
             split_csv_line,
@@ -86,7 +106,9 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 
 def test_strict_parsing_names_the_first_bad_row(spark, sample_tables):
-    first = parse_timestamps(spark, sample_tables).where("status = 'malformed'").agg(F.min("row_id"))
+    first = parse_timestamps(spark, sample_tables).where(
+        "status = 'malformed'"
+    ).agg(F.min("row_id"))
     with pytest.raises(ValueError, match=f"row_id {first.first()[0]} has a malformed"):
         parse_timestamps(spark, sample_tables, strict=True)
 
@@ -103,7 +125,9 @@ def test_lines_keep_their_order_when_a_file_is_read_in_many_splits(spark, tmp_pa
     (tmp_path / "a.csv").write_text("".join(f"{number}\n" for number in range(1, 301)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 900}):
         lines = read_lines(spark, str(tmp_path)).collect()
-    assert sorted((row.line_id, int(row.line_text)) for row in lines) == [(n, n) for n in range(1, 3001)]
+    assert sorted((row.line_id, int(row.line_text)) for row in lines) == [
+        (n, n) for n in range(1, 3001)
+    ]
     assert read_lines(spark, str(tmp_path / "a.csv")).first().file_name == "a.csv"
 
 
@@ -121,11 +145,15 @@ def test_ingesting_twice_leaves_every_line_once(spark, landed, odd_tables, tmp_p
         FROM (${parsed_lines}) JOIN csv_lines USING (line_id, file_name)
         WHERE NOT is_header AND fault IS NOT NULL
     """
-    assert_same_rows(Table(spark, f"{tmp_path}/quarantine").read(), run_sql(expand(rejected), odd_tables))
+    assert_same_rows(
+        Table(spark, f"{tmp_path}/quarantine").read(), run_sql(expand(rejected), odd_tables)
+    )
 
 
 def test_files_are_scored_like_their_lines(spark, sample_tables, tmp_path):
-    land_csv_files(tmp_path / "in", pq.read_table(input_path(sample_tables, "csv_lines")).to_pylist())
+    land_csv_files(
+        tmp_path / "in", pq.read_table(input_path(sample_tables, "csv_lines")).to_pylist()
+    )
     trees = input_path(sample_tables, "model_trees")
     scored = csv_jobs.score_csv_files(spark, f"{tmp_path}/in", trees, f"{tmp_path}/out", "onehot")
     assert_same_rows(scored, run_sql(sql_for(csv_jobs.csv_score_job), sample_tables))
@@ -147,7 +175,8 @@ def test_a_collection_is_bound_by_header_names(spark, tmp_path):
         encoding="utf-8",
     )
     rows = read_collection(spark, f"{tmp_path}/one.csv").orderBy("row_id")
-    assert rows.select("district", "obs_ts", "hour", "pm25", "co", "o3", "unreadable").collect() == [
+    columns = ("district", "obs_ts", "hour", "pm25", "co", "o3", "unreadable")
+    assert rows.select(*columns).collect() == [
         ('Quay, "Old"', hours(72), 24, 1.5, None, None, []),
         (None, None, None, None, float("inf"), None, ["pm25"]),
     ]
@@ -156,7 +185,9 @@ def test_a_collection_is_bound_by_header_names(spark, tmp_path):
 @pytest.fixture(scope="module")
 def spaced_csv(spark, sample_tables, tmp_path_factory):
     folder = f"{tmp_path_factory.mktemp('spaced')}/csv"
-    write_collection(read_input(spark, sample_tables, "sheet_rows").orderBy("row_id"), folder, "spaced")
+    write_collection(
+        read_input(spark, sample_tables, "sheet_rows").orderBy("row_id"), folder, "spaced"
+    )
     return folder
 
 
@@ -170,7 +201,8 @@ def assert_scored_on(row, examples):
 
 def test_three_families_are_ranked_on_one_split(spark, sample_tables, spaced_csv, tmp_path):
     examples = run_sql(sql_for(feature_table_onehot), sample_tables).to_pandas()
-    rows = studies.compare_model_families(spark, spaced_csv, str(tmp_path)).orderBy("rmse").collect()
+    ranking = studies.compare_model_families(spark, spaced_csv, str(tmp_path))
+    rows = ranking.orderBy("rmse").collect()
     assert {row.model for row in rows} == {"histogram", "regularized", "symmetric"}
     assert [row.model_rank for row in rows] == [1, 2, 3]
     for row in rows:
@@ -203,5 +235,7 @@ def test_the_label_study_reads_full_timestamps(spark, sample_tables, tmp_path):
     assert row.n_districts == readings.select("district").distinct().count()
     assert row.train_r2 > 0.8
     assert load_model(spark, f"{tmp_path}/model").features[-1] == "district_code"
-    scored = csv_jobs.score_csv_files(spark, f"{tmp_path}/csv", f"{tmp_path}/model", f"{tmp_path}/out")
+    scored = csv_jobs.score_csv_files(
+        spark, f"{tmp_path}/csv", f"{tmp_path}/model", f"{tmp_path}/out"
+    )
     assert scored.corr("pm25", "prediction") > 0.9

@@ -65,7 +65,9 @@ def test_a_missing_hour_lengthens_row_lags_but_not_clock_lags(spark):
 
 
 def test_clock_offsets_reach_across_blocks_of_time(spark):
-    hourly = spark.range(-2000, 2000).select(F.lit("a").alias("district"), F.col("id").alias("hour_no"))
+    hourly = spark.range(-2000, 2000).select(
+        F.lit("a").alias("district"), F.col("id").alias("hour_no")
+    )
     shifted = add_clock_offsets(hourly, "hour_no", {"before": -24, "after": 24}).collect()
     assert sorted((row.hour_no, row.before, row.after) for row in shifted) == [
         (hour, hour - 24 if hour >= -1976 else None, hour + 24 if hour < 1976 else None)

@@ -97,6 +97,14 @@ def test_features_are_selected_on_training_rows(spark, sample_tables, train, tes
         assert_beats_the_mean(row, train, test)
 
 
+def test_the_lags_and_pollutants_matter_most(spark, sample_tables, train, test):
+    rows = experiments.feature_group_ablation(spark, sample_tables).orderBy("rmse").collect()
+    assert {row.left_out for row in rows[:3]} == {"nothing", "weather", "calendar"}
+    assert {row.left_out for row in rows[3:]} == {"lags", "pollutants"}
+    for row in rows:
+        assert_beats_the_mean(row, train, test)
+
+
 def test_backtest_periods_follow_each_other(spark, sample_tables, examples):
     rows = experiments.rolling_origin_backtest(spark, sample_tables).collect()
     assert [row.train_percent for row in rows] == [70, 80, 90]
@@ -118,7 +126,9 @@ def test_held_out_districts_never_train(spark, sample_tables, examples):
 
 def test_training_stops_at_the_first_stalled_tree(spark, sample_tables, tmp_path, train, test):
     (row,) = experiments.boost_early_stopping(spark, sample_tables, str(tmp_path)).collect()
-    curve = [value for _, value in sorted(Table(spark, f"{tmp_path}/validation_curve").read().collect())]
+    curve = [
+        value for _, value in sorted(Table(spark, f"{tmp_path}/validation_curve").read().collect())
+    ]
     stalled = [n for n in range(5, len(curve)) if curve[n] > 0.99 * curve[n - 5]]
     assert stalled == [row.n_trees] == [len(curve) - 1]
     assert (row.validation_rmse, row.earlier_validation_rmse) == (curve[-1], curve[-6])

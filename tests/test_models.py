@@ -41,7 +41,9 @@ def test_scoring_code_stays_short_enough_for_the_jit_compiler(spark, sample_tabl
     model = models_in(read_input(spark, sample_tables, "model_trees"))["symmetric"]
     values = {name: F.when(F.col("id") > 0, F.rand(at)) for at, name in enumerate(BASE_FEATURES)}
     model.transform(spark.range(10).withColumns(values)).explain("codegen")
-    sizes = [int(part.split(";")[0]) for part in capsys.readouterr().out.split("maxMethodCodeSize:")[1:]]
+    sizes = [
+        int(part.split(";")[0]) for part in capsys.readouterr().out.split("maxMethodCodeSize:")[1:]
+    ]
     assert 0 < max(sizes) < 8000
 
 
@@ -89,7 +91,8 @@ def test_contributions_are_shapley_values(spark, odd_tables, odd_models):
                 values[name][at] += value
     found = {row[0]: row[1:] for row in feature_contributions(spark, odd_tables).collect()}
     assert found == {
-        name: pytest.approx((own.mean(), np.abs(own).mean()), abs=1e-9) for name, own in values.items()
+        name: pytest.approx((own.mean(), np.abs(own).mean()), abs=1e-9)
+        for name, own in values.items()
     }
     gap = np.mean([predict(model, row) for row in rows]) - predict(model, means)
     assert sum(mean for mean, _ in found.values()) == pytest.approx(gap)
@@ -104,8 +107,12 @@ def test_forecasts_feed_on_themselves(spark, odd_tables, odd_models):
             continue
         for horizon in range(1, 25):
             time = origin + timedelta(hours=horizon)
-            lags = {name: known[time - timedelta(hours=lag)] for name, lag in zip(LAG_COLUMNS, LAGS)}
-            known[time] = predict(model, lags | calendar_features(time) | indicators(model, district))
+            lags = {
+                name: known[time - timedelta(hours=lag)] for name, lag in zip(LAG_COLUMNS, LAGS)
+            }
+            known[time] = predict(
+                model, lags | calendar_features(time) | indicators(model, district)
+            )
             expected[district, horizon, time] = known[time]
     assert 0 < len(expected) < 24 * hourly.district.nunique()
     found = {row[:3]: row.forecast for row in recursive_forecast(spark, odd_tables).collect()}
@@ -128,7 +135,9 @@ def test_the_ridge_baseline_is_the_least_squares_solution(spark, odd_tables):
     kept = [name for name in BASE_FEATURES if train[name].nunique() > 1]
     assert "so2" not in kept
     scaled = (examples[kept] - train[kept].mean()) / train[kept].std(ddof=0)
-    intercept, weights = least_squares(scaled.loc[train.index].to_numpy(), train.pm25, 0.01 * len(train))
+    intercept, weights = least_squares(
+        scaled.loc[train.index].to_numpy(), train.pm25, 0.01 * len(train)
+    )
     examples["error"] = intercept + scaled @ weights - examples.pm25
     expected = {}
     for split, own in examples.groupby("split"):
@@ -145,7 +154,9 @@ def test_each_district_gets_its_own_least_squares_solution(spark, odd_tables):
         if len(train) >= 10:
             intercept, weights = least_squares(train[lags].to_numpy(), train.pm25, 1)
             rmse = ((intercept + test[lags] @ weights - test.pm25) ** 2).mean() ** 0.5
-            expected[district] = pytest.approx((len(train), len(test), intercept, *weights, rmse), abs=1e-8)
+            expected[district] = pytest.approx(
+                (len(train), len(test), intercept, *weights, rmse), abs=1e-8
+            )
     found = {row[0]: row[1:] for row in district_lag_regressions(spark, odd_tables).collect()}
     assert found == expected
     assert found["stuck"][3:] == (0, 0, 0, 0)
@@ -155,8 +166,12 @@ def test_any_spark_estimator_can_be_compared(spark, sample_tables):
     examples = training_examples(read_input(spark, sample_tables, "air_readings"))
     estimators = {
         "mean": BoostedTreesRegressor(Booster(n_trees=0)),
-        "booster": BoostedTreesRegressor(Booster(n_trees=8, learning_rate=0.3), category="district"),
+        "booster": BoostedTreesRegressor(
+            Booster(n_trees=8, learning_rate=0.3), category="district"
+        ),
         "stump": random_forest(n_trees=2, max_depth=1),
     }
-    ranks = {row.model: row.model_rank for row in compare_estimators(examples, estimators).collect()}
+    ranks = {
+        row.model: row.model_rank for row in compare_estimators(examples, estimators).collect()
+    }
     assert ranks == {"booster": 1, "stump": 2, "mean": 3}

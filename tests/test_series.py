@@ -23,7 +23,12 @@ def rows():
     rng = random.Random(3)
     keys = ["hot"] * 6 + [None] * 2 + list("abcdefgh")
     return [
-        (rng.choice(keys), rng.choice([None, 5, 5, rng.randrange(40)]), number, rng.choice([None, number]))
+        (
+            rng.choice(keys),
+            rng.choice([None, 5, 5, rng.randrange(40)]),
+            number,
+            rng.choice([None, number]),
+        )
         for number in rng.sample(range(900), 900)
     ]
 
@@ -107,7 +112,9 @@ def test_lags_must_look_back(frame):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_equals_a_plain_join(spark, frame, as_if_large, how):
-    table = small_table(spark, [("hot", 1), ("a", 2), ("unused", 3), (None, 4)], "key string, x int")
+    table = small_table(
+        spark, [("hot", 1), ("a", 2), ("unused", 3), (None, 4)], "key string, x int"
+    )
     joined = lookup(frame, table, ["key"], how)
     assert "Union" in physical_plan(joined)
     assert_same_rows(joined, frame.join(table, "key", how))
@@ -120,7 +127,9 @@ def test_a_dimension_is_broadcast_only_up_to_the_limit(spark, frame):
     for limit, is_broadcast in ((size, True), (size - 1, False)):
         limits = {settings.BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": -1}
         with configured(spark, limits):
-            assert ("Broadcast" in physical_plan(lookup_dimension(frame, table, ["key"]))) == is_broadcast
+            assert (
+                "Broadcast" in physical_plan(lookup_dimension(frame, table, ["key"]))
+            ) == is_broadcast
 
 
 def test_group_sizes_are_attached(rows, frame):

@@ -39,7 +39,9 @@ def test_error_metrics_with_known_answers(spark):
     }
     rows = [(name, *pair) for name, (pairs, _) in cases.items() for pair in pairs]
     scored = small_table(spark, rows, "name string, actual double, predicted double")
-    report = {row[0]: row[1:] for row in measure_errors(scored, "actual", "predicted", ["name"]).collect()}
+    report = {
+        row[0]: row[1:] for row in measure_errors(scored, "actual", "predicted", ["name"]).collect()
+    }
     assert report == {name: expected for name, (_, expected) in cases.items()}
 
 
@@ -51,7 +53,9 @@ def test_the_metrics_report_can_be_rounded(spark, sample_tables):
 
 def test_correlations_survive_large_offsets_and_recognise_constants(spark):
     rows = spark.range(2100, numPartitions=3).select(
-        (F.col("id") + 1e12).alias("x"), F.sin(F.col("id") / 500).alias("y"), F.lit(1013.3).alias("flat")
+        (F.col("id") + 1e12).alias("x"),
+        F.sin(F.col("id") / 500).alias("y"),
+        F.lit(1013.3).alias("flat"),
     )
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 97}):
         ranking = rank_by_correlation(pearson_matrix(rows, rows.columns), "x").collect()
@@ -65,7 +69,9 @@ def test_correlations_survive_large_offsets_and_recognise_constants(spark):
 
 def test_autocorrelation_pairs_hours_across_blocks_but_not_across_districts(spark):
     rng = np.random.default_rng(1)
-    series = np.where(rng.random((2, 3000)) < 0.8, rng.normal(size=(2, 3000)).cumsum(axis=1), np.nan)
+    series = np.where(
+        rng.random((2, 3000)) < 0.8, rng.normal(size=(2, 3000)).cumsum(axis=1), np.nan
+    )
     rows = [(str(d), int(h) - 900, series[d, h]) for d, h in np.argwhere(~np.isnan(series))]
     hourly = small_table(spark, rows, "district string, hour_no bigint, value double")
     for lag, n_pairs, corr in autocorrelation(hourly, "value", 48).collect():
@@ -77,7 +83,9 @@ def test_many_models_are_paired_like_few(spark, odd_tables):
     matched = match_estimates(
         read_input(spark, odd_tables, "estimate_log"), read_input(spark, odd_tables, "air_readings")
     )
-    assert_same_rows(compare_on_shared_times(matched, max_columns=2), compare_on_shared_times(matched))
+    assert_same_rows(
+        compare_on_shared_times(matched, max_columns=2), compare_on_shared_times(matched)
+    )
 
 
 def test_bin_edges_are_quantiles_of_the_training_values(spark, odd_tables):
@@ -116,7 +124,8 @@ def test_few_districts_are_counted_exactly_per_day(spark, odd_tables):
             WHERE district IS NOT NULL AND obs_ts IS NOT NULL
         )
         SELECT day AS obs_date, count(*) AS n_rows, count(DISTINCT district) AS n_districts,
-            (SELECT count(DISTINCT district) FROM placed WHERE day <= today.day) AS n_districts_to_date
+            (SELECT count(DISTINCT district) FROM placed WHERE day <= today.day)
+                AS n_districts_to_date
         FROM placed today GROUP BY day
     """
     assert_same_rows(approx_daily_district_counts(spark, odd_tables), run_sql(exact, odd_tables))
@@ -124,7 +133,9 @@ def test_few_districts_are_counted_exactly_per_day(spark, odd_tables):
 
 def test_many_districts_are_estimated_closely_and_whatever_the_repeats(spark):
     rows = spark.range(120_000, numPartitions=1).select(
-        F.col("id").cast("string").alias("district"), from_hour_number(F.col("id") % 2 * 24).alias("obs_ts")
+        F.col("id").cast("string").alias("district"), from_hour_number(
+            F.col("id") % 2 * 24
+        ).alias("obs_ts")
     )
     estimates = daily_coverage(rows).drop("n_rows")
     assert_same_rows(daily_coverage(rows.union(rows).repartition(5)).drop("n_rows"), estimates)

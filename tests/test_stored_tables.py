@@ -50,6 +50,8 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, tmp_path):
     assert table.read(["2024-03-07"]).inputFiles() == untouched
     assert (before.count(), table.read().count()) == (2, 3)
     assert table.parts_changed_since(1) == ["2024-03-08"]
+    (unused,) = table.unused_folders()
+    assert Path(unused).match("data-000001-*/part=2024-03-08")
     assert table.replace(new.limit(0), ["2024-03-08"]).read().count() == 1
 
 
@@ -74,7 +76,9 @@ def test_lags_corrected_in_place_equal_a_rebuild(spark, tmp_path):
     def rebuilt():
         rows = set()
         for district in spans:
-            series = sorted((hour, value) for (name, hour), value in known.items() if name == district)
+            series = sorted(
+                (hour, value) for (name, hour), value in known.items() if name == district
+            )
             for at, (hour, value) in enumerate(series):
                 earlier = (series[at - k][1] if at >= k else None for k in (1, 6, 24))
                 rows.add((district, hours(hour), value, *earlier))
@@ -113,12 +117,18 @@ def test_the_same_updates_change_no_readings_twice(spark, odd_tables, tmp_path):
     again = readings_upsert(spark, odd_tables, str(tmp_path))
     assert_same_rows(again, run_sql(sql_for(readings_upsert), odd_tables))
     unplaced = "SELECT * FROM reading_updates WHERE district IS NULL OR obs_ts IS NULL"
-    assert_same_rows(Table(spark, f"{tmp_path}/unplaced_updates").read(), run_sql(unplaced, odd_tables))
+    assert_same_rows(
+        Table(spark, f"{tmp_path}/unplaced_updates").read(), run_sql(unplaced, odd_tables)
+    )
 
 
 def test_an_older_update_in_a_later_run_loses(spark, tmp_path):
     for update_id, issued in ((1, hours(9)), (2, hours(8))):
-        update = {**ramp(1)[0], "update_id": update_id, "revised_at": issued, "pm25": 10.0 * update_id}
-        tables = write_tables(tmp_path / str(update_id), air_readings=ramp(1), reading_updates=[update])
+        update = {
+            **ramp(1)[0], "update_id": update_id, "revised_at": issued, "pm25": 10.0 * update_id
+        }
+        tables = write_tables(
+            tmp_path / str(update_id), air_readings=ramp(1), reading_updates=[update]
+        )
         merged = readings_upsert(spark, tables, f"{tmp_path}/out")
     assert merged.select("pm25", "reading_id", "update_id").collect() == [(10, 0, 1)]

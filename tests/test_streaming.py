@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hazecast.operators.quality import daily_load_summary
 from hazecast.sources.inputs import input_path
 from hazecast.sources.table import Table
 from hazecast.sql import expand, sql_for
@@ -51,7 +52,9 @@ def test_late_rows_and_a_failure_do_not_change_the_result(spark, tmp_path, job):
         return job(spark, tables, f"{tmp_path}/output")
 
     for number, arrival in enumerate([slice(200, None), slice(3, 200), slice(3)]):
-        write_tables(tmp_path / "tables", **{name: rows[arrival] for name, rows in streamed.items()})
+        write_tables(
+            tmp_path / "tables", **{name: rows[arrival] for name, rows in streamed.items()}
+        )
         if number:
             interrupted(run, after_commits=number)
         result = run()
@@ -59,10 +62,17 @@ def test_late_rows_and_a_failure_do_not_change_the_result(spark, tmp_path, job):
 
 
 def test_a_late_broken_reading_withdraws_the_predictions_that_used_it(spark, tmp_path):
-    tables = write_tables(tmp_path, air_readings=ramp(49), model_trees=odd_rows.tables()["model_trees"])
+    tables = write_tables(
+        tmp_path, air_readings=ramp(49), model_trees=odd_rows.tables()["model_trees"]
+    )
     assert serving.stream_score(spark, tables, f"{tmp_path}/output").count() == 25
-    write_tables(tmp_path, air_readings=[{"reading_id": 99, "district": "a", "obs_ts": hours(24.5)}])
-    left = {row.reading_id for row in serving.stream_score(spark, tables, f"{tmp_path}/output").collect()}
+    write_tables(
+        tmp_path, air_readings=[{"reading_id": 99, "district": "a", "obs_ts": hours(24.5)}]
+    )
+    left = {
+        row.reading_id
+        for row in serving.stream_score(spark, tables, f"{tmp_path}/output").collect()
+    }
     assert left == set(range(24, 49)) - {24, 25, 30, 48}
 
 
@@ -77,7 +87,7 @@ def test_each_landed_file_is_loaded_once(spark, odd_tables, tmp_path):
     land_csv_files(tmp_path / "in", [line for line in lines if line["file_name"] <= "q"])
     interrupted(run, after_commits=1)
     interrupted(run, after_commits=1)
-    summary = run().toPandas()
+    summary = daily_load_summary(run()).toPandas()
 
     accepted = run_sql(expand("SELECT * EXCLUDE (line_id) FROM (${accepted_lines})"), odd_tables)
     assert_same_rows(Table(spark, f"{tmp_path}/out/readings").read(), accepted)
@@ -112,7 +122,8 @@ def test_only_a_better_candidate_is_put_into_service(spark, tmp_path):
     write_tables(tmp_path, air_readings=nonsense)
     decisions = run().orderBy("batch_id").collect()
 
-    assert [(row.n_train, row.n_held_out, row.promoted, row.serving_model) for row in decisions] == [
+    outcomes = [(row.n_train, row.n_held_out, row.promoted, row.serving_model) for row in decisions]
+    assert outcomes == [
         (0, 0, False, "onehot"),
         (352, 24, True, "batch-1"),
         (628, 24, False, "batch-1"),
@@ -120,3 +131,16 @@ def test_only_a_better_candidate_is_put_into_service(spark, tmp_path):
     assert math.isclose(decisions[2].serving_rmse, decisions[1].candidate_rmse)
     assert decisions[1].trained_until == hours(375)
     assert serving_model(spark, output) == promoted
+
+
+def test_a_candidate_can_learn_from_recent_days_only(spark, tmp_path):
+    tables = write_tables(tmp_path, air_readings=ramp(400), model_trees=[])
+    (decision,) = stream_model_refresh(spark, tables, history_days=5, n_trees=1).collect()
+    assert (decision.n_train, decision.n_held_out) == (5 * 24 - 24 - 24, 24)
+    assert (decision.serving_rmse, decision.promoted) == (None, True)
+
+
+def test_a_stream_that_has_received_nothing_gives_an_empty_table(spark, tmp_path):
+    (tmp_path / "reading_updates.parquet").mkdir()
+    result = collection.stream_latest_updates(spark, str(tmp_path))
+    assert (result.count(), result.columns[-1]) == (0, "n_versions")
