@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.functions.matrices import double_array
 from hazecast.functions.sql_text import double_constant
 
 MAX_BINS = 255
@@ -31,9 +32,11 @@ def quantile_edges(
     value = F.col("value")
     # Veltkamp's splitting: rounds a double to its leading bits with three operations.
     spread = value * float(2 ** (53 - _SIGNIFICANT_BITS) + 1)
+    # Spark's aggregation hashes doubles with many trailing zero bits badly, so they are mixed.
+    cell = F.xxhash64(spread - (spread - value))
     cells = (
         _values(rows, features, subsets)
-        .groupBy("subsets", "feature", (spread - (spread - value)).alias("cell"))
+        .groupBy("subsets", "feature", cell.alias("cell"))
         .agg(F.count("*").alias("size"), F.max(value).alias("edge"))
     )
     feature = Window.partitionBy("subset", "feature")
@@ -93,9 +96,8 @@ def sketched_edges(rows: DataFrame, features: Sequence[str], bins: int = MAX_BIN
 def _values(rows: DataFrame, features: Sequence[str], subsets: Sequence[Column]) -> DataFrame:
     """One row per value, with the feature's position and a bit for each subset holding its row."""
     bits = sum(F.when(subset, 1 << index).otherwise(0) for index, subset in enumerate(subsets))
-    values = F.array(*(F.col(name).cast("double") for name in features))
     flagged = rows.withColumn("subsets", bits).where(F.col("subsets") > 0)
-    return flagged.select("subsets", F.posexplode(values).alias("feature", "value"))
+    return flagged.select("subsets", F.posexplode(double_array(features)).alias("feature", "value"))
 
 
 def _per_subset(cells: DataFrame, n_subsets: int) -> DataFrame:

@@ -19,6 +19,7 @@ from hazecast.models.passes import BinnedRows, Findings, View
 from hazecast.models.trees import Ensemble, Tree
 from hazecast.operators.encoding import Dictionary
 from hazecast.schema import BASE_FEATURES, TARGET
+from hazecast.sources.scratch import temporary_pins
 
 MAX_DEPTH = 8
 
@@ -136,7 +137,7 @@ def boost_together(
 
     views = _views(rows, list(fits.values()), binning)
     growers = [_Grower(fit, view.edges, n_codes) for fit, view in zip(fits.values(), views)]
-    with BinnedRows(rows, label, code, n_codes, views) as binned:
+    with temporary_pins(), BinnedRows(rows, label, code, n_codes, views) as binned:
         active = dict(enumerate(growers))
         while active:
             findings = binned.run({index: grower.request() for index, grower in active.items()})

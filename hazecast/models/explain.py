@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.functions.matrices import double_array, from_matrix, to_matrix
 from hazecast.functions.numbers import zero_if_noise
 from hazecast.models.trees import Ensemble, Tree
 from hazecast.sources.small import small_table
@@ -42,7 +43,7 @@ def add_contributions(rows: DataFrame, model: Ensemble) -> DataFrame:
     inputs = model.inputs()
     if not inputs:
         return rows.withColumn("contributions", F.array().cast("array<double>"))
-    columns = [F.expr(sql).cast("double") for sql in inputs.values()]
+    columns = list(map(F.expr, inputs.values()))
     means = [mean or 0.0 for mean in rows.agg(*map(F.avg, columns)).first()]
     leaves = [
         (
@@ -55,7 +56,7 @@ def add_contributions(rows: DataFrame, model: Ensemble) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def contributions(features: pa.Array) -> pa.Array:
-        values = np.ascontiguousarray(features.flatten().to_numpy().reshape(len(features), -1).T)
+        values = to_matrix(features)
         total = np.zeros(values.shape)
         for bounds, table in leaves:
             met = np.zeros(len(features), np.uint8)
@@ -64,9 +65,9 @@ def add_contributions(rows: DataFrame, model: Ensemble) -> DataFrame:
             met = met.astype(np.intp)
             for at, shares in zip(bounds, table):
                 total[at] += shares.take(met)
-        return pa.ListArray.from_arrays(np.arange(len(features) + 1) * len(total), total.T.ravel())
+        return from_matrix(total)
 
-    return rows.withColumn("contributions", contributions(F.array(*columns)))
+    return rows.withColumn("contributions", contributions(double_array(columns)))
 
 
 def mean_contributions(rows: DataFrame, model: Ensemble) -> DataFrame:

@@ -75,7 +75,7 @@ def block_histogram(block: Block, request: Request) -> Histogram:
     """The histogram of one block.
 
     Residuals are recomputed from the finished trees, so a block never changes and a lost one is
-    simply binned again.
+    simply read again.
     """
     residual = block.label - request.base
     for group in _joint_groups(request.finished, _MAX_JOINT_LEAVES):

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.functions.matrices import from_matrix, to_matrix
 from hazecast.operators.moments import covariances
 from hazecast.sources.small import small_table
 
@@ -76,11 +77,11 @@ def fit_ridge_per_group(
 
     @F.arrow_udf("array<double>")
     def solve(products: pa.Array) -> pa.Array:
-        systems = products.flatten().to_numpy().reshape(-1, size, size + 1)
+        systems = to_matrix(products).T.reshape(-1, size, size + 1)
         weights = np.linalg.solve(
             systems[:, :, :size] + penalty * np.eye(size), systems[:, :, size:]
         )
-        return pa.ListArray.from_arrays(np.arange(len(systems) + 1) * size, weights.ravel())
+        return from_matrix(weights[:, :, 0].T)
 
     products = [F.covar_pop(a, b) * F.count("*") for a in features for b in (*features, label)]
     explained = sum(F.col("weights")[index] * F.col("means")[index] for index in range(size))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from hazecast import settings
+from hazecast.functions.matrices import double_array, to_matrix
 from hazecast.models.histograms import (
     Block,
     Histogram,
@@ -21,6 +22,7 @@ from hazecast.models.histograms import (
     merge,
     shards,
 )
+from hazecast.sources.scratch import pin
 
 _BLOCK_ROWS = 50_000
 _FEWEST_TASK_ROWS = 25_000
@@ -28,6 +30,13 @@ _MOST_TASK_ROWS = 32_000_000
 _FAN_IN = 64
 _CELL_BYTES = 16
 
+# Parquet's defaults would buffer a hundred blocks at a time.
+_LARGE_VALUES = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
+
 _PARTIALS = (
     StructType()
     .add("model", LongType())
@@ -71,7 +80,10 @@ class BinnedRows:
             2, min(cores, n_rows // _FEWEST_TASK_ROWS), math.ceil(n_rows / _MOST_TASK_ROWS)
         )
         block_rows = min(_BLOCK_ROWS, n_rows // self._n_tasks + 1)
-        self._blocks = _pack(used, label, code, views, block_rows).repartition(self._n_tasks)
+        # Which rows share a block depends on their order. Pinning settles that, so a task that is
+        # rerun after losing its executor gets the same blocks again.
+        blocks = pin(_pack(used, label, code, views, block_rows), **_LARGE_VALUES)
+        self._blocks = blocks.repartition(self._n_tasks)
 
     def __enter__(self) -> "BinnedRows":
         self._blocks.persist()
@@ -156,13 +168,11 @@ def _pack(
     keys_by_view = [list(map(id, view.edges.values())) for view in views]
     features = list(dict.fromkeys(name for name, _ in binnings.values()))
 
-    def pack_block(table: pa.Table) -> pa.RecordBatch:
-        columns = {name: table[name].to_numpy() for name in table.column_names}
-        if not all(np.isfinite(values).all() for values in columns.values()):
-            raise ValueError(
-                "training needs finite features and labels; drop incomplete rows first"
-            )
-        codes, members = np.unique(columns["_code"], return_inverse=True)
+    def pack_block(matrix: np.ndarray) -> pa.RecordBatch:
+        if not np.isfinite(matrix).all():
+            raise ValueError("training needs finite features and labels; drop incomplete rows")
+        columns, (labels, row_codes, *roles) = dict(zip(features, matrix)), matrix[len(features) :]
+        codes, members = np.unique(row_codes.astype(np.int64), return_inverse=True)
         members = members.astype(np.min_scalar_type(len(codes)))
         bins = {
             key: cuts.searchsorted(columns[name]).astype(np.min_scalar_type(len(cuts)))
@@ -170,28 +180,23 @@ def _pack(
         }
         # Pickling stores an array once, however many views refer to it.
         fields = [
-            ([bins[key] for key in keys], columns["_label"], columns[f"_role_{at}"], codes, members)
-            for at, keys in enumerate(keys_by_view)
+            ([bins[key] for key in keys], labels, role.astype(np.int8), codes, members)
+            for keys, role in zip(keys_by_view, roles)
         ]
         return pa.record_batch([[pickle.dumps(fields)]], ["block"])
 
     def pack(batches):
-        held = None
+        held = []
         for batch in batches:
-            table = pa.table(batch)
-            held = table if held is None else pa.concat_tables([held, table])
-            while len(held) >= block_rows:
-                yield pack_block(held[:block_rows])
-                held = held[block_rows:]
-        if held:
-            yield pack_block(held)
-
-    return rows.select(
-        *(F.col(name).cast("double") for name in features),
-        F.col(label).cast("double").alias("_label"),
-        code.alias("_code"),
-        *(view.role.cast("tinyint").alias(f"_role_{index}") for index, view in enumerate(views)),
-    ).mapInArrow(pack, "block binary")
+            held.append(to_matrix(batch["values"]))
+            while sum(part.shape[1] for part in held) >= block_rows:
+                block, *held = np.hsplit(np.hstack(held), [block_rows])
+                yield pack_block(block)
+        if any(part.size for part in held):
+            yield pack_block(np.hstack(held))
+
+    values = double_array([*features, label, code, *(view.role for view in views)])
+    return rows.select(values.alias("values")).mapInArrow(pack, "block binary")
 
 
 def _payloads(partials: DataFrame) -> dict[int, list]:

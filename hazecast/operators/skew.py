@@ -52,7 +52,9 @@ def slice_hot_keys(
     fields = []
     for index, column in enumerate(order):
         fields += [F.isnull(column).alias(f"null_{index}"), F.col(column).alias(f"value_{index}")]
-    key, position = _fingerprint(keys), F.struct(*fields)
+    # Without keys the fingerprint is 0. As a constant, it would turn the joins into nested loops.
+    key = _fingerprint(keys) if keys else F.pmod(_fingerprint(order[:1]), 1)
+    position = F.struct(*fields)
     nodes = pin(_search_tree(sample.select(key.alias("_key"), position.alias("cut")), hot_count))
     levels = nodes.groupBy("stride").agg(F.max(F.size("_cuts")), F.collect_set("_key")).collect()
     if not levels:

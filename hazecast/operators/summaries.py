@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.functions.matrices import double_array
 from hazecast.functions.numbers import NOISE, zero_if_noise
 from hazecast.functions.statistics import population_std
 from hazecast.operators.hourly import measured_readings
@@ -13,6 +14,7 @@ from hazecast.operators.split import is_test, is_train
 from hazecast.operators.timestamps import add_calendar
 from hazecast.schema import TARGET
 from hazecast.sources.scratch import pin
+from hazecast.sources.small import small_table
 
 
 def weekly_profile(readings: DataFrame) -> DataFrame:
@@ -34,23 +36,19 @@ def weekly_profile(readings: DataFrame) -> DataFrame:
 
 def compare_periods(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, mean and spread in both periods and the shift in training standard deviations."""
-    per_period = examples.groupBy("split").agg(
-        *(F.avg(name).alias(f"mean_{name}") for name in columns),
-        *(population_std(name).alias(f"std_{name}") for name in columns),
+    per_period = (
+        examples.select("split", F.posexplode(double_array(columns)).alias("index", "value"))
+        .groupBy("index", "split")
+        .agg(F.avg("value").alias("mean"), population_std("value").alias("std"))
+        .groupBy("index")
+        .pivot("split", ["train", "test"])
+        .agg(F.max("mean").alias("mean"), F.max("std").alias("std"))
     )
-
-    def both_periods(name: str) -> Column:
-        values = [
-            F.max(F.when(F.col("split") == split, F.col(f"{kind}_{name}"))).alias(f"{split}_{kind}")
-            for kind in ("mean", "std")
-            for split in ("train", "test")
-        ]
-        return F.struct(F.lit(name).alias("feature"), *values)
-
     shift = F.try_divide(F.col("test_mean") - F.col("train_mean"), "train_std")
     summary = (
-        per_period.agg(F.array(*map(both_periods, columns)).alias("columns"))
-        .select(F.inline("columns"))
+        small_table(examples.sparkSession, enumerate(columns), "index int, feature string")
+        .join(per_period, "index", "left")
+        .select("feature", "train_mean", "test_mean", "train_std", "test_std")
         .withColumn("mean_shift", F.when(F.col("train_std") >= NOISE, shift))
     )
     return summary.withColumns({name: zero_if_noise(F.col(name)) for name in summary.columns[1:]})

@@ -27,18 +27,19 @@ def csv_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     return audit_files(read_input(spark, tables, "csv_lines"))
 
 
+@temporary_pins()
 def ingest_csv_files(spark: SparkSession, csv: str, output: str) -> DataFrame:
     """Load files of any dialect and column order into the typed table ``readings``.
 
     Lines that fail validation go to ``quarantine`` with their file and the reason. A rerun
     replaces both tables.
     """
-    with temporary_pins():
-        accepted, rejected = sort_out_lines(read_lines(spark, csv))
-        store(rejected, f"{output}/quarantine")
-        return store(accepted.drop("line_id"), f"{output}/readings")
+    accepted, rejected = sort_out_lines(read_lines(spark, csv))
+    store(rejected, f"{output}/quarantine")
+    return store(accepted.drop("line_id"), f"{output}/readings")
 
 
+@temporary_pins()
 def score_csv_files(
     spark: SparkSession, csv: str, model: str, output: str, model_name: str | None = None
 ) -> DataFrame:
@@ -47,21 +48,20 @@ def score_csv_files(
     ``model`` is a saved model's folder, or with ``model_name`` a table of trees. Where files
     overlap, the last line in order of file name wins; lags run across files.
     """
-    with temporary_pins():
-        return _score_lines(read_lines(spark, csv), model, model_name, output)
+    return _score_lines(read_lines(spark, csv), model, model_name, output)
 
 
+@temporary_pins()
 def csv_score_job(
     spark: SparkSession, tables: str, output: str | None = None, model_name: str = "onehot"
 ) -> DataFrame:
     """``score_csv_files`` for the ``csv_lines`` table and a model of ``model_trees``."""
-    with temporary_pins():
-        return _score_lines(
-            read_input(spark, tables, "csv_lines"),
-            input_path(tables, "model_trees"),
-            model_name,
-            output_folder(spark, output, "csv_score"),
-        )
+    return _score_lines(
+        read_input(spark, tables, "csv_lines"),
+        input_path(tables, "model_trees"),
+        model_name,
+        output_folder(spark, output, "csv_score"),
+    )
 
 
 def csv_convert_dialect(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from hazecast.models.storage import save_model
 from hazecast.operators.correlation import pearson_matrix, rank_by_correlation
 from hazecast.operators.encoding import Dictionary
 from hazecast.operators.features import training_examples
-from hazecast.operators.metrics import rounded
+from hazecast.operators.metrics import store_report
 from hazecast.operators.split import in_first_percent, is_fit, is_test, is_train, is_validation
 from hazecast.schema import (
     BASE_FEATURES,
@@ -26,7 +26,7 @@ from hazecast.schema import (
     WEATHER,
 )
 from hazecast.sources.inputs import read_input
-from hazecast.sources.scratch import output_folder, pin
+from hazecast.sources.scratch import output_folder, temporary_pins
 from hazecast.sources.small import small_table
 from hazecast.sources.table import store
 
@@ -45,6 +45,7 @@ FEATURE_GROUPS = {
 _VALIDATED = "n_fit bigint, n_validation bigint, n_test bigint, baseline_rmse double"
 
 
+@temporary_pins()
 def encoding_comparison_job(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
@@ -57,14 +58,10 @@ def encoding_comparison_job(
     trials = {name: Trial(trained.get(name), is_test()) for name in fits}
     report = holdout_report(examples, trials, "encoding").where(F.col("n_train") > 0)
     for_district = F.when(F.col("encoding") == "onehot", dictionary.size).otherwise(1)
-    n_features = for_district + len(BASE_FEATURES)
-    report = pin(
-        report.select(
-            "encoding", n_features.cast("bigint").alias("n_features"), *report.columns[1:]
-        )
-    )
-    store(rounded(report), f"{output_folder(spark, output, 'encoding_comparison')}/comparison")
-    return report
+    n_features = (for_district + len(BASE_FEATURES)).cast("bigint").alias("n_features")
+    output = output_folder(spark, output, "encoding_comparison")
+    report = report.select("encoding", n_features, *report.columns[1:])
+    return store_report(report, f"{output}/comparison")
 
 
 def correlation_feature_selection(spark: SparkSession, tables: str, keep: int = 8) -> DataFrame:
@@ -117,6 +114,7 @@ def held_out_district_validation(spark: SparkSession, tables: str, folds: int =
     return report.select("fold", n_districts.alias("n_test_districts"), *report.columns[1:])
 
 
+@temporary_pins()
 def boost_early_stopping(
     spark: SparkSession, tables: str, output: str | None = None, max_trees: int = 150
 ) -> DataFrame:
@@ -144,6 +142,7 @@ def boost_early_stopping(
     )
 
 
+@temporary_pins()
 def hyperparameter_search(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Rank depths and learning rates on a validation period; only the winner sees the test period.
 

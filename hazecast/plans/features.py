@@ -23,7 +23,7 @@ from hazecast.operators.timestamps import (
 )
 from hazecast.schema import BASE_FEATURES, CALENDAR_FEATURES, CYCLICAL_FEATURES, TARGET
 from hazecast.sources.inputs import read_input
-from hazecast.sources.scratch import output_folder, pin
+from hazecast.sources.scratch import output_folder, pin, temporary_pins
 from hazecast.sources.small import small_table
 from hazecast.sources.table import store
 
@@ -129,6 +129,7 @@ def encode_new_readings(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@temporary_pins()
 def feature_table_label(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Build the model inputs with districts coded by frequency.
 
@@ -142,6 +143,7 @@ def feature_table_label(spark: SparkSession, tables: str, output: str | None = N
     return store(_round_cyclical(features), f"{output}/features", F.col("split"))
 
 
+@temporary_pins()
 def feature_table_onehot(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Build the model inputs with district indicators from rows whose date and hour are text.
 

@@ -15,7 +15,7 @@ from hazecast.operators.features import training_examples
 from hazecast.operators.split import is_test, is_train
 from hazecast.schema import BASE_FEATURES, LABEL_FEATURES, NUMERIC_FEATURES, TARGET
 from hazecast.sources.inputs import read_input
-from hazecast.sources.scratch import output_folder
+from hazecast.sources.scratch import output_folder, temporary_pins
 from hazecast.sources.small import small_table
 from hazecast.sources.table import store
 
@@ -34,6 +34,7 @@ def train_model(
     return score(examples, model).select("reading_id", "split", TARGET, "prediction")
 
 
+@temporary_pins()
 def score_test_period(
     spark: SparkSession, tables: str, model: str, output: str | None = None
 ) -> DataFrame:
@@ -44,6 +45,7 @@ def score_test_period(
     return store(scored.select(*_TEST_ROW, "prediction"), f"{output}/predictions")
 
 
+@temporary_pins()
 def train_save_reload_score(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
@@ -80,6 +82,7 @@ def boost_symmetric(spark: SparkSession, tables: str, output: str | None = None)
     return train_model(spark, tables, output, "symmetric")
 
 
+@temporary_pins()
 def boost_loss_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Training and test RMSE after each tree, to show under- or overfitting.
 
@@ -92,6 +95,7 @@ def boost_loss_curve(spark: SparkSession, tables: str) -> DataFrame:
     return small_table(spark, curve, "n_trees int, train_rmse double, test_rmse double")
 
 
+@temporary_pins()
 def boost_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """Each feature's splits and share of the gain in a booster with frequency-coded districts."""
     examples = training_examples(read_input(spark, tables, "air_readings"))

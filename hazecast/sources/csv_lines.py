@@ -14,7 +14,7 @@ from hazecast.functions.parsing import (
     null_if_missing,
     parse_date,
     parse_hour,
-    parse_number,
+    parse_numbers,
     parse_timestamp,
     split_csv_line,
 )
@@ -104,12 +104,13 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
             "date": parse_date(F.col("date_text")),
             "hour": parse_hour(F.col("time_text")),
             "timestamp": parse_timestamp(F.col("time_text")),
-            **{f"{name}_value": parse_number(F.col(name)) for name in MEASURES},
+            "numbers": parse_numbers(list(map(F.col, MEASURES))),
         }
     )
     bad_date = F.isnotnull("date_text") & F.isnull("date")
     bad_hour = F.isnotnull("time_text") & F.isnull("hour") & F.isnull("timestamp")
-    bad_measures = [F.isnotnull(name) & F.isnull(f"{name}_value") for name in MEASURES]
+    measures = {name: F.col("numbers")[index] for index, name in enumerate(MEASURES)}
+    bad_measures = [F.isnotnull(name) & number.isNull() for name, number in measures.items()]
     fault = (
         F.when(F.coalesce(F.array_size("fields") != F.col("n_fields"), F.lit(True)), "bad_shape")
         .when(bad_date | bad_hour, "bad_time")
@@ -121,7 +122,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         "file_name",
         "district",
         F.when(F.isnotnull("date"), time).alias("obs_ts"),
-        *(F.col(f"{name}_value").alias(name) for name in MEASURES),
+        *(number.alias(name) for name, number in measures.items()),
         "aqi",
         "fault",
         F.when(F.isnotnull("fault"), F.col("line_text")).alias("line_text"),

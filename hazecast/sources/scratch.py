@@ -33,7 +33,7 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return str(output) if output else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, **write_options) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet folder and return them without their lineage.
 
     Later passes read only the columns that they need. The folder is removed at the end of the
@@ -41,7 +41,7 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark))
-    rows.write.parquet(folder.path)
+    rows.write.options(**write_options).parquet(folder.path)
     scope = _scoped_pins.get()
     if scope is None:
         folder.remove_on_exit()
@@ -52,7 +52,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_pins() -> Iterator[None]:
-    """Remove what the block pins as soon as it ends, as a long-running stream must."""
+    """Remove what a block or a decorated function pins as soon as it ends."""
     folders: list[ScratchFolder] = []
     token = _scoped_pins.set(folders)
     try:

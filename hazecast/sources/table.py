@@ -10,8 +10,8 @@ import math
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
-from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,7 +40,7 @@ def day_of(time: Column | str) -> Column:
 def with_neighbouring_days(days: Iterable[str], step: int) -> list[str]:
     """The daily labels together with those ``step`` days later."""
     days = set(days)
-    return sorted(days | {str(date.fromisoformat(day) + timedelta(step)) for day in days})
+    return sorted(days | {str(np.datetime64(day) + step) for day in days})
 
 
 class Table:
@@ -89,7 +89,7 @@ class Table:
 
     def parts_changed_since(self, version: int) -> list[str]:
         """The labels of the parts that later writes touched."""
-        return [part for part, last in self._latest().changed_in.items() if last > version]
+        return sorted(part for part, last in self._latest().changed_in.items() if last > version)
 
     def replace(
         self, rows: DataFrame, parts: Iterable[str] | None = None, **properties
@@ -114,10 +114,10 @@ class Table:
 
         Returns the labels of those parts. The other parts are neither read nor written.
         """
+        if not self.version:
+            return self.replace(combine(rows)).parts_changed_since(0)
         parts = self.parts_of(rows)
-        if self.version:
-            rows = self.read(parts).unionByName(rows)
-        self.replace(combine(rows), parts)
+        self.replace(combine(self.read(parts).unionByName(rows)), parts)
         return parts
 
     def unused_folders(self) -> list[str]:

@@ -12,18 +12,23 @@ from tests.helpers import configured, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A session in a zone whose clocks change within the data, which must not matter."""
-    session = (
-        session_builder("hazecast tests")
-        .master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .getOrCreate()
-    )
+def spark(tmp_path_factory):
+    """A session in a zone whose clocks change within the data, which must not matter.
+
+    It starts outside the repository, so that its Python workers cannot import the package.
+    """
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("session"))
+        session = (
+            session_builder("hazecast tests")
+            .master("local[*]")
+            .config("spark.sql.shuffle.partitions", "8")
+            .config("spark.sql.session.timeZone", "America/New_York")
+            .config("spark.ui.enabled", "false")
+            .config("spark.ui.showConsoleProgress", "false")
+            .config("spark.sql.ui.retainedExecutions", "10")
+            .getOrCreate()
+        )
     session.sparkContext.setLogLevel("OFF")
     return session
 

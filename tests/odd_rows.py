@@ -6,7 +6,7 @@ the hour that New York skips on 10 March 2024.
 
 import math
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from hazecast.schema import BASE_FEATURES, CALENDAR_FEATURES, LAG_COLUMNS, MEASURES
 from hazecast.sources.csv_headers import HEADERS
@@ -30,6 +30,12 @@ SERIES_LENGTHS = {
     "single": 1,
     None: 30,
 }
+_SENTINEL_TIMES = (
+    datetime(1000, 1, 9),
+    datetime(1582, 10, 10, 5),
+    datetime(1969, 12, 31, 23, 59, 59),
+    datetime(9999, 12, 31, 12),
+)
 _ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, -999.0, -0.0)
 _BAD_DATES = (
     None, "", "31/2/2024", "1-2-2024", "5/3/24", "1/1/0000", "\u0667/3/2024", "7/3/2024\t"
@@ -85,6 +91,7 @@ def _readings(rng: random.Random) -> list[dict]:
                 )
             values = _values(rng, 12.3 if district == "stuck" else level, 0 if is_tidy else 0.008)
             rows.append({"district": district, "obs_ts": time, **values})
+    rows += [{"district": HOT, "obs_ts": time, **_values(rng, 50, 0)} for time in _SENTINEL_TIMES]
     rng.shuffle(rows)
     ids = rng.sample(range(-500, 10**12), len(rows))
     return [{"reading_id": reading_id, **row} for reading_id, row in zip(ids, rows)]

@@ -53,7 +53,7 @@ def test_boosters_score_every_example(spark, sample_tables, tmp_path, examples,
 
 def test_a_later_run_scores_from_the_saved_files(spark, odd_tables, tmp_path):
     first = training.train_save_reload_score(spark, odd_tables, str(tmp_path))
-    scored = first.toPandas()
+    scored = first.toArrow().to_pandas()
     assert len(scored) == (expected_examples(odd_tables).split == "test").sum()
     assert np.isfinite(scored.prediction).all()
     assert list(scored.prediction) == list(scored.reloaded_prediction)
