@@ -6,14 +6,14 @@ import typing
 from collections.abc import Sequence
 
 from hazecast.catalog import all_jobs
-from hazecast.session import session_builder
+from hazecast.session import local_session_builder, session_builder
 from hazecast.sources.table import store
 
 _SHOWN_ROWS = 40
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser whose result holds the chosen ``job``, its arguments and ``result``."""
+    """A parser whose result holds the chosen ``job``, its arguments and the common options."""
     parser = argparse.ArgumentParser(
         prog="hazecast", description="Run one air-quality job on Spark."
     )
@@ -28,14 +28,19 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--result", help="store the result as a table here instead of printing its first rows"
         )
+        command.add_argument(
+            "--local-cores", type=int, help="run on this machine with settings that suit it"
+        )
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line."""
     arguments = vars(build_parser().parse_args(argv))
-    job, result = arguments.pop("job"), arguments.pop("result")
-    rows = job(session_builder(f"hazecast {job.__name__}").getOrCreate(), **arguments)
+    job, result, cores = map(arguments.pop, ("job", "result", "local_cores"))
+    name = f"hazecast {job.__name__}"
+    builder = local_session_builder(name, cores) if cores else session_builder(name)
+    rows = job(builder.getOrCreate(), **arguments)
     if result:
         store(rows, result)
     else:

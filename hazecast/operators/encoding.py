@@ -65,9 +65,8 @@ class Dictionary:
         declared = {"ml_attr": {"type": "nominal", "num_vals": max(self.size, 1) + 1}}
         coded = self.encode(rows).withMetadata(self.code_column, declared)
         encoder = OneHotEncoder(inputCol=self.code_column, outputCol=name, dropLast=True)
-        return encoder.fit(coded).transform(coded).withMetadata(
-            name, {"ml_attr": {"num_attrs": self.size}}
-        )
+        encoded = encoder.fit(coded).transform(coded)
+        return encoded.withMetadata(name, {"ml_attr": {"num_attrs": self.size}})
 
     def indicator_names(self, prefix: str = "District_") -> DataFrame:
         """Each indicator's ``position`` in the vector, from 0, and its ``name``."""
@@ -81,12 +80,11 @@ class Dictionary:
         if self.size > MAX_INDICATOR_COLUMNS:
             raise ValueError(f"{self.size} indicators are too many for columns; use one_hot")
         values = self.codes.orderBy(self.code_column).select(self.column).collect()
-        key = F.col(self.column)
-        return rows.select(
-            "*", *(
-                key.eqNullSafe(value).cast("int").alias(f"{prefix}{value}") for (value,) in values
-            )
-        )
+        indicators = [
+            F.col(self.column).eqNullSafe(value).cast("int").alias(f"{prefix}{value}")
+            for (value,) in values
+        ]
+        return rows.select("*", *indicators)
 
 
 def describe_indicators(name: str = "indicators") -> dict[str, Column]:

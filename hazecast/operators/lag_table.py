@@ -75,16 +75,14 @@ class LagTable:
 
     def _nearby_days(self, values: DataFrame) -> DataFrame:
         """The district-days within 24 rows of a change; ``is_affected`` unless only before it."""
-        touched = values.select(
-            "district", day_of("obs_ts").alias("day"), F.lit(True).alias("touched")
-        )
+        touched = values.select("district", day_of("obs_ts").alias("day"))
         days = (
             self._current_day_sizes()
-            .unionByName(touched, allowMissingColumns=True)
+            .join(touched.select("district").distinct(), "district", "left_semi")
+            .withColumn("touched", F.lit(False))
+            .unionByName(touched.withColumns({"size": F.lit(0), "touched": F.lit(True)}))
             .groupBy(*_DAY_KEYS)
-            .agg(
-                F.coalesce(F.sum("size"), F.lit(0)).alias("size"), F.max("touched").alias("touched")
-            )
+            .agg(F.sum("size").alias("size"), F.max("touched").alias("touched"))
         )
         forwards = Window.partitionBy("district").orderBy("day")
         backwards = Window.partitionBy("district").orderBy(F.desc("day"))
@@ -110,8 +108,7 @@ class LagTable:
                 .agg(F.count("*").alias("size"))
             )
             if self._day_sizes.version:
-                sizes = sizes.unionByName(
-                    self._day_sizes.read(months).where(~F.col("day").isin(stale))
-                )
+                still_valid = self._day_sizes.read(months).where(~F.col("day").isin(stale))
+                sizes = sizes.unionByName(still_valid)
             self._day_sizes.replace(sizes, months, counted=self.table.version)
         return self._day_sizes.read()

@@ -125,11 +125,12 @@ def boost_early_stopping(
     examples, stopping = _examples(spark, tables), EarlyStopping()
     fit = Fit(is_fit(), Booster(n_trees=max_trees), watch=is_validation(), stopping=stopping)
     trained = boost(examples, fit)
-    curve, rows = trained.watched_rmse if trained else (), []
+    curve = trained.watched_rmse if trained else ()
     store(
-        small_table(spark, list(enumerate(curve)), "n_trees int, validation_rmse double"),
+        small_table(spark, enumerate(curve), "n_trees int, validation_rmse double"),
         f"{output_folder(spark, output, 'early_stopping')}/validation_curve",
     )
+    rows = []
     if trained:
         *sizes, rmse = _final_score(examples, trained)
         earlier = curve[max(0, len(curve) - 1 - stopping.patience)]

@@ -1,14 +1,24 @@
-"""A Spark session tuned for this library. Every function also works on any other session."""
+"""Spark sessions tuned for this library. Every function also works on any other session."""
 
 from pyspark.sql import SparkSession
 
 
-def session_builder(app_name: str = "hazecast") -> SparkSession.Builder:
+def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder that leaves master, memory and shuffle partitions to the deployment."""
+    # Recording the Python call site of every expression slows the building of large plans.
+    return SparkSession.builder.appName(app_name).config(
+        "spark.python.sql.dataFrameDebugging.enabled", "false"
+    )
+
+
+def local_session_builder(app_name: str, cores: int) -> SparkSession.Builder:
+    """A builder for one machine."""
     return (
-        SparkSession.builder.appName(app_name)
+        session_builder(app_name)
+        .master(f"local[{cores}]")
+        .config("spark.sql.shuffle.partitions", cores)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         # Training sends many short tasks to Python workers; TCP adds up to 40 ms to each.
         .config("spark.python.unix.domain.socket.enabled", "true")
-        # Recording the Python call site of every expression doubles the time to build a plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

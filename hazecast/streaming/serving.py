@@ -25,14 +25,12 @@ def stream_lag_features(
     """Keep ``lags``: every reading's row lags, corrected when an earlier reading arrives late."""
     output = output_folder(spark, output, "stream_lag_features")
     lags = LagTable(spark, f"{output}/lags", order=("obs_ts", "reading_id"))
-
-    def upsert(readings: DataFrame, batch_id: int) -> None:
-        lags.upsert(nans_to_nulls(readings.where(is_placed())))
-
-    readings = stream_input(spark, tables, "air_readings")
-    return keep_current(lags.table, readings, upsert, output, interval).select(
-        "reading_id", "district", "obs_ts", TARGET, *LAG_COLUMNS
+    columns = ("reading_id", "district", "obs_ts", TARGET)
+    readings = stream_input(spark, tables, "air_readings").where(is_placed()).select(*columns)
+    stored = keep_current(
+        lags.table, nans_to_nulls(readings), lambda rows, _: lags.upsert(rows), output, interval
     )
+    return stored.select(*columns, *LAG_COLUMNS)
 
 
 def stream_score(
@@ -53,12 +51,8 @@ def stream_score(
     predictions = Table(spark, f"{output}/predictions", day_of("hour_start"))
     keys = ["district", "hour_start"]
 
-    def rescore(readings: DataFrame, batch_id: int) -> None:
-        hours = readings.where(is_placed()).withColumn("hour_start", hour_start(F.col("obs_ts")))
-        touched = current.merge(
-            hours.select(*keys, "reading_id", TARGET, *SENSOR_FEATURES),
-            lambda rows: latest(rows, keys, ["reading_id"]),
-        )
+    def rescore(hours: DataFrame, batch_id: int) -> None:
+        touched = current.merge(hours, lambda rows: latest(rows, keys, ["reading_id"]))
         days = with_neighbouring_days(touched, 1)
         known = current.read(with_neighbouring_days(days, -1))
         lagged = add_clock_offsets(
@@ -70,8 +64,13 @@ def stream_score(
         scored = score(add_calendar(ready, "hour_start"), model)
         predictions.replace(scored.select(*keys, "reading_id", "prediction"), days)
 
-    readings = stream_input(spark, tables, "air_readings")
-    return keep_current(predictions, readings, rescore, output, interval)
+    hours = (
+        stream_input(spark, tables, "air_readings")
+        .where(is_placed())
+        .withColumn("hour_start", hour_start(F.col("obs_ts")))
+        .select(*keys, "reading_id", TARGET, *SENSOR_FEATURES)
+    )
+    return keep_current(predictions, hours, rescore, output, interval)
 
 
 def stream_daily_errors(

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from hazecast import settings
-from hazecast.session import session_builder
+from hazecast.session import local_session_builder
 from tests import odd_rows
 from tests.helpers import configured, write_tables
 
@@ -20,12 +20,9 @@ def spark(tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         patch.chdir(tmp_path_factory.mktemp("session"))
         session = (
-            session_builder("hazecast tests")
+            local_session_builder("hazecast tests", cores=8)
             .master("local[*]")
-            .config("spark.sql.shuffle.partitions", "8")
             .config("spark.sql.session.timeZone", "America/New_York")
-            .config("spark.ui.enabled", "false")
-            .config("spark.ui.showConsoleProgress", "false")
             .config("spark.sql.ui.retainedExecutions", "10")
             .getOrCreate()
         )

@@ -154,6 +154,17 @@ def test_models_depend_neither_on_partitioning_nor_on_held_out_rows(rows, overla
     assert_same_models(train_families(rows.repartition(5).withColumns(garbled)), overlapped)
 
 
+def test_training_survives_the_loss_of_all_cached_blocks(spark, rows, overlapped, monkeypatch):
+    real_run = passes.BinnedRows.run
+
+    def run_after_loss(binned, requests):
+        spark.catalog.clearCache()
+        return real_run(binned, requests)
+
+    monkeypatch.setattr(passes.BinnedRows, "run", run_after_loss)
+    assert_same_models(train_families(rows), overlapped)
+
+
 def test_histograms_merged_by_shuffles_and_in_shards_give_the_same_models(
     spark, rows, overlapped, monkeypatch
 ):

@@ -182,6 +182,13 @@ def test_a_collection_is_bound_by_header_names(spark, tmp_path):
     ]
 
 
+def test_a_collection_with_differing_headers_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("District,CO(ug/m3),O3(ug/m3)\na,1,2\n")
+    (tmp_path / "b.csv").write_text("District,O3(ug/m3),CO(ug/m3)\na,2,1\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_collection(spark, str(tmp_path))
+
+
 @pytest.fixture(scope="module")
 def spaced_csv(spark, sample_tables, tmp_path_factory):
     folder = f"{tmp_path_factory.mktemp('spaced')}/csv"
