@@ -24,6 +24,7 @@ from hazecast.sources.scratch import temporary_pins
 MAX_DEPTH = 8
 
 _CODES_PER_SHARD = 8192
+_MAX_SHARDS = 4096
 
 
 @dataclass(frozen=True)
@@ -133,7 +134,7 @@ def boost_together(
     if dictionary is not None:
         code, n_codes = F.col(dictionary.code_column), dictionary.size
         if dictionary.code_column not in rows.columns:
-            rows = dictionary.encode(rows)
+            rows = dictionary.encode_pinned(rows)
 
     views = _views(rows, list(fits.values()), binning)
     growers = [_Grower(fit, view.edges, n_codes) for fit, view in zip(fits.values(), views)]
@@ -188,7 +189,8 @@ class _Grower:
         self._booster = fit.booster
         self._edges = list(edges.items())
         self._starts = np.cumsum([0, *(len(cuts) + 1 for cuts in edges.values())])
-        self._shards = math.ceil(n_codes / _CODES_PER_SHARD) if fit.indicators else 0
+        shards = min(_MAX_SHARDS, math.ceil(n_codes / _CODES_PER_SHARD))
+        self._shards = shards if fit.indicators else 0
         self._base = 0.0
         self._finished: list[Splits] = []
         self._leaf_values: list[np.ndarray] = []

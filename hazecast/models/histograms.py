@@ -118,8 +118,9 @@ def shards(histogram: Histogram, request: Request) -> Iterator[tuple[int, Histog
     """Divide the candidates into the features' shard and shards of category codes."""
     code = histogram.candidates - request.starts[-1]
     shard_of = np.where(code < 0, FEATURE_SHARD, code % max(request.category_shards, 1))
-    for shard in range(FEATURE_SHARD, request.category_shards):
-        own = shard_of == shard
+    order = shard_of.argsort(kind="stable")
+    starts = shard_of[order].searchsorted(np.arange(request.category_shards))
+    for shard, own in enumerate(np.split(order, starts), FEATURE_SHARD):
         yield shard, histogram._replace(
             candidates=histogram.candidates[own], cells=histogram.cells[:, :, own]
         )

@@ -116,10 +116,9 @@ class BinnedRows:
                             held[model] = [merge(parts)]
             for model, parts in held.items():
                 whole = merge(parts)
-                for shard, part in shards(whole, requests[model]) if sharded else [(0, whole)]:
-                    yield pa.record_batch(
-                        [[model], [shard], [0], [pickle.dumps(tuple(part))]], _PARTIALS.names
-                    )
+                pieces = shards(whole, requests[model]) if sharded else [(0, whole)]
+                rows = [(model, shard, 0, pickle.dumps(tuple(piece))) for shard, piece in pieces]
+                yield pa.record_batch(list(zip(*rows)), _PARTIALS.names)
 
         return self._blocks.mapInArrow(scan, _PARTIALS)
 

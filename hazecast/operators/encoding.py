@@ -3,16 +3,19 @@
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.ml.feature import OneHotEncoder
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hazecast.operators.joins import lookup_dimension
+from hazecast.operators.joins import fits_broadcast, lookup_dimension
 from hazecast.operators.series import Series
 from hazecast.sources.scratch import pin
 
 MAX_INDICATOR_COLUMNS = 1000
 
+_SPARSE = 0
+
 Order = Literal["alphabet", "frequency"]
 
 
@@ -20,12 +23,14 @@ Order = Literal["alphabet", "frequency"]
 class Dictionary:
     """The codes 0 to ``size - 1`` of a column's values, compared as exact text.
 
-    ``codes`` has the value, its ``n_rows`` at fitting time, and ``<column>_code``.
+    ``codes`` has the value, its ``n_rows`` at fitting time, and ``<column>_code``. A freshly
+    fitted dictionary takes those counts to describe the rows that it encodes (``has_own_rows``).
     """
 
     column: str
     codes: DataFrame
     size: int
+    has_own_rows: bool = False
 
     @classmethod
     def fit(
@@ -33,11 +38,12 @@ class Dictionary:
     ) -> "Dictionary":
         """Number the non-null values by code point, or commonest first with ties by code point."""
         counts = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("n_rows"))
-        return cls.from_codes(_number_values(pin(counts), column, order), column)
+        codes = _number_values(pin(counts), column, order)
+        return cls(column, codes, codes.count(), has_own_rows=True)
 
     @classmethod
     def from_codes(cls, codes: DataFrame, column: str = "district") -> "Dictionary":
-        """The dictionary whose ``codes`` were stored earlier."""
+        """A dictionary for new rows, from ``codes`` that were fitted earlier."""
         return cls(column, codes, codes.count())
 
     def reordered(self, order: Order) -> "Dictionary":
@@ -51,22 +57,25 @@ class Dictionary:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add each row's code. Unknown and null values get ``size``."""
-        codes = self.codes.select(self.column, self.code_column)
-        coded = lookup_dimension(rows, codes, [self.column], "left")
+        if self.has_own_rows:
+            coded = lookup_dimension(rows, self.codes, [self.column], "left", size="n_rows")
+        else:
+            coded = lookup_dimension(rows, self.codes.drop("n_rows"), [self.column], "left")
         return coded.withColumn(self.code_column, F.coalesce(self.code_column, F.lit(self.size)))
 
+    def encode_pinned(self, rows: DataFrame) -> DataFrame:
+        """``encode`` pinned rows for several passes, none of which then needs a shuffle."""
+        coded = self.encode(rows)
+        return coded if fits_broadcast(self.codes.drop("n_rows")) else pin(coded)
+
     def one_hot(self, rows: DataFrame, name: str = "indicators") -> DataFrame:
         """Add the code and a sparse ML vector with one indicator per value, all 0 if unknown.
 
         A row stores only the position of its 1, so its width does not grow with the dictionary.
         """
-        # Declaring the number of codes spares the encoder a pass over the rows. The last code,
-        # which it drops, is the one for unknown values.
-        declared = {"ml_attr": {"type": "nominal", "num_vals": max(self.size, 1) + 1}}
-        coded = self.encode(rows).withMetadata(self.code_column, declared)
-        encoder = OneHotEncoder(inputCol=self.code_column, outputCol=name, dropLast=True)
-        encoded = encoder.fit(coded).transform(coded)
-        return encoded.withMetadata(name, {"ml_attr": {"num_attrs": self.size}})
+        vectors = self.codes.withColumn(name, _sparse_ones(self.size, F.array(self.code_column)))
+        encoded = replace(self, codes=vectors).encode(rows)
+        return encoded.withColumn(name, F.coalesce(name, _sparse_ones(self.size, F.array())))
 
     def indicator_names(self, prefix: str = "District_") -> DataFrame:
         """Each indicator's ``position`` in the vector, from 0, and its ``name``."""
@@ -98,6 +107,22 @@ def describe_indicators(name: str = "indicators") -> dict[str, Column]:
     }
 
 
+def _sparse_ones(size: int, indices: Column) -> Column:
+    """An ML vector that is 1 at ``indices``.
+
+    JSON is the only built-in way from a struct to a vector. ML's own encoder lists every indicator
+    in the plan, which does not scale with the dictionary.
+    """
+    vector = F.struct(
+        F.lit(_SPARSE).alias("type"),
+        F.lit(size).alias("size"),
+        indices.alias("indices"),
+        F.array_repeat(F.lit(1.0), F.size(indices)).alias("values"),
+    )
+    text = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _number_values(counts: DataFrame, column: str, order: Order) -> DataFrame:
     orders = {"alphabet": [column], "frequency": ["rarity", column]}
     if order not in orders:

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from hazecast import settings
-from hazecast.operators.skew import hot_key_filter
+from hazecast.operators.skew import counted_hot_key_filter, hot_key_filter
 from hazecast.sources.scratch import pin
 
 _BYTES_PER_ROW = 64
@@ -27,21 +27,29 @@ def lookup(
     rows are shuffled. The keys must have the same types on both sides. ``probe`` may stand in for
     ``rows`` in the search for hot keys if it has the same keys and is cheaper to read.
     """
-    keys = list(keys)
     is_hot = hot_key_filter(rows if probe is None else probe, keys)
-    if is_hot is None:
-        return rows.join(table, keys, how)
-    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
-    return rows.where(~is_hot).join(table, keys, how).unionByName(hot)
+    return _join_around_hot_keys(rows, table, list(keys), how, is_hot)
 
 
 def lookup_dimension(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    size: str | None = None,
 ) -> DataFrame:
-    """``lookup`` for a stored or pinned table that is usually small enough to broadcast."""
-    if measured_bytes(table) <= settings.broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return lookup(rows, table, keys, how)
+    """``lookup`` for a stored or pinned table that is usually small enough to broadcast.
+
+    ``size`` may name a column of the table that counts each key's ``rows``. It then tells the hot
+    keys without a pass over the rows, and is left out of the result.
+    """
+    values = table if size is None else table.drop(size)
+    if fits_broadcast(values):
+        return rows.join(F.broadcast(values), list(keys), how)
+    if size is None:
+        return lookup(rows, table, keys, how)
+    is_hot = counted_hot_key_filter(table, keys, size)
+    return _join_around_hot_keys(rows, values, list(keys), how, is_hot)
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str = "n_rows") -> DataFrame:
@@ -49,12 +57,27 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str = "n_rows")
     return lookup_dimension(rows, pin(rows.groupBy(*keys).agg(F.count("*").alias(name))), keys)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's measured size is within the broadcast limit."""
+    return measured_bytes(table) <= settings.broadcast_bytes(table.sparkSession)
+
+
 def measured_bytes(table: DataFrame) -> int:
     """The memory that ``table`` needs as a hash table, from its actual rows and text lengths."""
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
     for field in table.schema:
-        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            size += _BYTES_PER_FIELD * F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-        elif isinstance(field.dataType, (StringType, BinaryType)):
+        if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif not isinstance(field.dataType, AtomicType):
+            # Each element of a nested value takes at least two characters as JSON.
+            size += _BYTES_PER_FIELD // 2 * F.octet_length(F.to_json(F.struct(field.name)))
     return table.agg(F.sum(size)).first()[0] or 0
+
+
+def _join_around_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, is_hot: Column | None
+) -> DataFrame:
+    if is_hot is None:
+        return rows.join(table, keys, how)
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+    return rows.where(~is_hot).join(table, keys, how).unionByName(hot)

@@ -8,7 +8,7 @@ rows are processed: results are exact whatever it happens to contain.
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast import settings
@@ -32,10 +32,13 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sample, hot_count = _sample(rows)
     if sample is None:
         return None
-    counts = sample.groupBy(_fingerprint(keys).alias("key")).count()
-    largest = counts.where(F.col("count") > hot_count).orderBy(F.desc("count"))
-    hot = [row.key for row in largest.limit(MAX_HOT_KEYS).collect()]
-    return _has_fingerprint(keys, hot) if hot else None
+    return _largest_keys(sample.groupBy(*keys).count(), keys, "count", hot_count)
+
+
+def counted_hot_key_filter(counts: DataFrame, keys: Sequence[str], size: str) -> Column | None:
+    """``hot_key_filter`` from a table that already has each key's number of rows in ``size``."""
+    total = counts.agg(F.sum(size)).first()[0] or 0
+    return _largest_keys(counts, keys, size, _hot_rows(counts.sparkSession, total))
 
 
 def slice_hot_keys(
@@ -103,13 +106,8 @@ def _count_cuts_below(rows: DataFrame, position: Column, widest: int) -> DataFra
 
 def _sample(rows: DataFrame) -> tuple[DataFrame | None, float]:
     """A sample and the count in it above which a key is hot; no sample if no key can be."""
-    spark = rows.sparkSession
     total = rows.count()
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    hot_rows = settings.hot_key_rows(spark) or max(_SMALLEST_HOT_KEY, total / tasks)
-    hot_rows = max(hot_rows, total / _MAX_TASKS)
+    hot_rows = _hot_rows(rows.sparkSession, total)
     if total <= hot_rows:
         return None, 0.0
     fraction = min(1.0, _SAMPLES_PER_TASK / hot_rows, _MAX_SAMPLES / total)
@@ -119,6 +117,19 @@ def _sample(rows: DataFrame) -> tuple[DataFrame | None, float]:
     return rows.sample(fraction=fraction, seed=0), expected - margin
 
 
+def _hot_rows(spark: SparkSession, total: int) -> float:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, spark.sparkContext.defaultParallelism)
+    wanted = settings.hot_key_rows(spark) or max(_SMALLEST_HOT_KEY, total / tasks)
+    return max(wanted, total / _MAX_TASKS)
+
+
+def _largest_keys(counts: DataFrame, keys: Sequence[str], size: str, limit: float) -> Column | None:
+    largest = counts.where(F.col(size) > limit).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
+    hot = [key for (key,) in largest.select(_fingerprint(keys)).collect()]
+    return _has_fingerprint(keys, hot) if hot else None
+
+
 def _fingerprint(keys: Sequence[str]) -> Column:
     return F.expr(_fingerprint_sql(keys))
 

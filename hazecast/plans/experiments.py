@@ -52,7 +52,7 @@ def encoding_comparison_job(
     """District indicators against frequency codes on one split; rounded in ``comparison``."""
     examples, train = _examples(spark, tables), is_train()
     dictionary = Dictionary.fit(examples, order="frequency")
-    examples = dictionary.encode(examples)
+    examples = dictionary.encode_pinned(examples)
     fits = {"onehot": Fit(train, indicators=True), "label": Fit(train, features=LABEL_FEATURES)}
     trained = boost_together(examples, fits, dictionary)
     trials = {name: Trial(trained.get(name), is_test()) for name in fits}
@@ -105,7 +105,7 @@ def held_out_district_validation(spark: SparkSession, tables: str, folds: int =
     """Accuracy on districts never seen in training, by dealing the districts out into folds."""
     examples = _examples(spark, tables)
     dictionary = Dictionary.fit(examples)
-    coded = dictionary.encode(examples)
+    coded = dictionary.encode_pinned(examples)
     held_out = {fold: F.col("district_code") % folds == fold for fold in range(folds)}
     trained = boost_together(coded, {fold: Fit(~test) for fold, test in held_out.items()})
     trials = {fold: Trial(trained.get(fold), test) for fold, test in held_out.items()}

@@ -59,10 +59,10 @@ def district_series(spark: SparkSession, tables: str) -> DataFrame:
     starts = (
         Series.of(sizes, [], ["district"])
         .with_running_sum("count", "end", "overall")
-        .rows.select("district", (F.col("end") - F.col("count")).alias("start"))
+        .rows.select("district", "count", (F.col("end") - F.col("count")).alias("start"))
     )
     numbered = series_by_district(readings).where(has_district).with_row_numbers().rows
-    return lookup_dimension(numbered, starts, ["district"]).select(
+    return lookup_dimension(numbered, starts, ["district"], size="count").select(
         *_READING, (F.col("start") + F.col("row_num")).alias("sort_position"), "row_num", "n_rows"
     )
 
@@ -114,7 +114,7 @@ def one_hot_encode(spark: SparkSession, tables: str, output: str | None = None)
 
 def encode_new_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Each update's district under the collection's encoders; unseen ones get the spare code."""
-    by_alphabet = Dictionary.fit(_complete_readings(spark, tables))
+    by_alphabet = Dictionary.from_codes(Dictionary.fit(_complete_readings(spark, tables)).codes)
     by_frequency = by_alphabet.reordered("frequency")
     updates = read_input(spark, tables, "reading_updates").select(
         "update_id", "district"

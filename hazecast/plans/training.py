@@ -27,8 +27,11 @@ def train_model(
 ) -> DataFrame:
     """Train a booster on the base features and district indicators, and score both periods.
 
-    The trees, the feature order and the district dictionary are saved under ``model``.
+    ``family`` is 'histogram', 'regularized' or 'symmetric'. The trees, the feature order and the
+    district dictionary are saved under ``model``.
     """
+    if family not in FAMILIES:
+        raise ValueError(f"family must be one of {sorted(FAMILIES)}, not {family!r}")
     examples = training_examples(read_input(spark, tables, "air_readings"))
     model = _train_and_save(examples, family, f"{output_folder(spark, output, family)}/model")
     return score(examples, model).select("reading_id", "split", TARGET, "prediction")

@@ -172,7 +172,7 @@ def test_histograms_merged_by_shuffles_and_in_shards_give_the_same_models(
     monkeypatch.setattr(passes, "_FAN_IN", 2)
     monkeypatch.setattr(passes, "_BLOCK_ROWS", 30)
     monkeypatch.setattr(passes, "_MOST_TASK_ROWS", 120)
-    with configured(spark, {settings.HISTOGRAM_BYTES: 0}):
+    with configured(spark, {settings.HISTOGRAM_BYTES: 0, settings.BROADCAST_BYTES: 0}):
         assert_same_models(train_families(rows.orderBy("district")), overlapped)
 
 

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from hazecast.operators.cleaning import drop_incomplete
@@ -116,6 +117,12 @@ def test_unknown_values_get_the_spare_code_and_no_indicator(dictionary, new_rows
     assert encoded == {"b": (2, [0, 0, 1, 0]), "unseen": (4, [0] * 4), None: (4, [0] * 4)}
 
 
+def test_spark_ml_can_use_the_indicators(dictionary, new_rows):
+    assembler = VectorAssembler(inputCols=["district_code", "indicators"], outputCol="features")
+    row = assembler.transform(dictionary.one_hot(new_rows)).where("district = 'b'").first()
+    assert row.features.toArray().tolist() == [2, 0, 0, 1, 0]
+
+
 def test_indicators_as_columns(dictionary, new_rows):
     wide = dictionary.indicator_columns(new_rows)
     assert wide.columns[1:] == ["District_Z", "District_a", "District_b", "District_c"]

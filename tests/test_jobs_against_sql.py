@@ -14,6 +14,7 @@ SIZE_DEPENDENT = [
     "clock_lag_features",
     "csv_file_audit",
     "district_series",
+    "encode_new_readings",
     "feature_table_label",
     "lag_alignment_audit",
     "lag_features",

@@ -120,6 +120,13 @@ def test_lookup_equals_a_plain_join(spark, frame, as_if_large, how):
     assert_same_rows(joined, frame.join(table, "key", how))
 
 
+def test_known_sizes_tell_the_hot_keys(frame, as_if_large):
+    table = pin(frame.groupBy("key").agg(F.count("*").alias("size"), F.max("id").alias("last")))
+    joined = lookup_dimension(frame, table, ["key"], "left", size="size")
+    assert "Union" in physical_plan(joined)
+    assert_same_rows(joined, frame.join(table.drop("size"), "key", "left"))
+
+
 def test_a_dimension_is_broadcast_only_up_to_the_limit(spark, frame):
     table = small_table(spark, [("a", "x" * 1000)], "key string, text string")
     size = measured_bytes(table)
