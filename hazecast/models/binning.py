@@ -30,7 +30,7 @@ def quantile_edges(
     with few values gets one bin for each.
     """
     value = F.col("value")
-    # Veltkamp's splitting: rounds a double to its leading bits with three operations.
+    # Veltkamp's splitting: keeps the leading bits of a double with three operations.
     spread = value * float(2 ** (53 - _SIGNIFICANT_BITS) + 1)
     # Spark's aggregation hashes doubles with many trailing zero bits badly, so they are mixed.
     cell = F.xxhash64(spread - (spread - value))

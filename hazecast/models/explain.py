@@ -45,14 +45,11 @@ def add_contributions(rows: DataFrame, model: Ensemble) -> DataFrame:
         return rows.withColumn("contributions", F.array().cast("array<double>"))
     columns = list(map(F.expr, inputs.values()))
     means = [mean or 0.0 for mean in rows.agg(*map(F.avg, columns)).first()]
-    leaves = [
-        (
-            bounds,
-            value * _shapley_table([low < means[at] <= high for at, (low, high) in bounds.items()]),
-        )
-        for tree in model.trees
-        for bounds, value in _leaves(tree, list(inputs), {})
-    ]
+    leaves = []
+    for tree in model.trees:
+        for bounds, value in _leaves(tree, list(inputs), {}):
+            mean_meets = [low < means[at] <= high for at, (low, high) in bounds.items()]
+            leaves.append((bounds, value * _shapley_table(mean_meets)))
 
     @F.arrow_udf("array<double>")
     def contributions(features: pa.Array) -> pa.Array:

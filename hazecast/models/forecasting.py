@@ -84,7 +84,5 @@ def ahead_examples(readings: DataFrame, horizon: int = HORIZON) -> DataFrame:
     separated = lookup_dimension(examples, pin(first_tests), ["district"]).where(
         is_test() | (F.col("hour_no") <= F.col("first") - horizon)
     )
-    timed = pin(separated.drop("first")).withColumn(
-        "hour_start", from_hour_number(F.col("hour_no"))
-    )
-    return add_calendar(timed, "hour_start")
+    start = from_hour_number(F.col("hour_no"))
+    return add_calendar(pin(separated.drop("first")).withColumn("hour_start", start), "hour_start")

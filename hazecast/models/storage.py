@@ -1,5 +1,6 @@
 """Tree models as Parquet tables with one row per tree."""
 
+import logging
 from dataclasses import astuple, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +77,10 @@ def models_in(tree_table: DataFrame) -> dict[str, Ensemble]:
 
 def model_named(tree_table: DataFrame, name: str) -> Ensemble | None:
     """One of the ``models_in`` a tree table, or None if it has no such model."""
-    return models_in(tree_table.where(F.col("model_name") == name)).get(name)
+    model = models_in(tree_table.where(F.col("model_name") == name)).get(name)
+    if model is None:
+        logging.getLogger(__name__).warning("the tree table has no model named %r", name)
+    return model
 
 
 def open_model(spark: SparkSession, path: str, name: str | None = None) -> Ensemble | None:

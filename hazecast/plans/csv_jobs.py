@@ -73,10 +73,8 @@ def csv_convert_dialect(spark: SparkSession, tables: str, output: str | None = N
     sheet = read_input(spark, tables, "sheet_rows")
     parsed, has_time = parse_times(sheet), F.isnotnull("obs_ts")
     store(parsed.where(~has_time).select(*sheet.columns, "status"), f"{output}/without_time")
-    rows = nans_to_nulls(format_times(parsed.where(has_time))).replace(
-        "", None, ["district", "aqi"]
-    )
-    write_collection(rows, f"{output}/collection", "compact")
+    rows = nans_to_nulls(format_times(parsed.where(has_time)))
+    write_collection(rows.replace("", None, ["district", "aqi"]), f"{output}/collection", "compact")
     return read_fields(spark, f"{output}/collection", verbatim=True)
 
 

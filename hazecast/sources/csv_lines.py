@@ -23,7 +23,7 @@ from hazecast.schema import MEASURES, VALUES
 from hazecast.sources.csv_headers import DIALECTS, HEADERS, header_of
 from hazecast.sources.file_order import number_in_file_order, with_file_split
 from hazecast.sources.files import Folder
-from hazecast.sources.inputs import batch_bytes
+from hazecast.sources.inputs import file_stream
 from hazecast.sources.scratch import pin
 
 FAULTS = ("bad_shape", "bad_time", "bad_measure")
@@ -38,8 +38,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of files as they land below a folder; pass each batch to ``number_lines``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
-    return with_file_split(reader.text(str(location), recursiveFileLookup=True))
+    return with_file_split(file_stream(spark).text(str(location), recursiveFileLookup=True))
 
 
 def number_lines(scanned: DataFrame, location: str) -> DataFrame:
@@ -60,13 +59,10 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     def position(name: str) -> Column:
         return F.nullif(F.array_position("names", name).cast("int"), F.lit(0)) - 1
 
-    dialect = F.coalesce(
-        *(
-            F.when(F.array_contains("names", header_of("date_text", name)), name)
-            for name in DIALECTS
-        ),
-        F.lit("unknown"),
-    )
+    dialects = [
+        F.when(F.array_contains("names", header_of("date_text", name)), name) for name in DIALECTS
+    ]
+    positions = [F.least(*map(position, spellings)) for spellings in HEADERS.values()]
     return pin(
         lines.groupBy("file_name")
         .agg(F.min("line_id").alias("header_id"), split_csv_line(header).alias("names"))
@@ -74,10 +70,8 @@ def file_layouts(lines: DataFrame) -> DataFrame:
             "file_name",
             "header_id",
             F.array_size("names").alias("n_fields"),
-            dialect.alias("dialect"),
-            F.array(
-                *(F.least(*map(position, both)) for both in HEADERS.values())
-            ).alias("positions"),
+            F.coalesce(*dialects, F.lit("unknown")).alias("dialect"),
+            F.array(*positions).alias("positions"),
         )
     )
 

@@ -1,6 +1,7 @@
 """The Parquet input tables, each stored as ``<name>.parquet`` in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from hazecast.schema import TABLE_SCHEMAS
 from hazecast.sources.files import Folder
@@ -19,19 +20,20 @@ def read_input(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(input_path(tables, name))
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How much new input a stream takes per micro-batch."""
-    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def file_stream(spark: SparkSession, paced: bool = True) -> DataStreamReader:
+    """A reader for landing files. Unless it is ``paced``, a batch takes all that are waiting."""
+    # By default Spark skips a file whose modification time is a week behind the newest one's.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if not paced:
+        return reader
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
 
 
 def stream_input(spark: SparkSession, tables: str, name: str, paced: bool = True) -> DataFrame:
-    """An input table as a stream of its present and future files.
-
-    Unless it is ``paced``, each batch takes all the files that are waiting.
-    """
+    """An input table as a ``file_stream`` of its present and future files."""
     path = input_path(tables, name)
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         path = f"{tables}/{{{name}.parquet}}"
-    options = {"maxBytesPerTrigger": batch_bytes(spark)} if paced else {}
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(path)
+    return file_stream(spark, paced).schema(TABLE_SCHEMAS[name]).parquet(path)

@@ -1,6 +1,7 @@
 """Shared fixtures."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -54,3 +55,28 @@ def as_if_large(spark):
     limits = {settings.HOT_KEY_ROWS: 40, settings.BROADCAST_BYTES: 0, settings.HISTOGRAM_BYTES: 0}
     with configured(spark, limits):
         yield
+
+
+@pytest.fixture(scope="module")
+def started_cases():
+    """A thread pool, and the futures of the test cases that it has been given."""
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, started_cases):
+    """Run ``work(**parameters)`` for all cases of a test at once, and return this case's result.
+
+    Jobs on tiny tables mostly wait for planning and scheduling, so they overlap well.
+    """
+    pool, futures = started_cases
+
+    def result_of(work):
+        for case in request.session.items:
+            if case.function is request.function and case not in futures:
+                futures[case] = pool.submit(work, **case.callspec.params)
+        return futures[request.node].result()
+
+    return result_of

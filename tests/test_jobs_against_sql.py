@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what its statement does."""
 
+from functools import partial
+
 import pytest
 
 from hazecast.catalog import all_jobs
@@ -33,13 +35,13 @@ def check(spark, name, tables):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_realistic_tables(spark, sample_tables, name):
-    check(spark, name, sample_tables)
+def test_on_realistic_tables(spark, sample_tables, side_by_side, name):
+    side_by_side(partial(check, spark, tables=sample_tables))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_odd_tables(spark, odd_tables, name):
-    check(spark, name, odd_tables)
+def test_on_odd_tables(spark, odd_tables, side_by_side, name):
+    side_by_side(partial(check, spark, tables=odd_tables))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever the order of arrival, and across failures."""
 
 import math
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -144,3 +145,14 @@ def test_a_stream_that_has_received_nothing_gives_an_empty_table(spark, tmp_path
     (tmp_path / "reading_updates.parquet").mkdir()
     result = collection.stream_latest_updates(spark, str(tmp_path))
     assert (result.count(), result.columns[-1]) == (0, "n_versions")
+
+
+def test_a_file_that_lands_with_an_old_modification_time_is_still_read(spark, tmp_path):
+    first, second = ({**row, "update_id": row["reading_id"]} for row in ramp(2))
+    tables = write_tables(tmp_path / "tables", reading_updates=[first])
+    collection.stream_latest_updates(spark, tables, f"{tmp_path}/output")
+    known = set(tmp_path.glob("tables/*/*"))
+    write_tables(tmp_path / "tables", reading_updates=[second])
+    (late,) = set(tmp_path.glob("tables/*/*")) - known
+    os.utime(late, (1e9, 1e9))
+    assert collection.stream_latest_updates(spark, tables, f"{tmp_path}/output").count() == 2
