@@ -59,6 +59,7 @@ def lag_refresh(spark: SparkSession, tables: str, output: str | None = None) ->
     """Apply revised and late readings to the stored table ``lags`` and return the changed rows.
 
     The first run fills the table from the readings. A run with the same updates returns no rows.
+    Versions compete within a run; across runs, the later run wins.
     """
     lags = LagTable(spark, f"{output_folder(spark, output, 'lag_refresh')}/lags")
     if not lags.table.version:
