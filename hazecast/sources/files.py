@@ -33,6 +33,10 @@ class Folder:
         """The path from the file system's root, without scheme and host."""
         return self._fs.makeQualified(self._root).toUri().getPath()
 
+    def uri(self) -> str:
+        """The path with the scheme and host of its file system."""
+        return self._fs.makeQualified(self._root).toUri().toString()
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._fs.open(self._hadoop_path(self._root, name))
@@ -64,4 +68,5 @@ class ScratchFolder(Folder):
         self._fs.delete(self._root, True)
 
     def remove_on_exit(self) -> None:
+        self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)

@@ -1,8 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -10,21 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.sources.files import ScratchFolder
 
+LOCAL_FOLDER_VARIABLE = "HAZECAST_LOCAL_SCRATCH"
+
 _scoped_pins: ContextVar[list[ScratchFolder] | None] = ContextVar("scoped_pins", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This library's corner of ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out and name a folder in ``LOCAL_FOLDER_VARIABLE``.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hazecast-"))
-        folder = context.getCheckpointDir()
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{folder.rstrip('/')}/hazecast"
 
 
@@ -33,31 +34,55 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return str(output) if output else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame, **write_options) -> DataFrame:
-    """Compute ``rows`` once into a shared Parquet folder and return them without their lineage.
+def scratch_folder(spark: SparkSession) -> str:
+    """The path of a new shared folder.
 
-    Later passes read only the columns that they need. The folder is removed at the end of the
-    enclosing ``temporary_pins`` block, or else when the application exits.
+    It is removed at the end of the enclosing ``temporary_pins`` block, or else when the
+    application exits.
     """
-    spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark))
-    rows.write.options(**write_options).parquet(folder.path)
     scope = _scoped_pins.get()
     if scope is None:
         folder.remove_on_exit()
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder.path
+
+
+def pin(rows: DataFrame, **write_options) -> DataFrame:
+    """Compute ``rows`` once into a ``scratch_folder`` and return them without their lineage.
+
+    They are stored as Parquet, so later passes read only the columns that they need.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.options(**write_options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_pins() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what a block or a decorated function pins as soon as it ends.
+
+    The block is given a function that pins a result so that it outlives the block.
+    """
+    outer, folders = _scoped_pins.get(), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with _pinning_into(outer):
+            return pin(rows)
+
+    try:
+        with _pinning_into(folders):
+            yield keep
+    finally:
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager
-def temporary_pins() -> Iterator[None]:
-    """Remove what a block or a decorated function pins as soon as it ends."""
-    folders: list[ScratchFolder] = []
-    token = _scoped_pins.set(folders)
+def _pinning_into(scope: list[ScratchFolder] | None) -> Iterator[None]:
+    token = _scoped_pins.set(scope)
     try:
         yield
     finally:
         _scoped_pins.reset(token)
-        for folder in folders:
-            folder.remove()

@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             local_session_builder("hazecast tests", cores=8)
             .master("local[*]")
             .config("spark.sql.session.timeZone", "America/New_York")
+            .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
             .config("spark.sql.ui.retainedExecutions", "10")
             .getOrCreate()
         )
