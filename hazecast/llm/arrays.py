@@ -53,3 +53,39 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` between consecutive offsets, which count its elements."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches, joined until they have ``rows`` rows or run out."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def blocks_with_visitors(
+    batches: Iterator[pa.RecordBatch], is_visitor: str
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Each ``block``'s members with its visitors, from rows sorted by block and then by the flag.
+
+    Only the members are held in memory. They come again with each further batch of visitors.
+    """
+    members = None
+    for batch in batches:
+        starts = np.flatnonzero(changes(batch["block"].to_numpy()))
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            rows = batch[start:end]
+            count = rows[is_visitor].false_count
+            continues = members is not None and members["block"][:1] == rows["block"][:1]
+            members = pa.concat_batches([members, rows[:count]]) if continues else rows[:count]
+            yield members, rows[count:]

@@ -1,7 +1,7 @@
 """Spark steps that the operators with several passes share."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +14,13 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_BITS = 33
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """``pin`` rows, and free the shuffle files that led to them, which nothing will read again."""
+def settle(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = pin) -> DataFrame:
+    """Pin rows, and free the shuffle files that led to them, which nothing will read again."""
     conf = rows.sparkSession.conf
     before = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return pin(rows)
+        return store(rows)
     finally:
         conf.set(_SHUFFLE_CLEANUP, before)
 
