@@ -3,17 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.corpus import read_documents
+from hazecast.llm.corpus import read_documents, read_embeddings
+from hazecast.llm.jaccard import jaccard_components
 from hazecast.llm.language import LanguageFilter
 from hazecast.llm.licences import scan_licences
 from hazecast.llm.mixing import plan_mixture, word_count
+from hazecast.llm.neighbours import nearest_neighbours
 from hazecast.llm.personal_data import KINDS, personal_data_spans
+from hazecast.llm.repeats import remove_repeats
+from hazecast.llm.stages import MIXTURE, pack_sequences
 from hazecast.llm.token_counts import count_tokens
 from hazecast.llm.tokenizer import Tokenizer
 from hazecast.sources.scratch import pin
 
-MIXTURE = {"weights": (3, 1, 2), "total": 1.5, "max_epochs": 2}
-
 
 def licence_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, the licence that its entire text is, and all that it holds, comma-joined."""
@@ -69,3 +71,30 @@ def mixture_report(spark: SparkSession, tables: str) -> DataFrame:
     sized = read_documents(spark, tables).select("doc_id", "source", word_count().alias("size"))
     planned = plan_mixture(pin(sized), **MIXTURE)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def packing_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per piece of a document, its place in a sequence of at most 1,024 tokens."""
+    return pack_sequences(spark, read_documents(spark, tables), tables)
+
+
+def near_copy_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, its number of five-word shingles and its group at a similarity of 0.8."""
+    return jaccard_components(read_documents(spark, tables))
+
+
+def repeat_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, what removing all repeated strings of 200 bytes takes and leaves."""
+    return remove_repeats(read_documents(spark, tables)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def neighbour_report(spark: SparkSession, tables: str, every: int = 50) -> DataFrame:
+    """The five nearest embeddings of each one whose id is divisible by ``every``."""
+    rows = read_embeddings(spark, tables)
+    return nearest_neighbours(rows, rows.where(F.col("vec_id") % every == 0)).neighbours
