@@ -1,13 +1,14 @@
 """Gradient-boosted regression trees (squared error), trained on all rows across the cluster.
 
 Rows are binned once. Each pass over them then returns one histogram per open tree node, from
-which the next level of splits is chosen (Friedman 2001; Ke et al. 2017). Any number of models
-that learn from the same table share their passes.
+which the next level of splits is chosen (Friedman 2001; Ke et al. 2017). Trees grow one after
+another, each on the residuals of all before it. Any number of models that learn from the same
+table share their passes.
 """
 
 import math
 from collections.abc import Callable, Hashable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,9 @@ MAX_DEPTH = 8
 
 _CODES_PER_SHARD = 8192
 _MAX_SHARDS = 4096
+# Finished trees are taken from the stored labels in groups of this many, so that the cost of a
+# pass does not grow with the model.
+_FOLDED_TREES = 16
 
 
 @dataclass(frozen=True)
@@ -33,10 +37,6 @@ class Booster:
 
     A leaf adds ``learning_rate * residual sum / (rows + l2)``. With ``symmetric``, all nodes of a
     level share one split and ``min_leaf_rows`` does not apply.
-
-    With ``overlap``, a tree starts while its predecessors still grow their lower levels, so that
-    one pass finishes one tree instead of one level. Its upper splits are then chosen on residuals
-    that are up to ``max_depth - 1`` trees old; its last splits and its leaves are always exact.
     """
 
     n_trees: int = 50
@@ -45,7 +45,6 @@ class Booster:
     min_leaf_rows: int = 20
     l2: float = 0.0
     symmetric: bool = False
-    overlap: bool = True
 
     def __post_init__(self):
         if not 1 <= self.max_depth <= MAX_DEPTH:
@@ -63,6 +62,13 @@ FAMILIES = {
 }
 
 
+def booster_of(family: str = "histogram", **settings) -> Booster:
+    """One of the ``FAMILIES`` with some of its settings changed."""
+    if family not in FAMILIES:
+        raise ValueError(f"family must be one of {sorted(FAMILIES)}, not {family!r}")
+    return replace(FAMILIES[family], **settings)
+
+
 @dataclass(frozen=True)
 class EarlyStopping:
     """Stop once the watched RMSE exceeds ``ratio`` times what it was ``patience`` trees earlier."""
@@ -83,6 +89,7 @@ class Fit:
 
     It learns from the rows where ``train`` holds. Its error is also tracked on the other rows
     where ``watch`` holds. With ``indicators``, it has one more 0/1 feature per dictionary value.
+    The trees add to ``start``, by default the training mean.
     """
 
     train: Column
@@ -91,11 +98,12 @@ class Fit:
     indicators: bool = False
     watch: Column | None = None
     stopping: EarlyStopping | None = None
+    start: float | None = None
 
 
 @dataclass(frozen=True)
 class Trained:
-    """A model with its RMSE after 0, 1, 2, ... trees. ``model.base`` is the training mean."""
+    """A model with its RMSE after 0, 1, 2, ... trees. ``model.base`` is the start value."""
 
     model: Ensemble
     n_train: int
@@ -138,9 +146,11 @@ def boost_together(
 
     views = _views(rows, list(fits.values()), binning)
     growers = [_Grower(fit, view.edges, n_codes) for fit, view in zip(fits.values(), views)]
-    with temporary_pins(), BinnedRows(rows, label, code, n_codes, views) as binned:
+    with temporary_pins(), BinnedRows(rows, label, code, views) as binned:
         active = dict(enumerate(growers))
         while active:
+            if any(len(grower.request().finished) >= _FOLDED_TREES for grower in active.values()):
+                binned.subtract({index: grower.hand_over() for index, grower in active.items()})
             findings = binned.run({index: grower.request() for index, grower in active.items()})
             active = {
                 index: active[index]
@@ -190,12 +200,13 @@ class _Grower:
         self._edges = list(edges.items())
         self._starts = np.cumsum([0, *(len(cuts) + 1 for cuts in edges.values())])
         shards = min(_MAX_SHARDS, math.ceil(n_codes / _CODES_PER_SHARD))
-        self._shards = shards if fit.indicators else 0
+        self._n_codes, self._shards = n_codes, shards if fit.indicators else 0
         self._base = 0.0
         self._finished: list[Splits] = []
         self._leaf_values: list[np.ndarray] = []
         self._leaf_sums: list[np.ndarray] = []
-        self._growing: list[Splits] = []
+        self._n_handed_over = 0
+        self._growing: Splits | None = None
         self._train_rmse: list[float] = []
         self._watched_rmse: list[float | None] = []
 
@@ -209,16 +220,22 @@ class _Grower:
     def request(self) -> Request:
         return Request(
             starts=self._starts,
+            n_codes=self._n_codes,
             category_shards=self._shards,
-            base=self._base,
-            finished=self._finished,
-            leaf_values=self._leaf_values,
+            base=0.0 if self._n_handed_over else self._base,
+            finished=self._finished[self._n_handed_over :],
+            leaf_values=self._leaf_values[self._n_handed_over :],
             growing=self._growing,
             l2=self._booster.l2,
             min_leaf_rows=self._booster.min_leaf_rows,
             symmetric=self._booster.symmetric,
         )
 
+    def hand_over(self) -> Request:
+        """The request whose start value and trees later ones take to be subtracted already."""
+        request, self._n_handed_over = self.request(), len(self._finished)
+        return request if self._finished else request._replace(base=0.0)
+
     def advance(self, findings: Findings) -> bool:
         """Take in a pass's findings, and say whether another pass is needed."""
         (n_train, train_sum, train_squares), (n_watched, _, watched_squares) = findings.moments
@@ -226,18 +243,17 @@ class _Grower:
             return False
         if not self.n_train:
             self.n_train, self._n_watched = int(n_train), int(n_watched)
-            self._base = float(train_sum / n_train)
+            self._base = float(train_sum / n_train) if self.fit.start is None else self.fit.start
         else:
             if len(self._train_rmse) == len(self._finished):
                 self._train_rmse.append(_rmse(train_squares, n_train))
                 self._watched_rmse.append(_rmse(watched_squares, n_watched))
             stopping = self.fit.stopping
-            if not self._growing or (stopping and stopping.is_reached(self._watched_rmse)):
+            if self._growing is None or (stopping and stopping.is_reached(self._watched_rmse)):
                 return False
             self._grow(_best_of_shards(findings.splits))
-        has_room = len(self._finished) + len(self._growing) < self._booster.n_trees
-        if has_room and (self._booster.overlap or not self._growing):
-            self._growing.append(())
+        if self._growing is None and len(self._finished) < self._booster.n_trees:
+            self._growing = ()
         return True
 
     def result(self, indicator_names: Mapping[int, str], category: str | None) -> Trained:
@@ -253,21 +269,18 @@ class _Grower:
             tuple(self._watched_rmse),
         )
 
-    def _grow(self, best: np.ndarray) -> None:
-        """Add one level to every growing tree; the oldest may thereby get its leaves."""
-        booster, still_growing = self._booster, []
-        for splits in self._growing:
-            level, best = best[: len(splits) + 1], best[len(splits) + 1 :]
-            splits += tuple(int(candidate) if gain else None for gain, candidate in level[:, :2])
-            if len(splits) < 2**booster.max_depth - 1:
-                still_growing.append(splits)
-                continue
-            sums = level[:, 2:].reshape(-1, 2).T
-            values = np.where(sums[1] > 0, sums[0] / np.maximum(sums[1] + booster.l2, 1), 0)
-            self._finished.append(splits)
-            self._leaf_values.append(booster.learning_rate * values)
-            self._leaf_sums.append(sums)
-        self._growing = still_growing
+    def _grow(self, level: np.ndarray) -> None:
+        """Add one level to the growing tree, which may thereby get its leaves."""
+        booster = self._booster
+        self._growing += tuple(int(candidate) if gain else None for gain, candidate in level[:, :2])
+        if len(self._growing) < 2**booster.max_depth - 1:
+            return
+        sums = level[:, 2:].reshape(-1, 2).T
+        values = np.where(sums[1] > 0, sums[0] / np.maximum(sums[1] + booster.l2, 1), 0)
+        self._finished.append(self._growing)
+        self._leaf_values.append(booster.learning_rate * values)
+        self._leaf_sums.append(sums)
+        self._growing = None
 
     def _tree(
         self, splits: Splits, values: np.ndarray, sums: np.ndarray, names: Mapping[int, str]

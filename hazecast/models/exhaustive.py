@@ -27,7 +27,7 @@ def boost_exhaustively(
 
     Of splits whose gains tie, that on the earlier feature wins, then the lowest threshold.
     """
-    fit = Fit(train, Booster(n_trees, overlap=False), tuple(features), watch=~train)
+    fit = Fit(train, Booster(n_trees), tuple(features), watch=~train)
     try:
         return boost(rows, fit, binning=integer_edges)
     except TooManyEdges:

@@ -7,7 +7,6 @@ Candidates are numbered: first every bin of every feature ("at most this bin"),
 category code ("any other category"), which stands in for that category's indicator.
 """
 
-import math
 import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -24,8 +23,7 @@ TIE_TOLERANCE = 1e-9
 NOISE_GAIN = 1e-12
 FEATURE_SHARD = -1
 
-_MAX_JOINT_NODES = 64
-_MAX_JOINT_LEAVES = 4096
+_JOINT_DEPTH = 12
 
 Splits = tuple[int | None, ...]
 
@@ -44,22 +42,24 @@ class Request(NamedTuple):
     """What one model needs from a pass.
 
     ``starts`` holds each feature's first candidate and then the first category candidate.
-    Trees are chosen candidates in heap order; each ``growing`` one wants its next level.
+    Trees are chosen candidates in heap order. ``base`` and the ``finished`` trees have yet to be
+    taken from the blocks' labels, and the ``growing`` tree, if any, wants its next level.
     """
 
     starts: np.ndarray
+    n_codes: int
     category_shards: int
     base: float
     finished: list[Splits]
     leaf_values: list[np.ndarray]
-    growing: list[Splits]
+    growing: Splits | None
     l2: float
     min_leaf_rows: int
     symmetric: bool
 
 
 class Histogram(NamedTuple):
-    """Residual sums (index 0) and row counts (index 1) of the open nodes of all growing trees.
+    """Residual sums (index 0) and row counts (index 1) of the growing tree's open nodes.
 
     ``cells`` has them by node and by entry of ``candidates``, ``totals`` by node. ``moments``
     holds count, sum and sum of squares of the residuals of training and of watched rows.
@@ -71,16 +71,22 @@ class Histogram(NamedTuple):
     moments: np.ndarray
 
 
-def block_histogram(block: Block, request: Request) -> Histogram:
-    """The histogram of one block.
-
-    Residuals are recomputed from the finished trees, so a block never changes and a lost one is
-    simply read again.
-    """
+def residuals(block: Block, request: Request) -> np.ndarray:
+    """The block's labels less the request's start value and finished trees."""
     residual = block.label - request.base
-    for group in _joint_groups(request.finished, _MAX_JOINT_LEAVES):
-        sums = reduce(np.add.outer, request.leaf_values[group])
-        residual -= sums.take(_joint_route(block, request.starts, request.finished[group]))
+    # Several trees are looked up at once, in a table of all combinations of their leaves.
+    size = _JOINT_DEPTH // max(map(len, request.finished), default=1).bit_length()
+    for start in range(0, len(request.finished), size):
+        joint = np.zeros(len(residual), np.uint16)
+        for splits in request.finished[start : start + size]:
+            joint = joint * (len(splits) + 1) + _route(block, request.starts, splits)
+        residual -= reduce(np.add.outer, request.leaf_values[start : start + size]).take(joint)
+    return residual
+
+
+def block_histogram(block: Block, request: Request) -> Histogram:
+    """The histogram of one block. The block does not change, so a lost one is simply read again."""
+    residual = residuals(block, request)
     moments = np.array(
         [
             (len(part), part.sum(), np.square(part).sum())
@@ -91,12 +97,13 @@ def block_histogram(block: Block, request: Request) -> Histogram:
     candidates = np.arange(request.starts[-1])
     if request.category_shards:
         columns.append((block.members, len(block.codes)))
-        candidates = np.append(candidates, request.starts[-1] + block.codes)
+        # The spare code of unknown values comes last and has no indicator.
+        known = block.codes[block.codes < request.n_codes]
+        candidates = np.append(candidates, request.starts[-1] + known)
 
-    levels = [np.zeros((2, 0, len(candidates)))]
-    for group in _joint_groups(request.growing, _MAX_JOINT_NODES):
-        levels += _level_cells(block, request.starts, request.growing[group], residual, columns)
-    cells = np.concatenate(levels, axis=1)
+    cells = np.zeros((2, 0, len(candidates)))
+    if request.growing is not None:
+        cells = _level_cells(block, request, residual, columns)[:, :, : len(candidates)]
     return Histogram(candidates, cells, cells[:, :, : request.starts[1]].sum(axis=2), moments)
 
 
@@ -145,9 +152,7 @@ def best_splits(histogram: Histogram, request: Request) -> np.ndarray:
     gain = leaf_score(left, request.l2) + leaf_score(right, request.l2) - unsplit
     gain[np.abs(gain) <= NOISE_GAIN * unsplit] = 0
     if request.symmetric:
-        ends = np.cumsum([len(splits) + 1 for splits in request.growing], dtype=int)
-        for level in np.split(gain, ends):
-            level[:] = level.sum(axis=0)
+        gain[:] = gain.sum(axis=0)
     else:
         gain[np.minimum(left[1], right[1]) < request.min_leaf_rows] = 0
 
@@ -183,41 +188,16 @@ def _goes_left(block: Block, starts: np.ndarray, candidate: int) -> np.ndarray:
     return block.members != int(member[0]) if len(member) else np.ones(len(block.label), bool)
 
 
-def _joint_groups(trees: Sequence[Splits], limit: int) -> Iterator[slice]:
-    """Runs of trees whose lowest nodes have at most ``limit`` combinations, or single trees."""
-    start = 0
-    for end in range(1, len(trees) + 1):
-        with_next = math.prod(len(splits) + 1 for splits in trees[start : end + 1])
-        if end == len(trees) or with_next > limit:
-            yield slice(start, end)
-            start = end
-
-
-def _joint_route(block: Block, starts: np.ndarray, trees: Sequence[Splits]) -> np.ndarray:
-    """One number per row for its combination of lowest nodes in all ``trees``."""
-    joint = np.zeros(len(block.label), np.uint16)
-    for splits in trees:
-        joint *= len(splits) + 1
-        joint += _route(block, starts, splits)
-    return joint.astype(np.intp)
-
-
-def _level_cells(
-    block: Block, starts: np.ndarray, trees: list[Splits], residual: np.ndarray, columns: list
-) -> list[np.ndarray]:
-    """Count rows once by their nodes in all ``trees``, then sum out each tree's own histogram."""
-    shape = [len(splits) + 1 for splits in trees]
-    joint = _joint_route(block, starts, trees)
+def _level_cells(block: Block, request: Request, residual: np.ndarray, columns: list) -> np.ndarray:
+    """Residual sums and row counts by open node and by value of each column."""
+    n_nodes = len(request.growing) + 1
     # Rows that do not train go to one extra node, which is cut off below.
-    n_joint = math.prod(shape)
-    joint[block.role != TRAIN] = n_joint
-
+    nodes = np.where(block.role == TRAIN, _route(block, request.starts, request.growing), n_nodes)
+    nodes = nodes.astype(np.intp)
     per_column = []
     for values, width in columns:
-        cell, size = joint * width, n_joint * width
+        cell, size = nodes * width, n_nodes * width
         cell += values
         sums = [np.bincount(cell, weights, size)[:size] for weights in (residual, None)]
-        per_column.append(np.reshape(sums, (2, *shape, width)))
-    cells = np.concatenate(per_column, axis=-1)
-    axes = set(range(1, len(trees) + 1))
-    return [cells.sum(axis=tuple(axes - {own})) for own in sorted(axes)]
+        per_column.append(np.reshape(sums, (2, n_nodes, width)))
+    return np.concatenate(per_column, axis=-1)

@@ -20,9 +20,10 @@ from hazecast.models.histograms import (
     best_splits,
     block_histogram,
     merge,
+    residuals,
     shards,
 )
-from hazecast.sources.scratch import pin
+from hazecast.sources.scratch import pin, scratch_folder
 
 _BLOCK_ROWS = 50_000
 _FEWEST_TASK_ROWS = 25_000
@@ -68,11 +69,8 @@ class Findings:
 class BinnedRows:
     """Rows packed into blocks of about one byte per feature; a context manager for their cache."""
 
-    def __init__(
-        self, rows: DataFrame, label: str, code: Column, n_codes: int, views: Sequence[View]
-    ):
+    def __init__(self, rows: DataFrame, label: str, code: Column, views: Sequence[View]):
         self._spark = rows.sparkSession
-        self._n_codes = n_codes
         used = rows.where(sum(view.role for view in views) > 0)
         n_rows = used.count()
         cores = self._spark.sparkContext.defaultParallelism
@@ -80,29 +78,48 @@ class BinnedRows:
             2, min(cores, n_rows // _FEWEST_TASK_ROWS), math.ceil(n_rows / _MOST_TASK_ROWS)
         )
         block_rows = min(_BLOCK_ROWS, n_rows // self._n_tasks + 1)
-        # Which rows share a block depends on their order. Pinning settles that, so a task that is
-        # rerun after losing its executor gets the same blocks again.
-        blocks = pin(_pack(used, label, code, views, block_rows), **_LARGE_VALUES)
-        self._blocks = blocks.repartition(self._n_tasks)
+        self._hold(_pack(used, label, code, views, block_rows))
 
     def __enter__(self) -> "BinnedRows":
-        self._blocks.persist()
         return self
 
     def __exit__(self, *error) -> None:
         self._blocks.unpersist()
 
+    def subtract(self, requests: Mapping[int, Request]) -> None:
+        """Replace the labels of the requests' views by their residuals, and drop other views."""
+
+        def rewrite(batches):
+            for batch in batches:
+                for packed in batch.column(0):
+                    before, after = pickle.loads(packed.as_buffer()), {}
+                    for model, request in requests.items():
+                        block = Block(*before[model])
+                        after[model] = tuple(block._replace(label=residuals(block, request)))
+                    yield pa.record_batch([[pickle.dumps(after)]], ["block"])
+
+        blocks, folder = self._blocks, self._folder
+        self._hold(blocks.mapInArrow(rewrite, "block binary"))
+        blocks.unpersist()
+        folder.remove()
+
     def run(self, requests: Mapping[int, Request]) -> dict[int, Findings]:
         """Serve the requests, keyed by the position of their view, in one scan of the blocks."""
         cells = sum(
-            (len(splits) + 1) * (request.starts[-1] + self._n_codes)
+            (len(request.growing or ()) + 1) * (request.starts[-1] + request.n_codes)
             for request in requests.values()
-            for splits in request.growing or [()]
         )
         if cells * _CELL_BYTES * self._n_tasks <= settings.histogram_bytes(self._spark):
             return self._merge_collected(requests)
         return self._merge_by_shuffle(requests)
 
+    def _hold(self, blocks: DataFrame) -> None:
+        # Which rows share a block depends on their order. Pinning settles that, so a task that is
+        # rerun after losing its executor gets the same blocks again.
+        self._folder = scratch_folder(self._spark)
+        pinned = pin(blocks, self._folder, **_LARGE_VALUES)
+        self._blocks = pinned.repartition(self._n_tasks).persist()
+
     def _task_histograms(self, requests: Mapping[int, Request], sharded: bool) -> DataFrame:
         def scan(batches):
             held: dict[int, list[Histogram]] = {}

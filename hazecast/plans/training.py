@@ -89,8 +89,8 @@ def boost_symmetric(spark: SparkSession, tables: str, output: str | None = None)
 def boost_loss_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Training and test RMSE after each tree, to show under- or overfitting.
 
-    Trees grow one after another and try every whole-number threshold of the numeric features, so
-    any exact implementation gives the same curve.
+    Trees try every whole-number threshold of the numeric features, so any exact implementation
+    gives the same curve.
     """
     examples = training_examples(read_input(spark, tables, "air_readings"))
     trained = boost_exhaustively(examples, NUMERIC_FEATURES, is_train())

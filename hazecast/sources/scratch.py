@@ -34,8 +34,8 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return str(output) if output else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """The path of a new shared folder.
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new shared folder.
 
     It is removed at the end of the enclosing ``temporary_pins`` block, or else when the
     application exits.
@@ -46,15 +46,15 @@ def scratch_folder(spark: SparkSession) -> str:
         folder.remove_on_exit()
     else:
         scope.append(folder)
-    return folder.path
+    return folder
 
 
-def pin(rows: DataFrame, **write_options) -> DataFrame:
+def pin(rows: DataFrame, folder: ScratchFolder | None = None, **write_options) -> DataFrame:
     """Compute ``rows`` once into a ``scratch_folder`` and return them without their lineage.
 
     They are stored as Parquet, so later passes read only the columns that they need.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    path = f"{(folder or scratch_folder(rows.sparkSession)).path}/rows"
     rows.write.options(**write_options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

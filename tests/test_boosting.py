@@ -96,7 +96,7 @@ def assert_same_models(trained, expected):
 
 
 @pytest.fixture(scope="module")
-def overlapped(rows):
+def families(rows):
     return train_families(rows)
 
 
@@ -113,12 +113,17 @@ def test_one_tree_with_a_known_answer(spark):
         assert (tree.gains, tree.leaf_rows) == ((100,), (2, 2))
 
 
-def test_all_families_equal_brute_force_with_explicit_indicators(data, rows):
+@pytest.mark.parametrize(("depth", "folded_trees"), [(3, 16), (5, 2)])
+def test_all_families_equal_brute_force_with_explicit_indicators(
+    data, rows, depth, folded_trees, monkeypatch
+):
+    monkeypatch.setattr(boosting, "_FOLDED_TREES", folded_trees)
     tests = [data[name] <= edge for name in FEATURES for edge in np.unique(data[name][data.train])]
     tests += [data.district != name for name in sorted(set(data.district))]
     label, is_train = data.pm25.to_numpy(), data.train.to_numpy()
-    for name, trained in train_families(rows, overlap=False).items():
-        expected = brute_force(np.array(tests), label, is_train, FAST[name])
+    for name, trained in train_families(rows, max_depth=depth).items():
+        booster = replace(FAST[name], max_depth=depth)
+        expected = brute_force(np.array(tests), label, is_train, booster)
         scored = trained.model.transform(rows).orderBy("id").toPandas()
         np.testing.assert_allclose(scored.prediction, expected[-1])
         watched = [np.sqrt(np.mean((step - label)[~is_train] ** 2)) for step in expected]
@@ -127,8 +132,8 @@ def test_all_families_equal_brute_force_with_explicit_indicators(data, rows):
 
 
 @pytest.mark.parametrize("name", FAST)
-def test_overlapped_trees_have_exact_leaves_and_lower_the_error(data, overlapped, name):
-    booster, trained, train = FAST[name], overlapped[name], data[data.train]
+def test_trees_have_exact_leaves_and_lower_the_error(data, families, name):
+    booster, trained, train = FAST[name], families[name], data[data.train]
     records = [row | indicators(trained.model, row["district"]) for row in train.to_dict("records")]
     residual = train.pm25.to_numpy() - train.pm25.mean()
     for tree, rmse in zip(trained.model.trees, trained.train_rmse[1:], strict=True):
@@ -143,37 +148,40 @@ def test_overlapped_trees_have_exact_leaves_and_lower_the_error(data, overlapped
     assert np.all(np.diff(trained.train_rmse) < 0)
 
 
-def test_symmetric_trees_have_one_split_per_level(overlapped):
-    for tree in overlapped["symmetric"].model.trees:
+def test_symmetric_trees_have_one_split_per_level(families):
+    for tree in families["symmetric"].model.trees:
         splits = list(zip(tree.split_features, tree.thresholds))
         assert len(set(splits[1:3])) == len(set(splits[3:7])) == 1
 
 
-def test_models_depend_neither_on_partitioning_nor_on_held_out_rows(rows, overlapped):
+def test_models_depend_neither_on_partitioning_nor_on_held_out_rows(rows, families):
     garbled = {name: F.when(F.col("train"), F.col(name)).otherwise(3.3) for name in ("x", "pm25")}
-    assert_same_models(train_families(rows.repartition(5).withColumns(garbled)), overlapped)
+    assert_same_models(train_families(rows.repartition(5).withColumns(garbled)), families)
 
 
-def test_training_survives_the_loss_of_all_cached_blocks(spark, rows, overlapped, monkeypatch):
+def test_training_survives_the_loss_of_all_cached_blocks(spark, rows, families, monkeypatch):
     real_run = passes.BinnedRows.run
 
     def run_after_loss(binned, requests):
         spark.catalog.clearCache()
+        # However many trees there are, a pass routes the rows through only the last few.
+        assert all(len(request.finished) < 2 for request in requests.values())
         return real_run(binned, requests)
 
+    monkeypatch.setattr(boosting, "_FOLDED_TREES", 2)
     monkeypatch.setattr(passes.BinnedRows, "run", run_after_loss)
-    assert_same_models(train_families(rows), overlapped)
+    assert_same_models(train_families(rows), families)
 
 
 def test_histograms_merged_by_shuffles_and_in_shards_give_the_same_models(
-    spark, rows, overlapped, monkeypatch
+    spark, rows, families, monkeypatch
 ):
     monkeypatch.setattr(boosting, "_CODES_PER_SHARD", 2)
     monkeypatch.setattr(passes, "_FAN_IN", 2)
     monkeypatch.setattr(passes, "_BLOCK_ROWS", 30)
     monkeypatch.setattr(passes, "_MOST_TASK_ROWS", 120)
     with configured(spark, {settings.HISTOGRAM_BYTES: 0, settings.BROADCAST_BYTES: 0}):
-        assert_same_models(train_families(rows.orderBy("district")), overlapped)
+        assert_same_models(train_families(rows.orderBy("district")), families)
 
 
 def test_bins_are_equally_filled_and_rare_values_keep_their_own(spark):
