@@ -27,7 +27,6 @@ from hazecast.llm.arrays import (
 )
 from hazecast.llm.collection_bwt import longest_repeats
 from hazecast.llm.steps import settle, task_count
-from hazecast.sources.files import Folder
 from hazecast.sources.scratch import scratch_folder, temporary_pins
 
 MAX_VARIANTS = 2048
@@ -134,7 +133,7 @@ def _variants(segments: DataFrame, texts: DataFrame) -> DataFrame:
 def _index(variants: DataFrame, window: int, size: int) -> DataFrame:
     """The runs of repeated windows in distinct segments, from byte ``first`` up to ``last``."""
     spark = variants.sparkSession
-    folder = Folder(spark, scratch_folder(spark)).uri()
+    folder = scratch_folder(spark).uri()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
