@@ -25,7 +25,7 @@ SAMPLE_SIZE = 64
 _TOSSES = 4
 _PART_WEIGHTS = scramble(np.arange(16, dtype=np.uint64)) | 1
 _BYTE_NAMES = scramble(np.arange(256, 512, dtype=np.uint64))
-_PORTION_BYTES = 1 << 16
+_PORTION_BYTES = 1 << 18
 _SECTION_BYTES = 1 << 20
 
 
