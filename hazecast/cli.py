@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from hazecast.catalog import all_jobs
 from hazecast.session import local_session_builder, session_builder
-from hazecast.sources.table import store
+from hazecast.sources.results import store
 
 _SHOWN_ROWS = 40
 
@@ -26,20 +26,25 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument(
-            "--result", help="store the result as a table here instead of printing its first rows"
+            "--result", help="store the result as Parquet here instead of printing its first rows"
         )
         command.add_argument(
             "--local-cores", type=int, help="run on this machine with settings that suit it"
         )
+        command.add_argument(
+            "--scratch", help="a folder that all executors share; default: spark.checkpoint.dir"
+        )
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line."""
     arguments = vars(build_parser().parse_args(argv))
-    job, result, cores = map(arguments.pop, ("job", "result", "local_cores"))
+    job, result, cores, scratch = map(arguments.pop, ("job", "result", "local_cores", "scratch"))
     name = f"hazecast {job.__name__}"
     builder = local_session_builder(name, cores) if cores else session_builder(name)
+    if scratch:
+        builder.config("spark.checkpoint.dir", scratch)
     rows = job(builder.getOrCreate(), **arguments)
     if result:
         store(rows, result)

@@ -1,69 +1,117 @@
-"""The booster as a ``pyspark.ml`` stage, and a comparison that takes any such estimator."""
+"""The booster as a ``pyspark.ml`` stage, which can be tuned, saved and trained further."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import asdict, fields, replace
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.models.boosting import Booster, Fit, boost
+from hazecast.models.storage import load_dictionary, load_model, write_model
 from hazecast.models.trees import Ensemble
 from hazecast.operators.encoding import Dictionary
-from hazecast.operators.metrics import measure_errors, rank_models
-from hazecast.operators.split import is_test, is_train
 from hazecast.schema import BASE_FEATURES, TARGET
 from hazecast.sources.scratch import pin, temporary_pins
 
 
-class BoostedTreesModel(Model):
-    """Adds ``prediction``. Its ``ensemble`` can be stored with ``save_model``."""
+def _param(name: str, converter, description: str) -> Param:
+    return Param(Params._dummy(), name, description, converter)
 
-    def __init__(self, ensemble: Ensemble):
-        super().__init__()
-        self.ensemble = ensemble
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.ensemble.transform(dataset)
+class _BoosterParams(Params):
+    """The settings of a ``Booster`` under the same names, and the columns that it reads."""
+
+    n_trees = _param("n_trees", TypeConverters.toInt, "trees that one training adds")
+    learning_rate = _param("learning_rate", TypeConverters.toFloat, "share of a leaf's residual")
+    max_depth = _param("max_depth", TypeConverters.toInt, "levels of splits")
+    min_leaf_rows = _param("min_leaf_rows", TypeConverters.toInt, "fewest training rows in a leaf")
+    l2 = _param("l2", TypeConverters.toFloat, "penalty on leaf values")
+    symmetric = _param("symmetric", TypeConverters.toBoolean, "one split per level")
+    features = _param("features", TypeConverters.toListString, "numeric input columns, in order")
+    label = _param("label", TypeConverters.toString, "the column to predict")
+    category = _param("category", TypeConverters.toString, "text column for indicators, or ''")
+
+    def _boost(
+        self, dataset: DataFrame, dictionary: Dictionary | None, earlier: Ensemble | None = None
+    ) -> "BoostedTreesModel":
+        booster = Booster(**{field.name: self.getOrDefault(field.name) for field in fields(Booster)})
+        features, label = tuple(self.getOrDefault("features")), F.col(self.getOrDefault("label"))
+        residual = (label - earlier.prediction() if earlier else label).alias("_residual")
+        fit = Fit(F.lit(True), booster, features, bool(dictionary), start=0.0 if earlier else None)
+        categories = [dictionary.column] if dictionary else []
+        with temporary_pins():
+            rows = pin(dataset.select(*features, *categories, residual))
+            trained = boost(rows, fit, dictionary, "_residual")
+        if trained is None:
+            raise ValueError("cannot fit a model without rows")
+        added = trained.model
+        ensemble = replace(earlier, trees=earlier.trees + added.trees) if earlier else added
+        return self._copyValues(BoostedTreesModel(ensemble, dictionary))
 
 
-class BoostedTreesRegressor(Estimator):
+class BoostedTreesRegressor(Estimator, _BoosterParams, DefaultParamsReadable, DefaultParamsWritable):
     """Fits ``label`` on plain numeric columns and, optionally, the indicators of a text column."""
 
     def __init__(
         self,
         booster: Booster = Booster(),
-        features: Sequence[str] = BASE_FEATURES,
+        features: tuple[str, ...] = BASE_FEATURES,
         label: str = TARGET,
-        category: str | None = None,
+        category: str = "",
     ):
         super().__init__()
-        self.booster = booster
-        self.features = tuple(features)
-        self.label = label
-        self.category = category
+        self._set(**asdict(booster), features=list(features), label=label, category=category)
 
-    def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
-        categories = [self.category] if self.category else []
-        with temporary_pins():
-            rows = pin(dataset.select(*dict.fromkeys([*self.features, self.label, *categories])))
-            dictionary = Dictionary.fit(rows, self.category) if self.category else None
-            fit = Fit(F.lit(True), self.booster, self.features, indicators=bool(categories))
-            trained = boost(rows, fit, dictionary, self.label)
-        if trained is None:
-            raise ValueError("cannot fit a model without rows")
-        return BoostedTreesModel(trained.model)
-
-
-def compare_estimators(
-    examples: DataFrame, estimators: Mapping[str, Estimator], label: str = TARGET
-) -> DataFrame:
-    """Fit each estimator on the training period and rank their predictions for the test period."""
-    train, test = examples.where(is_train()), examples.where(is_test())
-    reports = [
-        measure_errors(estimator.fit(train).transform(test), label, "prediction").select(
-            F.lit(name).alias("model"), "*"
-        )
-        for name, estimator in estimators.items()
-    ]
-    return rank_models(reduce(DataFrame.unionByName, reports), "model")
+    def _fit(self, dataset: DataFrame) -> "BoostedTreesModel":
+        category = self.getOrDefault("category")
+        return self._boost(dataset, Dictionary.fit(dataset, category) if category else None)
+
+
+class BoostedTreesModel(Model, _BoosterParams, MLReadable, MLWritable):
+    """Adds ``prediction``. Its trees, dictionary and settings are saved and loaded as one."""
+
+    def __init__(self, ensemble: Ensemble | None = None, dictionary: Dictionary | None = None):
+        super().__init__()
+        self.ensemble = ensemble
+        self.dictionary = dictionary and replace(dictionary, has_own_rows=False)
+
+    def train_further(self, dataset: DataFrame, **settings) -> "BoostedTreesModel":
+        """A new model with more trees, fitted to this one's residuals on ``dataset``.
+
+        It keeps the indicators, which are all 0 for an unknown value, and the other ``Booster``
+        settings than those given.
+        """
+        return self.copy()._set(**settings)._boost(dataset, self.dictionary, self.ensemble)
+
+    def write(self) -> DefaultParamsWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _ModelReader(cls)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.ensemble.transform(dataset)
+
+
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        write_model(self.sparkSession, self.instance.ensemble, path, self.instance.dictionary)
+        super().saveImpl(path)
+
+
+class _ModelReader(DefaultParamsReader):
+    def load(self, path: str) -> BoostedTreesModel:
+        model = super().load(path)
+        model.ensemble = load_model(self.sparkSession, path)
+        model.dictionary = load_dictionary(self.sparkSession, path)
+        return model

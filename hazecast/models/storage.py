@@ -1,5 +1,6 @@
 """Tree models as Parquet tables with one row per tree."""
 
+import json
 import logging
 from dataclasses import astuple, fields
 
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from hazecast.models.trees import Ensemble, Tree
 from hazecast.operators.encoding import Dictionary
 from hazecast.schema import TABLE_SCHEMAS
+from hazecast.sources.files import Folder
+from hazecast.sources.results import publishing
 from hazecast.sources.small import small_table
-from hazecast.sources.table import Table
-
-MAX_TREES = 100_000
 
+_DESCRIPTION = "model.json"
 _TREE_TABLE_DEPTH = 3
 _SAVED_TREES = (
     "tree_id bigint, split_features array<string>, thresholds array<double>, "
@@ -25,34 +26,37 @@ def save_model(
     spark: SparkSession, model: Ensemble, path: str, dictionary: Dictionary | None = None
 ) -> None:
     """Store the trees, with start value and feature order, and the dictionary if there is one."""
+    with publishing(spark, path) as draft:
+        write_model(spark, model, draft, dictionary)
+
+
+def write_model(
+    spark: SparkSession, model: Ensemble, folder: str, dictionary: Dictionary | None
+) -> None:
+    """Write the files of ``save_model`` into a new folder."""
     if dictionary is not None:
-        Table(spark, f"{path}/dictionary").replace(dictionary.codes, column=dictionary.column)
+        dictionary.codes.write.parquet(f"{folder}/dictionary")
     rows = [(number, *astuple(tree)) for number, tree in enumerate(model.trees, 1)]
-    Table(spark, f"{path}/trees").replace(
-        small_table(spark, rows, _SAVED_TREES),
-        base=model.base,
-        features=model.features,
-        category=model.category,
-    )
+    small_table(spark, rows, _SAVED_TREES).coalesce(1).write.parquet(f"{folder}/trees")
+    description = {"base": model.base, "features": model.features, "category": model.category}
+    description["encoded"] = dictionary and dictionary.column
+    Folder(spark, folder).create_text(_DESCRIPTION, json.dumps(description))
 
 
 def load_model(spark: SparkSession, path: str) -> Ensemble:
     """A model that ``save_model`` stored."""
-    table = Table(spark, f"{path}/trees")
     trees = tuple(
         Tree(*(tuple(row[field.name]) for field in fields(Tree)))
-        for row in _tree_rows(table.read())
+        for row in _tree_rows(spark.read.schema(_SAVED_TREES).parquet(f"{path}/trees"))
     )
-    saved = table.properties
+    saved = json.loads(Folder(spark, path).read_text(_DESCRIPTION))
     return Ensemble(trees, saved["base"], tuple(saved["features"]), saved["category"])
 
 
 def load_dictionary(spark: SparkSession, path: str) -> Dictionary | None:
     """The dictionary that was saved with a model, if any."""
-    table = Table(spark, f"{path}/dictionary")
-    if not table.version:
-        return None
-    return Dictionary.from_codes(table.read(), table.properties["column"])
+    column = json.loads(Folder(spark, path).read_text(_DESCRIPTION))["encoded"]
+    return column and Dictionary.from_codes(spark.read.parquet(f"{path}/dictionary"), column)
 
 
 def add_saved_codes(rows: DataFrame, model: Ensemble, path: str) -> DataFrame:
@@ -91,7 +95,4 @@ def open_model(spark: SparkSession, path: str, name: str | None = None) -> Ensem
 
 
 def _tree_rows(trees: DataFrame) -> list[dict]:
-    rows = trees.limit(MAX_TREES + 1).toArrow().to_pylist()
-    if len(rows) > MAX_TREES:
-        raise ValueError(f"more than {MAX_TREES} trees; load fewer models at a time")
-    return sorted(rows, key=lambda row: row["tree_id"])
+    return sorted(trees.toArrow().to_pylist(), key=lambda row: row["tree_id"])

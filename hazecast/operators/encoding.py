@@ -12,8 +12,6 @@ from hazecast.operators.joins import fits_broadcast, lookup_dimension
 from hazecast.operators.series import Series
 from hazecast.sources.scratch import pin
 
-MAX_INDICATOR_COLUMNS = 1000
-
 _SPARSE = 0
 
 Order = Literal["alphabet", "frequency"]
@@ -84,17 +82,6 @@ class Dictionary:
             F.concat(F.lit(prefix), self.column).alias("name"),
         )
 
-    def indicator_columns(self, rows: DataFrame, prefix: str = "District_") -> DataFrame:
-        """Add the indicators as separate 0/1 columns, for tools that cannot read vectors."""
-        if self.size > MAX_INDICATOR_COLUMNS:
-            raise ValueError(f"{self.size} indicators are too many for columns; use one_hot")
-        values = self.codes.orderBy(self.code_column).select(self.column).collect()
-        indicators = [
-            F.col(self.column).eqNullSafe(value).cast("int").alias(f"{prefix}{value}")
-            for (value,) in values
-        ]
-        return rows.select("*", *indicators)
-
 
 def describe_indicators(name: str = "indicators") -> dict[str, Column]:
     """Length, sum and position of the 1 of the vectors that ``Dictionary.one_hot`` adds."""

@@ -42,10 +42,12 @@ def complete_series(
 ) -> Series:
     """The lagged readings without null or NaN, and with ``finite`` without infinity.
 
-    Lags are taken before cleaning, so a dropped reading still supplies its pm25 to later ones.
+    Numeric columns beyond the usual ones count too. Lags are taken before cleaning, so a dropped
+    reading still supplies its pm25 to later ones.
     """
     # Judging a row's own values first keeps columns that are only checked out of the shuffle.
-    own_values = is_complete(readings, ("district", "obs_ts", *VALUES), finite)
+    checked = dict.fromkeys(("district", "obs_ts", *VALUES, *feature_columns(readings)))
+    own_values = is_complete(readings, list(checked), finite)
     lagged = (
         series_by_district(readings.withColumn("is_complete", own_values), row_id)
         .where(F.isnotnull("district"))
@@ -62,9 +64,11 @@ def split_examples(
     return _with_calendar(split_by_time(complete_series(readings, row_id, finite)))
 
 
-def training_examples(readings: DataFrame, row_id: str = "reading_id") -> DataFrame:
-    """The finite ``split_examples``, pinned for the several passes that a model needs."""
-    return _with_calendar(pin(split_by_time(complete_series(readings, row_id, finite=True))))
+def training_examples(
+    readings: DataFrame, row_id: str = "reading_id", finite: bool = True
+) -> DataFrame:
+    """The ``split_examples``, pinned for the several passes that a model or an encoder needs."""
+    return _with_calendar(pin(split_by_time(complete_series(readings, row_id, finite))))
 
 
 def feature_columns(

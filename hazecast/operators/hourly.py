@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import HOURS_PER_DAY, from_hour_number, hour_number
-from hazecast.functions.numbers import is_finite
+from hazecast.functions.numbers import is_finite, zero_if_noise
 from hazecast.operators.cleaning import is_placed
 from hazecast.operators.joins import lookup
 from hazecast.operators.moments import sample_covariances
@@ -132,6 +132,51 @@ def missing_hour_runs(readings: DataFrame) -> DataFrame:
     )
 
 
+def fill_short_gaps(readings: DataFrame, columns: Sequence[str], max_gap: int) -> DataFrame:
+    """Per district and ``hour_start``, each column's last finite arrival, or a value in between.
+
+    Runs of up to ``max_gap`` hours without a value are filled on the straight line between their
+    neighbours, and counted in ``n_filled``. Hours that are left without any value have no row.
+    """
+    hour, reach = F.col("hour_no"), max_gap + 1
+    arrivals = (F.max_by(c, F.when(is_finite(c), F.col("reading_id"))).alias(c) for c in columns)
+    observed = with_hour_number(readings.where(is_placed())).groupBy(*HOUR_KEYS)
+    observed = observed.agg(F.count("*").alias("n_readings"), *arrivals)
+
+    block = Window.partitionBy("district", "block")
+    forwards, backwards = block.orderBy(hour), block.orderBy(hour.desc())
+    last_step = F.least(F.coalesce("following", hour + 1) - hour - 1, F.lit(max_gap))
+    own = {name: F.when(F.col("step") == 0, F.col(name)) for name in ("n_readings", *columns)}
+    grid = (
+        _in_blocks(observed, reach, reach)
+        .withColumn("following", F.lead(hour).over(forwards))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
+        .withColumns({"hour_no": hour + F.col("step"), **own})
+    )
+
+    nearest, filled = {}, []
+    for name in columns:
+        point = F.when(F.isnotnull(name), F.struct(hour, F.col(name).alias("value")))
+        for side, window in (("before", forwards), ("after", backwards)):
+            nearest[f"{name}_{side}"] = F.last(point, ignorenulls=True).over(window)
+        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
+        span = after.hour_no - before.hour_no
+        line = before.value + (after.value - before.value) * ((hour - before.hour_no) / span)
+        filled.append(F.when(span.between(2, reach), zero_if_noise(line)))
+    return (
+        grid.withColumns(nearest)
+        .where(F.col("block") == F.floor(hour / _BLOCK_HOURS))
+        .select(
+            "district",
+            from_hour_number(hour).alias("hour_start"),
+            *(F.coalesce(name, value).alias(name) for name, value in zip(columns, filled)),
+            F.coalesce("n_readings", F.lit(0)).alias("n_readings"),
+            sum(value.isNotNull().cast("int") for value in filled).alias("n_filled"),
+        )
+        .dropna("all", subset=list(columns))
+    )
+
+
 def _in_blocks(hourly: DataFrame, back: int, ahead: int) -> DataFrame:
     """Put each hour into its ``block`` of time, and into the blocks that look at it from nearby.
 

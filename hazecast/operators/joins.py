@@ -8,7 +8,6 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from hazecast import settings
 from hazecast.operators.skew import counted_hot_key_filter, hot_key_filter
-from hazecast.sources.scratch import pin
 
 _BYTES_PER_ROW = 64
 _BYTES_PER_FIELD = 8
@@ -52,11 +51,6 @@ def lookup_dimension(
     return _join_around_hot_keys(rows, values, list(keys), how, is_hot)
 
 
-def with_group_size(rows: DataFrame, keys: Sequence[str], name: str = "n_rows") -> DataFrame:
-    """Attach the number of rows of each key; rows with a null key are left out."""
-    return lookup_dimension(rows, pin(rows.groupBy(*keys).agg(F.count("*").alias(name))), keys)
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured size is within the broadcast limit."""
     return measured_bytes(table) <= settings.broadcast_bytes(table.sparkSession)

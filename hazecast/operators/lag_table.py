@@ -12,73 +12,80 @@ from hazecast.sources.scratch import pin
 from hazecast.sources.table import Table, day_of
 
 _VALUES = (TARGET, *LAG_COLUMNS)
-_DAY_KEYS = ("district", "day")
+_DAY_KEYS = ["district", "day"]
 
 
 class LagTable:
-    """pm25 and its row lags per district, stored by day.
+    """Rows with the row lags of their district's pm25, stored by day.
+
+    A row is identified by its district and the ``order`` columns, which start with ``obs_ts``. Of
+    two versions, the one that is higher in ``recency`` holds, or else the one that came last.
 
-    A row is identified by its district and the ``order`` columns, which start with ``obs_ts``.
     A change affects the next 24 rows and needs the previous 24, which gaps can put any number of
     days away. A side table of rows per district and day says which days those are, so that only
-    they are read and only days with a changed row are rewritten.
+    they are read. Only rows that changed are written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = ("obs_ts",)):
-        self.table = Table(spark, path, day_of("obs_ts"))
-        self._day_sizes = Table(spark, f"{path}/_day_sizes", F.substring("day", 1, 7))
-        self._order = tuple(order)
-        self._identity = ("district", *order)
-
-    def rebuild(self, values: DataFrame) -> None:
-        """Replace the table with the lags of ``values``, which hold one pm25 per identity."""
-        self.table.replace(self._with_lags(values.select(*self._identity, TARGET)))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        order: Sequence[str] = ("obs_ts",),
+        recency: Sequence[str] = (),
+    ):
+        self.table = Table(spark, path, ("district", *order), day_of("obs_ts"))
+        self._day_sizes = Table(spark, f"{path}/_day_sizes", _DAY_KEYS, F.substring("day", 1, 7))
+        self._order, self._recency = tuple(order), tuple(recency)
 
     def upsert(self, values: DataFrame) -> DataFrame:
-        """Add or revise ``values``, leaving the table as a full rebuild would.
+        """Add or revise ``values``, one per identity, leaving the table as a full rebuild would.
 
-        Returns the rows that changed, with ``change_type`` 'inserted' or 'updated'.
+        Returns the rows whose pm25 or lags changed, with ``change_type`` 'inserted' or 'updated'.
         """
-        values = pin(values.select(*self._identity, TARGET))
+        values = pin(values)
         if not self.table.version:
-            self.rebuild(values)
+            self.table.upsert(self._with_lags(values))
             return self.table.read().withColumn("change_type", F.lit("inserted"))
+        if not self._day_sizes.version:
+            self._day_sizes.upsert(_count_by_day(self.table.read()))
         changed = pin(self._changed_rows(values))
-        days = self.table.parts_of(changed)
-        if days:
-            kept = self.table.read(days).join(changed, list(self._identity), "left_anti")
-            self.table.replace(kept.unionByName(changed.drop("change_type")), days)
-        return changed
+        if not changed.isEmpty():
+            self.table.upsert(changed.drop("change_type"))
+        # Counts that a stop left too low only widen the next search, and are mended here.
+        self._day_sizes.upsert(_count_by_day(self.table.matching(values, ["district"])))
+        return changed.where(F.isnotnull("change_type"))
 
     def _with_lags(self, values: DataFrame) -> DataFrame:
         return Series.of(values, ["district"], self._order).with_lags(TARGET, LAGS).rows
 
     def _changed_rows(self, values: DataFrame) -> DataFrame:
-        nearby = pin(self._nearby_days(values))
+        identity = self.table.keys
+        fields = [name for name in values.columns if name not in identity]
+        nearby = self._nearby_days(pin(_count_by_day(values)))
         days = [day for (day,) in nearby.select("day").distinct().collect()]
         stored = self.table.read(days).withColumn("day", day_of("obs_ts"))
         before = lookup_dimension(stored, nearby, _DAY_KEYS).select(
-            *self._identity, "is_affected", F.struct(*_VALUES).alias("before")
-        )
-        revised = values.select(*self._identity, F.struct(TARGET).alias("revised"))
-        value = F.when(F.isnull("revised"), F.col(f"before.{TARGET}")).otherwise(
-            F.col(f"revised.{TARGET}")
+            *identity, "is_affected", F.struct(*fields, *LAG_COLUMNS).alias("before")
         )
-        merged = before.join(revised, list(self._identity), "full").withColumn(TARGET, value)
-        differs = F.col("is_affected") & (F.col("before") != F.struct(*_VALUES))
-        change_type = F.when(F.isnull("before"), "inserted").when(differs, "updated")
+        old, new = F.col("before"), F.col("revised")
+        old_rank, new_rank = (F.struct(*(row[name] for name in self._recency)) for row in (old, new))
+        is_revised = old.isNull() | (new.isNotNull() & (new_rank >= old_rank))
+        merged = before.join(
+            values.select(*identity, F.struct(*fields).alias("revised")), identity, "full"
+        ).withColumns({name: F.when(is_revised, new[name]).otherwise(old[name]) for name in fields})
+
+        differs = F.struct(*(old[name].alias(name) for name in _VALUES)) != F.struct(*_VALUES)
+        change_type = F.when(old.isNull(), "inserted").when(differs, "updated")
         return (
             self._with_lags(pin(merged))
-            .select(*self._identity, *_VALUES, change_type.alias("change_type"))
-            .where(F.isnotnull("change_type"))
+            .where(old.isNull() | (F.col("is_affected") & (old != F.struct(*fields, *LAG_COLUMNS))))
+            .select(*values.columns, *LAG_COLUMNS, change_type.alias("change_type"))
         )
 
-    def _nearby_days(self, values: DataFrame) -> DataFrame:
+    def _nearby_days(self, touched: DataFrame) -> DataFrame:
         """The district-days within 24 rows of a change; ``is_affected`` unless only before it."""
-        touched = values.select("district", day_of("obs_ts").alias("day"))
         days = (
-            self._current_day_sizes()
-            .join(touched.select("district").distinct(), "district", "left_semi")
+            self._sizes_around(touched)
             .withColumn("touched", F.lit(False))
             .unionByName(touched.withColumns({"size": F.lit(0), "touched": F.lit(True)}))
             .groupBy(*_DAY_KEYS)
@@ -89,7 +96,7 @@ class LagTable:
         end, start = F.col("end"), F.col("end") - F.col("size")
         rows_since_change = start - F.max(F.when(F.col("touched"), end)).over(forwards)
         rows_until_change = F.min(F.when(F.col("touched"), start)).over(backwards) - end
-        return (
+        return pin(
             days.withColumn("end", F.sum("size").over(forwards))
             .withColumn("is_affected", rows_since_change < max(LAGS))
             .withColumn("is_context", rows_until_change < max(LAGS))
@@ -97,18 +104,22 @@ class LagTable:
             .select(*_DAY_KEYS, "is_affected")
         )
 
-    def _current_day_sizes(self) -> DataFrame:
-        """Rows per district and day, recounted for the days rewritten since the last count."""
-        stale = self.table.parts_changed_since(self._day_sizes.properties.get("counted", 0))
-        if stale or not self._day_sizes.version:
-            months = {day[:7] for day in stale}
-            sizes = (
-                self.table.read(stale)
-                .groupBy("district", day_of("obs_ts").alias("day"))
-                .agg(F.count("*").alias("size"))
-            )
-            if self._day_sizes.version:
-                still_valid = self._day_sizes.read(months).where(~F.col("day").isin(stale))
-                sizes = sizes.unionByName(still_valid)
-            self._day_sizes.replace(sizes, months, counted=self.table.version)
-        return self._day_sizes.read()
+    def _sizes_around(self, touched: DataFrame) -> DataFrame:
+        """The touched districts' day sizes from the month before the batch's first day onwards.
+
+        Earlier months are read only for districts that have too few rows in those.
+        """
+        first_month, months = min(self._day_sizes.parts_of(touched), default=""), self._day_sizes.parts
+        earlier = [month for month in months if month < first_month][:-1]
+        firsts = touched.groupBy("district").agg(F.min("day").alias("first_day"))
+        recent = self._day_sizes.read(months[len(earlier) :]).join(firsts, "district")
+        context = recent.where(F.col("day") < F.col("first_day")).groupBy("district").sum("size")
+        short = firsts.join(context.where(F.col("sum(size)") >= max(LAGS)), "district", "anti")
+        if not earlier or short.isEmpty():
+            return recent.drop("first_day")
+        older = self._day_sizes.read(earlier).join(short, "district", "semi")
+        return recent.drop("first_day").unionByName(older)
+
+
+def _count_by_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("district", day_of("obs_ts").alias("day")).agg(F.count("*").alias("size"))

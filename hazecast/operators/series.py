@@ -4,7 +4,7 @@ A plain window sends a whole series to one task. Here a hot series is cut into c
 that are windowed independently. What a slice needs from its predecessors, their last few values
 or their totals, is one small row per slice. There are at most ``MAX_CUTS + MAX_HOT_KEYS`` such
 rows (see ``skew``), so they are broadcast. Without hot keys the plan is the plain window, and
-either way a chain of steps shuffles and sorts the full rows once.
+either way lagging, filtering and then numbering the rows shuffles and sorts them once.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.operators.skew import slice_hot_keys
+from hazecast.sources.scratch import pin
 
 _SLICE = "_slice"
 
@@ -86,12 +87,13 @@ class Series:
         if self._is_hot is None:
             return replace(self, _rows=rows)
 
-        slices = Window.partitionBy(*self.keys)
+        # The slices' totals come from the same rows, which must not be windowed a second time.
+        rows, slices = pin(rows), Window.partitionBy(*self.keys)
         earlier = slices.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         offsets = (
-            self._rows.where(self._is_hot)
+            rows.where(self._is_hot)
             .groupBy(*self.keys, _SLICE)
-            .agg(amount.alias("_amount"))
+            .agg(F.max(total).alias("_amount"))
             .withColumn("_before", F.sum("_amount").over(earlier))
             .withColumn("_overall", F.sum("_amount").over(slices))
             .drop("_amount")

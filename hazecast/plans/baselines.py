@@ -14,7 +14,7 @@ from hazecast.operators.split import is_test, is_train
 from hazecast.schema import BASE_FEATURES, LAG_COLUMNS, LAGS, TARGET
 from hazecast.sources.inputs import read_input
 from hazecast.sources.scratch import output_folder, pin
-from hazecast.sources.table import store
+from hazecast.sources.results import store
 
 
 def persistence_baseline(spark: SparkSession, tables: str) -> DataFrame:

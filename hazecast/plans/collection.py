@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from hazecast.operators import revisions
 from hazecast.operators.cleaning import is_placed
+from hazecast.operators.hourly import fill_short_gaps
 from hazecast.operators.lag_table import LagTable
 from hazecast.operators.revisions import READING_KEYS, UPDATE_RECENCY
-from hazecast.schema import TARGET, VALUES
+from hazecast.schema import MEASURES, TARGET, VALUES
 from hazecast.sources.inputs import read_input
 from hazecast.sources.scratch import output_folder
-from hazecast.sources.table import Table, day_of, store
+from hazecast.sources.results import store
+from hazecast.sources.table import Table, day_of
 
 
 def assemble_collection(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -30,16 +32,16 @@ def assemble_collection(spark: SparkSession, tables: str, output: str | None = N
 def readings_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge revised and late readings into ``collection``, one current row per district and time.
 
-    The first run fills the table from the readings. Every run rewrites only the days that have
+    The first run fills the table from the readings. Every run writes only the rows that have
     updates, and sets those without a district or time aside in ``unplaced_updates``. Each row
     remembers the revision it holds, so repeated or older updates change nothing.
     """
     output = output_folder(spark, output, "readings_upsert")
-    collection = Table(spark, f"{output}/collection", day_of("obs_ts"))
+    collection = Table(spark, f"{output}/collection", READING_KEYS, day_of("obs_ts"))
     updates = read_input(spark, tables, "reading_updates")
     if not collection.version:
         current = revisions.current_readings(read_input(spark, tables, "air_readings"))
-        collection.replace(current.unionByName(updates.limit(0), allowMissingColumns=True))
+        collection.upsert(current.unionByName(updates.limit(0), allowMissingColumns=True))
     store(updates.where(~is_placed()), f"{output}/unplaced_updates")
     winners = revisions.winning_updates(updates).withColumn(
         "reading_id", F.lit(None).cast("bigint")
@@ -58,16 +60,23 @@ def readings_upsert(spark: SparkSession, tables: str, output: str | None = None)
 def lag_refresh(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Apply revised and late readings to the stored table ``lags`` and return the changed rows.
 
-    The first run fills the table from the readings. A run with the same updates returns no rows.
-    Versions compete within a run; across runs, the later run wins.
+    The first run fills the table from the readings. Each row remembers the revision it holds, so
+    repeated or older updates change nothing, in whichever run they come.
     """
-    lags = LagTable(spark, f"{output_folder(spark, output, 'lag_refresh')}/lags")
+    output = output_folder(spark, output, "lag_refresh")
+    lags = LagTable(spark, f"{output}/lags", recency=UPDATE_RECENCY)
+    updates = read_input(spark, tables, "reading_updates")
+    updates = updates.select(*READING_KEYS, TARGET, *UPDATE_RECENCY)
     if not lags.table.version:
         readings = read_input(spark, tables, "air_readings")
-        lags.rebuild(
-            revisions.current_readings(readings.select(*READING_KEYS, TARGET, "reading_id"))
-        )
-    updates = read_input(spark, tables, "reading_updates")
-    return lags.upsert(
-        revisions.winning_updates(updates.select(*READING_KEYS, TARGET, *UPDATE_RECENCY))
-    )
+        current = revisions.current_readings(readings.select(*READING_KEYS, TARGET, "reading_id"))
+        lags.upsert(updates.limit(0).unionByName(current.drop("reading_id"), True))
+    return lags.upsert(revisions.winning_updates(updates)).drop(*UPDATE_RECENCY)
+
+
+def hourly_gap_fill(
+    spark: SparkSession, tables: str, output: str | None = None, max_gap: int = 6
+) -> DataFrame:
+    """Write ``hourly``: one row per district and hour, with short gaps in each measure bridged."""
+    hours = fill_short_gaps(read_input(spark, tables, "air_readings"), MEASURES, max_gap)
+    return store(hours, f"{output_folder(spark, output, 'hourly_gap_fill')}/hourly")

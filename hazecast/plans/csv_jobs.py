@@ -10,11 +10,12 @@ from hazecast.operators.features import complete_series
 from hazecast.operators.revisions import READING_KEYS
 from hazecast.operators.timestamps import add_calendar, format_times, parse_times
 from hazecast.schema import TARGET
-from hazecast.sources.csv_collection import read_fields, write_collection
+from hazecast.sources.csv_collection import read_collection, write_collection
+from hazecast.sources.csv_headers import HEADERS
 from hazecast.sources.csv_lines import audit_files, read_lines, sort_out_lines
 from hazecast.sources.inputs import input_path, read_input
 from hazecast.sources.scratch import output_folder, pin, temporary_pins
-from hazecast.sources.table import store
+from hazecast.sources.results import store
 
 
 def audit_csv_files(spark: SparkSession, csv: str) -> DataFrame:
@@ -67,7 +68,7 @@ def csv_score_job(
 def csv_convert_dialect(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Rewrite the sheet as CSV with the compact header and full timestamps, and read that back.
 
-    The files go to the new folder ``collection``, rows without a valid time to ``without_time``.
+    The files go to the folder ``collection``, rows without a valid time to ``without_time``.
     """
     output = output_folder(spark, output, "csv_convert")
     sheet = read_input(spark, tables, "sheet_rows")
@@ -75,7 +76,7 @@ def csv_convert_dialect(spark: SparkSession, tables: str, output: str | None = N
     store(parsed.where(~has_time).select(*sheet.columns, "status"), f"{output}/without_time")
     rows = nans_to_nulls(format_times(parsed.where(has_time)))
     write_collection(rows.replace("", None, ["district", "aqi"]), f"{output}/collection", "compact")
-    return read_fields(spark, f"{output}/collection", verbatim=True)
+    return read_collection(spark, f"{output}/collection").select(*HEADERS)
 
 
 def _score_lines(

@@ -14,6 +14,7 @@ from hazecast.models.storage import save_model
 from hazecast.operators.correlation import pearson_matrix, rank_by_correlation
 from hazecast.operators.encoding import Dictionary
 from hazecast.operators.features import training_examples
+from hazecast.operators.hourly import add_clock_lags
 from hazecast.operators.metrics import store_report
 from hazecast.operators.split import in_first_percent, is_fit, is_test, is_train, is_validation
 from hazecast.schema import (
@@ -26,9 +27,9 @@ from hazecast.schema import (
     WEATHER,
 )
 from hazecast.sources.inputs import read_input
-from hazecast.sources.scratch import output_folder, temporary_pins
+from hazecast.sources.scratch import output_folder, pin, temporary_pins
 from hazecast.sources.small import small_table
-from hazecast.sources.table import store
+from hazecast.sources.results import store
 
 SEARCH_DEPTHS = (3, 5)
 SEARCH_RATES = (0.05, 0.1)
@@ -89,6 +90,25 @@ def feature_group_ablation(spark: SparkSession, tables: str) -> DataFrame:
     return holdout_report(examples, trials, "left_out")
 
 
+def lag_kind_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Lags counted in rows against lags on the clock, on all test rows and where the two differ."""
+    readings = pin(add_clock_lags(read_input(spark, tables, "air_readings")))
+    examples, train = training_examples(readings), is_train()
+    on_clock = {name: f"{name}h" for name in LAG_COLUMNS}
+    clock_features = tuple(on_clock.get(name, name) for name in BASE_FEATURES)
+    fits = {"row": Fit(train), "clock": Fit(train, features=clock_features)}
+    trained = boost_together(examples, fits)
+    differs = F.array(*on_clock) != F.array(*on_clock.values())
+    scopes = {"all": is_test(), "differing": is_test() & differs}
+    trials = {
+        f"{kind} {scope}": Trial(trained.get(kind), scopes[scope])
+        for kind, scope in product(fits, scopes)
+    }
+    report, names = holdout_report(examples, trials, "trial"), F.split("trial", " ")
+    named = report.select(names[0].alias("lag_kind"), names[1].alias("scope"), "*")
+    return named.where(F.col("n_train") > 0).drop("trial", "r2")
+
+
 def rolling_origin_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """Train on the first 70, 80 and 90% of each series, and test each time on the next 10%."""
     examples = _examples(spark, tables)

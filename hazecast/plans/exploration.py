@@ -6,9 +6,10 @@ from hazecast.models.binning import sketched_edges
 from hazecast.operators import correlation, summaries
 from hazecast.operators.cleaning import drop_incomplete
 from hazecast.operators.encoding import Dictionary
-from hazecast.operators.features import split_examples
+from hazecast.operators.features import complete_series, split_examples
 from hazecast.operators.hourly import autocorrelation, hourly_values
 from hazecast.operators.split import is_train
+from hazecast.operators.timestamps import add_calendar
 from hazecast.schema import (
     BASE_FEATURES,
     EXPLORATION_COLUMNS,
@@ -18,11 +19,13 @@ from hazecast.schema import (
     TARGET,
 )
 from hazecast.sources.inputs import read_input
+from hazecast.sources.scratch import pin
 
 
 def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Pearson correlations between district code, measures, calendar and lags, for a heatmap."""
-    rows = _finite_examples(spark, tables)
+    series = complete_series(read_input(spark, tables, "air_readings"), finite=True)
+    rows = add_calendar(pin(series.rows.drop("reading_id", "aqi")))
     return correlation.pearson_matrix(Dictionary.fit(rows).encode(rows), EXPLORATION_COLUMNS)
 
 

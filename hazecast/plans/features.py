@@ -10,22 +10,31 @@ from hazecast.operators.features import (
     add_row_lags,
     complete_series,
     series_by_district,
-    split_examples,
+    training_examples,
 )
 from hazecast.operators.hourly import add_clock_lags
 from hazecast.operators.joins import lookup_dimension
 from hazecast.operators.series import Series
+from hazecast.operators.split import split_by_time
+from hazecast.operators.target_encoding import district_values, encode_by_history
 from hazecast.operators.timestamps import (
     add_calendar,
     add_written_calendar,
     malformed_times,
     parse_times,
 )
-from hazecast.schema import BASE_FEATURES, CALENDAR_FEATURES, CYCLICAL_FEATURES, TARGET
+from hazecast.schema import (
+    BASE_FEATURES,
+    CALENDAR_FEATURES,
+    CYCLICAL_FEATURES,
+    LAG_COLUMNS,
+    TARGET,
+    VALUES,
+)
 from hazecast.sources.inputs import read_input
 from hazecast.sources.scratch import output_folder, pin, temporary_pins
 from hazecast.sources.small import small_table
-from hazecast.sources.table import store
+from hazecast.sources.results import store
 
 _READING = ("reading_id", "district", "obs_ts")
 _EXAMPLE = ("district", "obs_ts", "split", TARGET, *BASE_FEATURES)
@@ -81,8 +90,8 @@ def clock_lag_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, tables: str) -> DataFrame:
     """The complete readings, with the first 70% of each district marked for training."""
-    examples = split_examples(read_input(spark, tables, "air_readings"))
-    return examples.select(*_READING, "row_num", "n_rows", "split_point", "split")
+    series = complete_series(read_input(spark, tables, "air_readings"))
+    return split_by_time(series.drop(*VALUES, *LAG_COLUMNS))
 
 
 def label_encode_alphabet(spark: SparkSession, tables: str) -> DataFrame:
@@ -102,7 +111,7 @@ def one_hot_encode(spark: SparkSession, tables: str, output: str | None = None)
     Writes the tables ``encoded_readings`` and ``indicator_names``.
     """
     output = output_folder(spark, output, "one_hot_encode")
-    rows = _complete_readings(spark, tables)
+    rows = pin(_complete_readings(spark, tables))
     dictionary = Dictionary.fit(rows)
     encoded = store(dictionary.one_hot(rows).drop("district_code"), f"{output}/encoded_readings")
     names = store(dictionary.indicator_names(), f"{output}/indicator_names")
@@ -129,31 +138,46 @@ def encode_new_readings(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def district_target_encoding(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Each example's district as the mean of its earlier training pm25, drawn to the overall mean.
+
+    Writes ``district_values``, with which ``encode_new_rows`` encodes rows that arrive later.
+    """
+    examples = training_examples(read_input(spark, tables, "air_readings"))
+    output = output_folder(spark, output, "district_target_encoding")
+    values = store(district_values(examples), f"{output}/district_values")
+    narrow = examples.select("reading_id", "district", "split", "row_num", TARGET)
+    encoded = encode_by_history(narrow, values)
+    return encoded.select("reading_id", "district", "split", "n_history", "district_value")
+
+
 @temporary_pins()
 def feature_table_label(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Build the model inputs with districts coded by frequency.
 
-    Writes the table ``features``, in the parts 'train' and 'test', and ``district_dictionary``.
+    Writes the table ``features``, partitioned by ``split``, and ``district_dictionary``.
     """
     output = output_folder(spark, output, "feature_table_label")
-    examples = split_examples(read_input(spark, tables, "air_readings"))
+    examples = training_examples(read_input(spark, tables, "air_readings"), finite=False)
     dictionary = Dictionary.fit(examples, order="frequency")
     store(dictionary.codes, f"{output}/district_dictionary")
     features = dictionary.encode(examples).select("reading_id", *_EXAMPLE, "district_code")
-    return store(_round_cyclical(features), f"{output}/features", F.col("split"))
+    return store(_round_cyclical(features), f"{output}/features", ["split"])
 
 
 @temporary_pins()
 def feature_table_onehot(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Build the model inputs with district indicators from rows whose date and hour are text.
 
-    Writes the table ``features``, in the parts 'train' and 'test', with the indicators as one
+    Writes the table ``features``, partitioned by ``split``, with the indicators as one
     sparse vector, and the tables ``feature_names`` and ``malformed_rows``.
     """
     output = output_folder(spark, output, "feature_table_onehot")
     parsed = pin(parse_times(read_input(spark, tables, "sheet_rows")))
     store(malformed_times(parsed), f"{output}/malformed_rows")
-    examples = split_examples(parsed, "row_id")
+    examples = training_examples(parsed.drop("date_text", "time_text"), "row_id", finite=False)
     dictionary = Dictionary.fit(examples)
     base_names = small_table(spark, enumerate(BASE_FEATURES), "position int, name string")
     indicator_names = dictionary.indicator_names().withColumn(
@@ -163,7 +187,7 @@ def feature_table_onehot(spark: SparkSession, tables: str, output: str | None =
     features = _round_cyclical(dictionary.one_hot(examples)).select(
         "row_id", *_EXAMPLE, "indicators"
     )
-    stored = store(features, f"{output}/features", F.col("split"))
+    stored = store(features, f"{output}/features", ["split"])
     return stored.withColumns(describe_indicators()).drop("indicators", "indicator_sum")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.statistics import error_metrics
+from hazecast.models.dependence import decile_dependence
 from hazecast.models.explain import mean_contributions
 from hazecast.models.forecasting import forecast_recursively
 from hazecast.models.storage import model_named, models_in
@@ -15,8 +16,8 @@ from hazecast.operators.split import is_test, is_train
 from hazecast.operators.timestamps import add_calendar
 from hazecast.schema import NUMERIC_FEATURES, TARGET
 from hazecast.sources.inputs import read_input
-from hazecast.sources.scratch import output_folder
-from hazecast.sources.table import store
+from hazecast.sources.scratch import output_folder, temporary_pins
+from hazecast.sources.results import store
 
 
 def score_saved_models(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -85,6 +86,14 @@ def feature_contributions(
     return mean_contributions(examples, model or Ensemble(()))
 
 
+@temporary_pins()
+def partial_dependence(spark: SparkSession, tables: str) -> DataFrame:
+    """Each saved model's mean estimate when one numeric feature is set to each of its deciles."""
+    examples = training_examples(read_input(spark, tables, "air_readings"))
+    models = models_in(read_input(spark, tables, "model_trees"))
+    return decile_dependence(examples, models, NUMERIC_FEATURES)
+
+
 def recursive_forecast(
     spark: SparkSession, tables: str, model_name: str = "lags_only"
 ) -> DataFrame:

@@ -3,40 +3,110 @@
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hazecast.models.boosting import FAMILIES, Fit, boost
+from hazecast.models.boosting import Booster, Fit, boost, booster_of
+from hazecast.models.estimators import BoostedTreesModel, BoostedTreesRegressor
+from hazecast.models.intervals import add_intervals, half_width
 from hazecast.models.exhaustive import boost_exhaustively
 from hazecast.models.explain import split_importance
 from hazecast.models.forecasting import ahead_examples
-from hazecast.models.storage import add_saved_codes, load_model, save_model
+from hazecast.models.storage import add_saved_codes, load_model
 from hazecast.models.trees import Ensemble, score
 from hazecast.operators.encoding import Dictionary
 from hazecast.operators.features import split_examples, training_examples
-from hazecast.operators.split import is_test, is_train
+from hazecast.operators.split import is_fit, is_test, is_train, is_validation
 from hazecast.schema import BASE_FEATURES, LABEL_FEATURES, NUMERIC_FEATURES, TARGET
 from hazecast.sources.inputs import read_input
-from hazecast.sources.scratch import output_folder, temporary_pins
+from hazecast.sources.scratch import output_folder, pin, temporary_pins
 from hazecast.sources.small import small_table
-from hazecast.sources.table import store
+from hazecast.sources.results import publishing, store
 
 _TEST_ROW = ("reading_id", "district", "obs_ts", TARGET)
 
 
 def train_model(
-    spark: SparkSession, tables: str, output: str | None = None, family: str = "histogram"
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    family: str = "histogram",
+    n_trees: int = 50,
+    learning_rate: float = 0.05,
+    max_depth: int = 3,
 ) -> DataFrame:
     """Train a booster on the base features and district indicators, and score both periods.
 
-    ``family`` is 'histogram', 'regularized' or 'symmetric'. The trees, the feature order and the
-    district dictionary are saved under ``model``.
+    ``family`` is 'histogram', 'regularized' or 'symmetric'. The trees, feature order, district
+    dictionary and settings are saved under ``model``.
     """
-    if family not in FAMILIES:
-        raise ValueError(f"family must be one of {sorted(FAMILIES)}, not {family!r}")
+    booster = booster_of(family, n_trees=n_trees, learning_rate=learning_rate, max_depth=max_depth)
     examples = training_examples(read_input(spark, tables, "air_readings"))
-    model = _train_and_save(examples, family, f"{output_folder(spark, output, family)}/model")
+    path = f"{output_folder(spark, output, family)}/model"
+    model = _train_and_save(examples.where(is_train()), booster, path)
     return score(examples, model).select("reading_id", "split", TARGET, "prediction")
 
 
+def train_model_further(
+    spark: SparkSession,
+    tables: str,
+    model: str,
+    output: str | None = None,
+    n_trees: int | None = None,
+    learning_rate: float | None = None,
+    max_depth: int | None = None,
+) -> DataFrame:
+    """Add trees to the saved ``model`` on today's training period, and score both periods.
+
+    Settings that are not given stay as saved. The result is saved under ``model`` of ``output``.
+    """
+    given = {"n_trees": n_trees, "learning_rate": learning_rate, "max_depth": max_depth}
+    settings = {name: value for name, value in given.items() if value is not None}
+    examples = training_examples(read_input(spark, tables, "air_readings"))
+    path = f"{output_folder(spark, output, 'continued')}/model"
+    continued = _continue_and_save(examples.where(is_train()), model, path, **settings)
+    return continued.transform(examples).select("reading_id", "split", TARGET, "prediction")
+
+
+def continue_training_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Save a model of the early training rows, then train it further from its files on all of them.
+
+    Writes ``model`` and ``continued_model``. ``train_model`` and ``train_model_further`` are the
+    two halves as separate jobs.
+    """
+    output = output_folder(spark, output, "continue_training")
+    examples = training_examples(read_input(spark, tables, "air_readings"))
+    saved = continued = _train_and_save(examples.where(is_fit()), Booster(), f"{output}/model")
+    if saved:
+        paths = f"{output}/model", f"{output}/continued_model"
+        continued = _continue_and_save(examples.where(is_train()), *paths)
+    split = F.when(is_fit(), "early").when(is_train(), "later").otherwise("test").alias("split")
+    scored = score(examples, saved).withColumnRenamed("prediction", "saved_prediction")
+    scored = score(scored, continued).withColumnRenamed("prediction", "continued_prediction")
+    return scored.select("reading_id", split, TARGET, "saved_prediction", "continued_prediction")
+
+
+def prediction_intervals(
+    spark: SparkSession, tables: str, output: str | None = None, percent: int = 90
+) -> DataFrame:
+    """Intervals around a booster's estimates, as wide as ``percent`` of its validation errors.
+
+    Returns the validation and test rows. Writes ``model``, and ``coverage`` with the half-width
+    and the share of each period that the intervals cover.
+    """
+    output = output_folder(spark, output, "prediction_intervals")
+    examples = training_examples(read_input(spark, tables, "air_readings"))
+    model = _train_and_save(examples.where(is_fit()), Booster(), f"{output}/model")
+    split = F.when(is_validation(), "validation").otherwise("test").alias("split")
+    scored = score(examples.where(~is_fit()), model)
+    scored = pin(scored.select("reading_id", "district", "obs_ts", split, TARGET, "prediction"))
+    width = half_width(scored.where(~is_test()), percent)
+    rows = add_intervals(scored, width)
+    coverage = F.avg(F.col("covered").cast("double")).alias("coverage")
+    report = rows.groupBy("split").agg(F.lit(width).cast("double").alias("half_width"), coverage)
+    shares = F.broadcast(store(report, f"{output}/coverage").select("split", "coverage"))
+    return rows.join(shares, "split").select(*rows.columns, "coverage")
+
+
 @temporary_pins()
 def score_test_period(
     spark: SparkSession, tables: str, model: str, output: str | None = None
@@ -59,7 +129,7 @@ def train_save_reload_score(
     """
     output = output_folder(spark, output, "train_save_reload_score")
     examples = training_examples(read_input(spark, tables, "air_readings"))
-    model = _train_and_save(examples, "histogram", f"{output}/model")
+    model = _train_and_save(examples.where(is_train()), Booster(), f"{output}/model")
     scored = score(examples.where(is_test()), model)
     if model is None:
         scored = scored.withColumn("reloaded_prediction", scored.prediction)
@@ -119,13 +189,22 @@ def day_ahead_model(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _train_and_save(examples: DataFrame, family: str, path: str) -> Ensemble | None:
-    dictionary = Dictionary.fit(examples)
-    trained = boost(examples, Fit(is_train(), FAMILIES[family], indicators=True), dictionary)
-    if trained is None:
+def _train_and_save(training: DataFrame, booster: Booster, path: str) -> Ensemble | None:
+    if training.isEmpty():
         return None
-    save_model(examples.sparkSession, trained.model, path, dictionary)
-    return trained.model
+    model = BoostedTreesRegressor(booster, category="district").fit(training)
+    return _save(training.sparkSession, model, path)
+
+
+def _continue_and_save(training: DataFrame, saved: str, path: str, **settings) -> Ensemble:
+    model = BoostedTreesModel.load(saved).train_further(training, **settings)
+    return _save(training.sparkSession, model, path)
+
+
+def _save(spark: SparkSession, model: BoostedTreesModel, path: str) -> Ensemble:
+    with publishing(spark, path) as draft:
+        model.save(draft)
+    return model.ensemble
 
 
 def _score_from_files(rows: DataFrame, path: str, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,17 +11,41 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """Sorted names of the entries; none if the folder does not exist."""
-        if not self._fs.exists(self._root):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._fs.exists(self._root)
+
+    def below(self, name: str) -> "Folder":
+        """An entry of this folder, as a folder of the same kind."""
+        entry = copy.copy(self)
+        entry.path, entry._root = f"{self.path}/{name}", self._hadoop_path(self._root, name)
+        return entry
+
+    def sibling(self, suffix: str) -> "Folder":
+        """``_<name>.<suffix>`` beside this folder, which Spark's readers pass over."""
+        root = self._fs.makeQualified(self._root)
+        return Folder(self._spark, f"{root.getParent().toString()}/_{root.getName()}.{suffix}")
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to a path that is still free."""
+        if target.exists() or not self._fs.rename(self._root, target._root):
+            raise FileExistsError(f"{target.path} was created by another writer")
+
     def has(self, name: str) -> bool:
         """Whether the folder has such an entry."""
         return self._fs.exists(self._hadoop_path(self._root, name))
@@ -47,22 +72,22 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that readers see whole or not at all."""
-        draft = self._hadoop_path(self._root, f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = self.below(f"_draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft._root, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._hadoop_path(self._root, name)
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        draft.move_to(self.below(name))
 
 
 class ScratchFolder(Folder):
-    """A folder under a new random name; the only kind that this library ever removes."""
+    """A path that was free until this application took it; the only kind that is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, name: str | None = None):
+        super().__init__(spark, f"{parent}/{name or f'scratch-{uuid.uuid4().hex}'}")
+        if self.exists():
+            raise FileExistsError(f"{self.path} was created by another writer")
 
     def remove(self) -> None:
         self._fs.delete(self._root, True)

@@ -1,34 +1,34 @@
-"""Parquet outputs that a job can rerun or resume without doubling rows.
+"""Parquet tables that streams and upserts keep current.
 
-Each write goes to a new ``data-*`` folder and then adds a numbered file to ``_commits`` that
-lists the folders now making up the table. A write that stops halfway is never listed, and
-nothing is overwritten or removed. A table has one writer at a time.
+A batch writes only its own rows, to a new folder, and then a small commit file that lists the
+table's folders. A write that stops halfway is never listed. Where rows share a key, the one in the
+later folder holds. A part with many folders has its newest ones merged, so their number stays
+small. A table has one writer at a time.
 """
 
 import json
 import math
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazecast.sources.files import Folder
+from hazecast.operators.cleaning import latest
+from hazecast.sources.files import Folder, ScratchFolder
+from hazecast.sources.scratch import pin
 
-_WHOLE = "all"
-_LABEL = "part"
+MAX_FOLDERS = 4
 
+_FULL_FOLDER_BYTES = 64 << 30
+_UNWRITTEN = {"version": 0, "parts": {}, "properties": {}}
 
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    changed_in: dict[str, int] = field(default_factory=dict)
-    properties: dict = field(default_factory=dict)
+# What this application has written below each table. Nothing else is ever removed.
+_own_paths: dict[str, dict[str, ScratchFolder]] = defaultdict(dict)
 
 
 def day_of(time: Column | str) -> Column:
@@ -44,143 +44,148 @@ def with_neighbouring_days(days: Iterable[str], step: int) -> list[str]:
 
 
 class Table:
-    """A stored table, optionally divided into parts that are read and rewritten separately.
+    """A stored table. Readers need to know neither its ``keys`` nor its ``part``.
 
-    ``part`` gives each row's label, such as ``day_of("obs_ts")``. Labels must be few, never null
-    and fit for a folder name. Readers need not know it. ``gather`` shuffles rows by part before
-    writing, which gives a small part one file and still spreads a large one over many tasks.
+    ``keys`` are never null; a table without any is only appended to. ``part`` derives a label from
+    them, such as ``day_of("obs_ts")``. Labels must be few and fit for a folder name.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, part: Column | None = None, gather: bool = True
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), part: Column | None = None
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.part = part
-        self._gather = gather
+        self.keys = list(keys)
+        self.part = F.lit("all") if part is None else part
         self._commits = Folder(spark, f"{self.path}/_commits")
-        self._seen = _Commit()
 
     @property
     def version(self) -> int:
         """The number of finished writes; 0 if the table does not exist yet."""
-        return self._latest().version
+        return self._latest()["version"]
 
     @property
     def properties(self) -> dict:
         """Small values that were committed together with the rows."""
-        return self._latest().properties
+        return self._latest()["properties"]
+
+    @property
+    def parts(self) -> list[str]:
+        """The sorted labels of the parts that have rows."""
+        return sorted(self._latest()["parts"])
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or those of some parts. Later writes do not affect the result."""
+        """The current rows, or those of some parts. The result outlasts one more write."""
         commit = self._latest()
-        if commit.schema is None:
+        if not commit["version"]:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(commit.schema)
-        labels = commit.folders if parts is None else sorted(set(parts))
-        paths = [f"{self.path}/{name}" for part in labels for name in commit.folders.get(part, ())]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        labels = commit["parts"].keys() if parts is None else commit["parts"].keys() & set(parts)
+        rows = self._resolve(commit, [list(commit["parts"][label]) for label in labels])
+        return rows.where(~F.col("_removed")).drop("_removed", "_version")
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The labels of the parts that ``rows`` fall into."""
         return sorted(label for (label,) in rows.select(self.part).distinct().collect())
 
-    def parts_changed_since(self, version: int) -> list[str]:
-        """The labels of the parts that later writes touched."""
-        return sorted(part for part, last in self._latest().changed_in.items() if last > version)
+    def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in their part and in ``columns``."""
+        wanted = rows.select(*columns).distinct()
+        return self.read(self.parts_of(rows)).join(wanted, list(columns), "semi")
 
-    def replace(
-        self, rows: DataFrame, parts: Iterable[str] | None = None, **properties
-    ) -> "Table":
-        """Make ``rows`` the contents of the table, or of the given parts only."""
+    def upsert(self, rows: DataFrame, removed: Column | bool = False, **properties) -> None:
+        """Add ``rows``, one per key, in place of stored ones. Keys that are ``removed`` go."""
         before = self._latest()
-        dropped = set(before.folders if parts is None else parts)
-        self._commit(before, rows, dropped, properties)
-        return self
+        version = before["version"] + 1
+        rows = rows.withColumns({"_removed": F.lit(removed), "_version": F.lit(version)})
+        commit = {
+            "version": version,
+            "schema": rows.schema.jsonValue(),
+            "keys": self.keys,
+            "parts": {label: dict(folders) for label, folders in before["parts"].items()},
+            "properties": before["properties"] | properties,
+        }
+        self._write(rows, commit)
+        crowded = [_take_newest(folders, bool(self.keys)) for folders in commit["parts"].values()]
+        if any(crowded):
+            self._write(self._resolve(commit, crowded), commit)
+        self._commit(before, commit)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Upsert and return ``combine`` of ``rows`` together with the stored rows of their keys."""
+        stored = self.matching(rows, self.keys) if self.version else rows.limit(0)
+        merged = pin(combine(rows.unionByName(stored)))
+        self.upsert(merged)
+        return merged
 
     def append(self, rows: DataFrame, batch_id: int, **properties) -> None:
         """Add a micro-batch's rows, unless an earlier attempt at that batch already did."""
         if not self.has_batch(batch_id):
-            self._commit(self._latest(), rows, set(), {**properties, "batch_id": batch_id})
+            self.upsert(rows, batch_id=batch_id, **properties)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the micro-batch has been appended."""
         return batch_id <= self.properties.get("batch_id", -math.inf)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Rewrite the parts that ``rows`` touch as ``combine`` of their stored and new rows.
-
-        Returns the labels of those parts. The other parts are neither read nor written.
-        """
-        if not self.version:
-            return self.replace(combine(rows)).parts_changed_since(0)
-        parts = self.parts_of(rows)
-        self.replace(combine(self.read(parts).unionByName(rows)), parts)
-        return parts
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed writes, which an operator can remove once no job runs."""
-        used = {name for names in self._latest().folders.values() for name in names}
-        partly_used, unused = {name.split("/")[0] for name in used} - used, []
-        for name in Folder(self.spark, self.path).names():
-            if name in partly_used:
-                unused += self._part_folders(name).values()
-            elif name.startswith("data-"):
-                unused.append(name)
-        return [f"{self.path}/{name}" for name in unused if name not in used]
-
-    def _latest(self) -> _Commit:
-        """Versions have no gaps, so a few probes find the last without listing them all."""
-        version, step = self._seen.version, 1
-        while step:
-            if self._commits.has(_commit_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version > self._seen.version:
-            self._seen = _Commit(**json.loads(self._commits.read_text(_commit_name(version))))
-        return self._seen
-
-    def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
-        path = f"{self.path}/{name}"
-        if self.part is None:
-            rows.write.parquet(path)
-            return {_WHOLE: name}
-        labelled = rows.withColumn(_LABEL, self.part)
-        if self._gather:
-            labelled = labelled.hint("rebalance", _LABEL)
-        labelled.write.partitionBy(_LABEL).parquet(path)
-        return self._part_folders(name)
-
-    def _part_folders(self, name: str) -> dict[str, str]:
-        return {
-            entry.removeprefix(f"{_LABEL}="): f"{name}/{entry}"
-            for entry in Folder(self.spark, f"{self.path}/{name}").names()
-            if entry.startswith(f"{_LABEL}=")
-        }
-
-    def _commit(self, before: _Commit, rows: DataFrame, dropped: set[str], properties: dict):
-        version = before.version + 1
-        written = self._write(rows, f"data-{version:06d}-{uuid.uuid4().hex[:8]}")
-        folders = {part: names for part, names in before.folders.items() if part not in dropped}
-        for part, name in written.items():
-            folders[part] = [*folders.get(part, ()), name]
-        commit = _Commit(
-            version=version,
-            schema=rows.schema.jsonValue(),
-            folders=folders,
-            changed_in=before.changed_in | dict.fromkeys(dropped | set(written), version),
-            properties=before.properties | properties,
-        )
-        self._commits.create_text(_commit_name(version), json.dumps(asdict(commit)))
-
-
-def store(rows: DataFrame, path: str, part: Column | None = None) -> DataFrame:
-    """Make ``rows`` the contents of the table at ``path`` and return them as stored."""
-    return Table(rows.sparkSession, path, part, gather=False).replace(rows).read()
-
-
-def _commit_name(version: int) -> str:
-    return f"{version:010d}.json"
+    def _latest(self) -> dict:
+        names = [name for name in self._commits.names() if name.endswith(".json")]
+        return json.loads(self._commits.read_text(names[-1])) if names else _UNWRITTEN
+
+    def _resolve(self, commit: dict, groups: list[list[str]]) -> DataFrame:
+        """Each key's latest row in some parts' folders; the oldest and largest are not grouped."""
+
+        def scan(names: Iterable[str]) -> DataFrame:
+            reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
+            return reader.parquet(*(f"{self.path}/{name}" for name in names))
+
+        keys = commit["keys"]
+        revised = [names for names in groups if keys and len(names) > 1]
+        plain = scan(chain.from_iterable(names for names in groups if names not in revised))
+        if not revised:
+            return plain
+        later = latest(scan(name for names in revised for name in names[1:]), keys, ["_version"])
+        oldest = scan(names[0] for names in revised).join(later, keys, "anti")
+        return plain.unionByName(oldest).unionByName(later)
+
+    def _write(self, rows: DataFrame, commit: dict) -> None:
+        """Write one new folder per part, and list each with its size in ``commit``."""
+        name, own = f"data-{commit['version']:06d}-{uuid.uuid4().hex[:8]}", _own_paths[self.path]
+        own[name] = ScratchFolder(self.spark, self.path, name)
+        labelled = rows.withColumn("part", self.part)
+        # Rebalancing gives a small part one file and still spreads a large one over many tasks.
+        labelled = labelled.hint("rebalance", "part") if self.keys else labelled
+        labelled.write.partitionBy("part").parquet(own[name].path)
+        for entry in own[name].names():
+            if entry.startswith("part="):
+                folder = own[f"{name}/{entry}"] = own[name].below(entry)
+                part = commit["parts"].setdefault(entry.removeprefix("part="), {})
+                part[f"{name}/{entry}"] = folder.size()
+
+    def _commit(self, before: dict, commit: dict) -> None:
+        """Publish a version, and retire what neither it nor its predecessor needs."""
+        name, own = f"{commit['version']:010d}.json", _own_paths[self.path]
+        own[name] = ScratchFolder(self.spark, self._commits.path, name)
+        self._commits.create_text(name, json.dumps(commit))
+        folders = {f for state in (before, commit) for part in state["parts"].values() for f in part}
+        needed = {name, f"{before['version']:010d}.json", *(f.split("/")[0] for f in folders)}
+        for unused in own.keys() - folders - needed:
+            own.pop(unused).remove()
+
+
+def _take_newest(folders: dict[str, int], has_keys: bool) -> list[str]:
+    """Take out the folders of a crowded part that are to be merged, oldest first.
+
+    An older folder joins only once the later ones have half its size, so that a row is rewritten a
+    logarithmic number of times. Full folders of appended rows are left alone.
+    """
+    names = [name for name, size in folders.items() if has_keys or size < _FULL_FOLDER_BYTES]
+    if len(names) <= MAX_FOLDERS:
+        return []
+    taken, size = [], 0
+    while names and folders[names[-1]] <= (2 * size or math.inf):
+        size += folders[names[-1]]
+        taken.insert(0, names.pop())
+    if len(taken) < 2:
+        return []
+    for name in taken:
+        del folders[name]
+    return taken

@@ -1,9 +1,10 @@
 """Streaming jobs that keep stored tables current.
 
 No row is ever too late for these jobs, so a watermark could never release Spark's own state.
-Their state is kept in tables stored by day instead: a micro-batch reads and rewrites only the
-days that it touches. Every step gives the same tables when it is repeated, so a job that is
-started again with the same output folder resumes without losing or doubling rows.
+Their state is kept in tables stored by day instead: a micro-batch reads only the days that it
+touches and writes only the rows that it changes. Every step gives the same tables when it is
+repeated, so a job that is started again with the same output folder resumes without losing or
+doubling rows.
 
 Each job works off what has arrived and returns its table. Given an ``interval`` such as
 '5 minutes', it keeps running instead.

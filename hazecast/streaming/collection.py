@@ -9,7 +9,7 @@ from hazecast.operators.revisions import READING_KEYS, UPDATE_RECENCY
 from hazecast.schema import VALUES
 from hazecast.sources.csv_lines import number_lines, sort_out_lines, stream_lines
 from hazecast.sources.inputs import stream_input
-from hazecast.sources.scratch import output_folder
+from hazecast.sources.scratch import output_folder, pin
 from hazecast.sources.table import Table, day_of
 from hazecast.streaming.runner import keep_current
 
@@ -41,14 +41,14 @@ def stream_assemble_collection(
     """
     output = output_folder(spark, output, "stream_assemble_collection")
     unplaced = Table(spark, f"{output}/unplaced_messages")
-    winners = Table(spark, f"{output}/winning_messages", day_of("obs_ts"))
-    paired = Table(spark, f"{output}/paired_hours", day_of("obs_ts"))
+    winners = Table(spark, f"{output}/winning_messages", READING_KEYS, day_of("obs_ts"))
+    paired = Table(spark, f"{output}/paired_hours", READING_KEYS, day_of("obs_ts"))
 
     def pair(messages: DataFrame, batch_id: int) -> None:
         unplaced.append(messages.where(~is_placed()), batch_id)
-        days = winners.merge(messages.where(is_placed()), revisions.winning_messages)
-        hours = revisions.hourly_collection(winners.read(days))
-        paired.replace(hours.where(F.col("sources") == "both").drop("sources"), days)
+        touched = winners.merge(revisions.winning_messages(messages), revisions.winning_messages)
+        hours = revisions.hourly_collection(touched)
+        paired.upsert(hours.where(F.col("sources") == "both").drop("sources"))
 
     messages = revisions.feed_messages(
         stream_input(spark, tables, "weather_feed"), stream_input(spark, tables, "pollutant_feed")
@@ -66,19 +66,20 @@ def stream_latest_updates(
     """
     output = output_folder(spark, output, "stream_latest_updates")
     unplaced = Table(spark, f"{output}/unplaced_updates")
-    versions = Table(spark, f"{output}/versions", day_of("obs_ts"))
-    newest = Table(spark, f"{output}/latest_updates", day_of("obs_ts"))
+    versions = Table(spark, f"{output}/versions", (*READING_KEYS, "update_id"), day_of("obs_ts"))
+    newest = Table(spark, f"{output}/latest_updates", READING_KEYS, day_of("obs_ts"))
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
         unplaced.append(updates.where(~is_placed()), batch_id)
-        days = versions.merge(nans_to_nulls(updates.where(is_placed())), DataFrame.distinct)
+        placed = pin(nans_to_nulls(updates.where(is_placed())).distinct())
+        versions.upsert(placed)
         winner = F.max_by(F.struct("update_id", "revised_at", *VALUES), F.struct(*UPDATE_RECENCY))
         rows = (
-            versions.read(days)
+            versions.matching(placed, READING_KEYS)
             .groupBy(*READING_KEYS)
             .agg(winner.alias("winner"), F.count("*").alias("n_versions"))
         )
-        newest.replace(rows.select(*READING_KEYS, "winner.*", "n_versions"), days)
+        newest.upsert(rows.select(*READING_KEYS, "winner.*", "n_versions"))
 
     updates = stream_input(spark, tables, "reading_updates")
     return keep_current(newest, updates, upsert, output, interval)

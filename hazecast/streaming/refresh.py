@@ -1,16 +1,18 @@
 """A stream that retrains the booster and promotes it when it beats the model in service."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import HOURS_PER_DAY, plus_hours
+from hazecast.functions.clock import HOURS_PER_DAY
 from hazecast.functions.statistics import error_metrics
 from hazecast.models.boosting import Booster, Fit, boost
 from hazecast.models.storage import load_model, model_named, save_model
 from hazecast.models.trees import Ensemble
-from hazecast.operators.cleaning import is_placed
+from hazecast.operators.cleaning import drop_incomplete, is_placed
 from hazecast.operators.encoding import Dictionary
-from hazecast.operators.features import complete_series
+from hazecast.operators.hourly import HOUR_KEYS, with_hour_number
+from hazecast.operators.joins import lookup_dimension
+from hazecast.operators.lag_table import LagTable
 from hazecast.operators.timestamps import add_calendar
 from hazecast.schema import TARGET
 from hazecast.sources.inputs import read_input, stream_input
@@ -26,29 +28,35 @@ def stream_model_refresh(
     interval: str | None = None,
     model_name: str = "onehot",
     held_out_hours: int = 24,
+    min_held_out: int = 24,
     history_days: int | None = None,
     n_trees: int = 50,
 ) -> DataFrame:
     """Retrain on every batch of readings, and serve whichever model is better on the last hours.
 
-    A candidate learns from all readings, or those of the last ``history_days``, before the latest
-    ``held_out_hours``. It replaces the serving model (at first ``model_name`` of ``model_trees``)
-    if its RMSE on those hours is lower. A backlog is taken as one batch and trains once.
+    Each district's latest ``held_out_hours`` with data are held out, so a misdated reading takes
+    the place of one hour at most. A candidate learns from the district's earlier readings, or those
+    of its last ``history_days``. It replaces the serving model (at first ``model_name`` of
+    ``model_trees``) if its RMSE is lower on at least ``min_held_out`` rows. A backlog is taken as
+    one batch and trains once. The table ``readings`` keeps all lags current, so that a batch lags
+    only the rows that it affects.
 
     Candidates are saved under ``models``, and ``serving_model`` loads the one in service. The
     result is the table ``decisions``, with one row per batch.
     """
     output = output_folder(spark, output, "stream_model_refresh")
     first_model = model_named(read_input(spark, tables, "model_trees"), model_name)
-    history, decisions = Table(spark, f"{output}/readings"), Table(spark, f"{output}/decisions")
+    history = LagTable(spark, f"{output}/readings", order=("obs_ts", "reading_id"))
+    decisions = Table(spark, f"{output}/decisions")
 
     def challenge(readings: DataFrame, batch_id: int) -> None:
         if decisions.has_batch(batch_id):
             return
-        history.append(readings.where(is_placed()), batch_id)
-        examples = _recent_examples(history.read(), history_days)
-        cut_off = _before_last_time(examples, held_out_hours)
-        held_out = F.col("obs_ts") > cut_off
+        history.upsert(readings.where(is_placed()))
+        usable = drop_incomplete(history.table.read(), finite=True)
+        examples = add_calendar(pin(_hold_out(usable, held_out_hours, history_days)))
+        held_out = F.col("is_held_out")
+        cut_off = examples.where(~held_out).agg(F.max("obs_ts")).scalar()
 
         dictionary, name = Dictionary.fit(examples), f"batch-{batch_id}"
         trained = boost(examples, Fit(~held_out, Booster(n_trees), indicators=True), dictionary)
@@ -60,7 +68,7 @@ def stream_model_refresh(
         incumbent = serving_model(spark, output) or first_model
         incumbent_name = incumbent and (last_promoted or model_name)
         decision = pin(
-            _contest(examples.where(held_out), incumbent, candidate).select(
+            _contest(examples.where(held_out), incumbent, candidate, min_held_out).select(
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
                 cut_off.alias("trained_until"),
                 F.lit(n_train).cast("bigint").alias("n_train"),
@@ -82,19 +90,21 @@ def serving_model(spark: SparkSession, output: str) -> Ensemble | None:
     return load_model(spark, f"{output}/models/{name}") if name else None
 
 
-def _recent_examples(readings: DataFrame, days: int | None) -> DataFrame:
-    if days is not None:
-        start = _before_last_time(readings, days * HOURS_PER_DAY)
-        readings = readings.where(F.col("obs_ts") > start)
-    return add_calendar(pin(complete_series(readings, finite=True).rows))
+def _hold_out(rows: DataFrame, hours: int, history_days: int | None) -> DataFrame:
+    """Add ``is_held_out`` to lagged rows, and leave out those that are too old to learn from."""
+    rows, hour = with_hour_number(rows), F.col("hour_no")
+    age = F.row_number().over(Window.partitionBy("district").orderBy(hour.desc()))
+    latest = rows.select(*HOUR_KEYS).distinct().withColumn("age", age).where(F.col("age") <= hours)
+    cuts = pin(latest.groupBy("district").agg(F.min(hour).alias("cut")))
+    rows = lookup_dimension(rows, cuts, ["district"])
+    if history_days is not None:
+        rows = rows.where(hour >= F.col("cut") - max(0, history_days * HOURS_PER_DAY - hours))
+    return rows.withColumn("is_held_out", hour >= F.col("cut")).drop("hour_no", "cut")
 
 
-def _before_last_time(rows: DataFrame, hours: int) -> Column:
-    last_time = rows.agg(F.max("obs_ts").cast("string")).first()[0]
-    return plus_hours(F.lit(last_time), -hours)
-
-
-def _contest(rows: DataFrame, serving: Ensemble | None, candidate: Ensemble | None) -> DataFrame:
+def _contest(
+    rows: DataFrame, serving: Ensemble | None, candidate: Ensemble | None, min_rows: int
+) -> DataFrame:
     """One row with both models' RMSE, null for an absent one, and whether the candidate wins."""
     predictions = {
         name: model.prediction() if model else F.lit(None).cast("double")
@@ -108,4 +118,5 @@ def _contest(rows: DataFrame, serving: Ensemble | None, candidate: Ensemble | No
         ),
     )
     is_better = F.col("candidate_rmse") < F.col("serving_rmse")
-    return scores.withColumn("promoted", F.coalesce(is_better, F.isnotnull("candidate_rmse")))
+    wins = F.coalesce(is_better, F.isnotnull("candidate_rmse"))
+    return scores.withColumn("promoted", wins & (F.col("n_held_out") >= min_rows))

@@ -7,14 +7,14 @@ from hazecast.functions.clock import hour_number, hour_start, plus_hours
 from hazecast.functions.statistics import error_metrics
 from hazecast.models.storage import model_named
 from hazecast.models.trees import score
-from hazecast.operators.cleaning import drop_incomplete, is_placed, latest, nans_to_nulls
+from hazecast.operators.cleaning import is_complete, is_placed, latest, nans_to_nulls
 from hazecast.operators.estimates import match_estimates, usable_estimates
 from hazecast.operators.hourly import add_clock_offsets
 from hazecast.operators.lag_table import LagTable
 from hazecast.operators.timestamps import add_calendar
 from hazecast.schema import LAG_COLUMNS, LAGS, NUMERIC_FEATURES, SENSOR_FEATURES, TARGET
 from hazecast.sources.inputs import read_input, stream_input
-from hazecast.sources.scratch import output_folder
+from hazecast.sources.scratch import output_folder, pin
 from hazecast.sources.table import Table, day_of, with_neighbouring_days
 from hazecast.streaming.runner import keep_current
 
@@ -42,27 +42,30 @@ def stream_score(
 ) -> DataFrame:
     """Keep ``predictions``: a saved model's estimate for every district and clock hour.
 
-    ``current_readings`` holds the last arrival of each hour. A reading is a lag for up to 24
-    hours, so a batch rescores its own days and the day after each.
+    ``current_readings`` holds the last arrival of each hour. A batch rescores its own hours and
+    those for which they are a lag.
     """
     output = output_folder(spark, output, "stream_score")
     model = model_named(read_input(spark, tables, "model_trees"), model_name)
-    current = Table(spark, f"{output}/current_readings", day_of("hour_start"))
-    predictions = Table(spark, f"{output}/predictions", day_of("hour_start"))
     keys = ["district", "hour_start"]
+    current = Table(spark, f"{output}/current_readings", keys, day_of("hour_start"))
+    predictions = Table(spark, f"{output}/predictions", keys, day_of("hour_start"))
 
     def rescore(hours: DataFrame, batch_id: int) -> None:
         touched = current.merge(hours, lambda rows: latest(rows, keys, ["reading_id"]))
-        days = with_neighbouring_days(touched, 1)
-        known = current.read(with_neighbouring_days(days, -1))
+        later = F.array(*(plus_hours(F.col("hour_start"), lag) for lag in (0, *LAGS)))
+        affected = touched.select("district", F.explode(later).alias("hour_start"))
+        days = with_neighbouring_days(with_neighbouring_days(current.parts_of(touched), 1), -1)
+        known = current.read(days).join(touched.select("district").distinct(), "district", "semi")
         lagged = add_clock_offsets(
             known.withColumn("hour_no", hour_number(F.col("hour_start"))),
             TARGET,
             {name: -lag for name, lag in zip(LAG_COLUMNS, LAGS)},
         )
-        ready = drop_incomplete(lagged.where(predictions.part.isin(days)), NUMERIC_FEATURES)
-        scored = score(add_calendar(ready, "hour_start"), model)
-        predictions.replace(scored.select(*keys, "reading_id", "prediction"), days)
+        scored = score(add_calendar(lagged.join(affected, keys, "semi"), "hour_start"), model)
+        prediction = F.when(is_complete(scored, NUMERIC_FEATURES), F.col("prediction"))
+        rows = scored.select(*keys, "reading_id", prediction.alias("prediction"))
+        predictions.upsert(rows, removed=F.isnull("prediction"))
 
     hours = (
         stream_input(spark, tables, "air_readings")
@@ -82,11 +85,13 @@ def stream_daily_errors(
     that day's readings only, whenever a batch brings an estimate for the day.
     """
     output = output_folder(spark, output, "stream_daily_errors")
-    seen = Table(spark, f"{output}/estimates", day_of("obs_ts"))
-    daily = Table(spark, f"{output}/daily_errors")
+    seen = Table(spark, f"{output}/estimates", ["estimate_id", "obs_ts"], day_of("obs_ts"))
+    daily = Table(spark, f"{output}/daily_errors", ["model_name", "obs_date"])
 
     def measure(estimates: DataFrame, batch_id: int) -> None:
-        days = seen.merge(usable_estimates(estimates), DataFrame.distinct)
+        usable = pin(usable_estimates(estimates).distinct())
+        seen.upsert(usable)
+        days = seen.parts_of(usable)
         readings = _on_days(read_input(spark, tables, "air_readings"), days)
         metrics = error_metrics(F.col("actual"), F.col("estimate"))
         rows = (
@@ -97,9 +102,7 @@ def stream_daily_errors(
                 F.max(F.abs("error")).alias("max_abs_error"),
             )
         )
-        if daily.version:
-            rows = rows.unionByName(daily.read().where(~day_of("obs_date").isin(days)))
-        daily.replace(rows)
+        daily.upsert(rows)
 
     return keep_current(
         daily, stream_input(spark, tables, "estimate_log"), measure, output, interval

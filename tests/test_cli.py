@@ -4,7 +4,6 @@ import pytest
 
 from hazecast.catalog import all_jobs
 from hazecast.cli import build_parser, main
-from hazecast.sources.table import Table
 
 
 def test_every_job_has_help(capsys):
@@ -25,7 +24,7 @@ def test_a_result_is_printed(spark, sample_tables, capsys):
 def test_options_reach_the_job_and_a_result_can_be_stored(spark, sample_tables, tmp_path):
     options = ["--tables", sample_tables, "--max-lag", "3", "--result", str(tmp_path)]
     main(["lag_autocorrelation", *options])
-    assert Table(spark, str(tmp_path)).read().count() == 3
+    assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
 def test_a_missing_location_is_reported(capsys):

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -26,7 +27,6 @@ from hazecast.sources.csv_collection import read_collection, write_collection
 from hazecast.sources.csv_lines import read_lines
 from hazecast.sources.inputs import input_path, read_input
 from hazecast.sources.small import small_table
-from hazecast.sources.table import Table
 from hazecast.sql import expand, sql_for
 from tests.compare import assert_same_rows, run_sql
 from tests.helpers import configured, expected_examples, hours, land_csv_files
@@ -146,7 +146,7 @@ def test_ingesting_twice_leaves_every_line_once(spark, landed, odd_tables, tmp_p
         WHERE NOT is_header AND fault IS NOT NULL
     """
     assert_same_rows(
-        Table(spark, f"{tmp_path}/quarantine").read(), run_sql(expand(rejected), odd_tables)
+        spark.read.parquet(f"{tmp_path}/quarantine"), run_sql(expand(rejected), odd_tables)
     )
 
 
@@ -162,7 +162,7 @@ def test_files_are_scored_like_their_lines(spark, sample_tables, tmp_path):
 def test_a_collection_comes_back_unchanged_and_in_order(spark, odd_tables, tmp_path):
     readings = read_input(spark, odd_tables, "air_readings").orderBy("reading_id")
     write_collection(format_times(readings), f"{tmp_path}/csv", "compact")
-    back = read_collection(spark, f"{tmp_path}/csv", verbatim=True).orderBy("row_id")
+    back = read_collection(spark, f"{tmp_path}/csv").orderBy("row_id")
     columns = readings.columns[1:]
     assert back.select(*columns).collect() == nans_to_nulls(readings).select(*columns).collect()
 
@@ -182,10 +182,31 @@ def test_a_collection_is_bound_by_header_names(spark, tmp_path):
     ]
 
 
+def test_lines_that_do_not_fit_the_header_are_reported_and_never_shifted(spark, tmp_path):
+    bad = ["b,12,5,1000,7,x,3", "c,12", 'd"d,12,1000,7,x,3']
+    header = "District,Temperature(Celsius),AtmosphericPressure(Millibars),PM2_5(ug/m3),Note,PM1 (ug)"
+    (tmp_path / "one.csv").write_text("\n".join([header, "a,12,1000,7,x,3", *bad, '"NA",,,8,4,4']))
+    rows = read_collection(spark, str(tmp_path)).orderBy("row_id")
+    assert [name for name in rows.columns if name.startswith("extra")] == ["extra_pm1_ug"]
+    assert rows.select("district", "pm25", "extra_pm1_ug", "bad_line").collect() == [
+        ("a", 7, 3, None),
+        *((None, None, None, line) for line in bad),
+        ("NA", 8, 4, None),
+    ]
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("\n".join(["CO(ug/m3)", *map(str, range(3000))]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        rows = read_collection(spark, f"{tmp_path}/one.csv")
+    assert len(rows.inputFiles()) > 10
+    assert [row.co for row in rows.orderBy("row_id").collect()] == list(range(3000))
+
+
 def test_a_collection_with_differing_headers_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("District,CO(ug/m3),O3(ug/m3)\na,1,2\n")
     (tmp_path / "b.csv").write_text("District,O3(ug/m3),CO(ug/m3)\na,2,1\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
+    with pytest.raises(ValueError, match="the header of .* is not that of"):
         read_collection(spark, str(tmp_path))
 
 
@@ -214,7 +235,7 @@ def test_three_families_are_ranked_on_one_split(spark, sample_tables, spaced_csv
     assert [row.model_rank for row in rows] == [1, 2, 3]
     for row in rows:
         assert_scored_on(row, examples)
-    assert Table(spark, f"{tmp_path}/comparison").read().count() == 3
+    assert spark.read.parquet(f"{tmp_path}/comparison").count() == 3
 
 
 def test_the_onehot_study_writes_its_reports(spark, sample_tables, spaced_csv, tmp_path):
@@ -225,10 +246,13 @@ def test_the_onehot_study_writes_its_reports(spark, sample_tables, spaced_csv, t
     assert row.n_features == 17 + examples.district.nunique()
 
     def stored(name):
-        return Table(spark, f"{tmp_path}/{name}").read().toPandas()
+        return spark.read.parquet(f"{tmp_path}/{name}").toPandas()
 
     assert len(stored("malformed_rows")) == (statuses == "malformed").sum()
     assert (len(stored("correlation_matrix")), len(stored("target_correlations"))) == (324, 18)
+    correlations = stored("target_correlations").set_index("feature")["corr"]
+    for name in ("pm10", "humidity", "pm25_lag_24"):
+        assert correlations[name] == pytest.approx(examples.pm25.corr(examples[name]))
     assert list(stored("metrics").rmse) == [round(row.rmse, 2)]
     first = examples[examples.split == "test"].sort_values(["district", "obs_ts", "row_id"])[:100]
     assert list(stored("trace").sort_values("trace_position").actual) == list(first.pm25)
@@ -246,3 +270,21 @@ def test_the_label_study_reads_full_timestamps(spark, sample_tables, tmp_path):
         spark, f"{tmp_path}/csv", f"{tmp_path}/model", f"{tmp_path}/out"
     )
     assert scored.corr("pm25", "prediction") > 0.9
+
+
+def test_chosen_models_learn_from_extra_columns(spark, sample_tables, tmp_path):
+    readings = read_input(spark, sample_tables, "air_readings").orderBy("reading_id")
+    sensed = readings.withColumn("pm1", F.when(F.col("humidity") <= 80, F.col("pm25") / 2))
+    write_collection(format_times(sensed), f"{tmp_path}/csv", "compact", ["pm1"])
+    models = {
+        "quick": {"family": "regularized", "n_trees": 3, "learning_rate": 1},
+        "mean": {"family": "histogram", "n_trees": 0},
+        "stumps": {"family": "forest", "n_trees": 2, "max_depth": 1},
+    }
+    report = studies.compare_chosen_models(spark, f"{tmp_path}/csv", str(tmp_path), json.dumps(models))
+    rows = report.orderBy("model_rank").collect()
+    assert [(row.model, row.n_features) for row in rows] == [("quick", 19), ("stumps", 19), ("mean", 19)]
+    sizes = expected_examples(sample_tables).query("humidity <= 80").groupby("district").size()
+    n_train = (sizes * 0.7).astype(int).sum()
+    assert {(row.n_train, row.n_test) for row in rows} == {(n_train, sizes.sum() - n_train)}
+    assert [row.baseline_rmse for row in rows] == pytest.approx([rows[-1].rmse] * 3)

@@ -7,10 +7,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from hazecast.operators.cleaning import drop_incomplete
-from hazecast.operators.encoding import MAX_INDICATOR_COLUMNS, Dictionary, describe_indicators
+from hazecast.operators.encoding import Dictionary, describe_indicators
 from hazecast.operators.features import add_row_lags, feature_columns, split_examples
-from hazecast.operators.hourly import add_clock_lags, add_clock_offsets
+from hazecast.operators.hourly import add_clock_lags, add_clock_offsets, fill_short_gaps
 from hazecast.operators.split import is_fit, is_validation
+from hazecast.operators.target_encoding import district_values, encode_new_rows
 from hazecast.plans.features import chronological_split, lag_features
 from hazecast.schema import BASE_FEATURES
 from hazecast.sources.small import small_table
@@ -123,21 +124,21 @@ def test_spark_ml_can_use_the_indicators(dictionary, new_rows):
     assert row.features.toArray().tolist() == [2, 0, 0, 1, 0]
 
 
-def test_indicators_as_columns(dictionary, new_rows):
-    wide = dictionary.indicator_columns(new_rows)
-    assert wide.columns[1:] == ["District_Z", "District_a", "District_b", "District_c"]
-    assert {row[0]: row[1:] for row in wide.collect()} == {
-        "b": (0, 0, 1, 0),
-        "unseen": (0, 0, 0, 0),
-        None: (0, 0, 0, 0),
-    }
-
-
 def test_one_hot_with_tens_of_thousands_of_values(spark):
     rows = spark.range(40_000).withColumn("district", F.format_string("d%05d", "id"))
     large = Dictionary.fit(rows)
     described = large.one_hot(rows).withColumns(describe_indicators())
     assert described.where("hot_index = id AND n_indicators = 40000").count() == 40_000
-    assert large.size > MAX_INDICATOR_COLUMNS
-    with pytest.raises(ValueError, match="too many"):
-        large.indicator_columns(rows)
+
+
+def test_unseen_districts_are_target_encoded_with_the_prior(spark, new_rows):
+    examples = split_examples(readings_frame(spark, ramp(26) + ramp(29, "b", 100)))
+    encoded = encode_new_rows(new_rows, district_values(examples)).collect()
+    prior = (24 + 24 + 25 + 26) / 4
+    assert set(encoded) == {("b", 3, (75 + prior) / 4), ("unseen", 0, prior), (None, 0, prior)}
+
+
+def test_gaps_are_filled_across_blocks_of_time(spark):
+    every_seventh = readings_frame(spark, ramp(5041)[::7])
+    filled = fill_short_gaps(every_seventh, ["pm25"], 6).orderBy("hour_start").toPandas()
+    assert list(filled.pm25) == pytest.approx(list(range(5041)))

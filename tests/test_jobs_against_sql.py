@@ -16,6 +16,7 @@ SIZE_DEPENDENT = [
     "clock_lag_features",
     "csv_file_audit",
     "district_series",
+    "district_target_encoding",
     "encode_new_readings",
     "feature_table_label",
     "lag_alignment_audit",

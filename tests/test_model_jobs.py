@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 
 from hazecast.models.storage import load_dictionary, load_model
-from hazecast.plans import baselines, experiments, training
+from hazecast.plans import baselines, experiments, features, training
 from hazecast.schema import BASE_FEATURES, LABEL_FEATURES, SENSOR_FEATURES
-from hazecast.sources.table import Table
+from hazecast.sql import sql_for
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import expected_examples, predict
+from tests.helpers import expected_examples, predict, ramp, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +84,7 @@ def test_both_encodings_use_one_split(spark, sample_tables, tmp_path, examples,
     for row in rows:
         assert_beats_the_mean(row, train, test)
         assert row.r2 == pytest.approx(1 - row.rmse**2 / test.pm25.var(ddof=0))
-    stored = Table(spark, f"{tmp_path}/comparison").read().collect()
+    stored = spark.read.parquet(f"{tmp_path}/comparison").collect()
     assert {row.rmse for row in stored} == {round(row.rmse, 2) for row in rows}
 
 
@@ -127,7 +127,7 @@ def test_held_out_districts_never_train(spark, sample_tables, examples):
 def test_training_stops_at_the_first_stalled_tree(spark, sample_tables, tmp_path, train, test):
     (row,) = experiments.boost_early_stopping(spark, sample_tables, str(tmp_path)).collect()
     curve = [
-        value for _, value in sorted(Table(spark, f"{tmp_path}/validation_curve").read().collect())
+        value for _, value in sorted(spark.read.parquet(f"{tmp_path}/validation_curve").collect())
     ]
     stalled = [n for n in range(5, len(curve)) if curve[n] > 0.99 * curve[n - 5]]
     assert stalled == [row.n_trees] == [len(curve) - 1]
@@ -184,3 +184,50 @@ def test_day_ahead_examples_look_24_hours_on(spark, odd_tables, monkeypatch):
     assert set(map(tuple, seen)) == trained
     assert {row[:2]: row.actual for row in rows} == tested
     assert tested and np.isfinite([row.forecast for row in rows]).all()
+
+
+def test_the_day_ahead_model_beats_the_mean_on_a_daily_cycle(spark, tmp_path):
+    levels = 30 + 20 * np.sin(np.arange(900) * np.pi / 12) + np.random.default_rng(1).normal(size=900)
+    cycle = [row | {"pm25": level} for row, level in zip(ramp(900), levels)]
+    rows = training.day_ahead_model(spark, write_tables(tmp_path, air_readings=cycle)).toPandas()
+    assert rmse(rows.forecast - rows.actual) < 0.2 * rmse(rows.actual - levels.mean())
+
+
+def test_continued_training_keeps_the_saved_trees(spark, sample_tables, train, test, tmp_path):
+    rows = training.continue_training_job(spark, sample_tables, str(tmp_path)).toPandas()
+    saved, continued = (rows.pm25 - rows[f"{name}_prediction"] for name in ("saved", "continued"))
+    trains, is_early = rows.split != "test", train.row_num <= train.split_point * 4 // 5
+    assert set(rows.reading_id[rows.split == "early"]) == set(train.reading_id[is_early])
+    assert saved[rows.split == "early"].mean() == pytest.approx(0, abs=1e-6)
+    assert continued[trains].mean() == pytest.approx(0.95**50 * saved[trains].mean(), abs=1e-6)
+    assert rmse(continued[trains]) < rmse(saved[trains])
+    assert rmse(continued[~trains]) < 0.6 * rmse(test.pm25 - train.pm25.mean())
+    first, second = (load_model(spark, f"{tmp_path}/{name}") for name in ("model", "continued_model"))
+    assert (second.trees[:50], second.base, len(second.trees)) == (first.trees, first.base, 100)
+
+
+def test_intervals_are_as_wide_as_the_validation_errors(spark, sample_tables, test, tmp_path):
+    rows = training.prediction_intervals(spark, sample_tables, str(tmp_path)).toPandas()
+    errors = (rows.pm25 - rows.prediction).abs()
+    validation = sorted(errors[rows.split == "validation"])
+    width = validation[-(-9 * (len(validation) + 1) // 10) - 1]
+    assert set(rows.reading_id[rows.split == "test"]) == set(test.reading_id)
+    assert (rows.upper_bound == rows.prediction + width).all()
+    assert (rows.covered == (errors <= width)).all()
+    shares = rows.groupby("split").covered.mean()
+    np.testing.assert_allclose(rows.coverage, shares[rows.split])
+    report = spark.read.parquet(f"{tmp_path}/coverage").where("split = 'test'").first()
+    assert report[1:] == pytest.approx((width, shares["test"])) and 0.7 < report.coverage < 0.99
+
+
+def test_both_kinds_of_lags_are_compared_on_the_same_rows(spark, sample_tables, examples):
+    clock = run_sql(sql_for(features.clock_lag_features), sample_tables).to_pandas().dropna()
+    both = examples.merge(clock).sort_values(["obs_ts", "reading_id"])
+    series = both.groupby("district").pm25
+    trains = series.cumcount() < (series.transform("size") * 0.7).astype(int)
+    differs = np.any([both[f"pm25_lag_{k}"] != both[f"pm25_lag_{k}h"] for k in (1, 6, 24)], axis=0)
+    rows = {row[:2]: row for row in experiments.lag_kind_comparison(spark, sample_tables).collect()}
+    for kind in ("row", "clock"):
+        assert_beats_the_mean(rows[kind, "all"], both[trains], both[~trains])
+        assert_beats_the_mean(rows[kind, "differing"], both[trains], both[~trains & differs])
+    assert rows["row", "all"].rmse != rows["clock", "all"].rmse

@@ -7,17 +7,17 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from hazecast.models.boosting import Booster
-from hazecast.models.estimators import BoostedTreesRegressor, compare_estimators
-from hazecast.models.forest import random_forest
+from hazecast.models.estimators import BoostedTreesRegressor
 from hazecast.models.storage import add_saved_codes, load_model, models_in, save_model
 from hazecast.models.trees import Ensemble, Tree
 from hazecast.operators.encoding import Dictionary
 from hazecast.operators.features import training_examples
 from hazecast.plans.baselines import district_lag_regressions, ridge_baseline
-from hazecast.plans.scoring import feature_contributions, recursive_forecast
+from hazecast.plans.scoring import feature_contributions, partial_dependence, recursive_forecast
 from hazecast.schema import BASE_FEATURES, LAG_COLUMNS, LAGS
 from hazecast.sources.inputs import read_input
 from hazecast.sources.small import small_table
@@ -162,16 +162,28 @@ def test_each_district_gets_its_own_least_squares_solution(spark, odd_tables):
     assert found["stuck"][3:] == (0, 0, 0, 0)
 
 
-def test_any_spark_estimator_can_be_compared(spark, sample_tables):
+def test_a_pipeline_with_the_booster_can_be_saved_and_tuned(spark, sample_tables, tmp_path):
     examples = training_examples(read_input(spark, sample_tables, "air_readings"))
-    estimators = {
-        "mean": BoostedTreesRegressor(Booster(n_trees=0)),
-        "booster": BoostedTreesRegressor(
-            Booster(n_trees=8, learning_rate=0.3), category="district"
-        ),
-        "stump": random_forest(n_trees=2, max_depth=1),
-    }
-    ranks = {
-        row.model: row.model_rank for row in compare_estimators(examples, estimators).collect()
-    }
-    assert ranks == {"booster": 1, "stump": 2, "mean": 3}
+    booster = BoostedTreesRegressor(Booster(n_trees=2, l2=1.5), category="district")
+    Pipeline(stages=[booster]).save(f"{tmp_path}/pipeline")
+    pipeline = Pipeline.load(f"{tmp_path}/pipeline")
+    fitted = pipeline.fit(examples, {pipeline.getStages()[0].max_depth: 1})
+    fitted.save(f"{tmp_path}/model")
+    (model,) = PipelineModel.load(f"{tmp_path}/model").stages
+    assert model.ensemble == fitted.stages[0].ensemble and model.getOrDefault("l2") == 1.5
+    deeper = model.train_further(examples, n_trees=1, max_depth=2)
+    assert [len(tree.leaf_values) for tree in deeper.ensemble.trees] == [2, 2, 4]
+    assert (model.getOrDefault("max_depth"), deeper.getOrDefault("max_depth")) == (1, 2)
+
+
+def test_partial_dependence_equals_scoring_every_row_again(spark, odd_tables, odd_models):
+    examples = expected_examples(odd_tables)
+    rows = partial_dependence(spark, odd_tables).collect()
+    assert len({row[:3] for row in rows}) == len(odd_models) * 12 * 9
+    for row in rows[::4]:
+        model, rank = odd_models[row.model_name], math.ceil(row.decile * len(examples) / 10)
+        assert (row.n_rows, row.feature_value) == (len(examples), sorted(examples[row.feature])[rank - 1])
+        changed = examples.assign(**{row.feature: row.feature_value})
+        records = zip(changed[list(BASE_FEATURES)].to_dict("records"), examples.district)
+        scores = [predict(model, values | indicators(model, name)) for values, name in records]
+        assert row.mean_prediction == pytest.approx(np.mean(scores))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast import settings
-from hazecast.operators.joins import lookup, lookup_dimension, measured_bytes, with_group_size
+from hazecast.operators.joins import lookup, lookup_dimension, measured_bytes
 from hazecast.operators.series import Series
 from hazecast.operators.skew import hot_key_filter, slice_hot_keys
 from hazecast.sources.scratch import pin
@@ -137,9 +137,3 @@ def test_a_dimension_is_broadcast_only_up_to_the_limit(spark, frame):
             assert (
                 "Broadcast" in physical_plan(lookup_dimension(frame, table, ["key"]))
             ) == is_broadcast
-
-
-def test_group_sizes_are_attached(rows, frame):
-    sizes = {row.key: row.n_rows for row in with_group_size(frame, ["key"]).collect()}
-    keys = [row[0] for row in rows if row[0] is not None]
-    assert sizes == {key: keys.count(key) for key in keys}

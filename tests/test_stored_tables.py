@@ -4,15 +4,17 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.operators.lag_table import LagTable
 from hazecast.plans.collection import lag_refresh, readings_upsert
+from hazecast.sources.results import store
 from hazecast.sources.scratch import pin, shared_folder, temporary_pins
 from hazecast.sources.small import small_table
-from hazecast.sources.table import Table, day_of
+from hazecast.sources.table import MAX_FOLDERS, Table, day_of
 from hazecast.sql import sql_for
 from tests.compare import assert_same_rows, run_sql
 from tests.helpers import hours, ramp, write_tables
@@ -23,10 +25,35 @@ def values(spark, by_hour: dict[tuple[str, int], float | None]) -> DataFrame:
     return small_table(spark, rows, "district string, obs_ts timestamp_ntz, pm25 double")
 
 
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.glob("data-*/*/*.parquet"))
+
+
+def failing_rows(spark) -> DataFrame:
+    return spark.range(100).where(F.assert_true(F.col("id") < 99, "lost").isNull())
+
+
+def test_a_result_is_plain_parquet_after_a_rerun_or_a_failure(spark, tmp_path):
+    for size in (5, 3):
+        store(spark.range(size), f"{tmp_path}/result")
+    with pytest.raises(Exception, match="lost"):
+        store(failing_rows(spark), f"{tmp_path}/result")
+    assert spark.read.parquet(f"{tmp_path}/result", recursiveFileLookup=True).count() == 3
+    (earlier,) = tmp_path.glob("_result.before-*")
+    assert pq.read_table(earlier).num_rows == 5
+
+
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        store(spark.range(1), str(tmp_path))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = Table(spark, str(tmp_path)).replace(spark.range(3))
+    table = Table(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(3))
     with pytest.raises(Exception, match="lost"):
-        table.replace(spark.range(100).where(F.assert_true(F.col("id") < 99, "lost").isNull()))
+        table.upsert(failing_rows(spark))
     assert (table.version, table.read().count()) == (1, 3)
 
 
@@ -41,18 +68,29 @@ def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     assert Table(spark, str(tmp_path)).read().count() == 10
 
 
-def test_a_merge_rewrites_only_the_days_it_touches(spark, tmp_path):
-    table = Table(spark, str(tmp_path), day_of("obs_ts"))
-    table.replace(values(spark, {("a", 1): 1.0, ("a", 25): 2.0}))
-    before, untouched = table.read(), table.read(["2024-03-07"]).inputFiles()
-    new = values(spark, {("a", 25): 2.0, ("a", 26): 3.0})
-    assert table.merge(new, DataFrame.distinct) == ["2024-03-08"]
-    assert table.read(["2024-03-07"]).inputFiles() == untouched
-    assert (before.count(), table.read().count()) == (2, 3)
-    assert table.parts_changed_since(1) == ["2024-03-08"]
-    (unused,) = table.unused_folders()
-    assert Path(unused).match("data-000001-*/part=2024-03-08")
-    assert table.replace(new.limit(0), ["2024-03-08"]).read().count() == 1
+def test_small_batches_write_only_their_rows_and_leave_little_behind(spark, tmp_path):
+    (tmp_path / "data-of-someone-else").mkdir()
+    table = Table(spark, str(tmp_path), ["district", "obs_ts"], day_of("obs_ts"))
+    known = {(str(district), hour): district / 7 for district in range(3000) for hour in (1, 25)}
+    table.upsert(values(spark, known))
+    for batch in range(20):
+        change = {(str(batch % 7), 25): None if batch % 3 else -1.0 * batch}
+        table.upsert(values(spark, change), removed=F.isnull("pm25"))
+        known |= change
+        assert rows_on_disk(tmp_path) <= 6000 + 20
+    live = values(spark, known).dropna()
+    assert_same_rows(Table(spark, str(tmp_path)).read(), live)
+    assert len(list(tmp_path.glob("data-0*"))) <= 2 * MAX_FOLDERS + 2
+    assert sum(file.stat().st_size for file in tmp_path.glob("_commits/*.json")) < 2000
+    assert (tmp_path / "data-of-someone-else").exists()
+
+
+def test_appended_batches_are_merged_into_few_folders(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for batch_id in range(20):
+        table.append(spark.range(5, numPartitions=1), batch_id)
+    assert table.read().count() == 100 <= rows_on_disk(tmp_path) <= 200
+    assert len(list(tmp_path.glob("data-*"))) <= 2 * MAX_FOLDERS + 2
 
 
 def test_pins_lie_in_the_shared_folder_until_their_block_ends(spark):
@@ -71,7 +109,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_lags_corrected_in_place_equal_a_rebuild(spark, tmp_path):
     rng, lags, known = random.Random(2), LagTable(spark, str(tmp_path)), {}
-    spans = {"dense": 300, "sparse": 700, "late": 100}
+    spans = {"dense": 300, "sparse": 7000, "late": 100}
 
     def rebuilt():
         rows = set()
@@ -98,11 +136,29 @@ def test_lags_corrected_in_place_equal_a_rebuild(spark, tmp_path):
         assert (set(map(tuple, stored)), len(stored)) == (rebuilt(), len(known))
 
 
-def test_a_revision_rewrites_only_the_next_24_rows_days(spark, tmp_path):
+def test_a_revision_writes_only_the_rows_that_it_changes(spark, tmp_path):
     lags = LagTable(spark, str(tmp_path))
-    lags.rebuild(values(spark, {("a", hour): float(hour) for hour in range(240)}))
+    lags.upsert(values(spark, {("a", hour): float(hour) for hour in range(240)}))
     assert lags.upsert(values(spark, {("a", 100): -1.0})).count() == 4
-    assert sorted(lags.table.parts_changed_since(1)) == ["2024-03-11", "2024-03-12"]
+    assert rows_on_disk(tmp_path) == 244
+
+
+def test_updates_in_any_order_of_runs_give_the_lags_of_the_merged_readings(spark, tmp_path):
+    # The hour, the time of issue and the pm25; the first update leaves its value as it is.
+    runs = [[(2, 9, 2.0), (5, 9, 10.0)], [(2, 8, 77.0), (5, 8, 20.0), (7, 1, 30.0)], [(7, 2, 40.0)]]
+    for number, run in enumerate(runs):
+        updates = [
+            ramp(9)[hour] | {"update_id": 10 * number + hour, "revised_at": hours(at), "pm25": pm25}
+            for hour, at, pm25 in run
+        ]
+        tables = write_tables(tmp_path / str(number), air_readings=ramp(9), reading_updates=updates)
+        changed = lag_refresh(spark, tables, f"{tmp_path}/out")
+        merged = readings_upsert(spark, tables, f"{tmp_path}/out")
+        assert changed.count() == 2
+    expected = [0, 1, 2, 3, 4, 10, 6, 40, 8]
+    lags = Table(spark, f"{tmp_path}/out/lags").read().orderBy("obs_ts")
+    assert [row.pm25 for row in merged.orderBy("obs_ts").collect()] == expected
+    assert lags.select("pm25", "pm25_lag_1").collect() == list(zip(expected, [None, *expected]))
 
 
 def test_the_same_updates_change_no_lags_twice(spark, odd_tables, tmp_path):
@@ -118,7 +174,7 @@ def test_the_same_updates_change_no_readings_twice(spark, odd_tables, tmp_path):
     assert_same_rows(again, run_sql(sql_for(readings_upsert), odd_tables))
     unplaced = "SELECT * FROM reading_updates WHERE district IS NULL OR obs_ts IS NULL"
     assert_same_rows(
-        Table(spark, f"{tmp_path}/unplaced_updates").read(), run_sql(unplaced, odd_tables)
+        spark.read.parquet(f"{tmp_path}/unplaced_updates"), run_sql(unplaced, odd_tables)
     )
 
 

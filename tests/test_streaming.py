@@ -1,6 +1,5 @@
 """Streams reach the batch result whatever the order of arrival, and across failures."""
 
-import math
 import os
 import random
 
@@ -104,8 +103,10 @@ def test_only_a_better_candidate_is_put_into_service(spark, tmp_path):
     for row in readings:
         row["pm10"] = rng.uniform(0, 100)
         row["pm25"] = row["pm10"] / 2
-    # A second district whose sensor reads nonsense spoils the next candidate.
-    nonsense = [row | {"pm25": rng.uniform(-1e5, 1e5)} for row in ramp(300, "broken", 1000)]
+    # A second district whose sensor read nonsense until lately spoils the next candidate.
+    nonsense = [row | {"pm10": 50.0, "pm25": 25.0} for row in ramp(300, "broken", 1000)]
+    for row in nonsense[:-24]:
+        row["pm25"] = rng.uniform(-1e5, 1e5)
     always_zero = {"tree_id": 1, "model_name": "onehot"} | dict.fromkeys(
         ("split_features", "thresholds", "leaf_values"), []
     )
@@ -117,7 +118,7 @@ def test_only_a_better_candidate_is_put_into_service(spark, tmp_path):
     run()
     assert serving_model(spark, output) is None
     write_tables(tmp_path, air_readings=readings[10:])
-    interrupted(run, after_commits=3)
+    interrupted(run, after_commits=2)
     run()
     promoted = serving_model(spark, output)
     write_tables(tmp_path, air_readings=nonsense)
@@ -127,9 +128,9 @@ def test_only_a_better_candidate_is_put_into_service(spark, tmp_path):
     assert outcomes == [
         (0, 0, False, "onehot"),
         (352, 24, True, "batch-1"),
-        (628, 24, False, "batch-1"),
+        (604, 48, False, "batch-1"),
     ]
-    assert math.isclose(decisions[2].serving_rmse, decisions[1].candidate_rmse)
+    assert decisions[2].serving_rmse < 2 * decisions[1].candidate_rmse < decisions[2].candidate_rmse
     assert decisions[1].trained_until == hours(375)
     assert serving_model(spark, output) == promoted
 
@@ -137,10 +138,17 @@ def test_only_a_better_candidate_is_put_into_service(spark, tmp_path):
 def test_a_candidate_can_learn_from_recent_days_only(spark, tmp_path):
     tables = write_tables(tmp_path, air_readings=ramp(400), model_trees=[])
     (decision,) = stream_model_refresh(spark, tables, history_days=5, n_trees=1).collect()
-    assert (decision.n_train, decision.n_held_out) == (5 * 24 - 24 - 24, 24)
+    assert (decision.n_train, decision.n_held_out) == (5 * 24 - 24, 24)
     assert (decision.serving_rmse, decision.promoted) == (None, True)
 
 
+def test_a_misdated_reading_does_not_shrink_the_held_out_hours(spark, tmp_path):
+    readings = [*ramp(100), ramp(1, first_id=100)[0] | {"obs_ts": hours(90_000)}]
+    tables = write_tables(tmp_path, air_readings=readings, model_trees=[])
+    (decision,) = stream_model_refresh(spark, tables, min_held_out=25, n_trees=1).collect()
+    assert (decision.n_train, decision.n_held_out, decision.promoted) == (53, 24, False)
+
+
 def test_a_stream_that_has_received_nothing_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "reading_updates.parquet").mkdir()
     result = collection.stream_latest_updates(spark, str(tmp_path))
