@@ -92,8 +92,7 @@ def _prepare(
     members = sizes.join(settle(classes), "sha256", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), class_id.alias("class_id")
     )
-    postings = sizes.agg(F.sum("size")).first()[0] or 0
-    sets = shared_shingles(texts.dropna(subset="doc_id"), width, threshold, postings, common)
+    sets = shared_shingles(texts.dropna(subset="doc_id"), sizes, common, width, threshold)
     return members, _in_blocks(sets, block_texts)
 
 

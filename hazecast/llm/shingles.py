@@ -1,14 +1,16 @@
 """Word shingles, and the corpus-wide inverted lists that tell which of them texts share.
 
 A shingle is a 64-bit hash of consecutive words. Postings travel as packed arrays, one row per
-batch and bucket, which takes about ten bytes each and hardly any time in the JVM.
+batch and bucket, which takes hardly any time in the JVM.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,15 @@ _FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
 _FOLDED[0x09:0x0E] = _SPACE
 
 _WINDOW_BYTES = 1 << 17
-_BATCH_BYTES = 8 << 20
-_POSTINGS_PER_BUCKET = 1 << 20
+_BATCH_BYTES = 4 << 20
+_POSTINGS_PER_BUCKET = 1 << 19
 # A shingle that this many texts of one batch hold is counted towards being common.
 _LOCAL_REPEATS = 3
 _COMMON_COUNT = 500
 _MAX_COMMON = 1 << 18
 _COMMON_FREQUENCY = 1 << 40
+_UNIVERSAL = np.iinfo(np.int64).max
+_SIEVE_MARGIN = Fraction(5, 3)
 
 _POSTING = {"shingle": np.int64, "digest": np.int64, "doc_id": np.int64, "size": np.int32}
 _SHARED = _POSTING | {"frequency": np.int64}
@@ -79,28 +83,54 @@ def measure_sets(texts: DataFrame, width: int) -> tuple[DataFrame, pa.Table]:
 
 
 def shared_shingles(
-    texts: DataFrame, width: int, threshold: Fraction, postings: int, common: pa.Table
+    texts: DataFrame, sizes: DataFrame, common: pa.Table, width: int, threshold: Fraction
 ) -> DataFrame:
-    """Per distinct text: its smallest ``doc_id``, set ``size`` and shared ``shingles``.
+    """Per distinct text that may have a link: its smallest ``doc_id``, ``size`` and ``shingles``.
 
     A shingle that no other text holds has a list of one entry, which no search needs. The others
     are in one global order, rarest first, and ``commonness`` is the mean logarithm of their
-    frequencies. Texts that share less than ``threshold`` of their set can link with nothing and
-    are left out. The lists of ``common`` shingles are not gathered but spread by their texts.
+    frequencies. ``sizes`` and ``common`` are the results of ``measure_sets``.
+
+    A text that has more than ``1 - threshold`` of its set to itself can link with nothing. For most
+    texts a part of the hash range is enough to show that, so only the rest is posted in full.
+    """
+    share = min(1, (1 - threshold) * _SIEVE_MARGIN)
+    bound = int(share * (2**64 - 2)) - 2**63
+
+    def sieve(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+        # A shingle that every text is given brings back even those that need to share nothing.
+        part = np.append(shingles[: shingles.searchsorted(bound)], _UNIVERSAL)
+        return part, len(part) - len(shingles) + math.ceil(len(shingles) * threshold)
+
+    def postings(rows: DataFrame) -> int:
+        return rows.agg(F.sum("size")).first()[0] or 0
+
+    hot = [np.append(common["id"].to_numpy(), _UNIVERSAL), np.append(common["n"].to_numpy(), 1)]
+    hot = texts.sparkSession.sparkContext.broadcast(hot)
+    passed = _invert(texts, width, sieve, Fraction(1), int(postings(sizes) * share), hot)
+    passed = settle(passed.select("doc_id")).hint("shuffle_hash")
+    texts, sizes = (rows.join(passed, "doc_id", "semi") for rows in (texts, sizes))
+    return settle(_invert(texts, width, lambda s: (s, len(s)), threshold, postings(sizes), hot))
+
+
+def _invert(
+    texts: DataFrame, width: int, choose: Callable, least: Fraction, postings: int, hot: Broadcast
+) -> DataFrame:
+    """Post what ``choose`` gives of each set; keep texts that share ``least`` of the size it gives.
+
+    The lists of ``hot`` shingles are known to be shared. They are spread by text, not gathered.
     """
-    spark = texts.sparkSession
-    buckets = task_count(spark, postings, _POSTINGS_PER_BUCKET)
-    last = {"id": np.iinfo(np.int64).max, "n": 0}
-    hot = spark.sparkContext.broadcast([np.append(common[c].to_numpy(), last[c]) for c in last])
+    buckets = task_count(texts.sparkSession, postings, _POSTINGS_PER_BUCKET)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _rebatched(batches):
             batch = batch.sort_by([("digest", "ascending"), ("doc_id", "ascending")])
             batch = batch.filter(changes(batch["digest"].to_numpy()))
-            sets = shingle_sets(batch["text"], width)
-            sizes = np.array([len(shingles) for shingles in sets], np.int32)
-            fields = {name: batch[name].to_numpy().repeat(sizes) for name in ("digest", "doc_id")}
-            fields |= {"shingle": np.concatenate(sets), "size": np.repeat(sizes, sizes)}
+            sets, sizes = zip(*map(choose, shingle_sets(batch["text"], width)))
+            owners = {"digest": batch["digest"], "doc_id": batch["doc_id"], "size": np.int32(sizes)}
+            counts = list(map(len, sets))
+            fields = {name: np.asarray(values).repeat(counts) for name, values in owners.items()}
+            fields["shingle"] = np.concatenate(sets)
             is_common = _common_counts(fields["shingle"], *hot.value) > 0
             route = np.where(is_common, fields["digest"], fields["shingle"])
             yield _packed(fields, _POSTING, route % buckets)
@@ -111,12 +141,12 @@ def shared_shingles(
         return pa.table(_packed(fields, _SHARED, route % buckets))
 
     def collect(bucket: pa.Table) -> pa.Table:
-        return _sets_by_text(_unpacked(bucket, _SHARED), threshold)
+        return _sets_by_text(_unpacked(bucket, _SHARED), least)
 
     def schema(fields: dict) -> str:
         return ", ".join(["bucket bigint", *(f"{name} binary" for name in fields)])
 
-    return settle(
+    return (
         texts.mapInArrow(post, schema(_POSTING))
         .groupBy("bucket")
         .applyInArrow(count, schema(_SHARED))
