@@ -40,8 +40,8 @@ def range_sort(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def longs(values: Iterable[int]) -> Column:
-    """A constant array, built in one call to the JVM."""
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+    """A constant array that is one node of the plan, however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
 def task_count(spark: SparkSession, amount: int = 0, per_task: int = 1) -> int:

@@ -36,21 +36,32 @@ def test_every_level_halves_until_one_root_remains(parts):
     assert counts[-1] == 1 and all(2 * after <= before for before, after in zip(counts, counts[1:]))
 
 
-def test_likeness_follows_the_shared_text(spark):
+def exact_likeness(*texts: str | None) -> float:
+    """The Jaccard similarity of all phrases that a fingerprint samples from."""
+    ours, theirs = (
+        {name for name, start, end in phrases(text) if end - start >= min(12, len(text))} or {None}
+        for text in ((text or "").encode() for text in texts)
+    )
+    return len(ours & theirs) / len(ours | theirs)
+
+
+def test_likeness_estimates_the_share_of_common_phrases(spark):
     first, second, third = (prose(800, seed) for seed in range(3))
     pairs = [
         (first, first, 1, 1),
         (None, "", 1, 1),
         (first, f"x{first}", 0.9, 1),
         (first + second, second + first, 0.9, 1),
-        (first + second, third + first, 0.15, 0.55),
+        (first + second, third + first, 0.25, 0.4),
         (first, second, 0, 0.05),
         ("a", "aa", 0, 0),
         (first, None, 0, 0),
     ]
+    sampled, complete = (likeness(fingerprint("a", n), fingerprint("b", n), n) for n in (64, 9999))
     table = small_table(spark, pairs, "a string, b string, low double, high double")
-    for row in table.withColumn("near", likeness(fingerprint("a"), fingerprint("b"))).collect():
-        assert row.low <= row.near <= row.high
+    for a, b, low, high, estimate, exact in table.select("*", sampled, complete).collect():
+        assert low <= exact == exact_likeness(a, b) <= high
+        assert abs(estimate - exact) <= 3 * (exact * (1 - exact) / 64) ** 0.5
 
 
 def test_a_fingerprint_depends_on_its_whole_text_alone(spark):

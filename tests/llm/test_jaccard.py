@@ -3,6 +3,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,7 +14,10 @@ from hazecast.llm import shingles
 from hazecast.llm.components import connected_components
 from hazecast.llm.divide_skip import InvertedLists
 from hazecast.llm.jaccard import jaccard_components, jaccard_links
+from hazecast.llm.queries import near_copy_report
 from hazecast.sources.small import small_table
+from hazecast.sql import sql_for
+from tests.compare import assert_same_rows
 from tests.llm.helpers import documents, in_any_order, prose, rows_of, words
 
 
@@ -84,6 +88,13 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
     assert rows_of(jaccard_components(documents(spark, [(1, None)]))) == [(1, 0, 1)]
 
 
+def test_the_report_equals_its_statement(spark, sample_tables):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_tables}/documents.parquet").create_view("documents")
+        expected = connection.sql(sql_for(near_copy_report)).to_arrow_table()
+    assert_same_rows(near_copy_report(spark, sample_tables), expected)
+
+
 @settings(deadline=None)
 @given(st.lists(st.sets(st.integers(0, 30), min_size=1), min_size=2), st.integers(1, 12))
 def test_divide_skip_finds_exactly_the_members_with_enough_overlap(sets, least):
