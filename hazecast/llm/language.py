@@ -50,10 +50,10 @@ class LanguageFilter:
     ) -> "LanguageFilter":
         """Learn from ``text`` and ``lang``; rows in which either is null are left out.
 
-        About ``sample_documents`` rows per language are used, chosen by a hash of their text. A
-        language gets its ``max_grams`` most frequent n-grams of one to five letters, except those
-        that are over ``dominance`` times as frequent in another, which come from quotations and
-        wrong labels. Without any labelled row, every text is undetermined.
+        About ``sample_documents`` rows per language are used, chosen by a hash of their text, and
+        copies count once. A language gets its ``max_grams`` most frequent n-grams of one to five
+        letters, except those that are over ``dominance`` times as frequent in another, which come
+        from quotations and wrong labels. Without any labelled row, every text is undetermined.
         """
         spark = labelled.sparkSession
         labelled = labelled.select("lang", "text").dropna()
@@ -64,7 +64,7 @@ class LanguageFilter:
         shares = [(lang, bit, sample_documents / size) for bit, (lang, size) in enumerate(sizes)]
         shares = F.broadcast(small_table(spark, shares, "lang string, bit int, share double"))
         is_drawn = F.pmod(F.xxhash64("text"), 2**40) < F.col("share") * 2**40
-        sample = labelled.join(shares, "lang").where(is_drawn)
+        sample = labelled.join(shares, "lang").where(is_drawn).distinct()
 
         slots = np.zeros((-(-len(sizes) // 8), 1 << _SLOT_BITS), np.uint8)
         filled = np.zeros(len(sizes))
@@ -81,6 +81,7 @@ class LanguageFilter:
         """A struct of the best ``lang`` for a whole text and its ``score``, from 0 to 1.
 
         Ties go to the commoner language. A text that is null or has no letter is ``und``, with 0.
+        Nothing but the text is read, so ids, repeated rows and other columns do not matter.
         """
         languages, slots, chance = self.languages, self._slots, self.false_positives
 

@@ -133,7 +133,8 @@ def _variants(segments: DataFrame, texts: DataFrame) -> DataFrame:
 def _index(variants: DataFrame, window: int, size: int) -> DataFrame:
     """The runs of repeated windows in distinct segments, from byte ``first`` up to ``last``."""
     spark = variants.sparkSession
-    folder = scratch_folder(spark).uri()
+    # Tasks reach the shared folder through Arrow, which knows Hadoop's s3a by another name.
+    folder = scratch_folder(spark).uri().replace("s3a://", "s3://", 1)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)

@@ -15,6 +15,7 @@ from hazecast.llm.packing import cut_pieces, pack
 from hazecast.llm.personal_data import redacted
 from hazecast.llm.steps import settle
 from hazecast.llm.tokenizer import Tokenizer
+from hazecast.operators.cleaning import latest
 from hazecast.sources.scratch import temporary_pins
 
 MIN_LANGUAGE_SCORE = 0.3
@@ -38,15 +39,19 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, tables: str)
 def drop_near_copies(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies, in one row.
 
-    A text without words is in no group and stays. Rows without an id go.
+    A text without words, or a row without an id, is in no group and stays.
     """
+    is_copy = (F.min("component_id") < F.col("doc_id")).alias("is_copy")
+    n_rows = F.count("*").alias("n_rows")
     with temporary_pins() as keep:
-        firsts = jaccard_components(documents).where(F.col("doc_id") == F.col("component_id"))
-        firsts = settle(firsts.groupBy("doc_id").count(), keep)
-    kept = documents.select(*DOCUMENT_COLUMNS).join(firsts.hint("shuffle_hash"), "doc_id", "semi")
-    if firsts.where("count > 1").isEmpty():
+        by_id = jaccard_components(documents).groupBy("doc_id").agg(is_copy, n_rows)
+        affected = settle(by_id.where("is_copy OR n_rows > 1"), keep).hint("shuffle_hash")
+    documents = documents.select(*DOCUMENT_COLUMNS)
+    kept, repeated = documents.join(affected, "doc_id", "anti"), affected.where("NOT is_copy")
+    if repeated.isEmpty():
         return kept
-    return kept.groupBy("doc_id").agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    versions = documents.join(repeated, "doc_id", "semi")
+    return kept.unionByName(latest(versions, ["doc_id"], DOCUMENT_COLUMNS))
 
 
 def redact_personal_data(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hazecast.sources.small import small_table
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+SYLLABLES = "ba de ki lo mu na re si".split()
 
 # Names that the operators use for their own working columns and results.
 CLASHING = (
@@ -17,7 +18,7 @@ CLASHING = (
 ).split()
 
 
-def words(count: int, seed: int, syllables: Sequence[str] = "ba de ki lo mu na re si".split()) -> list:
+def words(count: int, seed: int, syllables: Sequence[str] = SYLLABLES) -> list[str]:
     chooser = random.Random(seed)
     return ["".join(chooser.choices(syllables, k=chooser.randint(1, 4))) for _ in range(count)]
 

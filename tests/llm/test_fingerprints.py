@@ -2,12 +2,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from hazecast.llm.fingerprints import fingerprint, likeness, parse
 from hazecast.sources.small import small_table
 from tests.llm.helpers import documents, prose
 
+PARTS = [b"a", b"b", b"ab" * 40, b"a" * 99, bytes(range(256))]
+
 
 def phrases(text: bytes, shift: int = 0) -> set[tuple[int, int, int]]:
     """Name, start and end of each phrase of each level."""
@@ -29,7 +30,7 @@ def test_a_passage_has_the_same_interior_phrases_at_any_offset(shift):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"a", b"b", b"ab" * 40, b"a" * 99, bytes(range(256))]), min_size=1))
+@given(st.lists(st.sampled_from(PARTS), min_size=1))
 def test_every_level_halves_until_one_root_remains(parts):
     text = np.frombuffer(b"".join(parts), np.uint8)
     counts = [len(names) for _, names, _, _ in parse(text, np.zeros(len(text), int))]
@@ -67,7 +68,7 @@ def test_likeness_estimates_the_share_of_common_phrases(spark):
 def test_a_fingerprint_depends_on_its_whole_text_alone(spark):
     long = prose(400_000, 4)
     texts = [None, "", "a", "é𝄞", long, long + "!", *(prose(50, seed) for seed in range(9))]
-    table = documents(spark, enumerate(texts * 2)).select(F.coalesce("text", F.lit("")), fingerprint("text"))
-    pairs = set(map(tuple, table.collect()))
+    table = documents(spark, enumerate(texts * 2)).select("text", fingerprint("text"))
+    pairs = {(text or "", found) for text, found in table.collect()}
     assert len(pairs) == len({found for _, found in pairs}) == len(texts) - 1
     assert documents(spark, []).select(fingerprint("text")).collect() == []

@@ -76,12 +76,14 @@ def test_every_link_between_different_texts_is_found(spark, texts):
     firsts = {text: doc_id for doc_id, text in reversed(texts.items()) if shingle_set(text)}
     distinct = {doc_id: text for text, doc_id in firsts.items()}
     assert rows_of(links) == in_any_order(brute_force_links(distinct, 85, 3))
-    assert all(row.class_id == firsts.get(texts[row.doc_id], row.doc_id) for row in members.collect())
+    for row in members.collect():
+        assert row.class_id == firsts.get(texts[row.doc_id], row.doc_id)
 
 
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     first, second = prose(30, 1), prose(40, 2)
-    rows = [(None, first), (5, first), (5, first), (7, first.upper()), (5, second), (3, second + " x")]
+    rows = [(None, first), (5, first), (5, first), (7, first.upper())]
+    rows += [(5, second), (3, second + " x")]
     wanted = [(None, 26, None), (5, 26, 3), (5, 26, 3), (7, 26, 3), (5, 36, 3), (3, 37, 3)]
     assert rows_of(jaccard_components(documents(spark, rows))) == in_any_order(wanted)
     assert jaccard_components(documents(spark, [])).collect() == []

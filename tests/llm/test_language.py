@@ -26,7 +26,8 @@ def predictions(spark, model, texts):
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(seed, sample(lang, 300, seed), lang) for lang in SYLLABLES for seed in range(12)]
-    rows += [(None, sample("l0", 200, 77), "l3"), (1, None, "xx"), (2, "unlabelled", None), (3, "", "l3")]
+    rows += [(None, sample("l0", 200, 77), "l3"), (1, None, "xx")]
+    rows += [(2, "unlabelled", None), (3, "", "l3")]
     return documents(spark, rows)
 
 

@@ -16,7 +16,8 @@ def sized(spark):
     rows += [(i, prose(20, i), None, "null") for i in range(200, 500)]
     rows += [(500, None, None, "é"), (501, " \t\n", None, "é")]
     rows += [(doc_id, "a\xa0b\x0bc " * 15, None, None) for doc_id in [7, None] * 15]
-    return documents(spark, random.Random(1).sample(rows, len(rows))).withColumn("size", word_count())
+    random.Random(1).shuffle(rows)
+    return documents(spark, rows).withColumn("size", word_count())
 
 
 @pytest.mark.parametrize(

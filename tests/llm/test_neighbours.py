@@ -49,10 +49,11 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
 
 
 def test_odd_vectors_take_no_part(spark):
-    good = [(1, [1e300, 0.0]), (2, [1e-300, 1e-300]), (2, [1e-300, 1e-300]), (3, [-2.0]), (3, [0.0, 1.0])]
+    good = [(1, [1e300, 0.0]), *[(2, [1e-300, 1e-300])] * 2, (3, [-2.0]), (3, [0.0, 1.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = table(spark, [*good, (None, [1.0, 0.0]), *enumerate(odd, 10)])
-    found = sorted(nearest_neighbours(rows, rows.where("vec_id = 1 OR vec_id > 9")).neighbours.collect())
+    search = nearest_neighbours(rows, rows.where("vec_id = 1 OR vec_id > 9"))
+    found = sorted(search.neighbours.collect())
     assert list(map(tuple, found)) == [(1, 1, 2, pytest.approx(0.5**0.5)), (1, 2, 3, 0)]
 
 

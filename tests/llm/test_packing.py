@@ -56,9 +56,10 @@ def test_documents_come_back_out_of_their_sequences(spark):
     rows = [(1, prose(900, 1)), (2, None), (3, ""), (None, "a b"), (5, " a" * 63), (5, " a" * 64)]
     rows += [(6, prose(9, 2))] * 2
     packed = pack(cut_pieces(documents(spark, rows), Tokenizer(spark), 2, 64), 64)
-    ids = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    sequences = assemble_sequences(packed).collect()
+    ids = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in sequences}
     found = [
-        (row.doc_id, row.piece, row.start, ids[row.sequence_id][row.offset :][: row.length].tolist())
+        (row.doc_id, row.piece, row.start, ids[row.sequence_id][row.offset :][: row.length])
         for row in packed.collect()
     ]
     wanted, (_, encode) = [], library_encoder(DEFAULT_TOKENIZER)

@@ -58,7 +58,7 @@ def apply(spark, function, texts):
 
 
 def test_plain_spans_equal_the_definition_on_random_texts(spark):
-    pieces = [*"@@..--+ (é𝄞a7", "255", "0256", "a@b.c", "1.2.3.4", "4111111111111111", " one", "+1555"]
+    pieces = [*"@@..--+ (é𝄞a7", "255", "0256", "a@b.c", "1.2.3.4", "4" + "1" * 15, " one", "+1555"]
     chooser = random.Random(1)
     texts = ["".join(chooser.choices(pieces, k=14)) for _ in range(4000)]
     for text, spans in zip(texts, apply(spark, personal_data_spans, texts)):
@@ -72,8 +72,8 @@ def test_disguises_map_back_to_their_exact_characters(spark):
 
 
 def test_clean_null_empty_and_very_long_texts(spark):
-    long = ["a" * 300_000 + "@", "1" * 300_000, "1 " * 100_000, " at a" * 50_000 + " 1", prose(10**5, 1)]
-    texts = [*CLEAN, None, "", *long]
+    long = ["a" * 300_000 + "@", "1" * 300_000, "1 " * 100_000, " at a" * 50_000 + " 1"]
+    texts = [*CLEAN, None, "", prose(100_000, 1), *long]
     assert apply(spark, personal_data_spans, texts) == [[]] * len(texts)
     assert apply(spark, redacted, texts) == texts
     assert apply(spark, personal_data_spans, []) == []

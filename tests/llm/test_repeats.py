@@ -12,6 +12,8 @@ from hazecast.llm.collection_bwt import longest_repeats
 from hazecast.llm.repeats import remove_repeats
 from tests.llm.helpers import documents, in_any_order, prose
 
+STRINGS = st.lists(st.text("ab\0", min_size=1, max_size=12), min_size=1)
+
 
 def brute_force(rows, width):
     texts = [(text or "").encode() for _, text in rows]
@@ -32,7 +34,7 @@ def assert_like_brute_force(spark, rows, width, **options):
 
 
 @settings(deadline=None, max_examples=40)
-@given(st.lists(st.lists(st.text("ab\0", min_size=1, max_size=12), min_size=1), min_size=1, max_size=3))
+@given(st.lists(STRINGS, min_size=1, max_size=3))
 def test_common_prefixes_equal_those_of_all_suffixes(tmp_path_factory, lists):
     folder = tmp_path_factory.mktemp("rounds")
     lists = [sorted(map(str.encode, strings), key=len, reverse=True) for strings in lists]
@@ -58,7 +60,7 @@ def test_strings_at_the_limit_and_odd_rows(spark):
 def test_hot_anchors_and_texts_longer_than_a_portion(spark, monkeypatch):
     monkeypatch.setattr(repeats, "_PORTION_BYTES", 32)
     chooser, passage = random.Random(1), prose(12, 0)
-    rows = [(i, prose(chooser.randrange(200), i) + passage + prose(9, -i % 40)) for i in range(1, 90)]
+    rows = [(i, prose(chooser.randrange(200), i) + passage + prose(9, i % 40)) for i in range(90)]
     rows += [(i, "".join(chooser.choices(["a" * 9, "ab" * 8, "b"], k=40))) for i in range(100, 130)]
     assert_like_brute_force(spark, rows, 40, max_variants=4)
 

@@ -48,13 +48,15 @@ def test_spliced_chunks_equal_the_whole_encoding(spark, name):
 
 def test_a_seam_inside_a_run_is_not_taken_for_stable(spark):
     tokenizer, text = Tokenizer(spark), "a" * 2000
-    assert tokenizer.chunk(text, 0, 557).seam(557)[1] != tokenizer.chunk(text, 301, 858).seam(557)[1]
+    left, right = tokenizer.chunk(text, 0, 557), tokenizer.chunk(text, 301, 858)
+    assert left.seam(557)[1] != right.seam(557)[1]
 
 
 def test_every_character_is_split_as_by_the_library(spark):
     tokenizer, (_, encode) = Tokenizer(spark), library_encoder(DEFAULT_TOKENIZER)
     for first in [*range(0, 0x3200, 16), *range(0x4E00, 0xD800, 528)]:
-        text = "".join(f"a{c}'s 1{c}1 ?{c}'t {c} \n\n{c}x " for c in map(chr, range(first, first + 16)))
+        characters = map(chr, range(first, first + 16))
+        text = "".join(f"a{c}'s 1{c}1 ?{c}'t {c} \n\n{c}x " for c in characters)
         assert tokenizer.ids(text).tolist() == encode(text)
 
 
