@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from hazecast.catalog import all_jobs
 from hazecast.session import local_session_builder, session_builder
@@ -12,13 +12,11 @@ from hazecast.sources.results import store
 _SHOWN_ROWS = 40
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser whose result holds the chosen ``job``, its arguments and the common options."""
-    parser = argparse.ArgumentParser(
-        prog="hazecast", description="Run one air-quality job on Spark."
-    )
+    parser = argparse.ArgumentParser(prog="hazecast", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -37,9 +35,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run the job named on the command line, by default one of ``all_jobs``."""
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, result, cores, scratch = map(arguments.pop, ("job", "result", "local_cores", "scratch"))
     name = f"hazecast {job.__name__}"
     builder = local_session_builder(name, cores) if cores else session_builder(name)

@@ -27,7 +27,7 @@ def _param(name: str, converter, description: str) -> Param:
     return Param(Params._dummy(), name, description, converter)
 
 
-class _BoosterParams(Params):
+class _Settings(Params):
     """The settings of a ``Booster`` under the same names, and the columns that it reads."""
 
     n_trees = _param("n_trees", TypeConverters.toInt, "trees that one training adds")
@@ -43,7 +43,7 @@ class _BoosterParams(Params):
     def _boost(
         self, dataset: DataFrame, dictionary: Dictionary | None, earlier: Ensemble | None = None
     ) -> "BoostedTreesModel":
-        booster = Booster(**{field.name: self.getOrDefault(field.name) for field in fields(Booster)})
+        booster = Booster(*(self.getOrDefault(field.name) for field in fields(Booster)))
         features, label = tuple(self.getOrDefault("features")), F.col(self.getOrDefault("label"))
         residual = (label - earlier.prediction() if earlier else label).alias("_residual")
         fit = Fit(F.lit(True), booster, features, bool(dictionary), start=0.0 if earlier else None)
@@ -58,7 +58,7 @@ class _BoosterParams(Params):
         return self._copyValues(BoostedTreesModel(ensemble, dictionary))
 
 
-class BoostedTreesRegressor(Estimator, _BoosterParams, DefaultParamsReadable, DefaultParamsWritable):
+class BoostedTreesRegressor(Estimator, _Settings, DefaultParamsReadable, DefaultParamsWritable):
     """Fits ``label`` on plain numeric columns and, optionally, the indicators of a text column."""
 
     def __init__(
@@ -76,7 +76,7 @@ class BoostedTreesRegressor(Estimator, _BoosterParams, DefaultParamsReadable, De
         return self._boost(dataset, Dictionary.fit(dataset, category) if category else None)
 
 
-class BoostedTreesModel(Model, _BoosterParams, MLReadable, MLWritable):
+class BoostedTreesModel(Model, _Settings, MLReadable, MLWritable):
     """Adds ``prediction``. Its trees, dictionary and settings are saved and loaded as one."""
 
     def __init__(self, ensemble: Ensemble | None = None, dictionary: Dictionary | None = None):

@@ -68,7 +68,7 @@ class LagTable:
             *identity, "is_affected", F.struct(*fields, *LAG_COLUMNS).alias("before")
         )
         old, new = F.col("before"), F.col("revised")
-        old_rank, new_rank = (F.struct(*(row[name] for name in self._recency)) for row in (old, new))
+        old_rank, new_rank = (F.struct(*map(row.getField, self._recency)) for row in (old, new))
         is_revised = old.isNull() | (new.isNotNull() & (new_rank >= old_rank))
         merged = before.join(
             values.select(*identity, F.struct(*fields).alias("revised")), identity, "full"
@@ -109,7 +109,8 @@ class LagTable:
 
         Earlier months are read only for districts that have too few rows in those.
         """
-        first_month, months = min(self._day_sizes.parts_of(touched), default=""), self._day_sizes.parts
+        months = self._day_sizes.parts
+        first_month = min(self._day_sizes.parts_of(touched), default="")
         earlier = [month for month in months if month < first_month][:-1]
         firsts = touched.groupBy("district").agg(F.min("day").alias("first_day"))
         recent = self._day_sizes.read(months[len(earlier) :]).join(firsts, "district")

@@ -1,4 +1,4 @@
-"""Exact ranks and order statistics, from counts of distinct values instead of a sort of the rows."""
+"""Exact ranks and order statistics, from counts of distinct values instead of sorted rows."""
 
 from collections.abc import Sequence
 

@@ -165,7 +165,7 @@ class Table:
         name, own = f"{commit['version']:010d}.json", _own_paths[self.path]
         own[name] = ScratchFolder(self.spark, self._commits.path, name)
         self._commits.create_text(name, json.dumps(commit))
-        folders = {f for state in (before, commit) for part in state["parts"].values() for f in part}
+        folders = set(chain(*before["parts"].values(), *commit["parts"].values()))
         needed = {name, f"{before['version']:010d}.json", *(f.split("/")[0] for f in folders)}
         for unused in own.keys() - folders - needed:
             own.pop(unused).remove()

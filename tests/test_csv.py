@@ -184,11 +184,11 @@ def test_a_collection_is_bound_by_header_names(spark, tmp_path):
 
 def test_lines_that_do_not_fit_the_header_are_reported_and_never_shifted(spark, tmp_path):
     bad = ["b,12,5,1000,7,x,3", "c,12", 'd"d,12,1000,7,x,3']
-    header = "District,Temperature(Celsius),AtmosphericPressure(Millibars),PM2_5(ug/m3),Note,PM1 (ug)"
+    header = "District,Temperature(Celsius),AtmosphericPressure(Millibars),PM2_5(ug/m3),Note,PM 1"
     (tmp_path / "one.csv").write_text("\n".join([header, "a,12,1000,7,x,3", *bad, '"NA",,,8,4,4']))
     rows = read_collection(spark, str(tmp_path)).orderBy("row_id")
-    assert [name for name in rows.columns if name.startswith("extra")] == ["extra_pm1_ug"]
-    assert rows.select("district", "pm25", "extra_pm1_ug", "bad_line").collect() == [
+    assert [name for name in rows.columns if name.startswith("extra")] == ["extra_pm_1"]
+    assert rows.select("district", "pm25", "extra_pm_1", "bad_line").collect() == [
         ("a", 7, 3, None),
         *((None, None, None, line) for line in bad),
         ("NA", 8, 4, None),
@@ -281,9 +281,10 @@ def test_chosen_models_learn_from_extra_columns(spark, sample_tables, tmp_path):
         "mean": {"family": "histogram", "n_trees": 0},
         "stumps": {"family": "forest", "n_trees": 2, "max_depth": 1},
     }
-    report = studies.compare_chosen_models(spark, f"{tmp_path}/csv", str(tmp_path), json.dumps(models))
+    folders = f"{tmp_path}/csv", str(tmp_path)
+    report = studies.compare_chosen_models(spark, *folders, json.dumps(models))
     rows = report.orderBy("model_rank").collect()
-    assert [(row.model, row.n_features) for row in rows] == [("quick", 19), ("stumps", 19), ("mean", 19)]
+    assert [row[:2] for row in rows] == [("quick", 19), ("stumps", 19), ("mean", 19)]
     sizes = expected_examples(sample_tables).query("humidity <= 80").groupby("district").size()
     n_train = (sizes * 0.7).astype(int).sum()
     assert {(row.n_train, row.n_test) for row in rows} == {(n_train, sizes.sum() - n_train)}

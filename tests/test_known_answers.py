@@ -37,8 +37,8 @@ def test_hourly_gaps(run):
 
 
 def test_gaps_of_six_hours_are_filled_and_longer_ones_are_not(run):
-    times = list(map(hours, [0, 0.5, 7, 15]))
-    rows = run(collection.hourly_gap_fill, air_readings=readings(obs_ts=times, pm25=[7, math.nan, 21, 0]))
+    sparse = readings(obs_ts=list(map(hours, [0, 0.5, 7, 15])), pm25=[7, math.nan, 21, 0])
+    rows = run(collection.hourly_gap_fill, air_readings=sparse)
     assert [row.pm25 for row in rows] == pytest.approx([7, 9, 11, 13, 15, 17, 19, 21, 0])
     assert [row[-2:] for row in rows] == [(2, 0), *[(0, 11)] * 6, (1, 0), (1, 0)]
 
@@ -67,7 +67,8 @@ def test_split_overlap(run):
 
 def test_rank_correlations(run):
     rows = readings(pm10=[1, 2, 3, 1e9], co=[9, 4, 1, -999], o3=[5, 5, 6, 6], no2=[1, 3, 2, 4])
-    found = {row.feature: row.spearman for row in run(exploration.rank_correlations, air_readings=rows)}
+    report = run(exploration.rank_correlations, air_readings=rows)
+    found = {row.feature: row.spearman for row in report}
     expected = dict.fromkeys(found) | {"pm10": 1, "co": -1, "o3": 0.8**0.5, "no2": 0.8}
     assert found == pytest.approx(expected)
 

@@ -187,7 +187,7 @@ def test_day_ahead_examples_look_24_hours_on(spark, odd_tables, monkeypatch):
 
 
 def test_the_day_ahead_model_beats_the_mean_on_a_daily_cycle(spark, tmp_path):
-    levels = 30 + 20 * np.sin(np.arange(900) * np.pi / 12) + np.random.default_rng(1).normal(size=900)
+    levels = np.random.default_rng(1).normal(30 + 20 * np.sin(np.arange(900) * np.pi / 12))
     cycle = [row | {"pm25": level} for row, level in zip(ramp(900), levels)]
     rows = training.day_ahead_model(spark, write_tables(tmp_path, air_readings=cycle)).toPandas()
     assert rmse(rows.forecast - rows.actual) < 0.2 * rmse(rows.actual - levels.mean())
@@ -202,7 +202,7 @@ def test_continued_training_keeps_the_saved_trees(spark, sample_tables, train, t
     assert continued[trains].mean() == pytest.approx(0.95**50 * saved[trains].mean(), abs=1e-6)
     assert rmse(continued[trains]) < rmse(saved[trains])
     assert rmse(continued[~trains]) < 0.6 * rmse(test.pm25 - train.pm25.mean())
-    first, second = (load_model(spark, f"{tmp_path}/{name}") for name in ("model", "continued_model"))
+    first, second = (load_model(spark, tmp_path / name) for name in ("model", "continued_model"))
     assert (second.trees[:50], second.base, len(second.trees)) == (first.trees, first.base, 100)
 
 

@@ -182,7 +182,7 @@ def test_partial_dependence_equals_scoring_every_row_again(spark, odd_tables, od
     assert len({row[:3] for row in rows}) == len(odd_models) * 12 * 9
     for row in rows[::4]:
         model, rank = odd_models[row.model_name], math.ceil(row.decile * len(examples) / 10)
-        assert (row.n_rows, row.feature_value) == (len(examples), sorted(examples[row.feature])[rank - 1])
+        assert row[3:5] == (len(examples), sorted(examples[row.feature])[rank - 1])
         changed = examples.assign(**{row.feature: row.feature_value})
         records = zip(changed[list(BASE_FEATURES)].to_dict("records"), examples.district)
         scores = [predict(model, values | indicators(model, name)) for values, name in records]
