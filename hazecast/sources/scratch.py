@@ -18,12 +18,13 @@ _scoped_pins: ContextVar[list[ScratchFolder] | None] = ContextVar("scoped_pins",
 def shared_folder(spark: SparkSession) -> str:
     """This library's corner of ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out and name a folder in ``LOCAL_FOLDER_VARIABLE``.
+    Only a local session may leave the setting out. It then uses the folder that the environment
+    names in ``LOCAL_FOLDER_VARIABLE``, or else its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder and context.master.partition("[")[0] == "local":
-        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     if not folder:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{folder.rstrip('/')}/hazecast"
