@@ -122,9 +122,11 @@ def _variants(segments: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = F.collect_list(F.struct(*_VARIANT, "copies", "siblings", "start", "length"))
     by_text = variants.join(settle(siblings), "anchor").groupBy(*_TEXT).agg(wanted.alias("wanted"))
     text = F.substr("text", (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
+    # Naming the text here makes Spark load it once, instead of copying it for every segment.
+    each_wanted = F.inline(F.when(F.length("text") > 0, F.col("wanted")))
     return settle(
         texts.join(settle(by_text).hint("shuffle_hash"), _TEXT)
-        .select("text", F.inline("wanted"))
+        .select("text", each_wanted)
         .select(*_VARIANT, "copies", "siblings", "length", text.alias("text"))
         .distinct()
     )
