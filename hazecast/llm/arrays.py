@@ -82,7 +82,7 @@ def blocks_with_visitors(
     """
     members = None
     for batch in batches:
-        starts = np.flatnonzero(changes(batch["block"].to_numpy()))
+        starts = np.flatnonzero(changes(np.asarray(batch["block"])))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             rows = batch[start:end]
             count = rows[is_visitor].false_count

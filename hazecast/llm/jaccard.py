@@ -24,10 +24,12 @@ from hazecast.llm.corpus import whole_text
 from hazecast.llm.divide_skip import find_links
 from hazecast.llm.shingles import measure_sets, shared_shingles
 from hazecast.llm.steps import range_sort, settle
+from hazecast.operators.joins import lookup_dimension
 
 BLOCK_TEXTS = 128
 
 _BLOCK_SHINGLES = 1 << 20
+_VISITORS_PER_LANE = 128
 _ROUND_GROWTH = 64
 _LINKS_PER_BATCH = 10_000
 
@@ -133,19 +135,31 @@ def _search(nodes: DataFrame, is_member: Column, limit: Fraction, every_link: bo
         while found := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(found)
 
-    visits = _visits(nodes, is_member, limit)
-    visitors = nodes.drop("block").join(visits, "doc_id").withColumn("is_visitor", F.lit(True))
     return settle(
-        nodes.where(is_member)
-        .withColumn("is_visitor", F.lit(False))
-        .unionByName(visitors)
-        .select("block", "is_visitor", "label", "size", "shingles")
+        _in_lanes(nodes, is_member, settle(_visits(nodes, is_member, limit)))
         .repartition("block")
         .sortWithinPartitions("block", "is_visitor", "label")
         .mapInArrow(search, "node bigint, parent bigint, similarity double")
     )
 
 
+def _in_lanes(nodes: DataFrame, is_member: Column, visits: DataFrame) -> DataFrame:
+    """Each block's members and visitors. A block with many visitors is copied to share them out."""
+    counts = visits.groupBy("block").count().where(F.col("count") > _VISITORS_PER_LANE)
+    lanes = F.ceil(F.col("count") / _VISITORS_PER_LANE)
+    crowded = settle(counts.withColumn("lanes", lanes))
+
+    def dealt(rows: DataFrame, lane: Column, is_visitor: bool) -> DataFrame:
+        rows = lookup_dimension(rows, crowded, ["block"], "left", size="count").fillna({"lanes": 1})
+        block = F.concat_ws("/", "block", "lane").alias("block")
+        flag = F.lit(is_visitor).alias("is_visitor")
+        return rows.withColumn("lane", lane).select(block, flag, "label", "size", "shingles")
+
+    members = dealt(nodes.where(is_member), F.explode(F.sequence(F.lit(1), "lanes")), False)
+    visitors = nodes.drop("block").join(visits, "doc_id")
+    return members.union(dealt(visitors, F.pmod(F.xxhash64("doc_id"), "lanes") + 1, True))
+
+
 def _block_links(
     rows: pa.RecordBatch, n_members: int, threshold: Fraction, every_link: bool
 ) -> list[dict]:

@@ -144,12 +144,14 @@ def _invert(
         return _sets_by_text(_unpacked(bucket, _SHARED), least)
 
     def schema(fields: dict) -> str:
-        return ", ".join(["bucket bigint", *(f"{name} binary" for name in fields)])
+        return ", ".join(["bucket int", *(f"{name} binary" for name in fields)])
 
     return (
         texts.mapInArrow(post, schema(_POSTING))
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(count, schema(_SHARED))
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(collect, "doc_id long, size long, commonness double, shingles array<long>")
     )
@@ -216,7 +218,7 @@ def _packed(fields: dict, names: dict, buckets: np.ndarray) -> pa.RecordBatch:
     starts = np.flatnonzero(changes(buckets[order]))
     bounds = np.append(starts, len(order))
     columns = {name: byte_strings(fields[name][order], bounds) for name in names}
-    return pa.record_batch({"bucket": buckets[order[starts]], **columns})
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), **columns})
 
 
 def _unpacked(bucket: pa.Table, types: dict) -> dict:

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazecast.llm import shingles
+from hazecast.llm import jaccard, shingles
 from hazecast.llm.components import connected_components
 from hazecast.llm.divide_skip import InvertedLists
 from hazecast.llm.jaccard import jaccard_components, jaccard_links
@@ -64,6 +64,7 @@ def test_components_equal_brute_force(spark, texts, is_large, monkeypatch):
     if is_large:
         monkeypatch.setattr(shingles, "_COMMON_COUNT", 20)
         monkeypatch.setattr(shingles, "_MAX_COMMON", 60)
+        monkeypatch.setattr(jaccard, "_VISITORS_PER_LANE", 9)
     labels = smallest_reachable(texts, [link[:2] for link in brute_force_links(texts)])
     assert 50 < max(Counter(labels.values()).values()) < 150
     result = jaccard_components(documents(spark, texts.items()), block_texts=1 if is_large else 16)
