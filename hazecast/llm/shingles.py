@@ -100,7 +100,7 @@ def shared_shingles(
     def sieve(shingles: np.ndarray) -> tuple[np.ndarray, int]:
         # A shingle that every text is given brings back even those that need to share nothing.
         part = np.append(shingles[: shingles.searchsorted(bound)], _UNIVERSAL)
-        return part, len(part) - len(shingles) + math.ceil(len(shingles) * threshold)
+        return part, max(1, len(part) - len(shingles) + math.ceil(len(shingles) * threshold))
 
     def postings(rows: DataFrame) -> int:
         return rows.agg(F.sum("size")).first()[0] or 0
