@@ -2,7 +2,8 @@
 
 A result is written under a hidden name and renamed once it is complete, so readers never see half
 of one and a stopped job can be started again. Nothing from an earlier run is removed: the result
-that a rerun replaces stays beside it, as ``_<name>.before-<random>``, until its owner clears it.
+that a rerun replaces stays beside it as ``_<name>.before-<random>``, and a stopped write as
+``_<name>.draft-<random>``, until their owner clears them.
 """
 
 import uuid

@@ -1,5 +1,6 @@
 """The training jobs: the rows that they use, their held-out accuracy and what they store."""
 
+import inspect
 from datetime import timedelta
 
 import numpy as np
@@ -28,6 +29,29 @@ def test(examples):
     return examples[examples.split == "test"]
 
 
+def running(*jobs):
+    """Mark a test as one of the ``result`` of each of these jobs on the sample tables."""
+    return pytest.mark.parametrize("job", jobs)
+
+
+@pytest.fixture
+def output(tmp_path_factory, job):
+    return tmp_path_factory.getbasetemp() / job.__name__
+
+
+@pytest.fixture
+def result(request, spark, sample_tables, started_cases, job, output):
+    """The job's result. The first test starts the jobs of all, since they mostly wait."""
+    pool, futures = started_cases
+    for case in request.session.items:
+        if case.module is request.module and "job" in case.fixturenames and case not in futures:
+            other = case.callspec.params["job"]
+            stores = "output" in inspect.signature(other).parameters
+            options = {"output": str(output.with_name(other.__name__))} if stores else {}
+            futures[case] = pool.submit(other, spark, sample_tables, **options)
+    return futures[request.node].result()
+
+
 def rmse(errors):
     return np.sqrt(np.mean(np.square(errors)))
 
@@ -38,15 +62,13 @@ def assert_beats_the_mean(row, train, test, ratio=0.6):
     assert row.mae <= row.rmse <= ratio * row.baseline_rmse
 
 
-@pytest.mark.parametrize(
-    "job", [training.boost_histogram, training.boost_regularized, training.boost_symmetric]
-)
-def test_boosters_score_every_example(spark, sample_tables, tmp_path, examples, train, test, job):
-    scored = job(spark, sample_tables, str(tmp_path)).toPandas().set_index("reading_id")
+@running(training.boost_histogram, training.boost_regularized, training.boost_symmetric)
+def test_boosters_score_every_example(spark, result, output, examples, train, test):
+    scored = result.toPandas().set_index("reading_id")
     assert scored.split.to_dict() == examples.set_index("reading_id").split.to_dict()
     held_out = scored[scored.split == "test"]
     assert rmse(held_out.prediction - held_out.pm25) <= 0.6 * rmse(test.pm25 - train.pm25.mean())
-    model = load_model(spark, f"{tmp_path}/model")
+    model = load_model(spark, f"{output}/model")
     assert model.base == pytest.approx(train.pm25.mean())
     assert [sum(tree.leaf_rows) for tree in model.trees] == [len(train)] * 50
 
@@ -62,51 +84,57 @@ def test_a_later_run_scores_from_the_saved_files(spark, odd_tables, tmp_path):
     assert load_dictionary(spark, f"{tmp_path}/model").size == scored.district.nunique()
 
 
-def test_the_forest_stays_within_the_training_range(spark, sample_tables, train, test):
-    scored = baselines.forest_model(spark, sample_tables).toPandas()
+@running(baselines.forest_model)
+def test_the_forest_stays_within_the_training_range(result, train, test):
+    scored = result.toPandas()
     assert sorted(scored.reading_id) == sorted(test.reading_id)
     assert scored.prediction.between(train.pm25.min(), train.pm25.max()).all()
     assert rmse(scored.prediction - scored.pm25) <= 0.6 * rmse(test.pm25 - train.pm25.mean())
 
 
-def test_importance_goes_to_the_last_hour_and_to_pm10(spark, sample_tables):
-    report = training.boost_feature_importance(spark, sample_tables).toPandas().set_index("feature")
+@running(training.boost_feature_importance)
+def test_importance_goes_to_the_last_hour_and_to_pm10(result):
+    report = result.toPandas().set_index("feature")
     assert list(report.index) == list(LABEL_FEATURES)
     assert 50 <= report.n_splits.sum() <= 350
     assert report.gain_share.sum() == pytest.approx(1)
     assert report.gain_share[["pm25_lag_1", "pm10"]].sum() > 0.7
 
 
-def test_both_encodings_use_one_split(spark, sample_tables, tmp_path, examples, train, test):
-    rows = experiments.encoding_comparison_job(spark, sample_tables, str(tmp_path)).collect()
+@running(experiments.encoding_comparison_job)
+def test_both_encodings_use_one_split(spark, result, output, examples, train, test):
+    rows = result.collect()
     widths = {"onehot": 17 + examples.district.nunique(), "label": 18}
     assert {row.encoding: row.n_features for row in rows} == widths
     for row in rows:
         assert_beats_the_mean(row, train, test)
         assert row.r2 == pytest.approx(1 - row.rmse**2 / test.pm25.var(ddof=0))
-    stored = spark.read.parquet(f"{tmp_path}/comparison").collect()
+    stored = spark.read.parquet(f"{output}/comparison").collect()
     assert {row.rmse for row in stored} == {round(row.rmse, 2) for row in rows}
 
 
-def test_features_are_selected_on_training_rows(spark, sample_tables, train, test):
+@running(experiments.correlation_feature_selection)
+def test_features_are_selected_on_training_rows(result, train, test):
     strength = train[list(BASE_FEATURES)].corrwith(train.pm25).abs()
     ranked = list(strength.sort_values(ascending=False).index)
-    rows = experiments.correlation_feature_selection(spark, sample_tables).collect()
+    rows = result.collect()
     assert {row.n_features: row.features.split(",") for row in rows} == {8: ranked[:8], 17: ranked}
     for row in rows:
         assert_beats_the_mean(row, train, test)
 
 
-def test_the_lags_and_pollutants_matter_most(spark, sample_tables, train, test):
-    rows = experiments.feature_group_ablation(spark, sample_tables).orderBy("rmse").collect()
+@running(experiments.feature_group_ablation)
+def test_the_lags_and_pollutants_matter_most(result, train, test):
+    rows = result.orderBy("rmse").collect()
     assert {row.left_out for row in rows[:3]} == {"nothing", "weather", "calendar"}
     assert {row.left_out for row in rows[3:]} == {"lags", "pollutants"}
     for row in rows:
         assert_beats_the_mean(row, train, test)
 
 
-def test_backtest_periods_follow_each_other(spark, sample_tables, examples):
-    rows = experiments.rolling_origin_backtest(spark, sample_tables).collect()
+@running(experiments.rolling_origin_backtest)
+def test_backtest_periods_follow_each_other(result, examples):
+    rows = result.collect()
     assert [row.train_percent for row in rows] == [70, 80, 90]
     for row in rows:
         past = examples.row_num <= examples.n_rows * row.train_percent // 100
@@ -114,8 +142,9 @@ def test_backtest_periods_follow_each_other(spark, sample_tables, examples):
         assert_beats_the_mean(row, examples[past], examples[reached & ~past], 0.7)
 
 
-def test_held_out_districts_never_train(spark, sample_tables, examples):
-    rows = experiments.held_out_district_validation(spark, sample_tables).collect()
+@running(experiments.held_out_district_validation)
+def test_held_out_districts_never_train(result, examples):
+    rows = result.collect()
     assert [row.fold for row in rows] == [0, 1, 2]
     for row in rows:
         districts = sorted(set(examples.district))[row.fold :: 3]
@@ -124,11 +153,11 @@ def test_held_out_districts_never_train(spark, sample_tables, examples):
         assert_beats_the_mean(row, examples[~held_out], examples[held_out], 0.7)
 
 
-def test_training_stops_at_the_first_stalled_tree(spark, sample_tables, tmp_path, train, test):
-    (row,) = experiments.boost_early_stopping(spark, sample_tables, str(tmp_path)).collect()
-    curve = [
-        value for _, value in sorted(spark.read.parquet(f"{tmp_path}/validation_curve").collect())
-    ]
+@running(experiments.boost_early_stopping)
+def test_training_stops_at_the_first_stalled_tree(spark, result, output, train, test):
+    (row,) = result.collect()
+    stored = spark.read.parquet(f"{output}/validation_curve")
+    curve = [value for _, value in sorted(stored.collect())]
     stalled = [n for n in range(5, len(curve)) if curve[n] > 0.99 * curve[n - 5]]
     assert stalled == [row.n_trees] == [len(curve) - 1]
     assert (row.validation_rmse, row.earlier_validation_rmse) == (curve[-1], curve[-6])
@@ -138,12 +167,13 @@ def test_training_stops_at_the_first_stalled_tree(spark, sample_tables, tmp_path
     assert row.rmse <= 0.6 * row.baseline_rmse
 
 
-def test_only_the_winning_settings_are_tested(spark, sample_tables, tmp_path, train, test):
-    rows = experiments.hyperparameter_search(spark, sample_tables, str(tmp_path)).collect()
+@running(experiments.hyperparameter_search)
+def test_only_the_winning_settings_are_tested(spark, result, output, train, test):
+    rows = result.collect()
     winner, *others = sorted(rows, key=lambda row: row.validation_rmse)
     assert {row[:2] for row in rows} == {(3, 0.05), (3, 0.1), (5, 0.05), (5, 0.1)}
     assert [(row.choice_rank, row.rmse) for row in others] == [(2, None), (3, None), (4, None)]
-    model = load_model(spark, f"{tmp_path}/model")
+    model = load_model(spark, f"{output}/model")
     validation = train[train.row_num > train.split_point * 4 // 5]
     for period, reported in ((validation, winner.validation_rmse), (test, winner.rmse)):
         errors = [predict(model, row) - row["pm25"] for row in period.to_dict("records")]
@@ -193,8 +223,9 @@ def test_the_day_ahead_model_beats_the_mean_on_a_daily_cycle(spark, tmp_path):
     assert rmse(rows.forecast - rows.actual) < 0.2 * rmse(rows.actual - levels.mean())
 
 
-def test_continued_training_keeps_the_saved_trees(spark, sample_tables, train, test, tmp_path):
-    rows = training.continue_training_job(spark, sample_tables, str(tmp_path)).toPandas()
+@running(training.continue_training_job)
+def test_continued_training_keeps_the_saved_trees(spark, result, output, train, test):
+    rows = result.toPandas()
     saved, continued = (rows.pm25 - rows[f"{name}_prediction"] for name in ("saved", "continued"))
     trains, is_early = rows.split != "test", train.row_num <= train.split_point * 4 // 5
     assert set(rows.reading_id[rows.split == "early"]) == set(train.reading_id[is_early])
@@ -202,12 +233,21 @@ def test_continued_training_keeps_the_saved_trees(spark, sample_tables, train, t
     assert continued[trains].mean() == pytest.approx(0.95**50 * saved[trains].mean(), abs=1e-6)
     assert rmse(continued[trains]) < rmse(saved[trains])
     assert rmse(continued[~trains]) < 0.6 * rmse(test.pm25 - train.pm25.mean())
-    first, second = (load_model(spark, tmp_path / name) for name in ("model", "continued_model"))
+    first, second = (load_model(spark, output / name) for name in ("model", "continued_model"))
     assert (second.trees[:50], second.base, len(second.trees)) == (first.trees, first.base, 100)
 
 
-def test_intervals_are_as_wide_as_the_validation_errors(spark, sample_tables, test, tmp_path):
-    rows = training.prediction_intervals(spark, sample_tables, str(tmp_path)).toPandas()
+def test_a_later_run_trains_further_with_changed_settings(spark, odd_tables, tmp_path):
+    training.train_model(spark, odd_tables, f"{tmp_path}/a", "symmetric", n_trees=2, max_depth=2)
+    training.train_model_further(spark, odd_tables, f"{tmp_path}/a/model", f"{tmp_path}/b", 1)
+    first, second = (load_model(spark, f"{tmp_path}/{run}/model") for run in "ab")
+    *kept, added = second.trees
+    assert tuple(kept) == first.trees and len(set(added.thresholds[1:])) == 1
+
+
+@running(training.prediction_intervals)
+def test_intervals_are_as_wide_as_the_validation_errors(spark, result, output, test):
+    rows = result.toPandas()
     errors = (rows.pm25 - rows.prediction).abs()
     validation = sorted(errors[rows.split == "validation"])
     width = validation[-(-9 * (len(validation) + 1) // 10) - 1]
@@ -216,17 +256,18 @@ def test_intervals_are_as_wide_as_the_validation_errors(spark, sample_tables, te
     assert (rows.covered == (errors <= width)).all()
     shares = rows.groupby("split").covered.mean()
     np.testing.assert_allclose(rows.coverage, shares[rows.split])
-    report = spark.read.parquet(f"{tmp_path}/coverage").where("split = 'test'").first()
+    report = spark.read.parquet(f"{output}/coverage").where("split = 'test'").first()
     assert report[1:] == pytest.approx((width, shares["test"])) and 0.7 < report.coverage < 0.99
 
 
-def test_both_kinds_of_lags_are_compared_on_the_same_rows(spark, sample_tables, examples):
+@running(experiments.lag_kind_comparison)
+def test_both_kinds_of_lags_are_compared_on_the_same_rows(sample_tables, result, examples):
     clock = run_sql(sql_for(features.clock_lag_features), sample_tables).to_pandas().dropna()
     both = examples.merge(clock).sort_values(["obs_ts", "reading_id"])
     series = both.groupby("district").pm25
     trains = series.cumcount() < (series.transform("size") * 0.7).astype(int)
     differs = np.any([both[f"pm25_lag_{k}"] != both[f"pm25_lag_{k}h"] for k in (1, 6, 24)], axis=0)
-    rows = {row[:2]: row for row in experiments.lag_kind_comparison(spark, sample_tables).collect()}
+    rows = {row[:2]: row for row in result.collect()}
     for kind in ("row", "clock"):
         assert_beats_the_mean(rows[kind, "all"], both[trains], both[~trains])
         assert_beats_the_mean(rows[kind, "differing"], both[trains], both[~trains & differs])
