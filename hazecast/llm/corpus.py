@@ -9,10 +9,21 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SMALL_BYTES_PER_CORE = 4 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python 4 MB at a time, unless it has a setting of its own.
+
+    Spark's default of 64 MB is copied several times per core, all of it outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The table ``documents``. One too small to give each core a file split is dealt out anew."""
+    use_small_batches(spark)
     documents = spark.read.parquet(input_path(tables, "documents"))
     cores = spark.sparkContext.defaultParallelism
     size = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

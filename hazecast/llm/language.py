@@ -142,8 +142,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for bit in batch["bit"].unique():
             texts = batch["text"].filter(pc.equal(batch["bit"], bit))
-            for rows in text_portions(texts, 16 * _PORTION_CHARS):
-                for _, grams in _grams(texts[rows], letters, 32 * _PORTION_CHARS):
+            for rows in text_portions(texts, 8 * _PORTION_CHARS):
+                for _, grams in _grams(texts[rows], letters, 16 * _PORTION_CHARS):
                     grams, counts = np.unique(grams.view(np.int64), return_counts=True)
                     columns = {"bit": pa.repeat(bit, len(grams)), "gram": grams, "count": counts}
                     yield pa.record_batch(columns)

@@ -7,7 +7,7 @@ All but the last return the columns of ``documents`` and no others. Empty input
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.corpus import DOCUMENT_COLUMNS
+from hazecast.llm.corpus import DOCUMENT_COLUMNS, use_small_batches
 from hazecast.llm.jaccard import jaccard_components
 from hazecast.llm.language import UNDETERMINED, LanguageFilter
 from hazecast.llm.mixing import plan_mixture, repeat_documents, word_count
@@ -28,6 +28,7 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, tables: str)
 
     Texts that are null, have no letter, or score under ``MIN_LANGUAGE_SCORE`` go.
     """
+    use_small_batches(spark)
     documents = documents.select(*DOCUMENT_COLUMNS)
     best, found = LanguageFilter.fit(documents).predict("text"), F.col("found")
     is_known = (found.lang != UNDETERMINED) & (found.score >= MIN_LANGUAGE_SCORE)
@@ -41,6 +42,7 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, tables: str) ->
 
     A text without words, or a row without an id, is in no group and stays.
     """
+    use_small_batches(spark)
     is_copy = (F.min("component_id") < F.col("doc_id")).alias("is_copy")
     n_rows = F.count("*").alias("n_rows")
     with temporary_pins() as keep:
@@ -56,6 +58,7 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, tables: str) ->
 
 def redact_personal_data(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Replace plain and disguised identifiers by placeholders. Every row stays."""
+    use_small_batches(spark)
     return _recounted(documents.select(*DOCUMENT_COLUMNS).withColumn("text", redacted("text")))
 
 
@@ -70,6 +73,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, tables: str) -> DataF
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """One row per piece of a document: where it lies in which sequence, and its ids' CRC-32."""
+    use_small_batches(spark)
     pieces = cut_pieces(documents, Tokenizer(spark), END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

@@ -77,23 +77,24 @@ class Tokenizer:
             if not isinstance(library.model, tokenizers.models.BPE):
                 raise ValueError(f"{path} is not a byte-pair tokenizer")
             ranked = _ranked_twin(library)
-        self._engines = spark.sparkContext.broadcast((library, *ranked))
+        # A worker loads each of the two only once a text needs it.
+        self._library, self._twin = map(spark.sparkContext.broadcast, (library, ranked))
 
     def ids(self, text: str, size: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> np.ndarray:
         """The ids of a whole text; a long one is encoded in chunks of ``size`` characters."""
         if len(text) <= size + overlap and self._suits_twin(text):
-            return self._engines.value[1].encode_to_numpy(text, disallowed_special=())
+            return self._twin.value[0].encode_to_numpy(text, disallowed_special=())
         return np.concatenate(list(self._splice(text, size, overlap)))
 
     def chunk(self, text: str, start: int, end: int) -> Chunk:
         """Encode a part of a text on its own. A token's offset is that of its first character."""
-        library, twin, characters, is_partial = self._engines.value
+        twin, characters, is_partial = self._twin.value
         part = text[start:end]
         if self._suits_twin(part):
             ids = twin.encode_to_numpy(part, disallowed_special=())
             offsets = np.cumsum(characters[ids]) - characters[ids] - is_partial[ids]
             words = np.zeros(len(ids))
-        elif isinstance(library, tokenizers.Tokenizer):
+        elif isinstance(library := self._library.value, tokenizers.Tokenizer):
             found = library.encode(part, add_special_tokens=False)
             ids, offsets, words = found.ids, [first for first, _ in found.offsets], found.word_ids
         else:
@@ -118,7 +119,7 @@ class Tokenizer:
 
     def _suits_twin(self, text: str) -> bool:
         """Special tokens, characters of disputed class and endless runs need the library."""
-        if self._engines.value[1] is None or re.search(_RECENT_OR_RARE, text):
+        if self._twin.value[0] is None or re.search(_RECENT_OR_RARE, text):
             return False
         parts = (text[end - _LONG_RUN : end] for end in range(_LONG_RUN, len(text), _LONG_RUN))
         has_run = any(" " not in part or part.isspace() for part in parts)
