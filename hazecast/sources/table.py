@@ -163,8 +163,9 @@ class Table:
     def _commit(self, before: dict, commit: dict) -> None:
         """Publish a version, and retire what neither it nor its predecessor needs."""
         name, own = f"{commit['version']:010d}.json", _own_paths[self.path]
-        own[name] = ScratchFolder(self.spark, self._commits.path, name)
+        file = ScratchFolder(self.spark, self._commits.path, name)
         self._commits.create_text(name, json.dumps(commit))
+        own[name] = file
         folders = set(chain(*before["parts"].values(), *commit["parts"].values()))
         needed = {name, f"{before['version']:010d}.json", *(f.split("/")[0] for f in folders)}
         for unused in own.keys() - folders - needed:
