@@ -17,12 +17,13 @@ _ROW_BITS = 33
 def settle(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = pin) -> DataFrame:
     """Pin rows, and free the shuffle files that led to them, which nothing will read again."""
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
+    if conf.get(_SHUFFLE_CLEANUP) == "true":
+        return store(rows)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         return store(rows)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def range_sort(rows: DataFrame, *order: Column | str) -> DataFrame:
