@@ -52,16 +52,16 @@ def test_every_decision_takes_effect(run):
     known, unique, private, mixed, packed = run(ROWS)
     assert Counter(row.doc_id for row in known) == Counter(row[0] for row in ROWS[:-4])
     assert {row.lang for row in known if row.doc_id in (60, 61)} == {"aa"}
-    assert sorted(row.doc_id for row in unique) == list(range(62))
+    assert Counter(row.doc_id for row in unique) == Counter([*range(62), None])
     (changed,) = set(private) - set(unique)
-    assert (changed.text, len(private)) == (f"{prose(99, 61)} <EMAIL>", 62)
+    assert (changed.text, len(private)) == (f"{prose(99, 61)} <EMAIL>", 63)
 
     sizes, copies = Counter(), Counter(row.doc_id for row in mixed)
     for row in mixed:
         assert row.n_chars == len(row.text)
         sizes[row.source] += len(row.text.split())
-    assert sizes == {"big": int(10_100 * 1.5 * 3 / 4), None: int(10_100 * 1.5 / 4)}
-    assert max(copies.values()) == 2 and len(copies) < 62
+    assert sizes == {"big": int(10_150 * 1.5 * 3 / 4), None: int(10_150 * 1.5 / 4)}
+    assert max(copies.values()) == 2 and len(copies) < 63
 
     _, encode = library_encoder(DEFAULT_TOKENIZER)
     n_tokens = sum(len(encode(row.text)) + 1 for row in mixed)
