@@ -55,19 +55,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Place rows of a given ``length`` in few sequences of at most ``capacity``.
 
     Returns all rows and columns, with ``sequence_id`` and a gapless ``offset`` added or replaced.
-    Repeated rows are placed separately, and ties are broken by a hash of the row. A length that
-    is null, below 1 or above the capacity is an error.
+    Repeated rows are placed separately, and ties are broken by a hash of the row. A row whose
+    length is null or 0 takes no room, and gets null in both. A length that is negative or above
+    the capacity is an error.
     """
     numbered = settle(
         pieces.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row"))
     )
     length = F.col("row.length").cast("int")
     length = F.when(length.between(1, capacity), length).otherwise(
-        F.raise_error(F.lit(f"lengths must be from 1 to {capacity}"))
+        F.raise_error(F.lit(f"lengths must be from 0 to {capacity}"))
     )
     # A group of pieces either waits for a place or is an open sequence. No two pieces of over half
     # the capacity fit together, so each of those opens one.
-    groups = numbered.select(
+    groups = numbered.where(F.col("row.length") != 0).select(
         "id",
         F.xxhash64("row").alias("tie"),
         length.alias("length"),
@@ -89,7 +90,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     placed = _placements(reduce(DataFrame.unionByName, sequences, groups))
     others = F.col("row").dropFields("sequence_id", "offset")
     return (
-        numbered.join(placed, "id")
+        numbered.join(placed, "id", "left")
         .select(others.alias("row"), "sequence_id", "offset")
         .select("row.*", "sequence_id", "offset")
     )

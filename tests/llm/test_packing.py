@@ -70,7 +70,14 @@ def test_documents_come_back_out_of_their_sequences(spark):
     assert in_any_order(found) == in_any_order(wanted)
 
 
-@pytest.mark.parametrize("length", [None, 9])
+def test_a_piece_without_length_stays_without_a_place(spark):
+    placed = pack(small_table(spark, [(None,), (0,), (5,), (3,)], "length int"), 8).collect()
+    unplaced = [tuple(row) for row in placed if not row.length]
+    assert in_any_order(unplaced) == [(0, None, None), (None, None, None)]
+    assert sequence_count([row for row in placed if row.length], 8) == 1
+
+
+@pytest.mark.parametrize("length", [-1, 9])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
-    with pytest.raises(Exception, match="lengths must be from 1 to 8"):
+    with pytest.raises(Exception, match="lengths must be from 0 to 8"):
         pack(small_table(spark, [(length,)], "length int"), 8)
