@@ -58,6 +58,17 @@ def common_licences(spark: SparkSession) -> DataFrame:
     return small_table(spark, known_wordings(), "licence string, text string")
 
 
+def read_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from one text file per licence, such as the SPDX list's ``Apache-2.0.txt``.
+
+    A file's name, without ``.txt``, is its ``licence``.
+    """
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(str(folder), wholetext=True).select(
+        F.regexp_replace(name, r"\.txt$", "").alias("licence"), F.col("value").alias("text")
+    )
+
+
 def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Look up each entire text, and each of its paragraphs and lines, in a licence catalogue.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazecast.llm.corpus import read_documents, read_embeddings
 from hazecast.llm.jaccard import jaccard_components
 from hazecast.llm.language import LanguageFilter
-from hazecast.llm.licences import scan_licences
+from hazecast.llm.licences import common_licences, read_licences, scan_licences
 from hazecast.llm.mixing import plan_mixture, word_count
 from hazecast.llm.neighbours import nearest_neighbours
 from hazecast.llm.personal_data import KINDS, personal_data_spans
@@ -17,9 +17,15 @@ from hazecast.llm.tokenizer import Tokenizer
 from hazecast.sources.scratch import pin
 
 
-def licence_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Per document, the licence that its entire text is, and all that it holds, comma-joined."""
-    found = scan_licences(read_documents(spark, tables))
+def licence_report(spark: SparkSession, tables: str, licences: str | None = None) -> DataFrame:
+    """Per document, the licence that its entire text is, and all that it holds, comma-joined.
+
+    ``licences`` is a folder with one text file for each licence to know beside the common ones.
+    """
+    catalogue = common_licences(spark)
+    if licences:
+        catalogue = catalogue.unionByName(read_licences(spark, licences))
+    found = scan_licences(read_documents(spark, tables), catalogue)
     return found.withColumn("notices", F.array_join("notices", ","))
 
 
