@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import places, text_portions
 from hazecast.llm.corpus import whole_text
-from hazecast.llm.steps import longs, range_sort, settle
+from hazecast.llm.steps import longs, range_sort_and_count, settle
 from hazecast.llm.tokenizer import Tokenizer
 
 CAPACITY = 1024
@@ -76,18 +76,22 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         F.array(F.struct("id", length.alias("length"))).alias("members"),
     )
     size, sequences = _size(capacity), []
+    order = size.desc(), "waits", "tie", "id"
     while True:
-        groups = range_sort(groups, size.desc(), "waits", "tie", "id")
+        groups, counted = range_sort_and_count(groups, order, by=(size, "waits"))
         counts = np.zeros((2, capacity + 1), np.int64)
-        for waits, value, count in groups.groupBy("waits", size).count().collect():
+        for (value, waits), count in counted.items():
             counts[int(waits), value] = count
         if not counts[1].any():
             break
         is_useful = size >= int(np.flatnonzero(counts[1])[0])
         sequences.append(groups.where(~is_useful))
         groups = _sweep(groups.where(is_useful), *counts)
+        if _is_last_round(*counts):
+            break
 
-    placed = _placements(reduce(DataFrame.unionByName, sequences, groups))
+    sequences = (part.select("id", "members") for part in (*sequences, groups))
+    placed = _placements(reduce(DataFrame.union, sequences))
     others = F.col("row").dropFields("sequence_id", "offset")
     return (
         numbered.join(placed, "id", "left")
@@ -159,6 +163,11 @@ def _sweep(groups: DataFrame, gaps: np.ndarray, waiting: np.ndarray) -> DataFram
     )
 
 
+def _is_last_round(gaps: np.ndarray, waiting: np.ndarray) -> bool:
+    """Whether every group that finds no gap opens a sequence, so that none is left to sort."""
+    return np.cumsum((waiting - gaps)[::-1]).max() <= _further_sequences(gaps, waiting)
+
+
 def _further_sequences(gaps: np.ndarray, waiting: np.ndarray) -> int:
     """How many more sequences any packing needs, judging by the groups from each size upwards."""
     capacity, needed = len(gaps) - 1, 0

@@ -1,7 +1,8 @@
 """Spark steps that the operators with several passes share."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,12 +33,26 @@ def range_sort(rows: DataFrame, *order: Column | str) -> DataFrame:
     Ranges are cut on the whole order, so a frequent value of its first column spans many tasks.
     One count per range is collected.
     """
+    return range_sort_and_count(rows, order, by=())[0]
+
+
+def range_sort_and_count(
+    rows: DataFrame, order: Sequence[Column | str], by: Sequence[Column | str]
+) -> tuple[DataFrame, Counter]:
+    """``range_sort``, and from the same pass how many rows have each combination of ``by``.
+
+    Those columns must lead the order and have few values, as each adds a count to collect.
+    """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = settle(ranged.withColumn("position", F.monotonically_increasing_id()))
     part = F.shiftright("position", _ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(part).count().collect())
-    starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
-    return stored.withColumn("position", longs(starts)[part] + F.col("position") % 2**_ROW_BITS)
+    sizes, counts = Counter(), Counter()
+    for number, *values, count in stored.groupBy(part, *by).count().collect():
+        sizes[number] += count
+        counts[tuple(values)] += count
+    starts = accumulate((sizes[i] for i in range(max(sizes, default=0))), initial=0)
+    position = longs(starts)[part] + F.col("position") % 2**_ROW_BITS
+    return stored.withColumn("position", position), counts
 
 
 def longs(values: Iterable[int]) -> Column:
