@@ -1,4 +1,4 @@
-"""Exact partial dependence of shallow tree models (Friedman 2001), from one scan per model.
+"""Exact partial dependence of shallow tree models (Friedman 2001), from one scan for all models.
 
 A row matters to a tree only through which of the tree's tests it passes. So rows are counted by
 that pattern, at most 128 per tree of depth 3. Setting a feature then just overrules its tests in
@@ -7,12 +7,14 @@ each pattern, and no row is scored again for any feature or value.
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.sql_text import double_constant
+from hazecast.functions.matrices import double_array, to_matrix
 from hazecast.models.trees import Ensemble, Tree
 from hazecast.operators.ranks import has_rank, value_ranks
 from hazecast.sources.small import small_table
@@ -38,9 +40,9 @@ def decile_dependence(
         .select("index", "decile", "n_rows", "value")
         .collect()
     )
-    results = []
+    results, patterns = [], iter(_count_patterns(rows, list(models.values())) if grid else ())
     for name, model in models.items():
-        counted = list(zip(model.trees, _count_patterns(rows, model)))
+        counted = list(zip(model.trees, islice(patterns, len(model.trees))))
         for index, decile, n_rows, value in grid:
             total = sum(_total(tree, *counts, features[index], value) for tree, counts in counted)
             mean = model.base + total / n_rows
@@ -48,23 +50,49 @@ def decile_dependence(
     return small_table(rows.sparkSession, results, _SCHEMA)
 
 
-def _count_patterns(rows: DataFrame, model: Ensemble) -> list[np.ndarray]:
-    """Per tree, the patterns that occur, with a bit for each node passed leftwards, and counts."""
-    inputs = model.inputs()
+def _count_patterns(rows: DataFrame, models: Sequence[Ensemble]) -> list[np.ndarray]:
+    """Per tree, the patterns that occur, with a bit for each node passed leftwards, and counts.
 
-    def pattern(tree: Tree) -> str:
-        splits = ((node, tree.split_at(node)) for node in range(len(tree.thresholds)))
-        tests = (
-            f"if({inputs[split[0]]} <= {double_constant(split[1])}, {1 << node}L, 0L)"
-            for node, split in splits
-            if split and split[0] in inputs
-        )
-        return " | ".join(["0L", *tests])
+    Tasks count them a batch at a time. As one Spark expression, the tests of all trees are too
+    long for the JIT compiler, and every row would be repeated for every tree.
+    """
+    positions, tests_by_tree = {}, []
+    for model in models:
+        inputs = model.inputs()
+        for tree in model.trees:
+            splits = ((node, tree.split_at(node)) for node in range(len(tree.thresholds)))
+            tests_by_tree.append(
+                [
+                    (1 << node, positions.setdefault(inputs[split[0]], len(positions)), split[1])
+                    for node, split in splits
+                    if split and split[0] in inputs
+                ]
+            )
+
+    def count_tree(matrix: np.ndarray, tests: list) -> tuple[np.ndarray, np.ndarray]:
+        kind = np.min_scalar_type(sum(bit for bit, _, _ in tests))
+        patterns = np.zeros(matrix.shape[1], kind)
+        for bit, position, threshold in tests:
+            patterns |= (matrix[position] <= threshold).view(np.uint8) * kind.type(bit)
+        if kind != np.uint8:
+            return np.unique(patterns.astype(np.int64), return_counts=True)
+        sizes = np.bincount(patterns)
+        return np.flatnonzero(sizes), sizes[sizes > 0]
+
+    def count(batches):
+        for batch in batches:
+            matrix = to_matrix(batch["values"])
+            patterns, sizes = zip(*(count_tree(matrix, tests) for tests in tests_by_tree))
+            trees = np.repeat(np.arange(len(sizes)), list(map(len, sizes)))
+            columns = [trees, np.concatenate(patterns), np.concatenate(sizes)]
+            yield pa.record_batch(columns, ["tree", "pattern", "size"])
 
-    patterns = F.expr(f"array({', '.join(map(pattern, model.trees))})")
-    counts = rows.select(F.posexplode(patterns)).groupBy("pos", "col").count()
+    if not tests_by_tree:
+        return []
+    values = rows.select(double_array(map(F.expr, positions or ["0"])).alias("values"))
+    counts = values.mapInArrow(count, "tree bigint, pattern bigint, size bigint")
     found = defaultdict(list)
-    for tree, *entry in sorted(counts.collect()):
+    for tree, *entry in sorted(counts.groupBy("tree", "pattern").sum("size").collect()):
         found[tree].append(entry)
     return [np.array(entries).T for entries in found.values()]
 
