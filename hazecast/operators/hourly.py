@@ -4,14 +4,16 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import HOURS_PER_DAY, from_hour_number, hour_number
 from hazecast.functions.numbers import is_finite, zero_if_noise
+from hazecast.functions.sql_text import quoted_name
 from hazecast.operators.cleaning import is_placed
 from hazecast.operators.joins import lookup
 from hazecast.operators.moments import sample_covariances
+from hazecast.operators.skew import hot_key_filter
 from hazecast.schema import LAGS, TARGET
 from hazecast.sources.small import small_table
 
@@ -138,42 +140,84 @@ def fill_short_gaps(readings: DataFrame, columns: Sequence[str], max_gap: int) -
     Runs of up to ``max_gap`` hours without a value are filled on the straight line between their
     neighbours, and counted in ``n_filled``. Hours that are left without any value have no row.
     """
-    hour, reach = F.col("hour_no"), max_gap + 1
-    arrivals = (F.max_by(c, F.when(is_finite(c), F.col("reading_id"))).alias(c) for c in columns)
-    observed = with_hour_number(readings.where(is_placed())).groupBy(*HOUR_KEYS)
-    observed = observed.agg(F.count("*").alias("n_readings"), *arrivals)
-
-    block = Window.partitionBy("district", "block")
-    forwards, backwards = block.orderBy(hour), block.orderBy(hour.desc())
-    last_step = F.least(F.coalesce("following", hour + 1) - hour - 1, F.lit(max_gap))
-    own = {name: F.when(F.col("step") == 0, F.col(name)) for name in ("n_readings", *columns)}
-    grid = (
-        _in_blocks(observed, reach, reach)
-        .withColumn("following", F.lead(hour).over(forwards))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
-        .withColumns({"hour_no": hour + F.col("step"), **own})
-    )
+    hour, step, reach = F.col("hour_no"), F.col("step"), max_gap + 1
+    # All windows run forwards over the same blocks, so the rows are shuffled and sorted once.
+    forwards = Window.partitionBy("district", "block").orderBy(hour)
 
-    nearest, filled = {}, []
+    def upcoming(name: str) -> Column:
+        return F.expr(f"lead({quoted_name(name)}) IGNORE NULLS").over(forwards)
+
+    ahead, spans, values, is_filled = {}, {}, [], []
     for name in columns:
-        point = F.when(F.isnotnull(name), F.struct(hour, F.col(name).alias("value")))
-        for side, window in (("before", forwards), ("after", backwards)):
-            nearest[f"{name}_{side}"] = F.last(point, ignorenulls=True).over(window)
-        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
-        span = after.hour_no - before.hour_no
-        line = before.value + (after.value - before.value) * ((hour - before.hour_no) / span)
-        filled.append(F.when(span.between(2, reach), zero_if_noise(line)))
+        before, after, since, until, span = (
+            F.col(f"{name}_{part}") for part in ("before", "after", "since", "until", "span")
+        )
+        ahead |= {f"{name}_after": upcoming(name), f"{name}_until": upcoming(f"{name}_hour")}
+        spans[f"{name}_span"] = F.when(until - since <= reach, until - since)
+        own = F.when(step == 0, F.col(name))
+        line = before + (after - before) * ((hour - since) / span)
+        values.append(F.coalesce(own, zero_if_noise(line)).alias(name))
+        is_filled.append((own.isNull() & span.isNotNull()).cast("int"))
+
+    is_bridged = F.coalesce(*spans).isNotNull()
+    last_step = F.when(is_bridged, F.col("following") - hour - 1).otherwise(0)
     return (
-        grid.withColumns(nearest)
+        _observed_hours(readings, columns, reach)
+        .withColumns(ahead)
+        .withColumns(spans)
+        .where(F.coalesce(*columns).isNotNull() | is_bridged)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
+        .withColumn("hour_no", hour + step)
         .where(F.col("block") == F.floor(hour / _BLOCK_HOURS))
         .select(
             "district",
             from_hour_number(hour).alias("hour_start"),
-            *(F.coalesce(name, value).alias(name) for name, value in zip(columns, filled)),
-            F.coalesce("n_readings", F.lit(0)).alias("n_readings"),
-            sum(value.isNotNull().cast("int") for value in filled).alias("n_filled"),
+            *values,
+            F.when(step == 0, F.col("n_readings")).otherwise(0).alias("n_readings"),
+            sum(is_filled).alias("n_filled"),
         )
-        .dropna("all", subset=list(columns))
+    )
+
+
+def _observed_hours(readings: DataFrame, columns: Sequence[str], reach: int) -> DataFrame:
+    """The hours with readings, ``_in_blocks``, with ``n_readings`` and the ``following`` such hour.
+
+    Each column holds the hour's last finite arrival, and ``<column>_hour`` the hour if there is
+    one. ``<column>_before`` and ``<column>_since`` are the latest of these up to the hour.
+    """
+    hour, arrival = F.col("hour_no"), F.col("reading_id")
+    rows = with_hour_number(readings.where(is_placed())).select(
+        *HOUR_KEYS,
+        arrival,
+        F.lit(1).cast("bigint").alias("n_readings"),
+        *(F.when(is_finite(c) & arrival.isNotNull(), F.col(c)).alias(c) for c in columns),
+    )
+    # Only a hot district gains from being reduced to one row per hour before the shuffle.
+    is_hot = hot_key_filter(rows, ["district"])
+    if is_hot is not None:
+        latest = (F.max_by(c, F.when(F.isnotnull(c), arrival)).alias(c) for c in columns)
+        hours = rows.where(is_hot).groupBy(*HOUR_KEYS)
+        rows = rows.where(~is_hot).union(hours.agg(F.max(arrival), F.count("*"), *latest))
+
+    arrivals = Window.partitionBy("district", "block").orderBy(hour, arrival)
+    so_far = arrivals.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    through = F.col("through")
+    carried = {
+        "following": F.lead(hour).over(arrivals),
+        "through": F.sum("n_readings").over(so_far),
+    }
+    own = {"n_readings": through - F.lag(through, 1, 0).over(arrivals)}
+    for name in columns:
+        before, since = f"{name}_before", f"{name}_since"
+        carried[before] = F.last(name, ignorenulls=True).over(so_far)
+        carried[since] = F.last(F.when(F.isnotnull(name), hour), ignorenulls=True).over(so_far)
+        own[name] = F.when(F.col(since) == hour, F.col(before))
+        own[f"{name}_hour"] = F.when(F.col(since) == hour, hour)
+    return (
+        _in_blocks(rows, reach, reach)
+        .withColumns(carried)
+        .where(~hour.eqNullSafe(F.col("following")))
+        .withColumns(own)
     )
 
 
