@@ -1,6 +1,6 @@
 """Series with one value per district and clock hour, and lags measured on the clock."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -74,30 +74,33 @@ def add_clock_lags(readings: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame
 def autocorrelation(hourly: DataFrame, column: str, max_lag: int) -> DataFrame:
     """For 1 to ``max_lag`` hours, the pooled correlation of a value with its district's past.
 
-    Values must be finite. Tasks lay their blocks out on an hourly grid and shift it, so the pairs
-    never exist as rows.
+    Values must be finite. Tasks lay a batch of hours at a time out on a grid and shift it, so the
+    pairs never exist as rows and a task's memory does not depend on how many hours it has.
     """
-    width = max_lag + _BLOCK_HOURS
-
-    def pairs_by_lag(batch: pa.RecordBatch):
-        block = batch["hours"].value_parent_indices().to_numpy()
-        slot, value = (field.to_numpy() for field in batch["hours"].flatten().flatten())
-        grid, cell = np.full(len(batch) * width, np.nan), block * width + slot
-        grid[cell] = value
-        cell, value = cell[slot >= max_lag], value[slot >= max_lag]
-        for lag in range(1, max_lag + 1):
-            earlier = grid[cell - lag]
-            present = ~np.isnan(earlier)
-            yield lag, np.array([value[present], earlier[present]])
-
-    slot = F.col("hour_no") - F.col("block") * _BLOCK_HOURS + max_lag
-    blocks = (
+
+    def pairs_by_lag(batches: Iterable[pa.RecordBatch]):
+        past = np.full(max_lag, np.nan)
+        for batch in batches:
+            step, value, is_own = (field.to_numpy(zero_copy_only=False) for field in batch.columns)
+            grid, cell = np.append(past, np.full(step.sum(), np.nan)), step.cumsum() + max_lag - 1
+            grid[cell] = value
+            past, cell, value = grid[len(grid) - max_lag :], cell[is_own], value[is_own]
+            for lag in range(1, max_lag + 1):
+                earlier = grid[cell - lag]
+                present = ~np.isnan(earlier)
+                yield lag, np.array([value[present], earlier[present]])
+
+    hour = F.col("hour_no")
+    previous = F.lag(hour).over(Window.partitionBy("district", "block").orderBy(hour))
+    # A block starts, and a long gap ends, just out of the reach of the longest lag.
+    steps = (
         _in_blocks(hourly, max_lag, 0)
-        .groupBy("district", "block")
-        .agg(F.collect_list(F.struct(slot.alias("slot"), column)).alias("hours"))
+        .withColumn("_step", F.least(hour - previous, F.lit(max_lag + 1)))
+        .sortWithinPartitions("district", "block", hour)
+        .select("_step", column, (F.col("block") == F.floor(hour / _BLOCK_HOURS)).alias("_is_own"))
     )
     found = (
-        sample_covariances(blocks.select("hours"), pairs_by_lag)
+        sample_covariances(steps, pairs_by_lag)
         .where(F.col("a") < F.col("b"))
         .select(F.col("sample").cast("int").alias("lag_hours"), F.col("n").alias("n_pairs"), "corr")
     )
