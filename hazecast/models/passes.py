@@ -7,9 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
 
 from hazecast import settings
 from hazecast.functions.matrices import double_array, to_matrix
@@ -30,6 +29,8 @@ _FEWEST_TASK_ROWS = 25_000
 _MOST_TASK_ROWS = 32_000_000
 _FAN_IN = 64
 _CELL_BYTES = 16
+# Up to this size, collecting every task's histograms is cheaper than adding them up first.
+_UNMERGED_BYTES = 2 << 20
 
 # Parquet's defaults would buffer a hundred blocks at a time.
 _LARGE_VALUES = {
@@ -38,14 +39,6 @@ _LARGE_VALUES = {
     "parquet.enable.dictionary": False,
 }
 
-_PARTIALS = (
-    StructType()
-    .add("model", LongType())
-    .add("shard", LongType())
-    .add("lane", LongType())
-    .add("payload", BinaryType())
-)
-
 
 @dataclass(frozen=True)
 class View:
@@ -99,17 +92,13 @@ class BinnedRows:
                     yield pa.record_batch([[pickle.dumps(after)]], ["block"])
 
         blocks, folder = self._blocks, self._folder
-        self._hold(blocks.mapInArrow(rewrite, "block binary"))
+        self._hold(self._pinned.mapInArrow(rewrite, "block binary"))
         blocks.unpersist()
         folder.remove()
 
     def run(self, requests: Mapping[int, Request]) -> dict[int, Findings]:
         """Serve the requests, keyed by the position of their view, in one scan of the blocks."""
-        cells = sum(
-            (len(request.growing or ()) + 1) * (request.starts[-1] + request.n_codes)
-            for request in requests.values()
-        )
-        if cells * _CELL_BYTES * self._n_tasks <= settings.histogram_bytes(self._spark):
+        if self._histogram_bytes(requests) <= settings.histogram_bytes(self._spark):
             return self._merge_collected(requests)
         return self._merge_by_shuffle(requests)
 
@@ -117,31 +106,63 @@ class BinnedRows:
         # Which rows share a block depends on their order. Pinning settles that, so a task that is
         # rerun after losing its executor gets the same blocks again.
         self._folder = scratch_folder(self._spark)
-        pinned = pin(blocks, self._folder, **_LARGE_VALUES)
-        self._blocks = pinned.repartition(self._n_tasks).persist()
+        self._pinned = pin(blocks, self._folder, **_LARGE_VALUES)
+        # An RDD's cached bytes go to Python as they are, a block at a time. A cached DataFrame
+        # would be copied into rows and then into large Arrow batches in every pass.
+        packed = self._pinned.repartition(self._n_tasks).rdd
+        self._blocks = packed.map(lambda row: pickle.loads(row.block))
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+    def _histogram_bytes(self, requests: Mapping[int, Request]) -> int:
+        cells = sum(
+            (len(request.growing or ()) + 1)
+            * (request.starts[-1] + (request.n_codes if request.category_shards else 0))
+            for request in requests.values()
+        )
+        return cells * _CELL_BYTES * self._n_tasks
+
+    def _task_histograms(self, requests: Mapping[int, Request], sharded: bool) -> RDD:
+        """The fields of each task's histograms, keyed by model, shard and task."""
 
-    def _task_histograms(self, requests: Mapping[int, Request], sharded: bool) -> DataFrame:
-        def scan(batches):
+        def scan(task, blocks):
             held: dict[int, list[Histogram]] = {}
-            for batch in batches:
-                for packed in batch.column(0):
-                    views = pickle.loads(packed.as_buffer())
-                    for model, request in requests.items():
-                        parts = held.setdefault(model, [])
-                        parts.append(block_histogram(Block(*views[model]), request))
-                        if len(parts) >= _FAN_IN:
-                            held[model] = [merge(parts)]
+            for views in blocks:
+                for model, request in requests.items():
+                    parts = held.setdefault(model, [])
+                    parts.append(block_histogram(Block(*views[model]), request))
+                    if len(parts) >= _FAN_IN:
+                        held[model] = [merge(parts)]
             for model, parts in held.items():
                 whole = merge(parts)
-                pieces = shards(whole, requests[model]) if sharded else [(0, whole)]
-                rows = [(model, shard, 0, pickle.dumps(tuple(piece))) for shard, piece in pieces]
-                yield pa.record_batch(list(zip(*rows)), _PARTIALS.names)
+                for shard, piece in shards(whole, requests[model]) if sharded else [(0, whole)]:
+                    yield (model, shard, task), tuple(piece)
 
-        return self._blocks.mapInArrow(scan, _PARTIALS)
+        return self._blocks.mapPartitionsWithIndex(scan)
+
+    def _add_up(self, partials: RDD, n_sums: int) -> RDD:
+        """Reduce ``_task_histograms`` to one per model and shard, in a tree of shuffles."""
+
+        def to_next_lane(entry):
+            (model, shard, lane), part = entry
+            return (model, shard, lane // _FAN_IN), part
+
+        def add(*parts):
+            return tuple(merge([Histogram(*part) for part in parts]))
+
+        lanes = self._n_tasks
+        while lanes > 1:
+            lanes = math.ceil(lanes / _FAN_IN)
+            n_tasks = min(self._n_tasks, lanes * n_sums)
+            partials = partials.map(to_next_lane).reduceByKey(add, n_tasks)
+        return partials
 
     def _merge_collected(self, requests: Mapping[int, Request]) -> dict[int, Findings]:
+        partials = self._task_histograms(requests, sharded=False)
+        if self._histogram_bytes(requests) > _UNMERGED_BYTES:
+            partials = self._add_up(partials, len(requests))
+
         findings = {}
-        for model, parts in _payloads(self._task_histograms(requests, sharded=False)).items():
+        for model, parts in _payloads(partials).items():
             whole = merge([Histogram(*part) for part in parts])
             findings[model] = Findings(whole.moments, [best_splits(whole, requests[model])])
         return findings
@@ -149,30 +170,15 @@ class BinnedRows:
     def _merge_by_shuffle(self, requests: Mapping[int, Request]) -> dict[int, Findings]:
         """Add up histograms in a tree of shuffles; only each shard's best splits are collected."""
 
-        def add_up(key, group):
-            parts = [Histogram(*pickle.loads(part.as_buffer())) for part in group["payload"]]
-            values = (*(part.as_py() for part in key), pickle.dumps(tuple(merge(parts))))
-            return pa.table([[value] for value in values], _PARTIALS.names)
-
-        def choose(batches):
-            for batch in batches:
-                for row in batch.to_pylist():
-                    whole = Histogram(*pickle.loads(row["payload"]))
-                    best = whole.moments, best_splits(whole, requests[row["model"]])
-                    yield pa.RecordBatch.from_pylist([{**row, "payload": pickle.dumps(best)}])
+        def choose(entry):
+            key, whole = entry[0], Histogram(*entry[1])
+            return key, (whole.moments, best_splits(whole, requests[key[0]]))
 
-        partials = self._task_histograms(requests, sharded=True)
-        partials, lanes = partials.withColumn("lane", F.spark_partition_id()), self._n_tasks
-        while lanes > 1:
-            partials = (
-                partials.withColumn("lane", F.floor(F.col("lane") / _FAN_IN))
-                .groupBy("model", "shard", "lane")
-                .applyInArrow(add_up, _PARTIALS)
-            )
-            lanes = math.ceil(lanes / _FAN_IN)
+        n_shards = sum(request.category_shards + 1 for request in requests.values())
+        sums = self._add_up(self._task_histograms(requests, sharded=True), n_shards)
         return {
             model: Findings(parts[0][0], [splits for _, splits in parts])
-            for model, parts in _payloads(partials.mapInArrow(choose, _PARTIALS)).items()
+            for model, parts in _payloads(sums.map(choose)).items()
         }
 
 
@@ -215,8 +221,8 @@ def _pack(
     return rows.select(values.alias("values")).mapInArrow(pack, "block binary")
 
 
-def _payloads(partials: DataFrame) -> dict[int, list]:
+def _payloads(partials: RDD) -> dict[int, list]:
     by_model: dict[int, list] = {}
-    for row in partials.toArrow().to_pylist():
-        by_model.setdefault(row["model"], []).append(pickle.loads(row["payload"]))
+    for (model, _, _), payload in partials.collect():
+        by_model.setdefault(model, []).append(payload)
     return by_model

@@ -21,5 +21,5 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def histogram_bytes(spark: SparkSession) -> int:
-    """Largest total size of one training pass's histograms that is merged without a shuffle."""
+    """Largest total size of one training pass's histograms for which their sums are collected."""
     return int(spark.conf.get(HISTOGRAM_BYTES, _DEFAULT_BYTES))

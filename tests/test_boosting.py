@@ -164,6 +164,7 @@ def test_training_survives_the_loss_of_all_cached_blocks(spark, rows, families,
 
     def run_after_loss(binned, requests):
         spark.catalog.clearCache()
+        binned._blocks.unpersist(blocking=True)
         # However many trees there are, a pass routes the rows through only the last few.
         assert all(len(request.finished) < 2 for request in requests.values())
         return real_run(binned, requests)
@@ -241,3 +242,25 @@ def test_the_loss_curve_equals_brute_force(spark, odd_tables):
         for n_trees, step in enumerate(steps)
     ]
     np.testing.assert_allclose(sorted(boost_loss_curve(spark, odd_tables).collect()), expected)
+
+
+@pytest.fixture
+def collected(monkeypatch):
+    """Per pass and model, the histograms that are collected."""
+    received, real_payloads = [], passes._payloads
+
+    def recording_payloads(partials):
+        by_model = real_payloads(partials)
+        received.extend([passes.Histogram(*part) for part in parts] for parts in by_model.values())
+        return by_model
+
+    monkeypatch.setattr(passes, "_payloads", recording_payloads)
+    return received
+
+
+def test_executors_add_up_their_tasks_histograms(rows, families, collected, monkeypatch):
+    monkeypatch.setattr(passes, "_UNMERGED_BYTES", 0)
+    monkeypatch.setattr(passes, "_BLOCK_ROWS", 30)
+    monkeypatch.setattr(passes, "_MOST_TASK_ROWS", 120)
+    assert_same_models(train_families(rows), families)
+    assert {len(parts) for parts in collected} == {1}
