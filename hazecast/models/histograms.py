@@ -24,6 +24,7 @@ NOISE_GAIN = 1e-12
 FEATURE_SHARD = -1
 
 _JOINT_DEPTH = 12
+_EPSILON = sys.float_info.epsilon
 
 Splits = tuple[int | None, ...]
 
@@ -43,7 +44,8 @@ class Request(NamedTuple):
 
     ``starts`` holds each feature's first candidate and then the first category candidate.
     Trees are chosen candidates in heap order. ``base`` and the ``finished`` trees have yet to be
-    taken from the blocks' labels, and the ``growing`` tree, if any, wants its next level.
+    taken from the blocks' labels, and the ``growing`` tree, if any, wants its next level. With
+    ``scanned``, only those of its open nodes are summed up; see ``with_siblings``.
     """
 
     starts: np.ndarray
@@ -56,6 +58,7 @@ class Request(NamedTuple):
     l2: float
     min_leaf_rows: int
     symmetric: bool
+    scanned: np.ndarray | None = None
 
 
 class Histogram(NamedTuple):
@@ -80,33 +83,62 @@ def residuals(block: Block, request: Request) -> np.ndarray:
         joint = np.zeros(len(residual), np.uint16)
         for splits in request.finished[start : start + size]:
             joint = joint * (len(splits) + 1) + _route(block, request.starts, splits)
-        residual -= reduce(np.add.outer, request.leaf_values[start : start + size]).take(joint)
+        values = reduce(np.add.outer, request.leaf_values[start : start + size])
+        residual -= values.take(joint.astype(np.intp))
     return residual
 
 
 def block_histogram(block: Block, request: Request) -> Histogram:
     """The histogram of one block. The block does not change, so a lost one is simply read again."""
-    residual = residuals(block, request)
-    moments = np.array(
-        [
-            (len(part), part.sum(), np.square(part).sum())
-            for part in (residual[block.role == TRAIN], residual[block.role == WATCH])
-        ]
-    )
-    columns = list(zip(block.bins, np.diff(request.starts)))
     candidates = np.arange(request.starts[-1])
     if request.category_shards:
-        columns.append((block.members, len(block.codes)))
         # The spare code of unknown values comes last and has no indicator.
         known = block.codes[block.codes < request.n_codes]
         candidates = np.append(candidates, request.starts[-1] + known)
 
+    n_open = len(request.growing or ()) + 1
+    scanned = np.arange(n_open) if request.scanned is None else request.scanned
+    place = np.full(n_open, -1)
+    place[scanned] = np.arange(len(scanned))
+    nodes = place.take(_route(block, request.starts, request.growing or ()).astype(np.intp))
+    chosen = np.flatnonzero((block.role == TRAIN) & (nodes >= 0))
+    training = _subset(block, chosen)
+    residual = residuals(training, request)
+
+    moments = np.zeros((2, 3))
+    if request.scanned is None:
+        moments[0] = _moments(residual)
+        if len(watched := np.flatnonzero(block.role == WATCH)):
+            moments[1] = _moments(residuals(_subset(block, watched), request))
+
     cells = np.zeros((2, 0, len(candidates)))
     if request.growing is not None:
-        cells = _level_cells(block, request, residual, columns)[:, :, : len(candidates)]
+        nodes = nodes.take(chosen) if nodes.ndim else nodes
+        cells = _level_cells(training, request, residual, nodes, len(scanned))
+        cells = cells[:, :, : len(candidates)]
     return Histogram(candidates, cells, cells[:, :, : request.starts[1]].sum(axis=2), moments)
 
 
+def smaller_children(splits: np.ndarray) -> np.ndarray:
+    """For each node of ``best_splits``, the next level's node that gets fewer of its rows."""
+    return 2 * np.arange(len(splits)) + (splits[:, 5] < splits[:, 3])
+
+
+def with_siblings(children: Histogram, scanned: np.ndarray, parents: Histogram) -> Histogram:
+    """A whole level from one ``scanned`` child per parent: the other has the rest of its rows."""
+
+    def complete(own: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        sums = np.repeat(whole - own, 2, axis=1)
+        sums[:, scanned] = own
+        sums[0, sums[1] == 0] = 0
+        return sums
+
+    return parents._replace(
+        cells=complete(children.cells, parents.cells),
+        totals=complete(children.totals, parents.totals),
+    )
+
+
 def merge(parts: Sequence[Histogram]) -> Histogram:
     """The histogram of the union of the parts' rows."""
     candidates = parts[0].candidates
@@ -150,7 +182,8 @@ def best_splits(histogram: Histogram, request: Request) -> np.ndarray:
 
     unsplit = leaf_score(total, request.l2)
     gain = leaf_score(left, request.l2) + leaf_score(right, request.l2) - unsplit
-    gain[np.abs(gain) <= NOISE_GAIN * unsplit] = 0
+    # Sums that were found by subtraction also carry the rounding errors of other nodes' rows.
+    gain[np.abs(gain) <= NOISE_GAIN * (unsplit + _EPSILON * histogram.moments[0, 2])] = 0
     if request.symmetric:
         gain[:] = gain.sum(axis=0)
     else:
@@ -188,16 +221,32 @@ def _goes_left(block: Block, starts: np.ndarray, candidate: int) -> np.ndarray:
     return block.members != int(member[0]) if len(member) else np.ones(len(block.label), bool)
 
 
-def _level_cells(block: Block, request: Request, residual: np.ndarray, columns: list) -> np.ndarray:
-    """Residual sums and row counts by open node and by value of each column."""
-    n_nodes = len(request.growing) + 1
-    # Rows that do not train go to one extra node, which is cut off below.
-    nodes = np.where(block.role == TRAIN, _route(block, request.starts, request.growing), n_nodes)
-    nodes = nodes.astype(np.intp)
-    per_column = []
+def _subset(block: Block, rows: np.ndarray) -> Block:
+    if len(rows) == len(block.label):
+        return block
+    label, role, members = (part.take(rows) for part in (block.label, block.role, block.members))
+    return Block([values.take(rows) for values in block.bins], label, role, block.codes, members)
+
+
+def _moments(residual: np.ndarray) -> tuple[int, float, float]:
+    return len(residual), residual.sum(), np.square(residual).sum()
+
+
+def _level_cells(
+    block: Block, request: Request, residual: np.ndarray, nodes: np.ndarray, n_nodes: int
+) -> np.ndarray:
+    """Residual sums and row counts by node and by value of each column."""
+    columns = list(zip(block.bins, np.diff(request.starts)))
+    if request.category_shards:
+        columns.append((block.members, len(block.codes)))
+    stride = max(width for _, width in columns)
+    # The imaginary part counts the rows, so that one addition per value serves both figures.
+    first_cell, weights, per_column = nodes * stride, residual + 1j, []
     for values, width in columns:
-        cell, size = nodes * width, n_nodes * width
-        cell += values
-        sums = [np.bincount(cell, weights, size)[:size] for weights in (residual, None)]
-        per_column.append(np.reshape(sums, (2, n_nodes, width)))
-    return np.concatenate(per_column, axis=-1)
+        cell, sums = values.astype(np.intp), np.zeros(n_nodes * stride, complex)
+        if n_nodes > 1:
+            cell += first_cell
+        np.add.at(sums, cell, weights)
+        per_column.append(sums.reshape(n_nodes, stride)[:, :width].copy())
+    sums = np.hstack(per_column)
+    return np.array([sums.real, sums.imag])

@@ -21,6 +21,8 @@ from hazecast.models.histograms import (
     merge,
     residuals,
     shards,
+    smaller_children,
+    with_siblings,
 )
 from hazecast.sources.scratch import pin, scratch_folder
 
@@ -71,6 +73,7 @@ class BinnedRows:
             2, min(cores, n_rows // _FEWEST_TASK_ROWS), math.ceil(n_rows / _MOST_TASK_ROWS)
         )
         block_rows = min(_BLOCK_ROWS, n_rows // self._n_tasks + 1)
+        self._parents: dict[int, tuple[Histogram, np.ndarray]] = {}
         self._hold(_pack(used, label, code, views, block_rows))
 
     def __enter__(self) -> "BinnedRows":
@@ -97,9 +100,13 @@ class BinnedRows:
         folder.remove()
 
     def run(self, requests: Mapping[int, Request]) -> dict[int, Findings]:
-        """Serve the requests, keyed by the position of their view, in one scan of the blocks."""
+        """Serve the requests, keyed by the position of their view, in one scan of the blocks.
+
+        A growing tree's last level must be the splits that the previous pass found for it.
+        """
+        parents, self._parents = self._parents, {}
         if self._histogram_bytes(requests) <= settings.histogram_bytes(self._spark):
-            return self._merge_collected(requests)
+            return self._merge_collected(requests, parents)
         return self._merge_by_shuffle(requests)
 
     def _hold(self, blocks: DataFrame) -> None:
@@ -115,7 +122,7 @@ class BinnedRows:
 
     def _histogram_bytes(self, requests: Mapping[int, Request]) -> int:
         cells = sum(
-            (len(request.growing or ()) + 1)
+            (len(request.growing or ()) + 1 if request.scanned is None else len(request.scanned))
             * (request.starts[-1] + (request.n_codes if request.category_shards else 0))
             for request in requests.values()
         )
@@ -156,15 +163,26 @@ class BinnedRows:
             partials = partials.map(to_next_lane).reduceByKey(add, n_tasks)
         return partials
 
-    def _merge_collected(self, requests: Mapping[int, Request]) -> dict[int, Findings]:
+    def _merge_collected(
+        self, requests: Mapping[int, Request], parents: Mapping[int, tuple[Histogram, np.ndarray]]
+    ) -> dict[int, Findings]:
+        """Collect the histograms and keep them, so that the next level can skip most rows."""
+        requests = dict(requests)
+        for model, (_, splits) in parents.items():
+            if model in requests and requests[model].growing:
+                requests[model] = requests[model]._replace(scanned=smaller_children(splits))
         partials = self._task_histograms(requests, sharded=False)
         if self._histogram_bytes(requests) > _UNMERGED_BYTES:
             partials = self._add_up(partials, len(requests))
 
         findings = {}
         for model, parts in _payloads(partials).items():
-            whole = merge([Histogram(*part) for part in parts])
-            findings[model] = Findings(whole.moments, [best_splits(whole, requests[model])])
+            request, whole = requests[model], merge([Histogram(*part) for part in parts])
+            if request.scanned is not None:
+                whole = with_siblings(whole, request.scanned, parents[model][0])
+            splits = best_splits(whole, request)
+            findings[model] = Findings(whole.moments, [splits])
+            self._parents[model] = whole, splits
         return findings
 
     def _merge_by_shuffle(self, requests: Mapping[int, Request]) -> dict[int, Findings]:

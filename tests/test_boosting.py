@@ -264,3 +264,10 @@ def test_executors_add_up_their_tasks_histograms(rows, families, collected, monk
     monkeypatch.setattr(passes, "_MOST_TASK_ROWS", 120)
     assert_same_models(train_families(rows), families)
     assert {len(parts) for parts in collected} == {1}
+
+
+def test_levels_below_the_root_sum_up_at_most_half_of_the_rows(rows, collected):
+    boost(rows, Fit(F.lit(True), Booster(n_trees=1), FEATURES))
+    _, root, *below, _ = (sum(part.totals[1].sum() for part in parts) for parts in collected)
+    assert root == 600 and len(below) == 2
+    assert all(0 < n_rows <= 300 for n_rows in below)
