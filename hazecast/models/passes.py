@@ -33,6 +33,9 @@ _FAN_IN = 64
 _CELL_BYTES = 16
 # Up to this size, collecting every task's histograms is cheaper than adding them up first.
 _UNMERGED_BYTES = 2 << 20
+# Blocks are rewritten where they are cached. A lost one repeats at most this many such steps.
+_MOST_REWRITES = 4
+_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 # Parquet's defaults would buffer a hundred blocks at a time.
 _LARGE_VALUES = {
@@ -85,19 +88,22 @@ class BinnedRows:
     def subtract(self, requests: Mapping[int, Request]) -> None:
         """Replace the labels of the requests' views by their residuals, and drop other views."""
 
-        def rewrite(batches):
-            for batch in batches:
-                for packed in batch.column(0):
-                    before, after = pickle.loads(packed.as_buffer()), {}
-                    for model, request in requests.items():
-                        block = Block(*before[model])
-                        after[model] = tuple(block._replace(label=residuals(block, request)))
-                    yield pa.record_batch([[pickle.dumps(after)]], ["block"])
+        def rewrite(before):
+            after = {}
+            for model, request in requests.items():
+                block = Block(*before[model])
+                after[model] = tuple(block._replace(label=residuals(block, request)))
+            return after
 
         blocks, folder = self._blocks, self._folder
-        self._hold(self._pinned.mapInArrow(rewrite, "block binary"))
+        rewritten = blocks.map(rewrite)
+        if self._n_rewrites < _MOST_REWRITES:
+            self._blocks, self._n_rewrites = rewritten.persist(_STORAGE), self._n_rewrites + 1
+            rewritten.count()
+        else:
+            self._hold(rewritten.map(lambda views: (pickle.dumps(views),)).toDF("block binary"))
+            folder.remove()
         blocks.unpersist()
-        folder.remove()
 
     def run(self, requests: Mapping[int, Request]) -> dict[int, Findings]:
         """Serve the requests, keyed by the position of their view, in one scan of the blocks.
@@ -112,13 +118,12 @@ class BinnedRows:
     def _hold(self, blocks: DataFrame) -> None:
         # Which rows share a block depends on their order. Pinning settles that, so a task that is
         # rerun after losing its executor gets the same blocks again.
-        self._folder = scratch_folder(self._spark)
-        self._pinned = pin(blocks, self._folder, **_LARGE_VALUES)
+        self._folder, self._n_rewrites = scratch_folder(self._spark), 0
+        pinned = pin(blocks, self._folder, **_LARGE_VALUES)
         # An RDD's cached bytes go to Python as they are, a block at a time. A cached DataFrame
         # would be copied into rows and then into large Arrow batches in every pass.
-        packed = self._pinned.repartition(self._n_tasks).rdd
-        self._blocks = packed.map(lambda row: pickle.loads(row.block))
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        packed = pinned.repartition(self._n_tasks).rdd
+        self._blocks = packed.map(lambda row: pickle.loads(row.block)).persist(_STORAGE)
 
     def _histogram_bytes(self, requests: Mapping[int, Request]) -> int:
         cells = sum(

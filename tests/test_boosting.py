@@ -271,3 +271,17 @@ def test_levels_below_the_root_sum_up_at_most_half_of_the_rows(rows, collected):
     _, root, *below, _ = (sum(part.totals[1].sum() for part in parts) for parts in collected)
     assert root == 600 and len(below) == 2
     assert all(0 < n_rows <= 300 for n_rows in below)
+
+
+def test_residuals_are_pinned_only_after_several_rewrites(rows, families, monkeypatch):
+    pins = []
+
+    def recording_pin(*arguments, **options):
+        pins.append(pin(*arguments, **options))
+        return pins[-1]
+
+    monkeypatch.setattr(passes, "pin", recording_pin)
+    monkeypatch.setattr(passes, "_MOST_REWRITES", 2)
+    monkeypatch.setattr(boosting, "_FOLDED_TREES", 1)
+    assert_same_models(train_families(rows), families)
+    assert len(pins) == 2
