@@ -11,7 +11,6 @@ from hazecast.operators.series import Series
 from hazecast.operators.split import split_by_time
 from hazecast.operators.timestamps import add_calendar, add_written_calendar
 from hazecast.schema import LAG_COLUMNS, LAGS, TARGET, VALUES
-from hazecast.sources.scratch import pin
 
 NON_FEATURES = (
     "reading_id",
@@ -68,7 +67,7 @@ def training_examples(
     readings: DataFrame, row_id: str = "reading_id", finite: bool = True
 ) -> DataFrame:
     """The ``split_examples``, pinned for the several passes that a model or an encoder needs."""
-    return _with_calendar(pin(split_by_time(complete_series(readings, row_id, finite))))
+    return _with_calendar(split_by_time(complete_series(readings, row_id, finite), pinned=True))
 
 
 def feature_columns(

@@ -9,12 +9,13 @@ either way lagging, filtering and then numbering the rows shuffles and sorts the
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.operators.skew import slice_hot_keys
-from hazecast.sources.scratch import pin
+from hazecast.sources.scratch import pin, pin_revised
 
 _SLICE = "_slice"
 
@@ -69,26 +70,39 @@ class Series:
         rows = self._attach(rows, self._values_before_slices(column, max(offsets)))
         return replace(self, _rows=rows.withColumns(mended).drop("_place", "_earlier"))
 
-    def with_row_numbers(self, number: str = "row_num", total: str = "n_rows") -> "Series":
-        """Add each row's position in its series, from 1, and the length of that series."""
+    def with_row_numbers(
+        self, number: str = "row_num", total: str = "n_rows", pinned: bool = False
+    ) -> "Series":
+        """Add each row's position in its series, from 1, and the length of that series.
+
+        Asking for ``pinned`` rows is cheaper than pinning them afterwards.
+        """
         within = F.row_number().over(self._ordered_slice()).cast("bigint")
-        return self._accumulate(within, F.count("*"), number, total)
+        return self._accumulate(within, F.count("*"), number, total, pinned)
 
     def with_running_sum(self, column: str, running: str, total: str) -> "Series":
         """Add the sum of a non-null ``column`` through each row, and over its whole series."""
         so_far = self._ordered_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return self._accumulate(F.sum(column).over(so_far), F.sum(column), running, total)
 
-    def _accumulate(self, within: Column, amount: Column, running: str, total: str) -> "Series":
+    def _accumulate(
+        self, within: Column, amount: Column, running: str, total: str, pinned: bool = False
+    ) -> "Series":
         whole = self._ordered_slice().rowsBetween(
             Window.unboundedPreceding, Window.unboundedFollowing
         )
         rows = self._rows.withColumns({running: within, total: amount.over(whole)})
         if self._is_hot is None:
-            return replace(self, _rows=rows)
+            return replace(self, _rows=pin(rows) if pinned else rows)
 
         # The slices' totals come from the same rows, which must not be windowed a second time.
-        rows, slices = pin(rows), Window.partitionBy(*self.keys)
+        carry_over = partial(self._carry_over, running=running, total=total)
+        rows = pin_revised(rows, self._is_hot, carry_over) if pinned else carry_over(pin(rows))
+        return replace(self, _rows=rows)
+
+    def _carry_over(self, rows: DataFrame, running: str, total: str) -> DataFrame:
+        """Turn the ``running`` and ``total`` amounts of each slice into those of its series."""
+        slices = Window.partitionBy(*self.keys)
         earlier = slices.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         offsets = (
             rows.where(self._is_hot)
@@ -104,7 +118,7 @@ class Series:
                 total: F.coalesce("_overall", total),
             }
         )
-        return replace(self, _rows=rows.drop("_before", "_overall"))
+        return rows.drop("_before", "_overall")
 
     def _values_before_slices(self, column: str, reach: int) -> DataFrame:
         """Per slice of a hot key, ``_earlier``: the ``reach`` values before it, nearest first."""

@@ -8,17 +8,19 @@ from hazecast.operators.series import Series
 TRAIN_FRACTION = 0.7
 
 
-def split_by_time(series: Series, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
+def split_by_time(
+    series: Series, train_fraction: float = TRAIN_FRACTION, pinned: bool = False
+) -> DataFrame:
     """Add ``row_num``, ``n_rows``, ``split_point`` and ``split`` ('train' or 'test').
 
     The first ``floor(n_rows * train_fraction)`` rows of each series train. The product is taken
-    in double arithmetic, so 70% of 90 rows is 62.
+    in double arithmetic, so 70% of 90 rows is 62. ``pinned`` rows can be read again cheaply.
     """
     if not 0 <= train_fraction <= 1:
         raise ValueError(f"train_fraction must lie between 0 and 1, not {train_fraction}")
     in_training = F.col("row_num") <= F.col("split_point")
     return (
-        series.with_row_numbers()
+        series.with_row_numbers(pinned=pinned)
         .rows.withColumn("split_point", F.floor(F.col("n_rows") * float(train_fraction)))
         .withColumn("split", F.when(in_training, "train").otherwise("test"))
     )

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast.sources.files import ScratchFolder
 
@@ -60,6 +61,22 @@ def pin(rows: DataFrame, folder: ScratchFolder | None = None, **write_options) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def pin_revised(
+    rows: DataFrame, is_draft: Column, revise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``pin`` rows, and replace those where ``is_draft`` holds by what ``revise`` makes of them.
+
+    ``is_draft`` is never null, and ``revise`` keeps the columns. Only the drafts are written twice.
+    """
+    spark, flag = rows.sparkSession, "_is_draft"
+    folder = scratch_folder(spark)
+    first = pin(rows.withColumn(flag, is_draft), folder)
+    revised = revise(first.where(flag).drop(flag)).withColumn(flag, F.lit(False))
+    revised.write.parquet(f"{folder.path}/revised")
+    both = spark.read.schema(first.schema).parquet(f"{folder.path}/rows", f"{folder.path}/revised")
+    return both.where(~F.col(flag)).drop(flag)
+
+
 @contextmanager
 def temporary_pins() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove what a block or a decorated function pins as soon as it ends.
