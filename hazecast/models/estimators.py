@@ -71,6 +71,10 @@ class BoostedTreesRegressor(Estimator, _Settings, DefaultParamsReadable, Default
         super().__init__()
         self._set(**asdict(booster), features=list(features), label=label, category=category)
 
+    def fit_with(self, dataset: DataFrame, dictionary: Dictionary) -> "BoostedTreesModel":
+        """Fit with the indicators of a ``dictionary``, which may know more values than the rows."""
+        return self.copy()._set(category=dictionary.column)._boost(dataset, dictionary)
+
     def _fit(self, dataset: DataFrame) -> "BoostedTreesModel":
         category = self.getOrDefault("category")
         return self._boost(dataset, Dictionary.fit(dataset, category) if category else None)

@@ -129,7 +129,8 @@ def train_save_reload_score(
     """
     output = output_folder(spark, output, "train_save_reload_score")
     examples = training_examples(read_input(spark, tables, "air_readings"))
-    model = _train_and_save(examples.where(is_train()), Booster(), f"{output}/model")
+    dictionary = Dictionary.fit(examples)
+    model = _train_and_save(examples.where(is_train()), Booster(), f"{output}/model", dictionary)
     scored = score(examples.where(is_test()), model)
     if model is None:
         scored = scored.withColumn("reloaded_prediction", scored.prediction)
@@ -189,10 +190,13 @@ def day_ahead_model(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _train_and_save(training: DataFrame, booster: Booster, path: str) -> Ensemble | None:
+def _train_and_save(
+    training: DataFrame, booster: Booster, path: str, dictionary: Dictionary | None = None
+) -> Ensemble | None:
     if training.isEmpty():
         return None
-    model = BoostedTreesRegressor(booster, category="district").fit(training)
+    regressor = BoostedTreesRegressor(booster, category="district")
+    model = regressor.fit_with(training, dictionary) if dictionary else regressor.fit(training)
     return _save(training.sparkSession, model, path)
 
 
