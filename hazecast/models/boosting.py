@@ -229,6 +229,7 @@ class _Grower:
             l2=self._booster.l2,
             min_leaf_rows=self._booster.min_leaf_rows,
             symmetric=self._booster.symmetric,
+            previous=(self._finished[-1], self._leaf_values[-1]) if self._finished else None,
         )
 
     def hand_over(self) -> Request:

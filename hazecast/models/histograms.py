@@ -25,6 +25,7 @@ FEATURE_SHARD = -1
 
 _JOINT_DEPTH = 12
 _EPSILON = sys.float_info.epsilon
+_POSITIONS = np.arange(256, dtype=np.uint8)
 
 Splits = tuple[int | None, ...]
 
@@ -45,7 +46,8 @@ class Request(NamedTuple):
     ``starts`` holds each feature's first candidate and then the first category candidate.
     Trees are chosen candidates in heap order. ``base`` and the ``finished`` trees have yet to be
     taken from the blocks' labels, and the ``growing`` tree, if any, wants its next level. With
-    ``scanned``, only those of its open nodes are summed up; see ``with_siblings``.
+    ``scanned``, only those of its open nodes are summed up; see ``with_siblings``. With
+    ``offsets``, a root needs only some leaves of the ``previous`` tree; see ``next_root``.
     """
 
     starts: np.ndarray
@@ -58,7 +60,9 @@ class Request(NamedTuple):
     l2: float
     min_leaf_rows: int
     symmetric: bool
+    previous: tuple[Splits, np.ndarray] | None = None
     scanned: np.ndarray | None = None
+    offsets: np.ndarray | None = None
 
 
 class Histogram(NamedTuple):
@@ -96,14 +100,15 @@ def block_histogram(block: Block, request: Request) -> Histogram:
         known = block.codes[block.codes < request.n_codes]
         candidates = np.append(candidates, request.starts[-1] + known)
 
-    n_open = len(request.growing or ()) + 1
-    scanned = np.arange(n_open) if request.scanned is None else request.scanned
-    place = np.full(n_open, -1)
-    place[scanned] = np.arange(len(scanned))
-    nodes = place.take(_route(block, request.starts, request.growing or ()).astype(np.intp))
-    chosen = np.flatnonzero((block.role == TRAIN) & (nodes >= 0))
-    training = _subset(block, chosen)
-    residual = residuals(training, request)
+    if request.offsets is None:
+        growing = request.growing or ()
+        scanned = np.arange(len(growing) + 1) if request.scanned is None else request.scanned
+        training, nodes = _training_rows(block, request.starts, growing, scanned)
+        residual, n_nodes = residuals(training, request), len(scanned)
+    else:
+        scanned = np.flatnonzero(request.offsets)
+        training, nodes = _training_rows(block, request.starts, request.previous[0], scanned)
+        residual, n_nodes = request.offsets[scanned].take(nodes), 1
 
     moments = np.zeros((2, 3))
     if request.scanned is None:
@@ -113,8 +118,7 @@ def block_histogram(block: Block, request: Request) -> Histogram:
 
     cells = np.zeros((2, 0, len(candidates)))
     if request.growing is not None:
-        nodes = nodes.take(chosen) if nodes.ndim else nodes
-        cells = _level_cells(training, request, residual, nodes, len(scanned))
+        cells = _level_cells(training, request, residual, nodes, n_nodes)
         cells = cells[:, :, : len(candidates)]
     return Histogram(candidates, cells, cells[:, :, : request.starts[1]].sum(axis=2), moments)
 
@@ -139,6 +143,39 @@ def with_siblings(children: Histogram, scanned: np.ndarray, parents: Histogram)
     )
 
 
+def leaf_offsets(splits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """By how much each leaf below a level of ``best_splits`` exceeds the fuller of its pair."""
+    return values - values[smaller_children(splits) ^ 1].repeat(2)
+
+
+def moments_after(moments: np.ndarray, splits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The training rows' moments once the leaves below ``splits`` are taken from the residuals."""
+    sums, sizes = splits[:, 2:].reshape(-1, 2).T
+    return moments - [0, values @ sizes, values @ (2 * sums - values * sizes)]
+
+
+def next_root(
+    offsets: Histogram, level: Histogram, splits: np.ndarray, values: np.ndarray
+) -> Histogram:
+    """A tree's root from the last ``level``, its ``splits`` and the leaves of the tree before.
+
+    The level's row counts tell what each cell would lose if all rows were in the fuller leaf of
+    their node. The histogram of the other rows' ``leaf_offsets`` makes up the difference.
+    """
+    fuller = values[smaller_children(splits) ^ 1]
+
+    def pooled(nodes: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        sums = nodes.sum(axis=1, keepdims=True)
+        sums[0] -= np.einsum("n,n...", fuller, nodes[1]) + rest[0]
+        return sums
+
+    return level._replace(
+        cells=pooled(level.cells, offsets.cells),
+        totals=pooled(level.totals, offsets.totals),
+        moments=np.array([moments_after(level.moments[0], splits, values), offsets.moments[1]]),
+    )
+
+
 def merge(parts: Sequence[Histogram]) -> Histogram:
     """The histogram of the union of the parts' rows."""
     candidates = parts[0].candidates
@@ -200,15 +237,28 @@ def leaf_score(sums: np.ndarray, l2: float) -> np.ndarray:
     return np.where(sums[1] > 0, np.square(sums[0]) / np.maximum(sums[1] + l2, 1), 0)
 
 
-def _route(block: Block, starts: np.ndarray, splits: Splits) -> np.ndarray:
-    """Each row's position below the last level of ``splits``; a scalar if all rows share it."""
-    below = [None] * len(splits) + list(np.arange(len(splits) + 1, dtype=np.uint8))
+def _training_rows(
+    block: Block, starts: np.ndarray, splits: Splits, nodes: np.ndarray
+) -> tuple[Block, np.ndarray]:
+    """The training rows in some ``nodes`` below ``splits``, and each row's index into those."""
+    marks = np.zeros(len(splits) + 1, np.uint8)
+    marks[nodes] = np.arange(len(nodes)) + 1
+    marked = _route(block, starts, splits, marks) * (block.role == TRAIN).view(np.uint8)
+    chosen = np.flatnonzero(marked > 0)
+    return _subset(block, chosen), (marked.take(chosen) - 1).astype(np.intp)
+
+
+def _route(
+    block: Block, starts: np.ndarray, splits: Splits, marks: np.ndarray = _POSITIONS
+) -> np.ndarray:
+    """The mark of each row's node below the last level of ``splits``; a scalar if all share it."""
+    below = [None] * len(splits) + list(marks[: len(splits) + 1])
     for node in reversed(range(len(splits))):
         left, right = below[2 * node + 1], below[2 * node + 2]
         below[node] = right
         if splits[node] is not None:
             goes_left = _goes_left(block, starts, splits[node]).view(np.uint8)
-            below[node] = right - goes_left * (right - left)
+            below[node] = right ^ goes_left * (right ^ left)
     return below[0]
 
 

@@ -18,7 +18,10 @@ from hazecast.models.histograms import (
     Request,
     best_splits,
     block_histogram,
+    leaf_offsets,
     merge,
+    moments_after,
+    next_root,
     residuals,
     shards,
     smaller_children,
@@ -35,6 +38,9 @@ _CELL_BYTES = 16
 _UNMERGED_BYTES = 2 << 20
 # Blocks are rewritten where they are cached. A lost one repeats at most this many such steps.
 _MOST_REWRITES = 4
+# A derived root inherits the rounding errors of the last one that was summed up from all rows, so
+# that is done again once the squared error has fallen below this share of what it was then.
+_LEAST_ERROR_SHARE = 0.25
 _STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 # Parquet's defaults would buffer a hundred blocks at a time.
@@ -77,6 +83,7 @@ class BinnedRows:
         )
         block_rows = min(_BLOCK_ROWS, n_rows // self._n_tasks + 1)
         self._parents: dict[int, tuple[Histogram, np.ndarray]] = {}
+        self._summed_squares: dict[int, float] = {}
         self._hold(_pack(used, label, code, views, block_rows))
 
     def __enter__(self) -> "BinnedRows":
@@ -108,7 +115,7 @@ class BinnedRows:
     def run(self, requests: Mapping[int, Request]) -> dict[int, Findings]:
         """Serve the requests, keyed by the position of their view, in one scan of the blocks.
 
-        A growing tree's last level must be the splits that the previous pass found for it.
+        A model's newest level must be the splits that the previous pass found for it.
         """
         parents, self._parents = self._parents, {}
         if self._histogram_bytes(requests) <= settings.histogram_bytes(self._spark):
@@ -171,11 +178,11 @@ class BinnedRows:
     def _merge_collected(
         self, requests: Mapping[int, Request], parents: Mapping[int, tuple[Histogram, np.ndarray]]
     ) -> dict[int, Findings]:
-        """Collect the histograms and keep them, so that the next level can skip most rows."""
-        requests = dict(requests)
-        for model, (_, splits) in parents.items():
-            if model in requests and requests[model].growing:
-                requests[model] = requests[model]._replace(scanned=smaller_children(splits))
+        """Collect the histograms and keep them, so that the next pass can skip most rows."""
+        requests = {
+            model: self._narrowed(model, request, *parents[model]) if model in parents else request
+            for model, request in requests.items()
+        }
         partials = self._task_histograms(requests, sharded=False)
         if self._histogram_bytes(requests) > _UNMERGED_BYTES:
             partials = self._add_up(partials, len(requests))
@@ -185,11 +192,29 @@ class BinnedRows:
             request, whole = requests[model], merge([Histogram(*part) for part in parts])
             if request.scanned is not None:
                 whole = with_siblings(whole, request.scanned, parents[model][0])
+            elif request.offsets is not None:
+                whole = next_root(whole, *parents[model], request.previous[1])
+            else:
+                self._summed_squares[model] = whole.moments[0, 2]
             splits = best_splits(whole, request)
             findings[model] = Findings(whole.moments, [splits])
             self._parents[model] = whole, splits
         return findings
 
+    def _narrowed(
+        self, model: int, request: Request, level: Histogram, splits: np.ndarray
+    ) -> Request:
+        """Ask only for what does not follow from the previous pass's ``level`` and ``splits``."""
+        if request.growing:
+            return request._replace(scanned=smaller_children(splits))
+        if request.growing is None or request.previous is None:
+            return request
+        values = request.previous[1]
+        squares = moments_after(level.moments[0], splits, values)[2]
+        if squares > _LEAST_ERROR_SHARE * self._summed_squares[model]:
+            return request._replace(offsets=leaf_offsets(splits, values))
+        return request
+
     def _merge_by_shuffle(self, requests: Mapping[int, Request]) -> dict[int, Findings]:
         """Add up histograms in a tree of shuffles; only each shard's best splits are collected."""
 

@@ -285,3 +285,17 @@ def test_residuals_are_pinned_only_after_several_rewrites(rows, families, monkey
     monkeypatch.setattr(boosting, "_FOLDED_TREES", 1)
     assert_same_models(train_families(rows), families)
     assert len(pins) == 2
+
+
+def test_later_roots_sum_up_at_most_half_of_the_rows(rows, collected):
+    boost(rows, Fit(F.lit(True), Booster(n_trees=3, max_depth=2), FEATURES))
+    _, root, *later, _ = (sum(part.totals[1].sum() for part in parts) for parts in collected)
+    assert root == 600 and len(later) == 5
+    assert all(0 < n_rows <= 300 for n_rows in later)
+
+
+def test_trees_after_a_perfect_fit_do_not_split_on_rounding_errors(rows):
+    steps = rows.withColumn("pm25", F.col("flag") * 1e6 / 3)
+    trained = boost(steps, Fit(F.lit(True), Booster(3, 1.0, 2), FEATURES))
+    assert trained.model.split_names == ["flag"]
+    assert trained.train_rmse[1:] == pytest.approx([0, 0, 0], abs=1e-7)
