@@ -1,5 +1,9 @@
 """Pinning the examples of a collection that has a hot district."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from hazecast import settings
@@ -23,3 +27,14 @@ def test_only_a_hot_district_is_written_twice(spark, monkeypatch):
     assert (written.count("calm"), written.count("hot")) == (10, 2 * 276)
     assert "Exchange" not in physical_plan(examples)
     assert_same_rows(examples, split_examples(readings, finite=True))
+
+
+@pytest.mark.parametrize("hot_rows", [100, 1000])
+def test_examples_are_pinned_without_statistics_of_their_values(spark, hot_rows):
+    with configured(spark, {settings.HOT_KEY_ROWS: hot_rows}):
+        examples = training_examples(readings_frame(spark, ramp(300)))
+    files = [pq.read_metadata(urlparse(path).path).to_dict() for path in examples.inputFiles()]
+    chunks = [chunk for file in files for group in file["row_groups"] for chunk in group["columns"]]
+    targets = [chunk for chunk in chunks if chunk["path_in_schema"] == "pm25"]
+    assert targets and not any(chunk["is_stats_set"] for chunk in targets)
+    assert examples.where("pm25 >= 290").count() == 10
