@@ -7,6 +7,7 @@ Candidates are numbered: first every bin of every feature ("at most this bin"),
 category code ("any other category"), which stands in for that category's indicator.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -24,6 +25,7 @@ NOISE_GAIN = 1e-12
 FEATURE_SHARD = -1
 
 _JOINT_DEPTH = 12
+_BUNDLE_CELLS = 512
 _EPSILON = sys.float_info.epsilon
 _POSITIONS = np.arange(256, dtype=np.uint8)
 
@@ -286,17 +288,36 @@ def _level_cells(
     block: Block, request: Request, residual: np.ndarray, nodes: np.ndarray, n_nodes: int
 ) -> np.ndarray:
     """Residual sums and row counts by node and by value of each column."""
-    columns = list(zip(block.bins, np.diff(request.starts)))
+    columns = list(zip(block.bins, np.diff(request.starts).tolist()))
     if request.category_shards:
         columns.append((block.members, len(block.codes)))
-    stride = max(width for _, width in columns)
+    bundles = list(_bundles(columns))
+    stride = max(math.prod(widths) for _, widths in bundles)
+    if n_nodes > 1:
+        first_cell = (nodes * stride).astype(np.min_scalar_type(n_nodes * stride))
+        bundles = [(values + first_cell, widths) for values, widths in bundles]
     # The imaginary part counts the rows, so that one addition per value serves both figures.
-    first_cell, weights, per_column = nodes * stride, residual + 1j, []
-    for values, width in columns:
-        cell, sums = values.astype(np.intp), np.zeros(n_nodes * stride, complex)
-        if n_nodes > 1:
-            cell += first_cell
-        np.add.at(sums, cell, weights)
-        per_column.append(sums.reshape(n_nodes, stride)[:, :width].copy())
+    weights, per_column = residual + 1j, []
+    for values, widths in bundles:
+        sums = np.zeros(n_nodes * stride, complex)
+        np.add.at(sums, values.astype(np.intp), weights)
+        joint = sums.reshape(n_nodes, stride)[:, : math.prod(widths)]
+        for width in widths[:-1]:
+            joint = joint.reshape(n_nodes, width, -1)
+            per_column.append(joint.sum(axis=2))
+            joint = joint.sum(axis=1)
+        per_column.append(joint.copy())
     sums = np.hstack(per_column)
     return np.array([sums.real, sums.imag])
+
+
+def _bundles(columns: Sequence[tuple[np.ndarray, int]]) -> Iterator[tuple[np.ndarray, list[int]]]:
+    """Neighbouring columns with few values as the digits of one, each with its width."""
+    joint, widths = columns[0][0], [columns[0][1]]
+    for values, width in columns[1:]:
+        if math.prod(widths) * width <= _BUNDLE_CELLS:
+            joint, widths = joint * np.uint16(width) + values, [*widths, width]
+        else:
+            yield joint, widths
+            joint, widths = values, [width]
+    yield joint, widths

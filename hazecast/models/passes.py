@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hazecast import settings
 from hazecast.functions.matrices import double_array, to_matrix
@@ -29,10 +30,11 @@ from hazecast.models.histograms import (
 )
 from hazecast.sources.scratch import pin, scratch_folder
 
-_BLOCK_ROWS = 50_000
+_BLOCK_ROWS = 100_000
 _FEWEST_TASK_ROWS = 25_000
 _MOST_TASK_ROWS = 32_000_000
 _FAN_IN = 64
+_IDS_PER_PARTITION = 1 << 33
 _CELL_BYTES = 16
 # Up to this size, collecting every task's histograms is cheaper than adding them up first.
 _UNMERGED_BYTES = 2 << 20
@@ -129,7 +131,7 @@ class BinnedRows:
         pinned = pin(blocks, self._folder, **_LARGE_VALUES)
         # An RDD's cached bytes go to Python as they are, a block at a time. A cached DataFrame
         # would be copied into rows and then into large Arrow batches in every pass.
-        packed = pinned.repartition(self._n_tasks).rdd
+        packed = _deal(pinned, self._n_tasks).rdd
         self._blocks = packed.map(lambda row: pickle.loads(row.block)).persist(_STORAGE)
 
     def _histogram_bytes(self, requests: Mapping[int, Request]) -> int:
@@ -269,6 +271,21 @@ def _pack(
     return rows.select(values.alias("values")).mapInArrow(pack, "block binary")
 
 
+def _deal(blocks: DataFrame, n_tasks: int) -> DataFrame:
+    """Give each task as many of the pinned blocks as any other, give or take one.
+
+    ``repartition`` starts each partition's round at a random task, and every pass would wait for
+    the task that got the most. Here a partition goes on where the one before it stopped.
+    """
+    partition = F.spark_partition_id()
+    sizes = dict(blocks.select(partition.alias("partition")).groupBy("partition").count().collect())
+    firsts = np.cumsum([0, *(sizes.get(at, 0) for at in range(max(sizes, default=0)))])
+    first = F.coalesce(F.get(F.lit(firsts.tolist()), partition), F.lit(0))
+    number = first + F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    numbered = blocks.withColumn("task", (number % n_tasks).cast("int"))
+    return numbered.repartitionById(n_tasks, "task").drop("task")
+
+
 def _payloads(partials: RDD) -> dict[int, list]:
     by_model: dict[int, list] = {}
     for (model, _, _), payload in partials.collect():

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast import settings
-from hazecast.models import binning, boosting, passes
+from hazecast.models import binning, boosting, histograms, passes
 from hazecast.models.binning import MAX_BINS, quantile_edges
 from hazecast.models.boosting import FAMILIES, Booster, EarlyStopping, Fit, boost, boost_together
 from hazecast.models.exhaustive import boost_exhaustively
@@ -299,3 +299,18 @@ def test_trees_after_a_perfect_fit_do_not_split_on_rounding_errors(rows):
     trained = boost(steps, Fit(F.lit(True), Booster(3, 1.0, 2), FEATURES))
     assert trained.model.split_names == ["flag"]
     assert trained.train_rmse[1:] == pytest.approx([0, 0, 0], abs=1e-7)
+
+
+def test_every_task_gets_the_same_number_of_blocks(spark):
+    dealt = passes._deal(spark.range(35, numPartitions=11), 7)
+    assert sorted(row.id for row in dealt.collect()) == list(range(35))
+    assert [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()] == [5] * 7
+
+
+def test_features_with_few_values_are_summed_up_together():
+    rng, widths = np.random.default_rng(1), (255, 14, 2, 14, 7, 4)
+    columns = [(rng.integers(0, width, 900).astype(np.uint8), width) for width in widths]
+    bundles = list(histograms._bundles(columns))
+    assert [own for _, own in bundles] == [[255], [14, 2, 14], [7, 4]]
+    digits = [digit for joint, own in bundles for digit in np.unravel_index(joint, own)]
+    np.testing.assert_array_equal(digits, [values for values, _ in columns])
