@@ -10,13 +10,13 @@ from hazecast.models.storage import load_model, model_named, save_model
 from hazecast.models.trees import Ensemble
 from hazecast.operators.cleaning import drop_incomplete, is_placed
 from hazecast.operators.encoding import Dictionary
-from hazecast.operators.hourly import HOUR_KEYS, with_hour_number
+from hazecast.operators.hourly import with_hour_number
 from hazecast.operators.joins import lookup_dimension
 from hazecast.operators.lag_table import LagTable
 from hazecast.operators.timestamps import add_calendar
-from hazecast.schema import TARGET
+from hazecast.schema import NUMERIC_FEATURES, TARGET
 from hazecast.sources.inputs import read_input, stream_input
-from hazecast.sources.scratch import output_folder, pin
+from hazecast.sources.scratch import NO_STATISTICS, output_folder, pin
 from hazecast.sources.table import Table
 from hazecast.streaming.runner import keep_current
 
@@ -54,7 +54,9 @@ def stream_model_refresh(
             return
         history.upsert(readings.where(is_placed()))
         usable = drop_incomplete(history.table.read(), finite=True)
-        examples = add_calendar(pin(_hold_out(usable, held_out_hours, history_days)))
+        usable = usable.select("district", "obs_ts", TARGET, *NUMERIC_FEATURES)
+        marked = _hold_out(usable, held_out_hours, history_days)
+        examples = add_calendar(pin(marked, **NO_STATISTICS))
         held_out = F.col("is_held_out")
         cut_off = examples.where(~held_out).agg(F.max("obs_ts")).scalar()
 
@@ -93,15 +95,33 @@ def serving_model(spark: SparkSession, output: str) -> Ensemble | None:
 def _hold_out(rows: DataFrame, hours: int, history_days: int | None) -> DataFrame:
     """Add ``is_held_out`` to lagged rows, and leave out those that are too old to learn from."""
     rows, hour = with_hour_number(rows), F.col("hour_no")
-    age = F.row_number().over(Window.partitionBy("district").orderBy(hour.desc()))
-    latest = rows.select(*HOUR_KEYS).distinct().withColumn("age", age).where(F.col("age") <= hours)
-    cuts = pin(latest.groupBy("district").agg(F.min(hour).alias("cut")))
+    cuts = pin(_latest_hours(rows, hours).groupBy("district").agg(F.min(hour).alias("cut")))
     rows = lookup_dimension(rows, cuts, ["district"])
     if history_days is not None:
         rows = rows.where(hour >= F.col("cut") - max(0, history_days * HOURS_PER_DAY - hours))
     return rows.withColumn("is_held_out", hour >= F.col("cut")).drop("hour_no", "cut")
 
 
+def _latest_hours(rows: DataFrame, count: int) -> DataFrame:
+    """Each district's last ``count`` values of ``hour_no``. A day's hours are shuffled as bits."""
+
+    def latest(periods: DataFrame, number: str) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy("district").orderBy(F.desc(number)))
+        return periods.withColumn("age", age).where(F.col("age") <= count).drop("age")
+
+    hour = F.pmod("hour_no", HOURS_PER_DAY).cast("int")
+    days = rows.groupBy("district", (F.col("hour_no") - hour).alias("midnight")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1), hour)).alias("hours")
+    )
+    hours = (
+        latest(days, "midnight")
+        .withColumn("hour", F.explode(F.lit(list(range(HOURS_PER_DAY)))))
+        .where(F.bit_get("hours", "hour") == 1)
+        .select("district", (F.col("midnight") + F.col("hour")).alias("hour_no"))
+    )
+    return latest(hours, "hour_no")
+
+
 def _contest(
     rows: DataFrame, serving: Ensemble | None, candidate: Ensemble | None, min_rows: int
 ) -> DataFrame:
