@@ -46,15 +46,19 @@ def add_clock_offsets(hourly: DataFrame, column: str, offsets: Mapping[str, int]
 
     ``hourly`` has at most one row per district and ``hour_no``; an absent hour gives null.
     """
+    return _add_other_hours(hourly, F.max(column), offsets)
+
+
+def _add_other_hours(rows: DataFrame, value: Column, offsets: Mapping[str, int]) -> DataFrame:
+    """Add, under each name, the aggregate ``value`` of the district's rows at that offset."""
     hour = F.col("hour_no")
     back, ahead = max(0, -min(offsets.values())), max(0, *offsets.values())
     window = Window.partitionBy("district", "block").orderBy(hour)
     shifted = {
-        name: F.max(column).over(window.rangeBetween(hours, hours))
-        for name, hours in offsets.items()
+        name: value.over(window.rangeBetween(hours, hours)) for name, hours in offsets.items()
     }
     return (
-        _in_blocks(hourly, back, ahead)
+        _in_blocks(rows, back, ahead)
         .withColumns(shifted)
         .where(F.col("block") == F.floor(hour / _BLOCK_HOURS))
         .drop("block")
@@ -66,7 +70,16 @@ def add_clock_lags(readings: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame
     offsets = {f"{TARGET}_lag_{lag}h": -lag for lag in lags}
     rows = with_hour_number(readings)
     value = F.max_by(TARGET, F.when(is_finite(TARGET), F.col("reading_id")))
-    hours = rows.where(is_placed()).groupBy(*HOUR_KEYS).agg(value.alias("value"))
+    placed, block = rows.where(is_placed()), F.floor(F.col("hour_no") / _BLOCK_HOURS)
+    if hot_key_filter(placed.withColumn("block", block), ["district", "block"]) is None:
+        keys = (*HOUR_KEYS, "reading_id", TARGET)
+        packed = placed.select(*keys, F.struct(*rows.drop(*keys).columns).alias("others"))
+        lagged = _add_other_hours(packed, value, offsets).select(*keys, "others.*", *offsets)
+        whole = lagged.unionByName(rows.where(~is_placed()), allowMissingColumns=True)
+        return whole.select(*readings.columns, *offsets)
+
+    # Readings that are too crowded for one window are first reduced to one row per hour.
+    hours = placed.groupBy(*HOUR_KEYS).agg(value.alias("value"))
     lagged = add_clock_offsets(hours, "value", offsets).drop("value")
     return lookup(rows, lagged, HOUR_KEYS, "left").select(*readings.columns, *offsets)
 

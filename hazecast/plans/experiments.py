@@ -28,7 +28,7 @@ from hazecast.schema import (
 )
 from hazecast.sources.inputs import read_input
 from hazecast.sources.results import store
-from hazecast.sources.scratch import output_folder, pin, temporary_pins
+from hazecast.sources.scratch import NO_STATISTICS, output_folder, pin, temporary_pins
 from hazecast.sources.small import small_table
 
 SEARCH_DEPTHS = (3, 5)
@@ -92,7 +92,7 @@ def feature_group_ablation(spark: SparkSession, tables: str) -> DataFrame:
 
 def lag_kind_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Lags counted in rows against lags on the clock, on all test rows and where the two differ."""
-    readings = pin(add_clock_lags(read_input(spark, tables, "air_readings")))
+    readings = pin(add_clock_lags(read_input(spark, tables, "air_readings")), **NO_STATISTICS)
     examples, train = training_examples(readings), is_train()
     on_clock = {name: f"{name}h" for name in LAG_COLUMNS}
     clock_features = tuple(on_clock.get(name, name) for name in BASE_FEATURES)
