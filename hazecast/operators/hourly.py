stream_score: shuffle each reading twice instead of four times

Symptom: stream_score wrote and read 655 MB of shuffle for 0.04 GB of readings.
Evidence: Full rows were shuffled to pick each hour's last arrival (135 MB), to lay them out by day (135 MB), for the lags (119 MB) and for a join to the affected hours (139 MB, plus 67 MB of keys).
Fix: Let the two shuffles that are needed do the work of the other two. One range shuffle picks the last arrivals and lays them out, with hot or much-repeated keys reduced before it; the lag window carries a mark for the rows just written, which replaces the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1129 -> 746 s, shuffle 7.15 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 2.22 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 6265 -> 4809 s, shuffle 65.63 -> 39.33 GB, spill 0.00 -> 0.00 GB, read 15.50 -> 18.14 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 890 -> 860 s, shuffle 5.98 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 2.44 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -41,22 +41,28 @@ def hourly_values(readings: DataFrame, columns: Sequence[str] = (TARGET,)) -> Da
     )
 
 
-def add_clock_offsets(hourly: DataFrame, column: str, offsets: Mapping[str, int]) -> DataFrame:
+def add_clock_offsets(
+    hourly: DataFrame, column: str, offsets: Mapping[str, int], mark: str | None = None
+) -> DataFrame:
     """Add, under each name, the district's value that many hours later (negative: earlier).
 
-    ``hourly`` has at most one row per district and ``hour_no``; an absent hour gives null.
+    ``hourly`` has at most one row per district and ``hour_no``; an absent hour gives null. A
+    boolean column ``mark`` also becomes true for the hours that get a value from a marked one.
     """
-    return _add_other_hours(hourly, F.max(column), offsets)
+    return _add_other_hours(hourly, F.max(column), offsets, mark)
 
 
-def _add_other_hours(rows: DataFrame, value: Column, offsets: Mapping[str, int]) -> DataFrame:
+def _add_other_hours(
+    rows: DataFrame, value: Column, offsets: Mapping[str, int], mark: str | None = None
+) -> DataFrame:
     """Add, under each name, the aggregate ``value`` of the district's rows at that offset."""
     hour = F.col("hour_no")
     back, ahead = max(0, -min(offsets.values())), max(0, *offsets.values())
     window = Window.partitionBy("district", "block").orderBy(hour)
-    shifted = {
-        name: value.over(window.rangeBetween(hours, hours)) for name, hours in offsets.items()
-    }
+    frames = {name: window.rangeBetween(hours, hours) for name, hours in offsets.items()}
+    shifted = {name: value.over(frame) for name, frame in frames.items()}
+    if mark:
+        shifted[mark] = F.greatest(mark, *(F.max(mark).over(frame) for frame in frames.values()))
     return (
         _in_blocks(rows, back, ahead)
         .withColumns(shifted)

@@ -22,6 +22,8 @@ _SAMPLES_PER_TASK = 1024
 _MAX_SAMPLES = 64 * _MAX_TASKS
 _SLICES_PER_TASK = 4
 _FAN_OUT = 512
+# From two rows per key, reducing them first pays for its own shuffle. This leaves room for error.
+_MAX_ROWS_PER_KEY = 1.5
 
 MAX_HOT_KEYS = 2 * _MAX_TASKS
 MAX_CUTS = MAX_HOT_KEYS * _SLICES_PER_TASK
@@ -41,6 +43,38 @@ def counted_hot_key_filter(counts: DataFrame, keys: Sequence[str], size: str) ->
     return _largest_keys(counts, keys, size, _hot_rows(counts.sparkSession, total))
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, float, int]:
+    """A condition for the keys worth reducing first, their fraction, and the number of all rows.
+
+    The keys are dealt into one share per shuffle partition. The condition holds for the shares
+    that have far more rows than keys, be it through one hot key or through many repeated ones.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = _fingerprint(keys)
+    share = F.pmod(key, min(partitions, _MAX_TASKS))
+    shares = (
+        rows.select(share.alias("share"), key.alias("key"))
+        .groupBy("share")
+        .agg(F.count("*").alias("n_rows"), F.approx_count_distinct("key", 0.1).alias("n_keys"))
+        .collect()
+    )
+    repeated = [row.share for row in shares if row.n_rows > _MAX_ROWS_PER_KEY * row.n_keys]
+    n_rows = sum(row.n_rows for row in shares)
+    return share.isin(repeated), len(repeated) / max(1, len(shares)), n_rows
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle up to ``n_rows`` rows into ranges of ``order``.
+
+    Many rows get extra partitions, so that the repeats that ``repeated_keys`` lets pass do not
+    enlarge a task. For few rows, Spark is left free to merge small partitions.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if n_rows <= partitions * _SMALLEST_HOT_KEY:
+        return rows.repartitionByRange(*order)
+    return rows.repartitionByRange(math.ceil(partitions * _MAX_ROWS_PER_KEY), *order)
+
+
 def slice_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> tuple[DataFrame, Column | None]:

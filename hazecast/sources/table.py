@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.operators.cleaning import latest
+from hazecast.operators.skew import in_ranges, repeated_keys
 from hazecast.sources.files import Folder, ScratchFolder
 from hazecast.sources.scratch import pin
 
@@ -57,6 +58,7 @@ class Table:
         self.path = str(path).rstrip("/")
         self.keys = list(keys)
         self.part = F.lit("all") if part is None else part
+        self.layout = ["part", *keys]
         self._commits = Folder(spark, f"{self.path}/_commits")
 
     @property
@@ -74,13 +76,18 @@ class Table:
         """The sorted labels of the parts that have rows."""
         return sorted(self._latest()["parts"])
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or those of some parts. The result outlasts one more write."""
+    def read(self, parts: Iterable[str] | None = None, mark: str | None = None) -> DataFrame:
+        """The current rows, or those of some parts. The result outlasts one more write.
+
+        ``mark`` names a column to add, which is true for the rows of the latest upsert.
+        """
         commit = self._latest()
         if not commit["version"]:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         labels = commit["parts"].keys() if parts is None else commit["parts"].keys() & set(parts)
         rows = self._resolve(commit, [list(commit["parts"][label]) for label in labels])
+        if mark:
+            rows = rows.withColumn(mark, F.col("_version") == commit["version"])
         return rows.where(~F.col("_removed")).drop("_removed", "_version")
 
     def parts_of(self, rows: DataFrame) -> list[str]:
@@ -92,29 +99,58 @@ class Table:
         wanted = rows.select(*columns).distinct()
         return self.read(self.parts_of(rows)).join(wanted, list(columns), "semi")
 
-    def upsert(self, rows: DataFrame, removed: Column | bool = False, **properties) -> None:
-        """Add ``rows``, one per key, in place of stored ones. Keys that are ``removed`` go."""
+    def arrange(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``combine`` the rows of each key, in the same shuffle that lays them out for ``upsert``.
+
+        The rows get their label in a column ``part``. ``combine`` groups them by the ``layout``
+        columns, keeps all others, and accepts its own result among its rows. This reads ``rows``
+        more than once, so pin them first if they are costly to compute.
+        """
+        is_repeated, fraction, n_rows = repeated_keys(rows, self.keys)
+        rows = rows.withColumn("part", self.part)
+        if fraction >= 0.5:
+            # Most keys need two shuffles anyway, and finding ranges would read the first twice.
+            return self._by_part(combine(rows))
+        if fraction:
+            rows = rows.where(~is_repeated).unionByName(combine(rows.where(is_repeated)))
+        # Ranges give a small part one or two files and still spread a large one over many tasks.
+        return combine(in_ranges(rows, self.layout, n_rows))
+
+    def upsert(
+        self, rows: DataFrame, removed: Column | bool = False, arranged: bool = False, **properties
+    ) -> None:
+        """Add ``rows``, one per key, in place of stored ones. Keys that are ``removed`` go.
+
+        Rows that come ``arranged`` by ``arrange`` are written without another shuffle.
+        """
         before = self._latest()
         version = before["version"] + 1
         rows = rows.withColumns({"_removed": F.lit(removed), "_version": F.lit(version)})
         commit = {
             "version": version,
-            "schema": rows.schema.jsonValue(),
+            "schema": rows.drop("part").schema.jsonValue(),
             "keys": self.keys,
             "parts": {label: dict(folders) for label, folders in before["parts"].items()},
             "properties": before["properties"] | properties,
         }
-        self._write(rows, commit)
+        self._write(rows if arranged else self._by_part(rows), commit)
         crowded = [_take_newest(folders, bool(self.keys)) for folders in commit["parts"].values()]
         if any(crowded):
-            self._write(self._resolve(commit, crowded), commit)
+            self._write(self._by_part(self._resolve(commit, crowded)), commit)
         self._commit(before, commit)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Upsert and return ``combine`` of ``rows`` together with the stored rows of their keys."""
-        stored = self.matching(rows, self.keys) if self.version else rows.limit(0)
-        merged = pin(combine(rows.unionByName(stored)))
-        self.upsert(merged)
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], arrange: bool = False
+    ) -> DataFrame:
+        """Upsert and return ``combine`` of ``rows`` together with the stored rows of their keys.
+
+        Going through ``arrange`` saves a shuffle, but the returned rows are then not pinned.
+        """
+        if self.version:
+            stored = self.matching(rows, self.keys)
+            rows = rows.unionByName(pin(stored) if arrange else stored)
+        merged = self.arrange(rows, combine) if arrange else pin(combine(rows))
+        self.upsert(merged, arranged=arrange)
         return merged
 
     def append(self, rows: DataFrame, batch_id: int, **properties) -> None:
@@ -146,13 +182,15 @@ class Table:
         oldest = scan(names[0] for names in revised).join(later, keys, "anti")
         return plain.unionByName(oldest).unionByName(later)
 
-    def _write(self, rows: DataFrame, commit: dict) -> None:
+    def _by_part(self, rows: DataFrame) -> DataFrame:
+        labelled = rows.withColumn("part", self.part)
+        # Rebalancing gives a small part one file and still spreads a large one over many tasks.
+        return labelled.hint("rebalance", "part") if self.keys else labelled
+
+    def _write(self, labelled: DataFrame, commit: dict) -> None:
         """Write one new folder per part, and list each with its size in ``commit``."""
         name, own = f"data-{commit['version']:06d}-{uuid.uuid4().hex[:8]}", _own_paths[self.path]
         own[name] = ScratchFolder(self.spark, self.path, name)
-        labelled = rows.withColumn("part", self.part)
-        # Rebalancing gives a small part one file and still spreads a large one over many tasks.
-        labelled = labelled.hint("rebalance", "part") if self.keys else labelled
         labelled.write.partitionBy("part").parquet(own[name].path)
         for entry in own[name].names():
             if entry.startswith("part="):

@@ -1,5 +1,7 @@
 """Streams that keep features, predictions and error reports current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,19 +52,21 @@ def stream_score(
     keys = ["district", "hour_start"]
     current = Table(spark, f"{output}/current_readings", keys, day_of("hour_start"))
     predictions = Table(spark, f"{output}/predictions", keys, day_of("hour_start"))
+    last_arrivals = partial(latest, keys=current.layout, recency=["reading_id"])
 
     def rescore(hours: DataFrame, batch_id: int) -> None:
-        touched = current.merge(hours, lambda rows: latest(rows, keys, ["reading_id"]))
-        later = F.array(*(plus_hours(F.col("hour_start"), lag) for lag in (0, *LAGS)))
-        affected = touched.select("district", F.explode(later).alias("hour_start"))
+        current.merge(hours, last_arrivals, arrange=True)
+        touched = pin(hours.select("district", F.col("hour_start").cast("date")).distinct())
         days = with_neighbouring_days(with_neighbouring_days(current.parts_of(touched), 1), -1)
-        known = current.read(days).join(touched.select("district").distinct(), "district", "semi")
+        districts = touched.select("district").distinct()
+        known = current.read(days, mark="is_affected").join(districts, "district", "semi")
         lagged = add_clock_offsets(
             known.withColumn("hour_no", hour_number(F.col("hour_start"))),
             TARGET,
             {name: -lag for name, lag in zip(LAG_COLUMNS, LAGS)},
+            mark="is_affected",
         )
-        scored = score(add_calendar(lagged.join(affected, keys, "semi"), "hour_start"), model)
+        scored = score(add_calendar(lagged.where("is_affected"), "hour_start"), model)
         prediction = F.when(is_complete(scored, NUMERIC_FEATURES), F.col("prediction"))
         rows = scored.select(*keys, "reading_id", prediction.alias("prediction"))
         predictions.upsert(rows, removed=F.isnull("prediction"))
