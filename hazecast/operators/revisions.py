readings_upsert: shuffle the measures twice instead of four times

Symptom: readings_upsert wrote and read 601 MB of shuffle for 0.04 GB of readings and updates.
Evidence: Every reading's measures were shuffled to pick the last arrival (146 MB), to lay rows out by day (141 MB), to find the rows that have updates (144 MB) and to read the merged table (142 MB).
Fix: Move the measures only where they are needed. The first load picks last arrivals in the shuffle that lays them out, and the search for stored rows carries only keys and revision columns, since a winning update replaces all values. A row whose update loses is left in place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 797 -> 756 s, shuffle 4.91 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.56 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 3022 -> 2902 s, shuffle 39.08 -> 23.65 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 9.01 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 657 -> 759 s, shuffle 4.12 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.87 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -4,6 +4,8 @@ Every rule here picks a maximum, so it gives the same answer whether it sees all
 its own earlier result together with new rows. The batch and streaming jobs share them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,12 @@ UPDATE_RECENCY = ("revised_at", "update_id")
 _FEED_VALUES = {"weather": WEATHER, "pollutant": (*POLLUTANTS, "aqi")}
 
 
-def current_readings(readings: DataFrame) -> DataFrame:
-    """Per district and time, the reading that arrived last, with NaN as null."""
-    return latest(nans_to_nulls(readings.where(is_placed())), READING_KEYS, ["reading_id"])
+def current_readings(readings: DataFrame, keys: Sequence[str] = READING_KEYS) -> DataFrame:
+    """Per district and time, the reading that arrived last, with NaN as null.
+
+    ``keys`` may also name columns that follow from those two, such as the day.
+    """
+    return latest(nans_to_nulls(readings.where(is_placed())), keys, ["reading_id"])
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -28,19 +33,22 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 
 def apply_revisions(rows: DataFrame) -> DataFrame:
-    """Reduce stored rows and updates to one row per district and time.
+    """Reduce stored rows and updates to one row per district and time where an update wins.
 
-    Any update beats a row that has none, and replaces all its values. ``reading_id`` stays that
-    of the stored row.
+    ``is_update`` is true for updates and null for stored rows, whose values are not needed. Any
+    update beats a row that has none, and replaces all its values. ``reading_id`` stays that of the
+    stored row.
     """
-    payload = F.struct(*VALUES, "update_id", "revised_at")
+    payload = F.struct(*VALUES, "update_id", "revised_at", "is_update")
     return (
         rows.groupBy(*READING_KEYS)
         .agg(
             F.max("reading_id").alias("reading_id"),
-            F.max_by(payload, F.struct(*UPDATE_RECENCY, "reading_id")).alias("winner"),
+            F.max_by(payload, F.struct(*UPDATE_RECENCY, F.isnull("is_update"))).alias("winner"),
         )
         .select(*READING_KEYS, "reading_id", "winner.*")
+        .where("is_update")
+        .drop("is_update")
     )
 
 

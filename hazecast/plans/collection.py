@@ -1,5 +1,7 @@
 """Jobs that build the stored collection and keep it and its lags up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +42,18 @@ def readings_upsert(spark: SparkSession, tables: str, output: str | None = None)
     collection = Table(spark, f"{output}/collection", READING_KEYS, day_of("obs_ts"))
     updates = read_input(spark, tables, "reading_updates")
     if not collection.version:
-        current = revisions.current_readings(read_input(spark, tables, "air_readings"))
-        collection.upsert(current.unionByName(updates.limit(0), allowMissingColumns=True))
+        last_arrivals = partial(revisions.current_readings, keys=collection.layout)
+        current = collection.arrange(read_input(spark, tables, "air_readings"), last_arrivals)
+        collection.upsert(
+            current.unionByName(updates.limit(0), allowMissingColumns=True), arranged=True
+        )
     store(updates.where(~is_placed()), f"{output}/unplaced_updates")
     winners = revisions.winning_updates(updates).withColumn(
         "reading_id", F.lit(None).cast("bigint")
     )
-    collection.merge(winners, revisions.apply_revisions)
+    collection.merge(
+        winners.withColumn("is_update", F.lit(True)), revisions.apply_revisions, unread=VALUES
+    )
     change_type = (
         F.when(F.isnull("update_id"), "kept")
         .when(F.isnull("reading_id"), "inserted")

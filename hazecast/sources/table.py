@@ -140,15 +140,22 @@ class Table:
         self._commit(before, commit)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], arrange: bool = False
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        arrange: bool = False,
+        unread: Sequence[str] = (),
     ) -> DataFrame:
         """Upsert and return ``combine`` of ``rows`` together with the stored rows of their keys.
 
         Going through ``arrange`` saves a shuffle, but the returned rows are then not pinned.
+        Leaving some columns ``unread`` keeps them out of the search for the stored rows. Those rows
+        then come with nulls for what they lack, so ``combine`` must drop the keys where they win.
         """
         if self.version:
-            stored = self.matching(rows, self.keys)
-            rows = rows.unionByName(pin(stored) if arrange else stored)
+            stored = self.matching(rows, self.keys).drop(*unread)
+            stored = pin(stored) if arrange else stored
+            rows = rows.unionByName(stored, allowMissingColumns=bool(unread))
         merged = self.arrange(rows, combine) if arrange else pin(combine(rows))
         self.upsert(merged, arranged=arrange)
         return merged

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from hazecast.plans.collection import readings_upsert
 from hazecast.sources.table import Table, day_of
 from hazecast.sql import sql_for
 from hazecast.streaming.serving import stream_score
@@ -96,3 +97,46 @@ def test_arranged_rows_fill_few_files_and_a_hot_key_is_reduced_first(spark, tmp_
     assert stored.agg(F.count("*"), F.max("n_rows"), F.max("n_combined")).first() == (960, 241, 1)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(list(tmp_path.glob("data-*/*/*.parquet"))) < len(table.parts) + tasks
+
+
+def test_readings_are_stored_in_one_shuffle_and_searched_without_values(spark, tmp_path, shuffles):
+    update = ramp(1)[0] | {"update_id": 1}
+    readings_upsert(spark, write_tables(tmp_path, air_readings=ramp(200), reading_updates=[update]))
+    # Once for the readings; twice for the updates, to pick the winners and to lay them out.
+    assert sum("humidity" in schema for schema in shuffles) == 3
+
+
+@pytest.fixture
+def odd_revisions(tmp_path) -> str:
+    """Made-up readings and updates with null keys and values, NaN, repeated ids and a hot key."""
+    series = ramp(120)
+    odd = [{"district": None}, {"obs_ts": None}, {"district": ""}, {"pm25": math.nan}]
+    readings = [
+        *series[:60],
+        *series[61:],
+        *series[:5],
+        *(series[30] | {"reading_id": 200 + at, "pm25": float(at)} for at in range(60)),
+        *(series[40] | {"reading_id": 300 + at} | change for at, change in enumerate(odd)),
+    ]
+    updates = [
+        *(series[45] | {"update_id": at} | change for at, change in enumerate(odd)),
+        {"update_id": 10, "district": "a", "obs_ts": hours(30)},
+        {"update_id": 11, "district": "new", "obs_ts": hours(-30)},
+        series[60] | {"update_id": 12, "revised_at": hours(200)},
+        series[60] | {"update_id": 13, "pm25": -1.0},
+        series[100] | {"update_id": 14},
+    ]
+    return write_tables(tmp_path / "tables", air_readings=readings, reading_updates=updates * 2)
+
+
+def expected_rows(job, tables: str):
+    # On these rows DuckDB's optimizer lets a NaN through that the statement turns into null.
+    return run_sql(f"PRAGMA disable_optimizer; {sql_for(job)}", tables)
+
+
+def test_odd_updates_are_merged_and_not_written_a_second_time(spark, odd_revisions, tmp_path):
+    expected = expected_rows(readings_upsert, odd_revisions)
+    collection = Table(spark, f"{tmp_path}/collection")
+    for n_written in (6, 0):
+        assert_same_rows(readings_upsert(spark, odd_revisions, str(tmp_path)), expected)
+        assert collection.read(mark="is_new").where("is_new").count() == n_written
