lag_refresh: stop shuffling the stored lags for joins

Symptom: lag_refresh wrote and read 365 MB of shuffle for 0.04 GB of readings and updates.
Evidence: Stored rows near a change were shuffled for a full join with the updates (63 MB) and again for the lags (61 MB). Recounting rows per day then joined the stored rows to the changed ones and to the touched districts (66 MB).
Fix: Take the stored rows out of these joins. Revisions meet their rows inside the lag window's shuffle, and day sizes are the counts before the write plus the inserted rows. The streams, whose batches may repeat an id, keep the full join and count after the write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 962 -> 811 s, shuffle 3.84 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.81 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 3250 -> 2478 s, shuffle 23.91 -> 14.17 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 4.28 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 871 -> 764 s, shuffle 3.43 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.78 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 420 -> 268 MB.

@@ -1,6 +1,7 @@
 """A stored table of row lags that is corrected in place when rows arrive late or are revised."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ class LagTable:
     A change affects the next 24 rows and needs the previous 24, which gaps can put any number of
     days away. A side table of rows per district and day says which days those are, so that only
     they are read. Only rows that changed are written.
+
+    A caller that has itself reduced every batch to one row per identity, none of them null, can
+    declare them ``unique``. That saves one join to apply revisions and one to count the rows.
     """
 
     def __init__(
@@ -32,10 +36,11 @@ class LagTable:
         path: str,
         order: Sequence[str] = ("obs_ts",),
         recency: Sequence[str] = (),
+        unique: bool = False,
     ):
         self.table = Table(spark, path, ("district", *order), day_of("obs_ts"))
         self._day_sizes = Table(spark, f"{path}/_day_sizes", _DAY_KEYS, F.substring("day", 1, 7))
-        self._order, self._recency = tuple(order), tuple(recency)
+        self._order, self._recency, self._unique = tuple(order), tuple(recency), unique
 
     def upsert(self, values: DataFrame) -> DataFrame:
         """Add or revise ``values``, one per identity, leaving the table as a full rebuild would.
@@ -44,19 +49,32 @@ class LagTable:
         """
         values = pin(values)
         if not self.table.version:
-            self.table.upsert(self._with_lags(values))
+            self.table.upsert(self._with_lags(self._series(values)))
             return self.table.read().withColumn("change_type", F.lit("inserted"))
         if not self._day_sizes.version:
             self._day_sizes.upsert(_count_by_day(self.table.read()))
         changed = pin(self._changed_rows(values))
+        count_stored = partial(self.table.matching, values, ["district"], _count_by_day)
+        # After the write, counting has to join all stored rows of these days to the changed ones.
+        sizes = _plus_inserted(count_stored(), changed) if self._unique else None
         if not changed.isEmpty():
             self.table.upsert(changed.drop("change_type"))
         # Counts that a stop left too low only widen the next search, and are mended here.
-        self._day_sizes.upsert(_count_by_day(self.table.matching(values, ["district"])))
+        self._day_sizes.upsert(count_stored() if sizes is None else sizes)
         return changed.where(F.isnotnull("change_type"))
 
-    def _with_lags(self, values: DataFrame) -> DataFrame:
-        return Series.of(values, ["district"], self._order).with_lags(TARGET, LAGS).rows
+    def _series(self, rows: DataFrame) -> Series:
+        return Series.of(rows, ["district"], self._order)
+
+    def _with_lags(self, series: Series) -> DataFrame:
+        return series.with_lags(TARGET, LAGS).rows
+
+    def _side_by_side(self, before: DataFrame, revised: DataFrame) -> Series:
+        """The full join of stored and revised rows on their identity."""
+        if self._unique:
+            both = before.unionByName(revised, allowMissingColumns=True)
+            return self._series(pin(both)).paired("revised")
+        return self._series(pin(before.join(revised, self.table.keys, "full")))
 
     def _changed_rows(self, values: DataFrame) -> DataFrame:
         identity = self.table.keys
@@ -70,14 +88,15 @@ class LagTable:
         old, new = F.col("before"), F.col("revised")
         old_rank, new_rank = (F.struct(*map(row.getField, self._recency)) for row in (old, new))
         is_revised = old.isNull() | (new.isNotNull() & (new_rank >= old_rank))
-        merged = before.join(
-            values.select(*identity, F.struct(*fields).alias("revised")), identity, "full"
-        ).withColumns({name: F.when(is_revised, new[name]).otherwise(old[name]) for name in fields})
+        revised = values.select(*identity, F.struct(*fields).alias("revised"))
+        merged = self._side_by_side(before, revised).with_columns(
+            {name: F.when(is_revised, new[name]).otherwise(old[name]) for name in fields}
+        )
 
         differs = F.struct(*(old[name].alias(name) for name in _VALUES)) != F.struct(*_VALUES)
         change_type = F.when(old.isNull(), "inserted").when(differs, "updated")
         return (
-            self._with_lags(pin(merged))
+            self._with_lags(merged)
             .where(old.isNull() | (F.col("is_affected") & (old != F.struct(*fields, *LAG_COLUMNS))))
             .select(*values.columns, *LAG_COLUMNS, change_type.alias("change_type"))
         )
@@ -122,5 +141,10 @@ class LagTable:
         return recent.drop("first_day").unionByName(older)
 
 
+def _plus_inserted(sizes: DataFrame, changed: DataFrame) -> DataFrame:
+    inserted = _count_by_day(changed.where(F.col("change_type") == "inserted"))
+    return sizes.unionByName(inserted).groupBy(*_DAY_KEYS).agg(F.sum("size").alias("size"))
+
+
 def _count_by_day(rows: DataFrame) -> DataFrame:
     return rows.groupBy("district", day_of("obs_ts").alias("day")).agg(F.count("*").alias("size"))

@@ -7,7 +7,7 @@ rows (see ``skew``), so they are broadcast. Without hot keys the plan is the pla
 either way lagging, filtering and then numbering the rows shuffles and sorts them once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -33,7 +33,8 @@ class Series:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """Arrange ``rows``; ``order`` must be unique within a key. No keys make one series.
 
-        This counts and samples ``rows``, so pin them first if they are costly to compute.
+        Only rows that are then ``paired`` may tie. This counts and samples ``rows``, so pin them
+        first if they are costly to compute.
         """
         sliced, is_hot = slice_hot_keys(rows, keys, order, _SLICE)
         return cls(sliced, tuple(keys), tuple(order), is_hot)
@@ -51,6 +52,22 @@ class Series:
         """Remove columns other than the keys and the order."""
         return replace(self, _rows=self._rows.drop(*columns))
 
+    def with_columns(self, columns: Mapping[str, Column]) -> "Series":
+        """Add or replace columns other than the keys and the order."""
+        return replace(self, _rows=self._rows.withColumns(dict(columns)))
+
+    def paired(self, column: str) -> "Series":
+        """Where two rows tie in ``order``, move ``column`` from the one that has it to the other.
+
+        Only the latter is kept. On a union of two tables this does the work of a full join, in the
+        shuffle and sort that the later steps need anyway.
+        """
+        ties = self._ordered_slice().rangeBetween(Window.currentRow, Window.currentRow)
+        is_kept = F.isnull(column) | (F.count("*").over(ties) == 1)
+        value = F.first(column, ignorenulls=True).over(ties)
+        rows = self._rows.withColumns({column: value, "_is_kept": is_kept})
+        return replace(self, _rows=rows.where("_is_kept").drop("_is_kept"))
+
     def with_lags(self, column: str, offsets: Sequence[int]) -> "Series":
         """Add ``<column>_lag_<k>``: the value ``k`` rows earlier, or null if there is none."""
         if min(offsets) < 1:

@@ -71,7 +71,7 @@ def lag_refresh(spark: SparkSession, tables: str, output: str | None = None) ->
     repeated or older updates change nothing, in whichever run they come.
     """
     output = output_folder(spark, output, "lag_refresh")
-    lags = LagTable(spark, f"{output}/lags", recency=UPDATE_RECENCY)
+    lags = LagTable(spark, f"{output}/lags", recency=UPDATE_RECENCY, unique=True)
     updates = read_input(spark, tables, "reading_updates")
     updates = updates.select(*READING_KEYS, TARGET, *UPDATE_RECENCY)
     if not lags.table.version:

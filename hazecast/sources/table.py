@@ -94,10 +94,18 @@ class Table:
         """The labels of the parts that ``rows`` fall into."""
         return sorted(label for (label,) in rows.select(self.part).distinct().collect())
 
-    def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in their part and in ``columns``."""
-        wanted = rows.select(*columns).distinct()
-        return self.read(self.parts_of(rows)).join(wanted, list(columns), "semi")
+    def matching(
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        summarise: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in their part and in ``columns``.
+
+        ``summarise`` may group them by ``columns`` and more, so that only the groups are joined.
+        """
+        stored, wanted = self.read(self.parts_of(rows)), rows.select(*columns).distinct()
+        return (summarise(stored) if summarise else stored).join(wanted, list(columns), "semi")
 
     def arrange(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``combine`` the rows of each key, in the same shuffle that lays them out for ``upsert``.

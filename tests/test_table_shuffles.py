@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from hazecast.plans.collection import readings_upsert
+from hazecast import settings
+from hazecast.plans.collection import lag_refresh, readings_upsert
 from hazecast.sources.table import Table, day_of
 from hazecast.sql import sql_for
 from hazecast.streaming.serving import stream_score
@@ -140,3 +141,22 @@ def test_odd_updates_are_merged_and_not_written_a_second_time(spark, odd_revisio
     for n_written in (6, 0):
         assert_same_rows(readings_upsert(spark, odd_revisions, str(tmp_path)), expected)
         assert collection.read(mark="is_new").where("is_new").count() == n_written
+
+
+def test_stored_lags_are_shuffled_once_and_only_their_counts_again(spark, tmp_path, shuffles):
+    update = ramp(1)[0] | {"update_id": 1, "pm25": -1.0}
+    tables = write_tables(tmp_path, air_readings=ramp(200), reading_updates=[update])
+    assert lag_refresh(spark, tables).count() == 4
+    assert sum("before:" in schema for schema in shuffles) == 1
+    last_write = max(at for at, schema in enumerate(shuffles) if "lag_24:double,_removed" in schema)
+    assert not any("obs_ts" in schema for schema in shuffles[last_write + 1 :])
+
+
+@pytest.mark.parametrize("limits", [{}, {settings.HOT_KEY_ROWS: 4, settings.BROADCAST_BYTES: 0}])
+def test_odd_updates_leave_the_right_lags_and_day_sizes(spark, odd_revisions, tmp_path, limits):
+    with configured(spark, limits):
+        changed = lag_refresh(spark, odd_revisions, str(tmp_path))
+    assert_same_rows(changed, expected_rows(lag_refresh, odd_revisions))
+    lags, sizes = (Table(spark, tmp_path / name).read() for name in ("lags", "lags/_day_sizes"))
+    days = lags.groupBy("district", day_of("obs_ts").alias("day"))
+    assert_same_rows(sizes, days.agg(F.count("*").alias("size")))
